@@ -1,0 +1,60 @@
+"""Runs streaming jobs over stored tables, one delivery after the other."""
+
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
+
+from cardvigil.jobs.outputs import namespace_folder
+from cardvigil.plans.targets import NAMESPACE, fresh_target
+from cardvigil.sources.landing import Replay, end_offsets
+from cardvigil.sources.store import Store
+from cardvigil.sources.tables import read_feed, read_merchant_log
+from cardvigil.streaming.job import StreamJob
+from cardvigil.streaming.monitor import start_monitor
+
+DELIVERIES = 3
+
+
+def run_replayed(job: StreamJob, *inputs: Replay, target: str | None = None) -> Store:
+    """Let the job catch up after each delivery of its inputs, resuming from its stored progress each time."""
+    spark = job.stream.sparkSession
+    target, progress = target or fresh_target(spark), fresh_target(spark)
+    while sum(replay.deliver() for replay in inputs):
+        job.start(target, progress).awaitTermination()
+    return Store(spark, target)
+
+
+class PlannedCrash(Exception):
+    """Stops a recovery drill at the worst moment."""
+
+
+class MonitorReplay:
+    """The whole monitor on landing folders that the stored logs are delivered to."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        log = read_feed(spark, data_dir)
+        self.feed = Replay.in_parts(log, DELIVERIES)
+        self._spark, self._backlog = spark, end_offsets(log)
+        self._merchants = Replay(read_merchant_log(spark, data_dir), cuts=[])
+        self._merchants.deliver()
+        self._target, self._progress = fresh_target(spark), fresh_target(spark)
+
+    def catch_up(self, crash: bool = False) -> None:
+        """Start the monitor afresh and wait for it to stop.
+
+        With `crash`, it dies after it has committed its output and before Spark records that progress.
+        """
+        folders = self.feed.folder, self._merchants.folder, self._target, NAMESPACE, self._progress
+        query = start_monitor(self._spark, *folders, backlog=self._backlog, after_commit=_crash if crash else None)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as failure:
+            if PlannedCrash.__name__ not in str(failure):
+                raise
+
+    def store(self) -> Store:
+        """What the monitor has committed."""
+        return Store(self._spark, namespace_folder(self._target, NAMESPACE))
+
+
+def _crash(store: Store) -> None:
+    raise PlannedCrash(f"recovery drill after commit {store.version}")

@@ -1,0 +1,26 @@
+"""Approximate answers from small stored summaries of the history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardvigil.jobs import summaries
+from cardvigil.operators import sketches
+from cardvigil.plans.feed.queries import valid_transactions
+from cardvigil.plans.targets import fresh_target
+from cardvigil.schemas import POSITION, TRANSACTION_KEY
+from cardvigil.sources.tables import read_payments
+
+
+def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a daily sketch per merchant, and estimate its distinct cards per day and overall from those."""
+    return sketches.estimate_distinct_cards(summaries.summarize_cards(read_payments(spark, data_dir), fresh_target(spark)))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and three upper quantiles of the amounts, per category and currency."""
+    return sketches.amount_quantiles(read_payments(spark, data_dir))
+
+
+def approx_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a membership filter of the history, and screen the feed's transactions against it."""
+    store = summaries.summarize_transactions(read_payments(spark, data_dir), fresh_target(spark))
+    return summaries.screen_transactions(valid_transactions(spark, data_dir).select(*POSITION, *TRANSACTION_KEY), store)
