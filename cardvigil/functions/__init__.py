@@ -1 +1,5 @@
-"""Column expressions. None of them depends on the time zone of the session."""
+"""Column expressions. None of them depends on the time zone of the session.
+
+Every operation on a column is a round trip to the JVM. Throughout the library, large expressions
+with fixed arguments are therefore cached, so that a live job does not rebuild them per micro-batch.
+"""

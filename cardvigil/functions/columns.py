@@ -1,6 +1,8 @@
 """Small helpers for working with columns."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +35,17 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=fields.names), fields)
 
 
+def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:
+    """All rows of the tables that are not None, matched by column name; a column that one lacks is null."""
+    present = (table for table in tables if table is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; never null."""
+    return F.coalesce(reduce(or_, conditions), F.lit(False))
+
+
 def is_approved() -> Column:
     """Whether the payment went through."""
     return F.col("status") == APPROVED

@@ -1,6 +1,7 @@
 """UTC time arithmetic, done on epoch microseconds so that daylight saving never shifts it."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import ColumnOrName
 from cardvigil.functions.numbers import floor_divide
 
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -33,6 +35,11 @@ def interval_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def instant_literal(moment: datetime) -> Column:
+    """A fixed instant. `moment` must carry a time zone."""
+    return F.timestamp_micros(F.lit(micros(moment - EPOCH)))
+
+
 def shifted(instant: ColumnOrName, span: timedelta) -> Column:
     """The instant `span` later."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
@@ -45,7 +52,8 @@ def window_number(instant: ColumnOrName, size: timedelta) -> Column:
 
 def window_start(instant: ColumnOrName, size: timedelta) -> Column:
     """Start of the epoch-aligned tumbling window that holds the instant."""
-    return F.timestamp_micros(window_number(instant, size) * micros(size))
+    since_epoch = F.unix_micros(instant)
+    return F.timestamp_micros(since_epoch - F.pmod(since_epoch, F.lit(micros(size))))
 
 
 def utc_date(instant: ColumnOrName) -> Column:
@@ -78,13 +86,14 @@ def parse_instant(text: Column) -> Column:
     for spelling, replacement in _RESPELLINGS:
         plain = F.replace(plain, F.lit(spelling), F.lit(replacement))
     next_day = F.when(F.substring(text, 12, 2) == "24", micros(DAY) // 1000).otherwise(0)
-    instant = F.timestamp_millis(F.unix_millis(plain.try_cast("timestamp_ltz")) + next_day)
-    return F.when(text.rlike(_ISO_INSTANT), instant)
+    as_written, respelled = (F.unix_millis(spelling.try_cast("timestamp_ltz")) for spelling in (text, plain))
+    return F.when(text.rlike(_ISO_INSTANT), F.timestamp_millis(F.coalesce(as_written, respelled + next_day)))
 
 
-def format_instant(instant: ColumnOrName) -> Column:
-    """Write an instant as UTC text like `2025-01-02T03:04:05.060Z`, without a zero fraction."""
-    wall_clock = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=window_number(instant, SECOND))
+@cache
+def format_instant(instant: str) -> Column:
+    """Write the named column as UTC text like `2025-01-02T03:04:05.060Z`, without a zero fraction."""
+    wall_clock = F.expr("timestamp_ntz'1970-01-01'") + F.expr("interval 1 second") * window_number(instant, SECOND)
     millis = F.pmod(F.unix_millis(instant), F.lit(1000))
     fraction = F.when(millis > 0, F.concat(F.lit("."), F.lpad(millis.cast("string"), 3, "0"))).otherwise("")
     return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), fraction, F.lit("Z"))

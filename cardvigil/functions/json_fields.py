@@ -1,18 +1,16 @@
 """Strict reading of JSON objects that keeps the JSON type of each field.
 
-With a typed schema `from_json` reports a mistyped field as a missing one, and with a schema of
-strings it cannot tell `"12"` from `12`. So string values that could pass for something else get
-a marker before parsing. Each field then comes out as a *token*, a string whose first character
-shows its JSON type, at the cost of one parse and with no session setting.
+With a typed schema `from_json` does not say which field was mistyped, and with a schema of strings
+it cannot tell `"12"` from `12`. So where the type matters, string values that could pass for
+something else get a marker before parsing. Each field then comes out as a *token*, a string whose
+first character shows its JSON type. Unlike variants, tokens allow repeated fields in any session.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import with_computed_once
-
 _MARK = "|"
 _UNREADABLE = "_unreadable"
 _STRICT = {
@@ -29,16 +27,24 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _UP_TO_NEXT_NUMBER = rf'(?s)\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
-def with_tokens(rows: DataFrame, text: Column, names: Sequence[str]) -> DataFrame:
-    """Add `readable`, true if `text` starts with a strict JSON object, and the struct `tokens`.
+def read_object(text: Column, types: Mapping[str, str]) -> Column:
+    """The top-level fields of a JSON object as a struct, given a mapping from their names to SQL types.
 
-    `tokens` has one token for each of the top-level fields `names`, null if the field is absent
-    or null. The last of repeated fields counts, and text after the object is ignored.
+    The last of repeated fields counts. Other fields, and any text after the object, are ignored.
     """
-    schema = ", ".join(f"`{name}` string" for name in (*names, _UNREADABLE))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _UNREADABLE: "string"}.items())
+    return F.from_json(text, schema, _STRICT)
+
+
+def read_tokens(text: Column, names: Sequence[str]) -> Column:
+    """`read_object` with one token per field, null if the field is absent or null."""
     marked = F.regexp_replace(text, _AMBIGUOUS_STRING_START, f"$0{_MARK}")
-    parsed = with_computed_once(rows, tokens=F.from_json(marked, schema, _STRICT))
-    return parsed.withColumn("readable", F.col("tokens").isNotNull() & token(_UNREADABLE).isNull())
+    return read_object(marked, dict.fromkeys(names, "string"))
+
+
+def was_read(struct: str) -> Column:
+    """Whether the named result of `read_object` comes from a strict JSON object that fits the types."""
+    return F.isnotnull(struct) & F.isnull(f"{struct}.{_UNREADABLE}")
 
 
 def quote_numbers(text: Column) -> Column:
@@ -47,7 +53,7 @@ def quote_numbers(text: Column) -> Column:
 
 
 def token(name: str) -> Column:
-    """The token of one field, on rows that went through `with_tokens`."""
+    """One field of the column `tokens`, which holds the result of `read_tokens`."""
     return F.col(f"tokens.`{name}`")
 
 
@@ -73,7 +79,7 @@ def is_string(field: Column) -> Column:
 
 def text_of(field: Column) -> Column:
     """A string's content, a number's or boolean's text, or the empty text for a container."""
-    content = F.substring(field, 2, 2**31 - 2)
+    content = F.substr(field, F.lit(2))
     return F.when(field.startswith(_MARK), content).when(is_container(field), "").otherwise(field)
 
 

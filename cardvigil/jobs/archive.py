@@ -1,24 +1,18 @@
 """Jobs that start from a folder of log dumps."""
 
-from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import union_all
 from cardvigil.jobs.monitor import write_outputs
-from cardvigil.jobs.outputs import namespace_folder
-from cardvigil.primitives.execution import concurrently
+from cardvigil.jobs.outputs import open_namespace
+from cardvigil.operators.replay import archived_messages, malformed_lines, merge_topics, topic_message_counts
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import MESSAGE_COLUMNS
-from cardvigil.sources.archive import (
-    archived_messages,
-    archived_topics,
-    malformed_lines,
-    merge_topics,
-    read_topic_archive,
-    topic_message_counts,
-)
-from cardvigil.sources.store import Store
+from cardvigil.sources.archive import archived_topics, read_topic_archive
+from cardvigil.sources.store import Store, publish
 
 MALFORMED_LINES = "lines.quarantine"
 TOPIC_COUNTS = "topic_counts"
@@ -28,28 +22,25 @@ MERCHANT_TOPIC = "pay.merchants"
 
 def log_table(topic: str) -> str:
     """Name of the table that holds a replayed topic."""
-    return f"log.{topic}"
+    return f"log.{quote(topic, safe='')}"
 
 
 def replay_archive(spark: SparkSession, folder: str, target: str) -> Store:
     """Write the dumps as one keyed message log per topic, with a report of counts and the malformed lines.
 
     Messages keep their original timestamps, and `replay_no` gives their order across all topics.
-    The store's note `topics` lists the logs.
     """
-    archive = read_topic_archive(spark, folder)
     topics = archived_topics(spark, folder)
+    archive = read_topic_archive(spark, folder)
     merged = merge_topics(archive)
-    tables = {
-        **{log_table(topic): merged.where(F.col("topic") == topic) for topic in topics},
-        MALFORMED_LINES: malformed_lines(archive),
-        TOPIC_COUNTS: topic_message_counts(archive),
-    }
-    store = Store(spark, target)
-    with store.transaction() as changes:
-        concurrently(spark, (partial(changes.replace, name, rows) for name, rows in tables.items()))
-        changes.notes["topics"] = topics
-    return store
+    logs = {log_table(topic): merged.where(F.col("topic") == topic) for topic in topics}
+    reports = {MALFORMED_LINES: malformed_lines(archive), TOPIC_COUNTS: topic_message_counts(archive)}
+    return publish(target, logs | reports, topics=topics)
+
+
+def read_replayed(store: Store) -> DataFrame:
+    """The messages of all logs that `replay_archive` wrote."""
+    return union_all(store.read(log_table(topic)) for topic in store.notes["topics"])
 
 
 def backfill_archive(
@@ -62,13 +53,15 @@ def backfill_archive(
     merchant_topic: str = MERCHANT_TOPIC,
 ) -> Store:
     """Run the batch monitor on two topics of an archive, replacing what the namespace held."""
+    store = open_namespace(spark, target, namespace)
+    topics = archived_topics(spark, folder)
     archive = read_topic_archive(spark, folder)
 
     def log(topic: str) -> DataFrame:
         return archived_messages(archive).where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
 
-    store = Store(spark, namespace_folder(target, namespace))
     with store.transaction() as changes:
+        changes.notes["topics"] = topics
         changes.replace(MALFORMED_LINES, malformed_lines(archive))
         write_outputs(log(transaction_topic), log(merchant_topic), changes, rules)
     return store

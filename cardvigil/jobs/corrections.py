@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.operators.lateness import with_lateness
-from cardvigil.operators.merchants import MERCHANT_WINDOW, merchant_health, merchant_rows, merchant_windows
+from cardvigil.functions.instants import window_start
+from cardvigil.operators.alerts import Screening
+from cardvigil.operators.merchants import MERCHANT_WINDOW, merchant_health, merchant_windows
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import MERCHANT_DETAILS
 from cardvigil.sources.store import Store
@@ -19,25 +20,25 @@ def publish_statistics(payments: DataFrame, target: str, rules: Rules = DEFAULT_
     """Store the merchant windows as they stood when they closed, without the late payments."""
     store = Store(payments.sparkSession, target)
     with store.transaction() as changes:
-        changes.upsert(STATISTICS, _statistics(merchant_windows(merchant_rows(payments, rules)), rules), MERCHANT_WINDOW)
+        changes.upsert(STATISTICS, _statistics(Screening(payments, rules).merchant_windows, rules), MERCHANT_WINDOW)
     return store
 
 
 def correct_statistics(payments: DataFrame, store: Store, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Recompute the windows that have late payments, and return their old and new figures.
+    """Overwrite the windows that hold more payments than were published, and return their old and new figures.
 
-    Only windows whose volume changes are written and reported, so correcting twice does nothing more.
+    The corrections are also appended to a table of their own. Correcting twice does nothing more.
     """
-    rows = with_lateness(payments, rules.merchant_window, rules.grace)
-    complete = _statistics(merchant_windows(rows, F.bool_or("late").alias("has_late")).where("has_late"), rules)
+    windowed = payments.withColumn("window_start", window_start("record_ts", rules.merchant_window))
+    complete = _statistics(merchant_windows(windowed), rules)
     published = store.read(STATISTICS).select(
         *MERCHANT_WINDOW, F.col("volume").alias("old_volume"), F.col("suspect").alias("old_suspect")
     )
     compared = complete.join(published, list(MERCHANT_WINDOW), "left").fillna({"old_volume": 0})
     with store.transaction() as changes:
-        corrections = changes.append(CORRECTIONS, compared.where(F.col("volume") != F.col("old_volume")))
-        changes.upsert(STATISTICS, corrections.select(complete.columns), MERCHANT_WINDOW)
-    return store.appended(CORRECTIONS, store.version).select(
+        changes.append(CORRECTIONS, compared.where(F.col("volume") > F.col("old_volume")))
+        changes.upsert(STATISTICS, changes.written(CORRECTIONS).select(complete.columns), MERCHANT_WINDOW)
+    return store.last_written(CORRECTIONS).select(
         *MERCHANT_WINDOW, "old_volume", "old_suspect", *(F.col(name).alias(f"new_{name}") for name in _CORRECTED)
     )
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.operators.validation import dead_letters, valid_transactions, validate_transactions
-from cardvigil.primitives.execution import concurrently, materialize
-from cardvigil.schemas import ARRIVAL, TRANSACTION_KEY
+from cardvigil.operators.validation import dead_letters, is_rejected, validate_transactions
+from cardvigil.primitives.execution import materialize
+from cardvigil.schemas import ARRIVAL, ORIGIN, TRANSACTION_KEY
 from cardvigil.sources.store import Store
 
 LEDGER = "ledger"
@@ -36,15 +36,13 @@ def merge_feed(feed: DataFrame, store: Store) -> None:
         if merged is not None:
             inside = (feed.log_partition == merged.log_partition) & feed.log_offset.between(merged.start, merged.end)
             feed = feed.join(merged, inside, "anti")
-        checked = materialize(validate_transactions(feed))
-        ranges = checked.groupBy("log_partition").agg(F.min("log_offset").alias("start"), F.max("log_offset").alias("end"))
-        entries = _combined(_entries(valid_transactions(checked), "feed"), store.read(LEDGER))
-        writes = (
-            lambda: changes.upsert(LEDGER, entries, TRANSACTION_KEY),
-            lambda: changes.append(REJECTS, dead_letters(checked)),
-            lambda: changes.append(MERGED_RANGES, ranges),
-        )
-        concurrently(store.spark, writes)
+        needed = (*ORIGIN, "msg_key", "reason", "raw", *TRANSACTION_KEY, *_FIRST_DELIVERY)
+        checked = materialize(validate_transactions(feed).select(*needed))
+        arriving = _entries(checked.where(~is_rejected()), "feed")
+        changes.upsert(LEDGER, _combined(arriving, store.read(LEDGER)), TRANSACTION_KEY)
+        changes.append(REJECTS, dead_letters(checked))
+        ends = F.min("log_offset").alias("start"), F.max("log_offset").alias("end")
+        changes.append(MERGED_RANGES, checked.groupBy("log_partition").agg(*ends))
 
 
 def _entries(payments: DataFrame, origin: str) -> DataFrame:

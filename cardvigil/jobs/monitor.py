@@ -1,36 +1,40 @@
 """The whole monitor as a batch job over complete logs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from cardvigil.jobs.outputs import ALERT_COUNTS, count_alert_messages, namespace_folder
-from cardvigil.operators.alerts import Screening
-from cardvigil.operators.amounts import big_ticket_alerts, is_big_ticket
+from cardvigil.jobs.outputs import ALERT_COUNTS, count_written_alerts, open_namespace
+from cardvigil.operators.alerts import Screening, flagged_payments
+from cardvigil.operators.amounts import big_ticket_alerts
 from cardvigil.operators.directory import decode_merchants, latest_merchants
-from cardvigil.operators.merchants import merchant_health, merchant_windows
+from cardvigil.operators.merchants import merchant_health
 from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
     DEAD_LETTERS,
     MERCHANT_STATISTICS,
+    OUTPUTS,
     TRAVEL_ALERTS,
     VELOCITY_ALERTS,
+    Output,
 )
-from cardvigil.operators.travel import impossible_travel_alerts, is_impossible_travel
-from cardvigil.operators.validation import dead_letters, valid_transactions, validate_transactions
-from cardvigil.operators.velocity import velocity_alerts, velocity_counts
-from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.operators.travel import impossible_travel_alerts
+from cardvigil.operators.validation import dead_letters, is_rejected, validate_transactions
+from cardvigil.operators.velocity import velocity_alerts
+from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.sources.store import Store, Transaction
 
+_UNUSED_FIELDS = ("merchant_name", "category", "currency")
+
 
-def run_monitor(feed: DataFrame, changelog: DataFrame, target: str, namespace: str, rules: Rules = DEFAULT_RULES) -> Store:
+def run_monitor(
+    feed: DataFrame, changelog: DataFrame, target: str, namespace: str, rules: Rules = DEFAULT_RULES
+) -> Store:
     """Replace the five outputs and the alert counters of one namespace.
 
     The messages equal the live job's, except that the input is complete: every window is final,
     and a repeated transaction is recognised however late it comes.
     """
-    store = Store(feed.sparkSession, namespace_folder(target, namespace))
+    store = open_namespace(feed.sparkSession, target, namespace)
     with store.transaction() as changes:
         write_outputs(feed, changelog, changes, rules)
     return store
@@ -38,16 +42,19 @@ def run_monitor(feed: DataFrame, changelog: DataFrame, target: str, namespace: s
 
 def write_outputs(feed: DataFrame, changelog: DataFrame, changes: Transaction, rules: Rules = DEFAULT_RULES) -> None:
     """The work of `run_monitor`, inside the caller's transaction. The feed is parsed only once."""
-    checked = materialize(validate_transactions(feed))
-    screening = Screening(valid_transactions(checked), rules)
-    flagged = materialize(screening.card_history.where(is_impossible_travel(rules) | is_big_ticket(rules)))
+
+    def write(output: Output, rows: DataFrame) -> None:
+        changes.replace(output.name, output.encode(rows))
+
+    checked = materialize(validate_transactions(feed).drop(*_UNUSED_FIELDS))
+    write(DEAD_LETTERS, dead_letters(checked))
+
+    screening = Screening(checked.where(~is_rejected()), rules)
+    write(VELOCITY_ALERTS, velocity_alerts(screening.velocity_counts, rules))
     directory = latest_merchants(decode_merchants(changelog))
-    results = {
-        VELOCITY_ALERTS: velocity_alerts(velocity_counts(screening.velocity_rows), rules),
-        MERCHANT_STATISTICS: merchant_health(merchant_windows(screening.merchant_rows), directory, rules),
-        DEAD_LETTERS: dead_letters(checked),
-        TRAVEL_ALERTS: impossible_travel_alerts(flagged, rules, time="timestamp"),
-        AMOUNT_ALERTS: big_ticket_alerts(flagged, rules, time="timestamp"),
-    }
-    writes = (partial(changes.replace, output.name, output.encode(rows)) for output, rows in results.items())
-    changes.replace(ALERT_COUNTS, count_alert_messages(dict(zip(results, concurrently(feed.sparkSession, writes)))))
+    write(MERCHANT_STATISTICS, merchant_health(screening.merchant_windows, directory, rules))
+    flagged = materialize(flagged_payments(screening.card_history, rules))
+    write(TRAVEL_ALERTS, impossible_travel_alerts(flagged, rules, time="timestamp"))
+    write(AMOUNT_ALERTS, big_ticket_alerts(flagged, rules, time="timestamp"))
+
+    changes.replace(ALERT_COUNTS, count_written_alerts(changes, OUTPUTS))

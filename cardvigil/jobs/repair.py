@@ -1,16 +1,14 @@
 """Wins back the dead letters that were only badly formatted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.operators.feed_quality import repair_dead_letters
 from cardvigil.operators.messages import encode_records
 from cardvigil.operators.validation import dead_letters, is_rejected, valid_transactions
-from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.primitives.execution import materialize
 from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_FIELDS
-from cardvigil.sources.store import Store
+from cardvigil.sources.store import Store, publish
 
 RECOVERED = "recovered"
 STILL_DEAD = "dead_letters"
@@ -26,7 +24,4 @@ def run_repair(letters: DataFrame, target: str) -> Store:
         STILL_DEAD: dead_letters(retried.withColumn("msg_key", F.col("old_key"))),
         OUTCOMES: retried.select(*POSITION, "old_reason", F.col("reason").alias("new_reason"), *mended),
     }
-    store = Store(letters.sparkSession, target)
-    with store.transaction() as changes:
-        concurrently(store.spark, (partial(changes.replace, name, rows) for name, rows in tables.items()))
-    return store
+    return publish(target, tables)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cardvigil.operators.cards import card_state
+from cardvigil.operators.cards import card_snapshot
 from cardvigil.operators.directory import decode_merchants, latest_merchants, merchant_versions
 from cardvigil.operators.messages import encode_records
 from cardvigil.schemas import MERCHANT_FIELDS
@@ -14,16 +14,16 @@ MERCHANT_VERSIONS = "merchant_versions"
 
 
 def snapshot_cards(payments: DataFrame, target: str) -> DataFrame:
-    """Replace the stored `card_state` of a history, and read it back."""
-    return publish(card_state(payments), target, CARD_SNAPSHOT)
+    """Replace the stored `card_snapshot` of a history, and read it back."""
+    return publish(target, {CARD_SNAPSHOT: card_snapshot(payments)}).read(CARD_SNAPSHOT)
 
 
 def snapshot_merchants(changelog: DataFrame, target: str) -> DataFrame:
     """Replace the compacted change log, one keyed JSON message per current merchant, and read it back."""
-    directory = latest_merchants(decode_merchants(changelog))
-    return publish(encode_records(directory, "merchant_id", MERCHANT_FIELDS), target, MERCHANT_SNAPSHOT)
+    messages = encode_records(latest_merchants(decode_merchants(changelog)), "merchant_id", MERCHANT_FIELDS)
+    return publish(target, {MERCHANT_SNAPSHOT: messages}).read(MERCHANT_SNAPSHOT)
 
 
 def snapshot_merchant_versions(changelog: DataFrame, target: str) -> DataFrame:
     """Replace the stored `merchant_versions` of a change log, and read them back."""
-    return publish(merchant_versions(decode_merchants(changelog)), target, MERCHANT_VERSIONS)
+    return publish(target, {MERCHANT_VERSIONS: merchant_versions(decode_merchants(changelog))}).read(MERCHANT_VERSIONS)

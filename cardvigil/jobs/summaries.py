@@ -12,17 +12,13 @@ TRANSACTION_FILTER = "transaction_filter"
 
 def summarize_cards(payments: DataFrame, target: str) -> DataFrame:
     """Replace the stored `daily_card_sketches`, and read them back."""
-    return publish(daily_card_sketches(payments), target, CARD_SKETCHES)
+    return publish(target, {CARD_SKETCHES: daily_card_sketches(payments)}).read(CARD_SKETCHES)
 
 
 def summarize_transactions(payments: DataFrame, target: str) -> Store:
     """Replace the stored `membership_filter` of the history, sized for its number of rows."""
     blocks = filter_blocks_for(payments.count())
-    store = Store(payments.sparkSession, target)
-    with store.transaction() as changes:
-        changes.replace(TRANSACTION_FILTER, membership_filter(payments, blocks))
-        changes.notes["filter_blocks"] = blocks
-    return store
+    return publish(target, {TRANSACTION_FILTER: membership_filter(payments, blocks)}, filter_blocks=blocks)
 
 
 def screen_transactions(transactions: DataFrame, store: Store) -> DataFrame:

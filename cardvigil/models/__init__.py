@@ -1 +1 @@
-"""Models learned from payments and disputes."""
+"""What can be learned from the history: scores, segments and forecasts that complement the fixed rules."""

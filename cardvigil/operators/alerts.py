@@ -1,18 +1,22 @@
 """The alerts of all four rules in one table, and the payments behind them."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import ColumnOrName, union_all
 from cardvigil.functions.instants import SECOND, window_number
 from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.amounts import amount_ratio, is_big_ticket
-from cardvigil.operators.cards import with_card_history
-from cardvigil.operators.lateness import estimate_windows
-from cardvigil.operators.merchants import merchant_health, merchant_outages, merchant_rows, merchant_windows
+from cardvigil.operators.cards import CARD_RULE_FIELDS, history_measures, with_card_history
+from cardvigil.operators.deduplication import first_deliveries
+from cardvigil.operators.lateness import Closings, approx_windows
+from cardvigil.operators.merchants import merchant_health, merchant_outages, merchant_windows
 from cardvigil.operators.travel import is_impossible_travel, leg_km
-from cardvigil.operators.velocity import velocity_alerts, velocity_counts, velocity_rows
+from cardvigil.operators.velocity import velocity_alerts, velocity_counts
+from cardvigil.primitives.execution import materialize
 from cardvigil.rules import BIG_TICKET, DEFAULT_RULES, IMPOSSIBLE_TRAVEL, MERCHANT_OUTAGE, VELOCITY_ATTACK, Rules
 from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_KEY
 
@@ -20,7 +24,7 @@ ALERT_COLUMNS = ("alert_id", "type", "subject_id", "alert_ts", "measure", "cover
 
 
 class Screening:
-    """One payment history as each of the rules sees it."""
+    """One complete payment history as each of the rules sees it. Every window is final."""
 
     def __init__(self, payments: DataFrame, rules: Rules = DEFAULT_RULES):
         self.payments = payments
@@ -29,70 +33,110 @@ class Screening:
     @cached_property
     def card_history(self) -> DataFrame:
         """Every payment with its card's past, for the travel and amount rules."""
-        return with_card_history(self.payments)
+        return with_card_history(self.payments, row_count=self._size.payments)
 
     @cached_property
-    def velocity_rows(self) -> DataFrame:
-        """The payments that the velocity windows count."""
-        return velocity_rows(self.payments, self.rules, self._most_windows)
+    def velocity_counts(self) -> DataFrame:
+        """Per card and window, the number of first deliveries that were not late."""
+        return velocity_counts(self._velocity_closings.on_time(self._first_deliveries))
 
     @cached_property
-    def merchant_rows(self) -> DataFrame:
-        """The payments that the merchant windows count."""
-        return merchant_rows(self.payments, self.rules, self._most_windows)
-
-    @cached_property
-    def _most_windows(self) -> int:
-        return estimate_windows(self.payments, min(self.rules.velocity_window, self.rules.merchant_window))
+    def merchant_windows(self) -> DataFrame:
+        """Per merchant and window, the totals of all payments that were not late."""
+        return merchant_windows(self._merchant_closings.on_time(self.payments))
 
     def card_alerts(self) -> DataFrame:
         """The alerts of the three rules whose subject is a card."""
-        bursts = velocity_alerts(velocity_counts(self.velocity_rows), self.rules)
-        single = payment_alerts(broken_rules(self.card_history, self.rules), "measure")
-        return window_alerts(bursts, "card_id", "count", "count").union(single)
+        return self._card_alerts().select(*ALERT_COLUMNS)
 
     def alerts(self) -> DataFrame:
         """The alerts of all four rules. One payment can raise several; none are merged."""
-        outages = merchant_outages(merchant_health(merchant_windows(self.merchant_rows), None, self.rules))
-        return self.card_alerts().union(window_alerts(outages, "merchant_id", "declined_rate", "volume"))
+        return self._alerts().select(*ALERT_COLUMNS)
 
-    def possible_covers(self) -> DataFrame:
-        """Pairs of a payment and the id of an alert that covers it, if that alert was raised.
+    def alerts_and_covers(self, deliveries: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The alerts, and which of them would cover the transactions in `deliveries`; both materialized.
 
-        A window alert covers the payments counted in its window, any other the payment itself.
+        The alerts also have the `amount` of their payment, or the mean of an outage window.
+        `deliveries` holds all payments of some transactions. A cover has such a transaction's key
+        and `columns`, and the `alert_id` of an alert that may or may not have been raised. A window
+        alert covers the payments counted in its window, and any other alert the payment itself.
         """
-        in_minute = self.velocity_rows.withColumn("type", F.lit(VELOCITY_ATTACK))
-        at_merchant = self.merchant_rows.withColumn("type", F.lit(MERCHANT_OUTAGE))
-        payment = (*TRANSACTION_KEY, *POSITION)
+        alerts, covers = self._alerts(), self._covers(deliveries, columns)
+        # Written as one table, so that both share the work of finding where the windows closed.
+        both = materialize(union_all([alerts, covers]))
+        is_alert = F.isnotnull("type")
+        return both.where(is_alert).select(alerts.columns), both.where(~is_alert).select(covers.columns)
+
+    def _alerts(self) -> DataFrame:
+        outages = merchant_outages(merchant_health(self.merchant_windows, None, self.rules))
+        mean = F.col("total_amount") / F.col("volume")
+        return self._card_alerts().union(window_alerts(outages, "merchant_id", "declined_rate", "volume", amount=mean))
+
+    def _covers(self, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+        firsts = first_deliveries(deliveries, "record_ts", *columns)
+        in_minute = self._velocity_closings.on_time(firsts).withColumn("type", F.lit(VELOCITY_ATTACK))
+        at_merchant = self._merchant_closings.on_time(deliveries).withColumn("type", F.lit(MERCHANT_OUTAGE))
+        alone = deliveries.withColumn("type", F.explode(F.lit([IMPOSSIBLE_TRAVEL, BIG_TICKET])))
+        kept = (*TRANSACTION_KEY, *columns)
         return (
-            in_minute.select(_window_alert_id("card_id"), *payment)
-            .union(at_merchant.select(_window_alert_id("merchant_id"), *payment))
-            .union(broken_rules(self.card_history, self.rules).select(_payment_alert_id(), *payment))
+            in_minute.select(_window_alert_id("card_id"), *kept)
+            .union(at_merchant.select(_window_alert_id("merchant_id"), *kept))
+            .union(alone.select(_payment_alert_id(), *kept))
+            .distinct()
         )
 
+    def _card_alerts(self) -> DataFrame:
+        bursts = window_alerts(velocity_alerts(self.velocity_counts, self.rules), "card_id", "count", "count")
+        single = payment_alerts(broken_rules(self.card_history, self.rules), "measure", amount="amount")
+        return union_all([bursts, single])
+
+    @cached_property
+    def _size(self) -> Row:
+        windows = approx_windows(min(self.rules.window_sizes))
+        return self.payments.agg(F.count("*").alias("payments"), windows.alias("windows")).first()
+
+    @cached_property
+    def _first_deliveries(self) -> DataFrame:
+        return first_deliveries(self.payments, "record_ts")
+
+    @cached_property
+    def _velocity_closings(self) -> Closings:
+        return Closings.of(self._first_deliveries, self.rules.velocity_window, self.rules.grace, self._size.windows)
+
+    @cached_property
+    def _merchant_closings(self) -> Closings:
+        return Closings.of(self.payments, self.rules.merchant_window, self.rules.grace, self._size.windows)
+
+
+def flagged_payments(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The validated messages `with_card_history` that break a per-payment rule, with just what its alert needs."""
+    flagged = history.where(is_impossible_travel(rules) | is_big_ticket(rules))
+    return flagged.select(*ORIGIN, *CARD_RULE_FIELDS, *history_measures())
+
 
 def broken_rules(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per row of `with_card_history` and per-payment rule that it breaks, with `type` and `measure`."""
     far, large = is_impossible_travel(rules), is_big_ticket(rules)
     outcomes = F.stack(F.lit(2), F.lit(IMPOSSIBLE_TRAVEL), far, leg_km(), F.lit(BIG_TICKET), large, amount_ratio())
+    payment = (*ORIGIN, *TRANSACTION_KEY, "amount")
     return (
         history.where(far | large)
-        .select(*ORIGIN, *TRANSACTION_KEY, outcomes.alias("type", "broken", "measure"))
+        .select(*payment, outcomes.alias("type", "broken", "measure"))
         .where("broken")
-        .select("type", *ORIGIN, *TRANSACTION_KEY, round_half_up("measure", 1).alias("measure"))
+        .select("type", *payment, round_half_up("measure", 1).alias("measure"))
     )
 
 
-def window_alerts(alerts: DataFrame, subject: str, measure: str, covered: str, **extra: str) -> DataFrame:
+def window_alerts(alerts: DataFrame, subject: str, measure: str, covered: str, **extra: ColumnOrName) -> DataFrame:
     """Bring the alerts of a window rule into the common form. They are dated by the window's end."""
     common = (_window_alert_id(subject), "type", subject, "window_end", F.col(measure).cast("double"), covered)
     return alerts.select(*common, *extra.values()).toDF(*ALERT_COLUMNS, *extra)
 
 
-def payment_alerts(alerts: DataFrame, measure: str) -> DataFrame:
+def payment_alerts(alerts: DataFrame, measure: str, **extra: ColumnOrName) -> DataFrame:
     """Bring the alerts of a per-payment rule into the common form. They are dated by the message."""
     common = (_payment_alert_id(), "type", "card_id", "record_ts", measure, F.lit(1).cast("bigint"))
-    return alerts.select(*common).toDF(*ALERT_COLUMNS)
+    return alerts.select(*common, *extra.values()).toDF(*ALERT_COLUMNS, *extra)
 
 
 def alert_counts(alerts: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The amount rule: a payment far above what its card usually spends."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.instants import DAY
 from cardvigil.functions.numbers import round_half_up
-from cardvigil.primitives.ordered import OrderedGroups, Sum
 from cardvigil.primitives.trailing import with_trailing_sums
 from cardvigil.rules import BIG_TICKET, DEFAULT_RULES, Rules
 from cardvigil.schemas import ORIGIN, POSITION
@@ -23,6 +23,7 @@ def amount_ratio() -> Column:
     return F.try_divide("amount", prior_mean())
 
 
+@cache
 def is_big_ticket(rules: Rules = DEFAULT_RULES, count: str = "prior_count", total: str = "prior_sum") -> Column:
     """Whether the amount breaks the rule, against the baseline held in the columns `count` and `total`."""
     mean = F.try_divide(total, count)
@@ -51,29 +52,6 @@ def big_ticket_alerts(history: DataFrame, rules: Rules = DEFAULT_RULES, time: st
     )
 
 
-def clean_baseline_big_tickets(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rule with a baseline that leaves out earlier alerts, so that one outlier cannot hide the next.
-
-    `masked` marks the alerts that the lifetime mean does hide.
-    """
-    min_history, factor = rules.amount_history, rules.amount_factor
-
-    def add_unless_outlier(totals: tuple, values: tuple) -> tuple | None:
-        (count, total), (_, amount) = totals, values
-        if count is None:
-            return values
-        return None if count >= min_history and amount > factor * (total / count) else (count + 1, total + amount)
-
-    rows = payments.select(*POSITION, "card_id", "amount")
-    cards = OrderedGroups.of(rows, ["card_id"])
-    count, total = Sum(F.lit(1).cast("bigint")), Sum(F.col("amount"))
-    lifetime = cards.accumulate(rows, {"prior_count": count, "prior_sum": total})
-    flagged = lifetime.select(*rows.columns, (~F.coalesce(is_big_ticket(rules), F.lit(False))).alias("masked"))
-    decided = cards.admit(flagged, {"baseline_count": count, "baseline_sum": total}, add_unless_outlier)
-    mean = F.col("baseline_sum") / F.col("baseline_count")
-    return decided.where(~F.col("admitted")).select(*rows.columns, "baseline_count", mean.alias("baseline_mean"), "masked")
-
-
 def moving_average_big_tickets(payments: DataFrame, rules: Rules = DEFAULT_RULES, span: timedelta = DAY) -> DataFrame:
     """The rule with a baseline of the card's payments in the `span` strictly before each `record_ts`."""
     probes = payments.select(*POSITION, "card_id", "amount", "record_ts")

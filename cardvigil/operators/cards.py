@@ -1,25 +1,34 @@
 """What each card had done when a payment arrived: the input of the travel and amount rules."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.ordered import Max, Measures, OrderedGroups, Sum
-from cardvigil.schemas import ARRIVAL
+from cardvigil.primitives.ordered import Max, Measures, OrderedGroups, Sum, group_totals
+from cardvigil.schemas import ARRIVAL, TRANSACTION_KEY
+
+# The fields of a validated message that the travel and amount rules read or report.
+CARD_RULE_FIELDS = (*TRANSACTION_KEY, "amount", "city", "lat", "lon", "timestamp", "event_ts")
+
+# Columns of a snapshot, and the fields of the remembered position that they hold.
+_SNAPSHOT_POSITION = {"prev_lat": "lat", "prev_lon": "lon", "prev_city": "city", "prev_ts": "event_ts"}
 
 
-def with_card_history(payments: DataFrame, state: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
+def with_card_history(payments: DataFrame, totals: DataFrame | None = None, row_count: int | None = None) -> DataFrame:
     """Add `prior_count` and `prior_sum` over the card's earlier arrivals, and its `previous` position.
 
-    `state`, as made by `card_state`, stands for payments that arrived ahead of these. Both rules
-    share one shuffle, and Catalyst prunes whichever columns a caller does not use.
+    `totals` are the `history_measures` of payments that arrived ahead of these. Both rules share
+    one shuffle, and Catalyst prunes whichever columns a caller does not use.
     """
     cards = OrderedGroups.of(payments, ["card_id"], ARRIVAL, row_count)
-    history = cards.accumulate(payments, history_measures(), seed=None if state is None else _as_measures(state))
-    return history.fillna({"prior_count": 0, "prior_sum": 0.0})
+    history = cards.accumulate(payments, history_measures(), seed=totals)
+    return history.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("prior_count", "prior_sum")})
 
 
+@cache
 def history_measures() -> Measures:
-    """The running totals behind `with_card_history`."""
+    """The running totals behind `with_card_history`: all that the rules need of a card's past."""
     return {
         "prior_count": Sum(F.lit(1).cast("bigint")),
         "prior_sum": Sum(F.col("amount")),
@@ -27,46 +36,22 @@ def history_measures() -> Measures:
     }
 
 
-def card_state(payments: DataFrame) -> DataFrame:
-    """Each card's last accepted position and lifetime totals: all that the rules need of its past."""
-    return _state(payments, _sighting(), F.sum("amount"), F.count("*"))
-
-
-def card_state_after(history: DataFrame) -> DataFrame:
-    """The same for rows from `with_card_history`, including the state that they started from."""
-    # Amounts are positive, so the largest running total is the last one.
-    total, count = F.max(F.col("prior_sum") + F.col("amount")), F.max("prior_count") + 1
-    return _state(history, F.greatest("previous", _sighting()), total, count)
-
-
-def _sighting() -> Column:
-    # A payment older than the remembered position never replaces it, and an equally old one does.
-    # The position to remember is therefore simply the largest of these structs.
-    return F.struct("event_ts", *ARRIVAL, "lat", "lon", "city")
-
-
-def _state(rows: DataFrame, sighting: Column, total: Column, count: Column) -> DataFrame:
-    return (
-        rows.groupBy("card_id")
-        .agg(F.max(sighting).alias("last"), total.alias("amount_sum"), count.alias("amount_count"))
-        .select(
-            "card_id",
-            F.col("last.lat").alias("prev_lat"),
-            F.col("last.lon").alias("prev_lon"),
-            F.col("last.city").alias("prev_city"),
-            F.col("last.event_ts").alias("prev_ts"),
-            "amount_sum",
-            "amount_count",
-        )
+def card_snapshot(payments: DataFrame) -> DataFrame:
+    """Each card's last accepted position and lifetime totals, as flat columns."""
+    return group_totals(payments, ["card_id"], history_measures()).select(
+        "card_id",
+        *(F.col(f"previous.{field}").alias(name) for name, field in _SNAPSHOT_POSITION.items()),
+        F.col("prior_sum").alias("amount_sum"),
+        F.col("prior_count").alias("amount_count"),
     )
 
 
-def _as_measures(state: DataFrame) -> DataFrame:
-    stored = {"prev_ts": "event_ts", "prev_lat": "lat", "prev_lon": "lon", "prev_city": "city"}
+def snapshot_totals(snapshot: DataFrame) -> DataFrame:
+    """A `card_snapshot` as the `totals` that `with_card_history` can start from."""
     # Without a log position, a stored sighting loses a tie in time to any new payment.
     unplaced = {"log_offset": F.lit(None).cast("bigint"), "log_partition": F.lit(None).cast("int")}
     return (
-        state.withColumnsRenamed(stored)
+        snapshot.withColumnsRenamed(_SNAPSHOT_POSITION)
         .withColumns(unplaced)
         .select(
             "card_id",
@@ -75,3 +60,9 @@ def _as_measures(state: DataFrame) -> DataFrame:
             _sighting().alias("previous"),
         )
     )
+
+
+def _sighting() -> Column:
+    # A payment older than the remembered position never replaces it, and an equally old one does.
+    # The position to remember is therefore simply the largest of these structs.
+    return F.struct("event_ts", *ARRIVAL, "lat", "lon", "city")

@@ -5,9 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.instants import micros
-from cardvigil.primitives.ordered import Max, OrderedGroups
-from cardvigil.schemas import ARRIVAL, POSITION, TRANSACTION_KEY
+from cardvigil.functions.instants import shifted
+from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.graphs import follow_chains
+from cardvigil.primitives.ordered import Max, Min, OrderedGroups
+from cardvigil.primitives.skew import salted_join
+from cardvigil.schemas import ARRIVAL, ORIGIN, POSITION, TRANSACTION_KEY
 
 # What must agree between two deliveries for them to be the same version of a transaction.
 VERSION_COLUMNS = ("card_id", "merchant_id", "amount", "currency", "status", "event_ts")
@@ -33,41 +36,73 @@ def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
 def with_recent_repeats(
     clocked: DataFrame, memory: timedelta, remembered: DataFrame | None = None, row_count: int | None = None
 ) -> DataFrame:
-    """Add `repeat`, true for a row whose id its partition still remembers.
+    """Add `repeat`, true for a row whose id its partition still remembers. The result is materialized.
 
-    An id is remembered while the `record_ts` of its last kept row is at most `memory` behind the
-    partition's stream time. Repeats do not renew it. `clocked` comes from `with_stream_time`;
-    `remembered` has the partition, id and `record_ts` of rows that were kept earlier.
-    """
-    expiry = F.unix_micros("record_ts") + micros(memory)
-    seed = None if remembered is None else remembered.select(*REMEMBERED_ID, expiry.alias("expiry"))
+    A kept row holds its id until the partition's stream time passes its `record_ts` plus `memory`.
+    Repeats do not renew that hold. `clocked` comes from `with_stream_time`; `remembered` has the
+    partition, id and `record_ts` of earlier rows whose hold still lasts.
 
-    def keep_unless_remembered(totals: tuple, values: tuple) -> tuple | None:
-        (remembered_until,), (clock, own_expiry) = totals, values
-        return (own_expiry,) if remembered_until is None or clock > remembered_until else None
+    One pass settles the rows that fall in their id's first hold, and those that no earlier row
+    could hold back. Any others depend on which of the rows before them were kept.
+    """
+    clock, expiry = F.col("prior_time"), shifted("record_ts", memory)
+    # A row that is already too old when it arrives holds nothing.
+    rows = clocked.withColumn("expiry", F.when(clock > expiry, None).otherwise(expiry))
+    holds = {
+        "first_hold": Min(F.when(F.isnotnull("expiry"), F.struct("log_offset", "expiry"))),
+        "last_expiry": Max(F.col("expiry")),
+    }
+    seed = None
+    if remembered is not None:
+        earlier = remembered.withColumns({"log_offset": F.lit(None).cast("bigint"), "expiry": expiry})
+        seed = earlier.select(*REMEMBERED_ID, *(hold.value.alias(name) for name, hold in holds.items()))
 
-    rows = clocked.withColumn("clock", F.unix_micros("prior_time"))
-    ids = OrderedGroups.of(rows, REMEMBERED_ID, ["log_offset"], row_count)
-    decided = ids.admit(rows, {"expiry": Max(expiry)}, keep_unless_remembered, ["clock"], seed)
-    return decided.select(*clocked.columns, (~F.col("admitted")).alias("repeat"))
+    ids = OrderedGroups.of(clocked, REMEMBERED_ID, ["log_offset"], row_count)
+    returns = F.coalesce(clock > F.col("first_hold.expiry"), F.lit(False))
+    repeat = F.when(F.isnull("last_expiry") | (clock > F.col("last_expiry")), False).when(~returns, True)
+    judged = ids.accumulate(rows, holds, seed=seed).withColumns({"returns": returns, "repeat": repeat})
+    judged = materialize(judged.drop(*holds))
+    if judged.where(F.isnull("repeat")).count():
+        judged = judged.where(~F.col("returns")).unionByName(_settle_returning(judged.where(F.col("returns"))))
+    return judged.drop("expiry", "returns")
 
 
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:
     """Transaction ids whose deliveries disagree, with the columns in which they do."""
-    versions = payments.groupBy("tx_id", *VERSION_COLUMNS).agg(
-        F.count("*").alias("deliveries"), F.min("record_ts").alias("first_seen"), F.max("record_ts").alias("last_seen")
-    )
+    repeated = materialize(payments.groupBy("tx_id").count().where(F.col("count") > 1).select("tx_id"))
     differing = (F.when(F.min(name) != F.max(name), name) for name in VERSION_COLUMNS)
-    disputed = versions.groupBy("tx_id").count().where(F.col("count") > 1)
     return (
-        versions.join(disputed, "tx_id", "semi")
+        salted_join(payments.select("tx_id", *VERSION_COLUMNS, *ORIGIN), repeated, ["tx_id"], "semi")
+        .groupBy("tx_id", *VERSION_COLUMNS)
+        .agg(F.count("*").alias("copies"), F.min("record_ts").alias("first"), F.max("record_ts").alias("last"))
         .groupBy("tx_id")
         .agg(
-            F.sum("deliveries").alias("deliveries"),
+            F.sum("copies").alias("deliveries"),
             F.count("*").alias("versions"),
             F.count_distinct("card_id").alias("cards"),
             F.concat_ws(",", *differing).alias("differing"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
+        .where(F.col("versions") > 1)
     )
+
+
+def _settle_returning(returning: DataFrame) -> DataFrame:
+    """Decide `repeat` for the rows that come after their id's first hold has ended.
+
+    Each hold passes to the first row that arrives after its expiry, so the holders form a chain.
+    """
+    candidates = returning.where(F.isnotnull("expiry")).withColumn("node", F.struct(*POSITION))
+    arrival_and_expiry = F.stack(F.lit(2), "prior_time", F.lit(False), "expiry", F.lit(True)).alias("time", "expires")
+    moments = candidates.select(*REMEMBERED_ID, "log_offset", "node", arrival_and_expiry)
+    timeline = OrderedGroups.of(moments, REMEMBERED_ID, ["time", "expires", "log_offset"])
+    successors = timeline.accumulate(moments, {}, after={"next": Min(F.when(~F.col("expires"), F.col("node")))})
+    starts = candidates.groupBy(*REMEMBERED_ID).agg(F.min("node").alias("node"))
+    holders = follow_chains(successors.where("expires"), starts).select("node.*", F.lit(True).alias("holds"))
+
+    ids = OrderedGroups.of(returning, REMEMBERED_ID, ["log_offset"])
+    marked = returning.join(holders, list(POSITION), "left")
+    held = ids.accumulate(marked, {"held_until": Max(F.when(F.col("holds"), F.col("expiry")))})
+    repeat = F.coalesce(F.col("prior_time") <= F.col("held_until"), F.lit(False))
+    return materialize(held.withColumn("repeat", repeat).select(returning.columns))

@@ -1,12 +1,21 @@
 """The merchant directory, now and in the past, from its change log."""
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.json_fields import is_container, quote_numbers, text_of, token, with_tokens
+from cardvigil.functions.columns import any_of, with_computed_once
+from cardvigil.functions.json_fields import (
+    is_container,
+    is_string,
+    quote_numbers,
+    read_object,
+    read_tokens,
+    text_of,
+    token,
+    was_read,
+)
 from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.ordered import Max, Min, OrderedGroups, Sum
 from cardvigil.schemas import ARRIVAL, MERCHANT_DETAILS, MERCHANT_FIELDS, MESSAGE_COLUMNS, POSITION
@@ -20,16 +29,10 @@ def decode_merchants(changelog: DataFrame, strict: bool = False) -> DataFrame:
     A null value is a deletion. A value is malformed if it is no JSON object or if a merchant field
     holds an array or an object; with `strict`, that fails the job. Unknown fields are ignored.
     """
-    parsed = with_tokens(changelog, quote_numbers(F.col("msg_value")), MERCHANT_FIELDS)
-    nested = reduce(or_, (is_container(token(name)) for name in MERCHANT_FIELDS))
-    complaint = F.format_string("malformed merchant record in partition %s at offset %s", *POSITION)
-    state = (
-        F.when(F.isnull("msg_value"), DELETED)
-        .when(~F.col("readable") | nested, F.raise_error(complaint) if strict else MALFORMED)
-        .otherwise(OK)
-    )
-    fields = (F.when(F.col("state") == OK, text_of(token(name))).alias(name) for name in MERCHANT_FIELDS)
-    return parsed.withColumn("state", state).select(*changelog.columns, "state", *fields)
+    text = F.col("msg_value")
+    plain = with_computed_once(changelog, plain=read_object(text, dict.fromkeys(MERCHANT_FIELDS, "string")))
+    parsed = with_computed_once(plain, tokens=read_tokens(quote_numbers(F.when(_is_doubtful(), text)), MERCHANT_FIELDS))
+    return with_computed_once(parsed, state=_state(strict)).select(*changelog.columns, "state", *_fields())
 
 
 def malformed_records(decoded: DataFrame) -> DataFrame:
@@ -72,3 +75,28 @@ def merchant_versions(decoded: DataFrame) -> DataFrame:
 
 def _readable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("state") != MALFORMED).withColumn("merchant_id", F.col("msg_key"))
+
+
+@cache
+def _is_doubtful() -> Column:
+    """Whether a field may have been something other than a string, which only its token can tell."""
+    return any_of(~is_string(F.col(f"plain.{name}")) for name in MERCHANT_FIELDS)
+
+
+@cache
+def _state(strict: bool) -> Column:
+    nested = any_of(is_container(token(name)) for name in MERCHANT_FIELDS)
+    complaint = F.format_string("malformed merchant record in partition %s at offset %s", *POSITION)
+    return (
+        F.when(F.isnull("msg_value"), DELETED)
+        .when(~was_read("plain") | nested, F.raise_error(complaint) if strict else MALFORMED)
+        .otherwise(OK)
+    )
+
+
+@cache
+def _fields() -> tuple[Column, ...]:
+    return tuple(
+        F.when(F.col("state") == OK, F.coalesce(text_of(token(name)), f"plain.{name}")).alias(name)
+        for name in MERCHANT_FIELDS
+    )

@@ -1,19 +1,21 @@
 """What is wrong with the raw feed, who sends it, and what can be saved."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import with_computed_once
+from cardvigil.functions.columns import union_all, with_computed_once
 from cardvigil.functions.instants import HOUR, window_start
 from cardvigil.functions.json_fields import is_string, string_token, text_of, token
 from cardvigil.operators.deduplication import with_recent_repeats
-from cardvigil.operators.lateness import is_closed, with_lateness, with_stream_time
+from cardvigil.operators.lateness import Closings, is_closed, with_stream_time
 from cardvigil.operators.validation import UNREADABLE, check_transactions, is_rejected, parse_transactions
 from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
-from cardvigil.schemas import NUMERIC_FIELDS, ORIGIN, TRANSACTION_FIELDS
+from cardvigil.schemas import NUMERIC_FIELDS, ORIGIN
 
-_ASCII_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_FATES = ("dead_letters", "repeats", "late", "counted", "pending")
 _QUOTED_NUMBER = r"\A-?[0-9]+(?:[.,][0-9]+)?\z"
 
 
@@ -35,10 +37,11 @@ def faulty_terminals(messages: DataFrame, min_messages: int = 20, rate_factor: f
 
     A merchant is `faulty` if it has enough messages and over `rate_factor` times the overall rate.
     """
-    checked = check_transactions(parse_transactions(messages))
+    checked = check_transactions(parse_transactions(messages, needs_tokens=~is_string(F.col("typed.merchant_id"))))
+    names_merchant = F.when(F.isnull("tokens"), F.isnotnull("merchant_id")).otherwise(is_string(token("merchant_id")))
     commonest = F.min(F.when(is_rejected(), F.struct(-F.col("count"), "reason")))["reason"]
     merchants = materialize(
-        checked.where(F.col("readable") & is_string(token("merchant_id")))
+        checked.where(~F.col("reason").eqNullSafe(UNREADABLE) & names_merchant)
         .groupBy("merchant_id", "reason")
         .count()
         .groupBy("merchant_id")
@@ -64,13 +67,12 @@ def repair_dead_letters(letters: DataFrame) -> DataFrame:
     `old_reason`. Its `msg_key` is the mended key and `old_key` the original one.
     """
     renamed = letters.withColumnsRenamed({"reason": "old_reason", "msg_key": "old_key", "raw": "msg_value"})
-    parsed = parse_transactions(renamed)
-    mended = F.struct(*(_mended_token(name).alias(name) for name in TRANSACTION_FIELDS))
+    parsed = parse_transactions(renamed, needs_tokens=F.lit(True))
     key = F.when(F.col("old_reason") == UNREADABLE, F.col("old_key")).otherwise(
         F.coalesce(F.nullif("old_key", F.lit("")), text_of(token("card_id")), "old_key")
     )
-    retried = with_computed_once(parsed, mended=mended, msg_key=key).withColumn("tokens", F.col("mended"))
-    return check_transactions(retried).drop("msg_value", "tokens", "mended", "readable")
+    retried = with_computed_once(parsed, mended=_mended_tokens(), msg_key=key).withColumn("tokens", F.col("mended"))
+    return check_transactions(retried).drop("msg_value", "tokens", "mended")
 
 
 def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,41 +84,41 @@ def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     messages = materialize(checked.select(*ORIGIN, "tx_id", is_rejected().alias("rejected")))
     total = messages.count()
     clocked = with_stream_time(messages.where(~F.col("rejected")).drop("rejected"), row_count=total)
-    valid = materialize(with_recent_repeats(clocked, rules.id_memory, row_count=total).select(*ORIGIN, "repeat"))
+    valid = with_recent_repeats(clocked, rules.id_memory, row_count=total)
     kept = valid.where(~F.col("repeat"))
 
     clocks = kept.groupBy("log_partition").agg(F.max("record_ts").alias("stream_time"))
     closed = is_closed(rules.velocity_window, rules.grace, F.col("stream_time"))
     windowed = (
-        with_lateness(kept, rules.velocity_window, rules.grace)
+        Closings.of(kept, rules.velocity_window, rules.grace)
+        .with_lateness(kept)
         .groupBy("log_partition", "window_start", "late")
         .count()
         .join(clocks, "log_partition")
         .withColumn("fate", F.when(F.col("late"), "late").when(closed, "counted").otherwise("pending"))
     )
     dropped = (
-        messages.where("rejected")
-        .select("log_partition", F.lit("dead_letters").alias("fate"), F.lit(1).alias("count"))
-        .union(valid.where("repeat").select("log_partition", F.lit("repeats"), F.lit(1)))
+        rows.select("log_partition", F.lit(fate).alias("fate"), F.lit(1).alias("count"))
+        for fate, rows in (("dead_letters", messages.where("rejected")), ("repeats", valid.where("repeat")))
     )
-    fates = ("dead_letters", "repeats", "late", "counted", "pending")
     return (
-        windowed.unionByName(dropped, allowMissingColumns=True)
+        union_all([windowed, *dropped])
         .groupBy("log_partition")
         .agg(
             F.sum("count").alias("messages"),
-            *(F.sum(F.when(F.col("fate") == fate, F.col("count")).otherwise(0)).alias(fate) for fate in fates),
+            *(F.sum(F.when(F.col("fate") == fate, F.col("count")).otherwise(0)).alias(fate) for fate in _FATES),
             F.max("stream_time").alias("stream_time"),
         )
     )
 
 
-def _mended_token(name: str) -> Column:
-    field = token(name)
-    if name in NUMERIC_FIELDS:
-        as_number = F.replace(text_of(field), F.lit(","), F.lit("."))
-        return F.when(text_of(field).rlike(_QUOTED_NUMBER), as_number).otherwise(field)
-    if name in ("currency", "status"):
-        code = F.translate(F.trim(text_of(field)), _ASCII_LETTERS, _ASCII_LETTERS.upper())
-        return F.when(is_string(field), string_token(code)).otherwise(field)
-    return field
+def _mended_tokens() -> Column:
+    tokens = F.col("tokens")
+    for name in NUMERIC_FIELDS:
+        text = text_of(token(name))
+        as_number = F.replace(text, F.lit(","), F.lit("."))
+        tokens = tokens.withField(name, F.when(text.rlike(_QUOTED_NUMBER), as_number).otherwise(token(name)))
+    for name in ("currency", "status"):
+        code = F.translate(F.trim(text_of(token(name))), ascii_lowercase, ascii_uppercase)
+        tokens = tokens.withField(name, F.when(is_string(token(name)), string_token(code)).otherwise(token(name)))
+    return tokens

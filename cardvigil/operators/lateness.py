@@ -1,99 +1,114 @@
 """Stream time, and the rows that arrive after their window has closed.
 
-A partition's stream time is the largest timestamp that it has delivered so far. A tumbling window
+A partition's stream time is the largest `record_ts` that it has delivered so far. A tumbling window
 closes when stream time reaches its end plus a grace period. Unlike a watermark, stream time is
 defined row by row, so a table and a stream cut into any batches drop exactly the same rows.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.instants import MINUTE, micros, shifted, window_start
+from cardvigil.functions.instants import MINUTE, micros, micros_between, shifted, window_start
 from cardvigil.primitives.ordered import Max, OrderedGroups
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import POSITION
 
-# Closing offsets are broadcast up to this many windows, at 20 bytes each, and shuffled beyond.
-MAX_BROADCAST_WINDOWS = 2_000_000
+# Closing offsets are broadcast up to this many windows, at 40 bytes each, and shuffled beyond.
+MAX_BROADCAST_WINDOWS = 1_000_000
 
 
 def with_stream_time(rows: DataFrame, earlier: Column | None = None, row_count: int | None = None) -> DataFrame:
-    """Add the partition's stream time just before each row, `prior_time`, and after it, `stream_time`.
+    """Add `prior_time`, the partition's stream time just before each row.
 
     `earlier` is the stream time that a row's partition had reached ahead of `rows`.
     """
     partitions = OrderedGroups.of(rows, ["log_partition"], ["log_offset"], row_count)
     clocked = partitions.accumulate(rows, {"prior_time": Max(F.col("record_ts"))})
-    if earlier is not None:
-        clocked = clocked.withColumn("prior_time", F.greatest("prior_time", earlier))
-    return clocked.withColumn("stream_time", F.greatest("prior_time", "record_ts"))
-
-
-def closing_time(size: timedelta, grace: timedelta) -> Column:
-    """The stream time at which the window that begins at `window_start` closes."""
-    return shifted("window_start", size + grace)
+    return clocked if earlier is None else clocked.withColumn("prior_time", F.greatest("prior_time", earlier))
 
 
 def is_closed(size: timedelta, grace: timedelta, stream_time: Column) -> Column:
     """Whether the window that begins at `window_start` is closed; false if there is no stream time yet."""
-    return F.coalesce(closing_time(size, grace) <= stream_time, F.lit(False))
-
-
-def with_lateness(
-    rows: DataFrame,
-    size: timedelta,
-    grace: timedelta,
-    earlier: Column | None = None,
-    time_column: str = "record_ts",
-    most_windows: int | None = None,
-) -> DataFrame:
-    """Add each row's `window_start`, and `late` if that window had closed when the row arrived.
-
-    The rows are neither sorted nor shuffled. An aggregate finds the offset at which each partition
-    closed each window, and a row is late if it lies beyond that offset. `earlier` is as in
-    `with_stream_time`. `most_windows`, if known, bounds the pairs of partition and window.
+    return F.coalesce(shifted("window_start", size + grace) <= stream_time, F.lit(False))
+
+
+@dataclass(frozen=True)
+class Closings:
+    """The offset at which each partition of a log closed each window. A row beyond it is late.
+
+    The offsets come from an aggregate, so the rows themselves are neither sorted nor shuffled.
     """
-    windowed = rows.withColumn("window_start", window_start(time_column, size))
-    newest_closed = window_start(shifted(time_column, -(size + grace)), size).alias("closes")
-    firsts = windowed.groupBy("log_partition", "window_start", newest_closed).agg(F.min("log_offset").alias("offset"))
-    # Windows that hold rows are listed too, so that they pick up the closing offset of a later one.
-    marks = F.stack(F.lit(2), "closes", "offset", "window_start", F.lit(None)).alias("window_start", "offset")
-    this_and_later = Window.partitionBy("log_partition").orderBy(F.desc("window_start"))
-    closings = (
-        firsts.select("log_partition", marks)
-        .select("log_partition", "window_start", F.min("offset").over(this_and_later).alias("closed_at"))
-        .distinct()
-    )
-    if most_windows is None:
-        most_windows = estimate_windows(rows, size, time_column)
-    if 2 * most_windows <= MAX_BROADCAST_WINDOWS:
-        closings = F.broadcast(closings)
 
-    late = F.coalesce(F.col("log_offset") > F.col("closed_at"), F.lit(False))
-    if earlier is not None:
-        late |= is_closed(size, grace, earlier)
-    joined = windowed.join(closings, ["log_partition", "window_start"], "left")
-    return joined.select(*rows.columns, "window_start", late.alias("late"))
+    size: timedelta
+    grace: timedelta
+    offsets: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, size: timedelta, grace: timedelta, most_windows: int | None = None) -> Closings:
+        """Find the closings. `most_windows`, if known, bounds the pairs of partition and window."""
+        own = window_start("record_ts", size).alias("window_start")
+        newest_closed = window_start(shifted("record_ts", -(size + grace)), size).alias("closes")
+        firsts = rows.groupBy("log_partition", own, newest_closed).agg(F.min("log_offset").alias("offset"))
+        # Windows that hold rows are listed too, so that they pick up the closing offset of a later one.
+        marks = F.stack(F.lit(2), "closes", "offset", "window_start", F.lit(None)).alias("window_start", "offset")
+        this_and_later = Window.partitionBy("log_partition").orderBy(F.desc("window_start"))
+        offsets = (
+            firsts.select("log_partition", marks)
+            .select("log_partition", "window_start", F.min("offset").over(this_and_later).alias("closed_at"))
+            .distinct()
+        )
+        if most_windows is None:
+            most_windows = estimate_windows(rows, size)
+        return cls(size, grace, F.broadcast(offsets) if most_windows <= MAX_BROADCAST_WINDOWS else offsets)
+
+    def with_lateness(self, rows: DataFrame, earlier: Column | None = None) -> DataFrame:
+        """Add `window_start` and `late` to rows of that log. `earlier` is as in `with_stream_time`."""
+        late = F.coalesce(F.col("log_offset") > F.col("closed_at"), F.lit(False))
+        if earlier is not None:
+            late |= is_closed(self.size, self.grace, earlier)
+        return (
+            rows.withColumn("window_start", window_start("record_ts", self.size))
+            .join(self.offsets, ["log_partition", "window_start"], "left")
+            .withColumn("late", late)
+            .drop("closed_at")
+        )
+
+    def on_time(self, rows: DataFrame, earlier: Column | None = None) -> DataFrame:
+        """The rows that their window counts, with its `window_start`."""
+        return self.with_lateness(rows, earlier).where(~F.col("late")).drop("late")
+
+
+def drop_late(rows: DataFrame, size: timedelta, grace: timedelta) -> DataFrame:
+    """The rows of a log that arrived before their window closed, with its `window_start`."""
+    return Closings.of(rows, size, grace).on_time(rows)
+
+
+def final_windows(windows: DataFrame, rows: DataFrame, size: timedelta, grace: timedelta) -> DataFrame:
+    """The `windows` that every partition of the log `rows` has closed, and that so can no longer change."""
+    clocks = rows.groupBy("log_partition").agg(F.max("record_ts").alias("stream_time"))
+    return windows.where(is_closed(size, grace, clocks.select(F.min("stream_time")).scalar()))
 
 
-def estimate_windows(rows: DataFrame, size: timedelta, time_column: str = "record_ts") -> int:
-    """About how many pairs of partition and window hold any of the rows."""
-    pair = F.xxhash64("log_partition", window_start(time_column, size))
-    return rows.agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, 8))).first()[0]
+def approx_windows(size: timedelta) -> Column:
+    """Aggregate: about how many pairs of partition and window hold any row."""
+    pair = F.xxhash64("log_partition", window_start("record_ts", size))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(pair, 8))
 
 
-def on_time(rows: DataFrame) -> DataFrame:
-    """Of the rows from `with_lateness`, those that their window counts."""
-    return rows.where(~F.col("late")).drop("late")
+def estimate_windows(rows: DataFrame, size: timedelta) -> int:
+    """`approx_windows` of a whole log."""
+    return rows.agg(approx_windows(size)).first()[0]
 
 
 def late_payments(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per payment and window length for which the payment came too late."""
-    sizes = {rules.velocity_window, rules.merchant_window}
-    late = window_overruns(payments, sorted(sizes)).where(F.col("overrun") >= micros(rules.grace))
+    late = window_overruns(payments, rules.window_sizes).where(F.col("overrun") >= micros(rules.grace))
     return late.select(*POSITION, "window_minutes", "card_id", "merchant_id", "record_ts", "window_end", "stream_time")
 
 
@@ -108,8 +123,9 @@ def window_overruns(payments: DataFrame, sizes: Sequence[timedelta]) -> DataFram
     )
     return (
         with_stream_time(payments)
+        .withColumnRenamed("prior_time", "stream_time")
         .where(F.col("stream_time") > F.col("record_ts"))
         .select("*", F.inline(F.array(*windows)))
-        .withColumn("overrun", F.unix_micros("stream_time") - F.unix_micros("window_end"))
+        .withColumn("overrun", micros_between("window_end", "stream_time"))
         .where(F.col("overrun") >= 0)
     )

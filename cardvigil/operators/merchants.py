@@ -9,7 +9,7 @@ from cardvigil.functions.columns import is_declined
 from cardvigil.functions.instants import shifted, utc_date, window_start
 from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.directory import DELETED, OK
-from cardvigil.operators.lateness import on_time, with_lateness
+from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.skew import HotKeys
 from cardvigil.rules import DEFAULT_RULES, MERCHANT_OUTAGE, MERCHANT_STATS, Rules
 from cardvigil.schemas import MERCHANT_DETAILS
@@ -18,11 +18,6 @@ MERCHANT_WINDOW = ("merchant_id", "window_start")
 WINDOW_TOTALS = ("volume", "amount_sum", "declined")
 
 
-def merchant_rows(payments: DataFrame, rules: Rules = DEFAULT_RULES, most_windows: int | None = None) -> DataFrame:
-    """The payments that the statistics count, with their `window_start`: all but the late ones."""
-    return on_time(with_lateness(payments, rules.merchant_window, rules.grace, most_windows=most_windows))
-
-
 def merchant_windows(counted: DataFrame, *extra: Column) -> DataFrame:
     """Unrounded `volume`, `amount_sum` and `declined` per merchant and window, and any `extra` aggregates."""
     return counted.groupBy(*MERCHANT_WINDOW).agg(
@@ -146,18 +141,19 @@ def audit_directory(payments: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("merchant_id", *sent.values())
         .count()
     )
-    entries = changes.select("merchant_id", "state", *MERCHANT_DETAILS)
+    entries = materialize(changes.select("merchant_id", "state", *MERCHANT_DETAILS))
     listed = entries.where(F.col("state") == OK).withColumn("count", F.lit(0))
 
     def mismatches(detail: str) -> Column:
         differing = F.when(F.col(detail) != F.col(sent[detail]), F.col("count")).when(F.isnotnull(detail), 0)
         return F.sum(differing).alias(f"{detail}_mismatches")
 
-    listing = F.when(F.bool_or(F.col("state") == OK), "listed").when(F.bool_or(F.col("state") == DELETED), "deleted")
+    is_listed, is_deleted = (F.bool_or(F.col("state") == state) for state in (OK, DELETED))
+    listing = F.when(is_listed, "listed").when(is_deleted, "deleted").otherwise("unknown")
     return (
         HotKeys.of(payments, ["merchant_id"])
         .join(descriptions, entries, "left")
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("merchant_id")
-        .agg(listing.otherwise("unknown").alias("listing"), F.sum("count").alias("payment_count"), *map(mismatches, sent))
+        .agg(listing.alias("listing"), F.sum("count").alias("payment_count"), *map(mismatches, sent))
     )

@@ -62,16 +62,18 @@ class Output:
     traced: bool
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Result rows as messages."""
-        return encode_records(rows, self.key, list(self.fields), ORIGIN if self.traced else ())
+        """Result rows as messages. Their `kind` stands beside them, so that counting need not parse them."""
+        beside = ("kind", *ORIGIN) if self.traced else ("kind",)
+        return encode_records(rows.withColumn("kind", F.col(self.kind)), self.key, list(self.fields), beside)
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages as typed columns."""
-        return decode_records(messages, self.fields)
+        return decode_records(messages.drop("kind"), self.fields)
 
     def digest(self, messages: DataFrame) -> DataFrame:
         """Messages in a form that all outputs share."""
-        return self.decode(messages).select(
+        wanted = {name: self.fields[name] for name in (self.kind, self.detail, self.measure) if name}
+        return decode_records(messages.select("msg_key", "msg_value"), wanted).select(
             F.lit(self.name).alias("output"),
             "msg_key",
             F.col(self.kind).alias("kind"),

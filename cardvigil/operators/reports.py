@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.primitives.execution import materialize
-from cardvigil.primitives.skew import salted_join
+from cardvigil.primitives.skew import HotKeys, salted_join
 from cardvigil.schemas import POSITION, TRANSACTION_KEY
 
 
@@ -13,8 +13,16 @@ def disputed_transactions(reports: DataFrame) -> DataFrame:
     return reports.where(F.isnotnull("tx_id")).groupBy(*TRANSACTION_KEY).agg(F.min("reported_ts").alias("reported_ts"))
 
 
+def with_report_time(rows: DataFrame, reports: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add `reported_ts`, null unless the transaction is disputed, to `rows` that stem from `payments`."""
+    return HotKeys.of(payments, TRANSACTION_KEY).join(rows, disputed_transactions(reports), "left")
+
+
 def reported_payments(payments: DataFrame, reports: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of transaction key and `columns` among the disputed payments."""
-    rows = payments.select(*TRANSACTION_KEY, *columns, *POSITION)
-    reported = salted_join(rows, disputed_transactions(reports), TRANSACTION_KEY, "semi")
-    return materialize(reported.drop(*POSITION).distinct())
+    """The distinct combinations of transaction key and `columns` among the disputed payments, materialized.
+
+    Besides the payments' own columns, `reported_ts` can be asked for.
+    """
+    own = [name for name in payments.columns if name in (*TRANSACTION_KEY, *POSITION, *columns)]
+    reported = salted_join(payments.select(own), disputed_transactions(reports), TRANSACTION_KEY)
+    return materialize(reported.select(*TRANSACTION_KEY, *columns).distinct())

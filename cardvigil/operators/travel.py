@@ -1,5 +1,7 @@
 """The travel rule: a card turns up far from its last position too soon."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ def has_leg() -> Column:
     return F.col("event_ts") >= F.col("previous.event_ts")
 
 
+@cache
 def leg_km() -> Column:
     """Unrounded distance from the card's previous position."""
     return haversine_km("previous.lat", "previous.lon", "lat", "lon")
@@ -25,14 +28,11 @@ def leg_minutes() -> Column:
     return minutes_between("previous.event_ts", "event_ts")
 
 
-def is_quick_leg(rules: Rules = DEFAULT_RULES) -> Column:
-    """Whether a row ends a leg that took less time than the rule allows."""
-    return has_leg() & (micros_between("previous.event_ts", "event_ts") < micros(rules.travel_time))
-
-
+@cache
 def is_impossible_travel(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a row from `with_card_history` breaks the rule. This is not a test of speed."""
-    return is_quick_leg(rules) & (leg_km() > rules.travel_km)
+    quick = micros_between("previous.event_ts", "event_ts") < micros(rules.travel_time)
+    return has_leg() & quick & (leg_km() > rules.travel_km)
 
 
 def travel_legs(history: DataFrame, *extra: Column) -> DataFrame:
@@ -63,3 +63,20 @@ def impossible_travel_alerts(history: DataFrame, rules: Rules = DEFAULT_RULES, t
         F.col(time).alias("to_ts"),
         *ORIGIN,
     )
+
+
+def travel_blind_spots(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The remembered positions that made the rule ignore later arrivals, and what it did not look at.
+
+    One terminal whose clock runs hours ahead blinds the rule for that card until time catches up.
+    `far_away` counts the ignored payments that lay beyond the rule's distance.
+    """
+    return (
+        history.where(~has_leg())
+        .groupBy("previous.log_partition", "previous.log_offset", "card_id", "previous.city", "previous.event_ts")
+        .agg(
+            F.count("*").alias("ignored"),
+            F.count_if(leg_km() > rules.travel_km).alias("far_away"),
+            F.max(-leg_minutes()).alias("minutes_ahead"),
+        )
+    )

@@ -1,23 +1,20 @@
 """What the rules would do at other settings, and how well they find reported fraud."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import literal_rows
+from cardvigil.functions.columns import any_of, literal_rows, union_all
 from cardvigil.functions.instants import MINUTE, micros
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.amounts import is_big_ticket
 from cardvigil.operators.lateness import window_overruns
-from cardvigil.operators.merchants import is_suspect, merchant_windows
-from cardvigil.operators.reports import disputed_transactions, reported_payments
+from cardvigil.operators.merchants import is_suspect
+from cardvigil.operators.reports import reported_payments
 from cardvigil.operators.travel import is_impossible_travel
-from cardvigil.operators.velocity import velocity_counts
-from cardvigil.primitives.execution import materialize
-from cardvigil.primitives.skew import HotKeys
+from cardvigil.primitives.skew import salted_join
 from cardvigil.rules import (
     ALERT_TYPES,
     BIG_TICKET,
@@ -27,7 +24,7 @@ from cardvigil.rules import (
     VELOCITY_ATTACK,
     Rules,
 )
-from cardvigil.schemas import POSITION, TRANSACTION_KEY
+from cardvigil.schemas import ORIGIN, TRANSACTION_KEY
 
 # Thresholds to try: a count, kilometres, a multiple of the mean, and a percentage.
 THRESHOLDS = {
@@ -43,30 +40,34 @@ ANY_TYPE = "any"
 def threshold_sweep(screening: Screening, thresholds: Mapping[str, Sequence[int]] = THRESHOLDS) -> DataFrame:
     """Alerts and alerted subjects for each rule and threshold, with each rule's input computed once."""
     rules = screening.rules
-    trials = {
-        VELOCITY_ATTACK: (velocity_counts(screening.velocity_rows), "card_id", lambda n: F.col("count") >= n),
-        IMPOSSIBLE_TRAVEL: (
-            screening.card_history,
-            "card_id",
-            lambda km: is_impossible_travel(replace(rules, travel_km=km)),
-        ),
-        BIG_TICKET: (screening.card_history, "card_id", lambda times: is_big_ticket(replace(rules, amount_factor=times))),
-        MERCHANT_OUTAGE: (
-            merchant_windows(screening.merchant_rows),
-            "merchant_id",
-            lambda percent: is_suspect(replace(rules, outage_share=percent / 100)),
-        ),
+    fires: dict[str, Callable[[int], Column]] = {
+        VELOCITY_ATTACK: lambda count: F.col("count") >= count,
+        IMPOSSIBLE_TRAVEL: lambda km: is_impossible_travel(replace(rules, travel_km=km)),
+        BIG_TICKET: lambda times: is_big_ticket(replace(rules, amount_factor=times)),
+        MERCHANT_OUTAGE: lambda percent: is_suspect(replace(rules, outage_share=percent / 100)),
     }
 
-    def alerts(kind: str) -> DataFrame:
-        rows, subject, fires = trials[kind]
-        fired = F.array_compact(F.array(*(F.when(fires(threshold), threshold) for threshold in thresholds[kind])))
-        return rows.where(fires(min(thresholds[kind]))).select(F.lit(kind), F.explode(fired), subject)
+    def alerts(rows: DataFrame, subject: str, *kinds: str) -> DataFrame:
+        trials = (
+            F.struct(F.lit(kind).alias("type"), F.lit(limit).alias("threshold"), fires[kind](limit).alias("fired"))
+            for kind in kinds
+            for limit in thresholds[kind]
+        )
+        return (
+            rows.where(any_of(fires[kind](min(thresholds[kind])) for kind in kinds))
+            .select(F.col(subject).alias("subject"), F.inline(F.array(*trials)))
+            .where("fired")
+        )
 
-    settings = [(kind, threshold, None) for kind in thresholds for threshold in thresholds[kind]]
-    grid = literal_rows(screening.payments.sparkSession, settings, "type string, threshold int, subject string")
+    settings = [(kind, threshold) for kind in ALERT_TYPES for threshold in thresholds[kind]]
+    parts = (
+        literal_rows(screening.payments.sparkSession, settings, "type string, threshold int"),
+        alerts(screening.velocity_counts, "card_id", VELOCITY_ATTACK),
+        alerts(screening.card_history, "card_id", IMPOSSIBLE_TRAVEL, BIG_TICKET),
+        alerts(screening.merchant_windows, "merchant_id", MERCHANT_OUTAGE),
+    )
     return (
-        reduce(DataFrame.union, map(alerts, thresholds), grid)
+        union_all(parts)
         .groupBy("type", "threshold")
         .agg(F.count("subject").alias("alerts"), F.count_distinct("subject").alias("subjects"))
     )
@@ -76,47 +77,41 @@ def grace_period_sweep(
     payments: DataFrame, rules: Rules = DEFAULT_RULES, grace_minutes: Sequence[int] = GRACE_MINUTES
 ) -> DataFrame:
     """The payments and cards that each window length would lose under each grace period."""
-    sizes = sorted({rules.velocity_window, rules.merchant_window})
     dropped = (
-        window_overruns(payments, sizes)
-        .withColumn("grace_minutes", F.explode(F.lit(list(grace_minutes))))
+        window_overruns(payments, rules.window_sizes)
+        .select("window_minutes", "card_id", "overrun", F.explode(F.lit(list(grace_minutes))).alias("grace_minutes"))
         .where(F.col("overrun") >= F.col("grace_minutes").cast("bigint") * micros(MINUTE))
     )
-    settings = [(size // MINUTE, grace, None) for size in sizes for grace in grace_minutes]
-    grid = literal_rows(payments.sparkSession, settings, "window_minutes int, grace_minutes int, card_id string")
+    settings = [(size // MINUTE, grace) for size in rules.window_sizes for grace in grace_minutes]
+    grid = literal_rows(payments.sparkSession, settings, "window_minutes int, grace_minutes int")
     return (
-        grid.union(dropped.select(grid.columns))
+        union_all([grid, dropped])
         .groupBy("window_minutes", "grace_minutes")
         .agg(F.count("card_id").alias("dropped"), F.count_distinct("card_id").alias("cards"))
         .withColumn("dropped_share", F.try_divide("dropped", payments.select(F.count("*")).scalar()))
     )
 
 
-def disputed_covers(screening: Screening, reports: DataFrame) -> DataFrame:
-    """The distinct rows of `Screening.possible_covers` whose transaction is disputed, with `reported_ts`."""
-    disputed = materialize(disputed_transactions(reports))
-    covers = HotKeys.of(screening.payments, TRANSACTION_KEY).join(screening.possible_covers(), disputed)
-    return covers.drop(*POSITION).distinct()
-
-
 def rule_backtest(screening: Screening, reports: DataFrame) -> DataFrame:
     """Precision and recall against reported fraud, per alert type and for all types together.
 
     An alert is `confirmed` if it covers a disputed payment, and such a transaction is `caught`.
     """
-    payments = screening.payments
-    outcomes = screening.alerts().join(disputed_covers(screening, reports), "alert_id", "left")
-    grid = literal_rows(payments.sparkSession, [(kind,) for kind in (*ALERT_TYPES, ANY_TYPE)], "type string")
+    disputed = reported_payments(screening.payments, reports, "merchant_id", *ORIGIN)
+    alerts, covers = screening.alerts_and_covers(disputed)
+    alerts = alerts.select("alert_id", "type")
+    outcomes = union_all([alerts, salted_join(covers, alerts, ["alert_id"])])
+    grid = literal_rows(reports.sparkSession, [(kind,) for kind in ALERT_TYPES], "type string")
     return (
-        outcomes.select(F.explode(F.array("type", F.lit(ANY_TYPE))).alias("type"), "alert_id", *TRANSACTION_KEY)
-        .unionByName(grid, allowMissingColumns=True)
+        union_all([grid, outcomes])
+        .withColumn("type", F.explode(F.array("type", F.lit(ANY_TYPE))))
         .groupBy("type")
         .agg(
-            F.count_distinct("alert_id").alias("alerts"),
+            F.count_if(F.isnotnull("alert_id") & F.isnull("tx_id")).alias("alerts"),
             F.count_distinct(F.when(F.isnotnull("tx_id"), F.col("alert_id"))).alias("confirmed"),
             F.count_distinct(*TRANSACTION_KEY).alias("caught"),
         )
-        .withColumn("reported", F.lit(reported_payments(payments, reports).count()).cast("bigint"))
+        .withColumn("reported", disputed.select(F.count_distinct(*TRANSACTION_KEY)).scalar())
         .withColumn("alert_precision", F.try_divide("confirmed", "alerts"))
         .withColumn("fraud_recall", F.try_divide("caught", "reported"))
     )

@@ -1,11 +1,13 @@
 """Checks raw transaction messages and splits them into transactions and dead letters."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import with_computed_once
+from cardvigil.functions.columns import any_of, with_computed_once
 from cardvigil.functions.instants import parse_instant
-from cardvigil.functions.json_fields import number_of, text_of, token, with_tokens
+from cardvigil.functions.json_fields import is_container, number_of, read_object, read_tokens, text_of, token, was_read
 from cardvigil.schemas import APPROVED, CURRENCIES, DECLINED, NUMERIC_FIELDS, ORIGIN, POSITION, TRANSACTION_FIELDS
 
 # Rejection reasons, in the order in which they are checked. Consumers of the dead letters match
@@ -23,33 +25,39 @@ LAT_OUT_OF_RANGE = "lat hors bornes"
 LON_OUT_OF_RANGE = "lon hors bornes"
 BAD_TIMESTAMP = "timestamp non ISO-8601"
 
+_FIELD_TYPES = {name: "double" if name in NUMERIC_FIELDS else "string" for name in TRANSACTION_FIELDS}
+
 
 def validate_transactions(messages: DataFrame) -> DataFrame:
     """Give every message its first failed check as `reason`, or null. Bad data never raises.
 
     The result also has the typed transaction fields, which mean something only on valid rows, and
-    `raw`, the original text of invalid ones.
+    `raw`, the original text of invalid ones. Works on tables and on streams.
     """
-    return check_transactions(parse_transactions(messages)).drop("msg_value", "tokens", "readable")
+    return check_transactions(parse_transactions(messages)).drop("msg_value", "tokens")
+
 
+def parse_transactions(messages: DataFrame, needs_tokens: Column | None = None) -> DataFrame:
+    """The first half of validation: add the struct `typed`, and `tokens` where that leaves doubt.
 
-def parse_transactions(messages: DataFrame) -> DataFrame:
-    """The first half of validation: add `readable` and the `tokens` of the transaction fields."""
-    return with_tokens(messages, F.col("msg_value"), TRANSACTION_FIELDS)
+    Most messages fit the declared types and are parsed once. Only the others, and those for which
+    `needs_tokens` holds, are parsed a second time to learn the JSON type of each field.
+    """
+    typed = with_computed_once(messages, typed=read_object(F.col("msg_value"), _FIELD_TYPES))
+    in_doubt = _is_doubtful() if needs_tokens is None else _is_doubtful() | needs_tokens
+    return with_computed_once(typed, tokens=read_tokens(F.when(in_doubt, F.col("msg_value")), TRANSACTION_FIELDS))
 
 
 def check_transactions(parsed: DataFrame) -> DataFrame:
     """The second half of validation, for callers that look at or mend the tokens in between."""
-    texts = {name: text_of(token(name)) for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS}
-    numbers = {name: number_of(token(name)) for name in NUMERIC_FIELDS}
-    typed = with_computed_once(parsed.withColumns(texts), **numbers, event_ts=parse_instant(F.col("timestamp")))
-    checked = typed.withColumn("reason", _first_failure())
-    return checked.withColumn("raw", F.when(is_rejected(), F.col("msg_value")))
+    fields = with_computed_once(parsed, fields=_fields()).select("*", "fields.*")
+    checked = with_computed_once(with_computed_once(fields, event_ts=_event_time()), reason=_first_failure())
+    return checked.withColumn("raw", F.when(is_rejected(), F.col("msg_value"))).drop("typed", "fields")
 
 
 def is_rejected() -> Column:
     """Whether a validated message failed a check."""
-    return F.col("reason").isNotNull()
+    return F.isnotnull("reason")
 
 
 def valid_transactions(checked: DataFrame) -> DataFrame:
@@ -62,10 +70,31 @@ def dead_letters(checked: DataFrame) -> DataFrame:
     return checked.where(is_rejected()).select(*ORIGIN, "msg_key", "reason", "raw")
 
 
+@cache
+def _is_doubtful() -> Column:
+    texts = (F.col(f"typed.{name}") for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS)
+    return ~was_read("typed") | any_of(map(is_container, texts))
+
+
+@cache
+def _fields() -> Column:
+    def from_token(name: str) -> Column:
+        return (number_of if name in NUMERIC_FIELDS else text_of)(token(name)).alias(name)
+
+    as_typed = F.struct(*(f"typed.{name}" for name in TRANSACTION_FIELDS))
+    return F.when(F.isnull("tokens"), as_typed).otherwise(F.struct(*map(from_token, TRANSACTION_FIELDS)))
+
+
+@cache
+def _event_time() -> Column:
+    return parse_instant(F.col("timestamp"))
+
+
+@cache
 def _first_failure() -> Column:
     key, amount, currency, status, lat, lon = map(F.col, ("msg_key", "amount", "currency", "status", "lat", "lon"))
     failures = [
-        *((F.isnull(token(name)), MISSING_FIELD + name) for name in TRANSACTION_FIELDS),
+        *((F.isnull(name) & F.isnull(token(name)), MISSING_FIELD + name) for name in TRANSACTION_FIELDS),
         (key.isNull(), MISSING_KEY),
         (key != F.col("card_id"), WRONG_KEY),
         (amount.isNull(), AMOUNT_NOT_A_NUMBER),
@@ -77,7 +106,7 @@ def _first_failure() -> Column:
         (F.abs(lon) > 180, LON_OUT_OF_RANGE),
         (F.isnull("event_ts"), BAD_TIMESTAMP),
     ]
-    reason = F.when(~F.col("readable"), UNREADABLE)
+    reason = F.when(~(was_read("typed") | was_read("tokens")), UNREADABLE)
     for failed, text in failures:
         reason = reason.when(failed, text)
     return reason

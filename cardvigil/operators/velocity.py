@@ -5,24 +5,19 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.instants import shifted, window_start
 from cardvigil.operators.deduplication import first_deliveries
-from cardvigil.operators.lateness import estimate_windows, on_time, with_lateness
+from cardvigil.operators.lateness import drop_late
 from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.skew import HotKeys
 from cardvigil.primitives.trailing import with_trailing_sums
 from cardvigil.rules import DEFAULT_RULES, VELOCITY_ATTACK, Rules
 from cardvigil.schemas import TRANSACTION_KEY
 
-
-def velocity_rows(payments: DataFrame, rules: Rules = DEFAULT_RULES, most_windows: int | None = None) -> DataFrame:
-    """The payments that the rule counts, with their `window_start`: first deliveries that are not late."""
-    if most_windows is None:
-        most_windows = estimate_windows(payments, rules.velocity_window)
-    firsts = first_deliveries(payments, "record_ts").drop("deliveries")
-    return on_time(with_lateness(firsts, rules.velocity_window, rules.grace, most_windows=most_windows))
+CARD_WINDOW = ("card_id", "window_start")
 
 
 def velocity_counts(counted: DataFrame) -> DataFrame:
-    """The number of counted rows per card and window."""
-    return counted.groupBy("card_id", "window_start").count()
+    """The number of rows per card and window, given rows without repeats and late arrivals."""
+    return counted.groupBy(*CARD_WINDOW).count()
 
 
 def velocity_alerts(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -48,11 +43,13 @@ def sliding_velocity_alerts(payments: DataFrame, rules: Rules = DEFAULT_RULES) -
     counted = with_trailing_sums(probes, firsts, ["card_id"], size, {"count": F.lit(1)})
     bursts = counted.where(F.col("count") >= rules.velocity_count)
 
-    tumbling = velocity_alerts(velocity_counts(on_time(with_lateness(firsts, size, rules.grace))), rules)
-    noticed = tumbling.select("card_id", F.explode(F.array("window_start", "window_end")).alias("window_start"), "type")
+    tumbling = velocity_alerts(velocity_counts(drop_late(firsts, size, rules.grace)), rules)
+    this_and_next = F.explode(F.array("window_start", "window_end")).alias("window_start")
+    noticed = tumbling.select("card_id", this_and_next, "type").distinct()
+    window = {"window_start": window_start("record_ts", size)}
     return (
-        bursts.withColumn("window_start", window_start("record_ts", size))
-        .join(noticed.distinct(), ["card_id", "window_start"], "left")
+        HotKeys.of(firsts.withColumns(window), CARD_WINDOW)
+        .join(bursts.withColumns(window), noticed, "left")
         .select(*TRANSACTION_KEY, "record_ts", "count", F.isnull("type").alias("missed"))
     )
 
@@ -66,7 +63,7 @@ def compare_velocity_clocks(payments: DataFrame, rules: Rules = DEFAULT_RULES) -
     return (
         first_deliveries(payments, "record_ts", "event_ts")
         .select("card_id", clocks)
-        .groupBy("card_id", "window_start")
+        .groupBy(*CARD_WINDOW)
         .agg(F.count_if("by_record").alias("record_count"), F.count_if(~F.col("by_record")).alias("event_count"))
         .where(record_fires | event_fires)
         .withColumn("verdict", verdict)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardvigil.jobs.snapshots import snapshot_merchant_versions, snapshot_merchants
 from cardvigil.operators import directory, merchants
+from cardvigil.operators.alerts import Screening
 from cardvigil.plans.targets import fresh_target
 from cardvigil.schemas import MERCHANT_FIELDS, POSITION
 from cardvigil.sources.tables import read_merchant_log, read_payments
@@ -31,7 +32,7 @@ def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past merchant windows with the directory entry that was valid when each closed."""
-    windows = merchants.merchant_windows(merchants.merchant_rows(read_payments(spark, data_dir)))
+    windows = Screening(read_payments(spark, data_dir)).merchant_windows
     return merchants.enrich_as_of(windows, directory.merchant_versions(_decoded(spark, data_dir)))
 
 

@@ -10,6 +10,7 @@ from cardvigil.operators.alerts import Screening
 from cardvigil.operators.cards import with_card_history
 from cardvigil.plans.directory.queries import latest_merchants
 from cardvigil.plans.targets import fresh_target
+from cardvigil.rules import DEFAULT_RULES
 from cardvigil.sources.tables import read_payments
 
 
@@ -31,7 +32,7 @@ def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def velocity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct, punctual transactions per card and minute."""
-    return velocity.velocity_counts(velocity.velocity_rows(read_payments(spark, data_dir)))
+    return Screening(read_payments(spark, data_dir)).velocity_counts
 
 
 def velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,11 @@ def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.impossible_travel_alerts(_card_history(spark, data_dir)).drop("record_ts")
 
 
+def travel_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions whose timestamp made the travel rule ignore payments that arrived after them."""
+    return travel.travel_blind_spots(_card_history(spark, data_dir))
+
+
 def amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with the count, sum and mean of everything that its card paid before."""
     return amounts.amount_baselines(_card_history(spark, data_dir))
@@ -66,7 +72,13 @@ def card_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded volume, amount and declines per merchant and five minutes."""
-    return merchants.merchant_windows(merchants.merchant_rows(read_payments(spark, data_dir)))
+    return Screening(read_payments(spark, data_dir)).merchant_windows
+
+
+def final_merchant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the merchant windows that later payments can no longer change, and that are safe to publish."""
+    windows, payments = merchant_window_stats(spark, data_dir), read_payments(spark, data_dir)
+    return lateness.final_windows(windows, payments, DEFAULT_RULES.merchant_window, DEFAULT_RULES.grace)
 
 
 def merchant_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
-"""Each query streams the stored tables through one live job and returns what the job committed."""
+"""Each query streams the stored tables through one live job and returns what the job committed.
 
-from collections.abc import Callable, Sequence
+No result depends on how a stream is cut, so most queries stream the tables in place and catch up in
+one step. Those that are about change over time have the tables delivered in several stretches.
+"""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.jobs.outputs import read_alert_counts, read_digests, read_output
+from cardvigil.jobs.outputs import open_namespace, read_alert_counts, read_digests, read_output
 from cardvigil.jobs.snapshots import snapshot_cards
 from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
@@ -15,33 +20,31 @@ from cardvigil.operators.messages import (
     VELOCITY_ALERTS,
     Output,
 )
-from cardvigil.plans.live.replays import DELIVERIES, MonitorReplay, run_replayed
-from cardvigil.plans.targets import fresh_target
-from cardvigil.sources.landing import Replay, end_offsets
+from cardvigil.plans.live.runs import run_in_deliveries, run_to_end
+from cardvigil.plans.targets import NAMESPACE, fresh_target
+from cardvigil.sources.landing import cut_log, end_offsets, even_cuts
 from cardvigil.sources.store import Store
-from cardvigil.sources.tables import read_feed, read_fraud_reports, read_merchant_log, read_payments
+from cardvigil.sources.tables import FEED, MERCHANT_LOG, read_feed, read_fraud_reports, read_merchant_log, read_payments
 from cardvigil.streaming import aggregates, directory, ingest, reports, sessions, warm_start
 from cardvigil.streaming.job import StreamJob
-from cardvigil.streaming.monitor import monitor_job
+from cardvigil.streaming.monitor import monitor_job, start_monitor
+
+DELIVERIES = 3
 
 
 def fraud_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monitor, and count the messages of its five outputs by key and kind."""
-    monitor = MonitorReplay(spark, data_dir)
-    while monitor.feed.deliver():
-        monitor.catch_up()
-    return read_digests(monitor.store()).groupBy("output", "msg_key", "kind").agg(F.count("*").alias("messages"))
+    logs, target = (f"{data_dir}/{FEED}", f"{data_dir}/{MERCHANT_LOG}"), fresh_target(spark)
+    start_monitor(spark, *logs, target, NAMESPACE, progress=fresh_target(spark)).awaitTermination()
+    messages = read_digests(open_namespace(spark, target, NAMESPACE))
+    return messages.groupBy("output", "msg_key", "kind").agg(F.count("*").alias("messages"))
 
 
 def fraud_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: list the monitor's messages after clean stops, a crash, and a start without new input."""
-    monitor = MonitorReplay(spark, data_dir)
-    deliveries = 0
-    while monitor.feed.deliver():
-        deliveries += 1
-        monitor.catch_up(crash=deliveries == 2)
-    monitor.catch_up()
-    return read_digests(monitor.store())
+    feed, changelog = read_feed(spark, data_dir), read_merchant_log(spark, data_dir)
+    monitor = partial(monitor_job, backlog=end_offsets(feed))
+    return read_digests(run_in_deliveries(monitor, _stretches(feed), [changelog], crash_in=2))
 
 
 def ingest_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +54,7 @@ def ingest_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without the ids that were already seen in the last ten minutes."""
-    kept = _run_on_feed(spark, data_dir, ingest.deduplicate_job).read(ingest.UNIQUE_TRANSACTIONS)
-    return kept.select("log_partition", "log_offset", "card_id", "tx_id", "amount", "status", "record_ts")
+    return _run_on_feed(spark, data_dir, ingest.deduplicate_job).read(ingest.UNIQUE_TRANSACTIONS)
 
 
 def velocity_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def big_ticket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final five-minute merchant statistics, enriched from a directory that is loaded before the feed."""
-    return _one_output(spark, data_dir, MERCHANT_STATISTICS, Replay(read_merchant_log(spark, data_dir), cuts=[]))
+    return _one_output(spark, data_dir, MERCHANT_STATISTICS, read_merchant_log(spark, data_dir, streaming=True))
 
 
 def live_directory_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,35 +83,35 @@ def live_directory_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame
     The change log is delivered in step with the feed: up to its first message that is stamped
     later than everything in the feed so far.
     """
-    log, changelog = read_feed(spark, data_dir), read_merchant_log(spark, data_dir)
-    feed = Replay.in_parts(log, DELIVERIES)
-    reached = (log.where(F.col("log_offset") <= cut).select(F.max("record_ts")).scalar() for cut in feed.cuts)
+    feed, changelog = read_feed(spark, data_dir), read_merchant_log(spark, data_dir)
+    offset, cuts = F.col("log_offset"), even_cuts(feed, DELIVERIES)
+    times = feed.agg(*(F.max(F.when(offset <= cut, F.unix_micros("record_ts"))) for cut in cuts)).first()
     last_due = (
-        F.coalesce(F.min(F.when(F.col("record_ts") > time, F.col("log_offset") - 1)), F.max("log_offset"), F.lit(0))
-        for time in reached
+        F.coalesce(F.min(F.when(F.unix_micros("record_ts") > time, offset - 1)), F.max(offset), F.lit(0))
+        for time in times
     )
-    merchants = Replay(changelog, changelog.agg(F.array(*last_due)).first()[0])
-    job = monitor_job(feed.stream(), merchants.stream(), [MERCHANT_STATISTICS], backlog=end_offsets(log))
-    return read_output(run_replayed(job, feed, merchants), MERCHANT_STATISTICS).drop("msg_key")
+    inputs = cut_log(feed, cuts), cut_log(changelog, changelog.agg(*last_due).first())
+    store = run_in_deliveries(partial(monitor_job, outputs=[MERCHANT_STATISTICS], backlog=end_offsets(feed)), *inputs)
+    return _messages(store, MERCHANT_STATISTICS)
 
 
 def alert_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of alerts by type, as they stand at the end of the feed."""
-    return read_alert_counts(_run_rules(spark, data_dir, RULE_OUTPUTS))
+    return read_alert_counts(_run_on_feed(spark, data_dir, partial(monitor_job, outputs=RULE_OUTPUTS)))
 
 
 def merchant_directory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored directory after the whole change log has streamed into it."""
-    changelog = Replay.in_parts(read_merchant_log(spark, data_dir), DELIVERIES)
-    return directory.read_directory(run_replayed(directory.directory_job(changelog.stream()), changelog))
+    changelog = _stretches(read_merchant_log(spark, data_dir))
+    return directory.read_directory(run_in_deliveries(directory.directory_job, changelog))
 
 
 def warm_start_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's travel and amount alerts when every card starts from its stored history."""
     target = fresh_target(spark)
-    warm_start.load_card_state(snapshot_cards(read_payments(spark, data_dir), fresh_target(spark)), target)
-    store = _run_on_feed(spark, data_dir, warm_start.card_alerts_job, target)
-    return store.read(warm_start.CARD_ALERTS).drop("record_ts")
+    warm_start.load_card_snapshot(snapshot_cards(read_payments(spark, data_dir), fresh_target(spark)), target)
+    job = warm_start.card_alerts_job(read_feed(spark, data_dir, streaming=True))
+    return run_to_end(job, target).read(warm_start.CARD_ALERTS)
 
 
 def reject_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,8 @@ def reject_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per merchant and currency, counting each transaction once however late it comes."""
-    return _run_on_feed(spark, data_dir, aggregates.daily_totals_job).read(aggregates.DAILY_TOTALS)
+    feed = _stretches(read_feed(spark, data_dir))
+    return run_in_deliveries(aggregates.daily_totals_job, feed).read(aggregates.DAILY_TOTALS)
 
 
 def heavy_hitters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,24 +137,21 @@ def card_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_matching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud reports matched to their payments as both stream in, with the time that reporting took."""
-    paid = Replay.in_parts(read_payments(spark, data_dir), DELIVERIES)
-    filed = Replay.in_parts(read_fraud_reports(spark, data_dir), DELIVERIES, F.unix_seconds("reported_ts"))
-    return run_replayed(reports.report_matching_job(paid.stream(), filed.stream()), paid, filed).read(reports.MATCHES)
+    streams = (read(spark, data_dir, streaming=True) for read in (read_payments, read_fraud_reports))
+    return run_to_end(reports.report_matching_job(*streams)).read(reports.MATCHES)
+
+
+def _stretches(log: DataFrame) -> list[DataFrame]:
+    return cut_log(log, even_cuts(log, DELIVERIES))
 
 
-def _run_on_feed(
-    spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame], StreamJob], target: str | None = None
-) -> Store:
-    feed = Replay.in_parts(read_feed(spark, data_dir), DELIVERIES)
-    return run_replayed(make_job(feed.stream()), feed, target=target)
+def _run_on_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame], StreamJob]) -> Store:
+    return run_to_end(make_job(read_feed(spark, data_dir, streaming=True)))
 
 
-def _run_rules(spark: SparkSession, data_dir: str, outputs: Sequence[Output], merchants: Replay | None = None) -> Store:
-    log = read_feed(spark, data_dir)
-    inputs = [Replay.in_parts(log, DELIVERIES), *([merchants] if merchants else [])]
-    job = monitor_job(*(replay.stream() for replay in inputs), outputs=outputs, backlog=end_offsets(log))
-    return run_replayed(job, *inputs)
+def _one_output(spark: SparkSession, data_dir: str, output: Output, changelog: DataFrame | None = None) -> DataFrame:
+    return _messages(_run_on_feed(spark, data_dir, partial(monitor_job, changelog=changelog, outputs=[output])), output)
 
 
-def _one_output(spark: SparkSession, data_dir: str, output: Output, merchants: Replay | None = None) -> DataFrame:
-    return read_output(_run_rules(spark, data_dir, [output], merchants), output).drop("msg_key", "record_ts")
+def _messages(store: Store, output: Output) -> DataFrame:
+    return read_output(store, output).drop("msg_key", "record_ts")

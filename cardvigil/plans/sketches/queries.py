@@ -1,4 +1,4 @@
-"""Approximate answers from small stored summaries of the history."""
+"""Distinct cards, amount quantiles and membership, each within a known error."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from cardvigil.sources.tables import read_payments
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily sketch per merchant, and estimate its distinct cards per day and overall from those."""
-    return sketches.estimate_distinct_cards(summaries.summarize_cards(read_payments(spark, data_dir), fresh_target(spark)))
+    stored = summaries.summarize_cards(read_payments(spark, data_dir), fresh_target(spark))
+    return sketches.estimate_distinct_cards(stored)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,21 @@ The tests hold the Spark queries to them. In a file, `${name}` stands for the fi
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 
-def specification(name: str, *more_folders: Path) -> str:
+def specified_names() -> list[str]:
+    """The names that have a statement: queries, and the steps that several of them share."""
+    return sorted(_files())
+
+
+def specification(name: str) -> str:
     """The complete statement for `name`, over views named after the input tables."""
-    (file,) = (match for folder in (Path(__file__).parent, *more_folders) for match in folder.rglob(f"{name}.sql"))
-    text = file.read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{specification(part[1], *more_folders)})", text)
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{specification(part[1])})", text)
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardvigil.operators import amounts, locations, tuning, velocity
+from cardvigil.operators import amounts, clean_baseline, locations, tuning, velocity
 from cardvigil.operators.alerts import Screening
 from cardvigil.sources.tables import read_fraud_reports, read_payments
 
@@ -29,7 +29,7 @@ def unusual_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_baseline_big_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Large amounts against a mean that leaves out earlier alerts."""
-    return amounts.clean_baseline_big_tickets(read_payments(spark, data_dir))
+    return clean_baseline.clean_baseline_big_tickets(read_payments(spark, data_dir))
 
 
 def moving_average_big_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

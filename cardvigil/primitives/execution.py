@@ -1,14 +1,14 @@
-"""Cutting lineage, bounding the work of one task, and running independent writes together."""
+"""Cutting lineage, bounding the work of one task, and running independent actions together."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cardvigil.sources.folders import scratch_folder
+from cardvigil.sources.folders import read_parquet, scratch_folder, write_parquet
 
 SLICE_ROWS_SETTING = "spark.cardvigil.sliceRows"
 _DEFAULT_SLICE_ROWS = 50_000
@@ -32,19 +32,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, lets later scans skip columns, and
     tells the planner its true size, so Spark broadcasts it only if it really is small.
     """
-    table = scratch_folder(rows.sparkSession, "table") / "rows"
-    rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
+    table = scratch_folder(rows.sparkSession, "table")
+    write_parquet(rows, table)
+    return read_parquet(rows.sparkSession, rows.schema, table)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables side by side."""
+    return concurrently(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))
+
+
+def submit(pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Start a Spark action in the caller's job group, so that cancelling the caller cancels it too."""
+    return pool.submit(inheritable_thread_target(spark)(action))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that their stages share the cluster."""
-    inheriting_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheriting_job_group(action)) for action in actions]
+        running = [submit(pool, spark, action) for action in actions]
     return [action.result() for action in running]
-
-
-def materialize_all(*tables: DataFrame) -> list[DataFrame]:
-    """`materialize` several independent tables side by side."""
-    return concurrently(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

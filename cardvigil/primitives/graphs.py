@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import materialize, task_rows
+from cardvigil.primitives.execution import materialize, materialize_all, task_rows
 from cardvigil.primitives.skew import HotKeys, salted_join
 
 _STEPS_BETWEEN_CHECKPOINTS = 5
@@ -71,6 +71,24 @@ def two_core(edges: DataFrame) -> DataFrame:
     return _core_in_one_task(edges)
 
 
+def follow_chains(successors: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `node` that is reached from `starts` by going on to its `next` one until that is null.
+
+    Chains from different starts must not meet. Every pass doubles the length of a jump.
+    """
+    jumps, reached = materialize_all(successors.select("node", "next").dropna(), starts.select("node"))
+    while True:
+        further = materialize(jumps.join(reached, "node", "semi").select(F.col("next").alias("node")))
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
+        # A node that no jump ends on can no longer be reached, so the table shrinks as jumps merge.
+        landings = jumps.select("next").union(reached).distinct().toDF("node")
+        jumps = materialize(jumps.join(landings, "node", "semi"))
+        doubled = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "next"), ["via"])
+        jumps = materialize(doubled.select("node", "next"))
+
+
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
     """`degree` and `score` of each `node` after `steps` of a random walk that restarts at `sources`.
 

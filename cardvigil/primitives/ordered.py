@@ -10,18 +10,18 @@ totals, have one entry per slice of a large group and so are bounded by `MAX_SLI
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import materialize
+from cardvigil.functions.columns import union_all
 from cardvigil.primitives.skew import MAX_SLICES, Sample
 from cardvigil.schemas import ARRIVAL
 
-_GROUP, _CUTS, _SLICE, _SEED, _CARRIED = "_group", "_cuts", "_slice", "_seed", "_carried"
+SLICE, IS_CUT, CARRIED = "_slice", "_is_cut", "_carried"
+_GROUP, _CUTS, _SEED = "_group", "_cuts", "_seed"
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,13 @@ class Min:
 Measures = Mapping[str, Sum | Max | Min]
 
 
+def group_totals(rows: DataFrame, keys: Sequence[str], measures: Measures, seed: DataFrame | None = None) -> DataFrame:
+    """The measures over each whole group, on top of an earlier `seed`. The result can seed later rows."""
+    values = rows.select(*keys, *(measure.value.alias(name) for name, measure in measures.items()))
+    totals = (measure.aggregate(name).alias(name) for name, measure in measures.items())
+    return union_all([values, seed]).groupBy(*keys).agg(*totals)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows with equal, non-null `keys` sorted by `order`, and where to cut the large ones."""
@@ -75,11 +82,11 @@ class OrderedGroups:
 
         `row_count`, exact or an upper bound, saves counting the rows.
         """
-        sample = Sample.of(rows.select(*keys, *order), row_count)
+        sample = Sample.of(rows, row_count)
         if sample is None:
             return cls(keys, order)
         cuts = (
-            sample.rows.select(F.xxhash64(*keys).alias(_GROUP), F.struct(*order).alias("position"))
+            sample.rows.select(F.xxhash64(*keys).alias(_GROUP), _position(order).alias("position"))
             .withColumn("rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy("position")))
             .where(F.col("rank") % sample.per_slice == 0)
             .limit(MAX_SLICES)
@@ -97,130 +104,65 @@ class OrderedGroups:
     ) -> DataFrame:
         """Add one column per measure, taken over the group's rows strictly before or after each row.
 
-        `seed` has at most one row per group, with the keys and a column per measure in `before`.
-        It stands for everything that came ahead of `rows`.
+        `seed` is the `group_totals` of the measures in `before` over everything ahead of `rows`.
         """
         after = after or {}
         measures = {**before, **after}
-        sliced = self._slice(self._with_own_values(rows, measures, seed))
-        totals = sliced.withColumns(_running(before, after, [*self.keys, _SLICE], self.order))
-        if self.cuts is not None:
-            carried = self._carried(sliced.where(F.col(_CUTS)), before, after)
-            totals = totals.join(F.broadcast(carried), [*self.keys, _SLICE], "left").withColumns(
-                {name: measure.combine(F.col(_CARRIED)[name], F.col(name)) for name, measure in measures.items()}
-            )
-        return totals.where(~F.col(_SEED)).select(*rows.columns, *measures)
-
-    def admit(
-        self,
-        rows: DataFrame,
-        before: Measures,
-        step: Callable[[tuple, tuple], tuple | None],
-        inputs: Sequence[str] = (),
-        seed: DataFrame | None = None,
-    ) -> DataFrame:
-        """Like `accumulate`, for rules in which only the rows that the rule admits count later on.
+        own = rows.withColumns({name: measure.value for name, measure in measures.items()})
+        if seed is not None:
+            # A seed has no position, and nulls sort first: it leads its group's first slice.
+            own = union_all([own, seed.withColumn(_SEED, F.lit(True))])
 
-        `step(totals, values)` gets the totals so far and the row's `inputs` followed by its own
-        measures. It returns the new totals, or None to turn the row down. It must admit a group's
-        first row or seed, for which all totals are None. It runs on executors and must not need
-        this package there. The result also has the column `admitted`.
+        if self.cuts is None:
+            totals = own.withColumns(_running(before, after, self.keys, self.order))
+        else:
+            sliced, piece = self.with_slices(own), [*self.keys, SLICE]
+            carried = self.carried(sliced.where(F.col(IS_CUT)), before, after)
+            joined = {name: measure.combine(F.col(CARRIED)[name], F.col(name)) for name, measure in measures.items()}
+            totals = (
+                sliced.withColumns(_running(before, after, piece, self.order))
+                .join(F.broadcast(carried), piece, "left")
+                .select(*own.drop(*measures).columns, *(total.alias(name) for name, total in joined.items()))
+            )
+        return totals if seed is None else totals.where(F.isnull(_SEED)).drop(_SEED)
 
-        Each decision depends on the earlier ones, so the slices of a large group are walked side
-        by side from guessed totals until the guesses reproduce themselves. Every pass settles at
-        least one more slice, and usually most of them, so the outcome is exact.
-        """
-        piece = [*self.keys, _SLICE]
-        sliced = self._slice(self._with_own_values(rows, before, seed))
-        walk = _walker(piece, list(before), list(inputs), step)
-
-        def decide(subset: DataFrame, carried: DataFrame | None) -> DataFrame:
-            if carried is None:
-                started = subset.withColumn(_CARRIED, F.when(F.lit(False), F.struct(*before)))
-            else:
-                started = subset.join(F.broadcast(carried), piece, "left")
-            ordered = started.repartition(*piece).sortWithinPartitions(*piece, *self.order)
-            undecided = ordered.withColumn("admitted", F.lit(None).cast("boolean"))
-            return undecided.mapInArrow(walk, undecided.schema.toNullable())
-
-        guess, guessed_values = None, None
-        if self.cuts is not None:
-            large = materialize(sliced.where(F.col(_CUTS)))
-            counted = [F.when(F.col("admitted"), F.col(_CARRIED)[name]).alias(name) for name in before]
-            for _ in range(self.most_cuts):
-                outcome = self._carried(decide(large, guess).select(*piece, *counted), before, {})
-                values = outcome.toArrow().sort_by([(name, "ascending") for name in piece])
-                if guessed_values is not None and values.equals(guessed_values):
-                    break
-                guess, guessed_values = rows.sparkSession.createDataFrame(values, outcome.schema), values
-        return decide(sliced, guess).where(~F.col(_SEED)).select(*rows.columns, *before, "admitted")
-
-    def _with_own_values(self, rows: DataFrame, measures: Measures, seed: DataFrame | None) -> DataFrame:
-        own = rows.withColumns({_SEED: F.lit(False), **{name: measure.value for name, measure in measures.items()}})
-        if seed is None:
-            return own
-        # A seed has no position, and nulls sort first: it leads its group's first slice.
-        return own.unionByName(seed.withColumn(_SEED, F.lit(True)), allowMissingColumns=True)
-
-    def _slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search in its group's cuts, and flag groups that have any."""
-        sliced = rows.withColumn(_SLICE, F.lit(0))
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `SLICE`, found by binary search in its group's cuts, and whether the group `IS_CUT`."""
         if self.cuts is None:
-            return sliced
-        sliced = sliced.withColumn(_GROUP, F.xxhash64(*self.keys)).join(F.broadcast(self.cuts), _GROUP, "left")
+            return rows.withColumns({SLICE: F.lit(0), IS_CUT: F.lit(False)})
+        sliced = rows.withColumns({SLICE: F.lit(0), _GROUP: F.xxhash64(*self.keys)})
+        sliced = sliced.join(F.broadcast(self.cuts), _GROUP, "left")
+        position, number = _position(self.order), F.col(SLICE)
         for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get(_CUTS, F.col(_SLICE) + (2**bit - 1)) <= F.struct(*self.order)
-            sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, 2**bit).otherwise(0))
-        return sliced.withColumn(_CUTS, F.col(_CUTS).isNotNull()).drop(_GROUP)
+            passed = F.get(_CUTS, number + (2**bit - 1)) <= position
+            sliced = sliced.withColumn(SLICE, number + F.when(passed, 2**bit).otherwise(0))
+        return sliced.withColumn(IS_CUT, F.isnotnull(_CUTS)).drop(_GROUP, _CUTS)
+
+    def carried(self, sliced: DataFrame, before: Measures, after: Measures) -> DataFrame:
+        """Per slice, the struct `CARRIED` with the totals of the slices before and after it.
 
-    def _carried(self, sliced: DataFrame, before: Measures, after: Measures) -> DataFrame:
-        """For each slice, the measures over the slices before and after it."""
+        `sliced` comes from `with_slices` and holds each row's own values under the measures' names.
+        """
         measures = {**before, **after}
         return (
-            sliced.groupBy(*self.keys, _SLICE)
+            sliced.groupBy(*self.keys, SLICE)
             .agg(*(measure.aggregate(name).alias(name) for name, measure in measures.items()))
-            .withColumns(_running(before, after, self.keys, [_SLICE]))
-            .select(*self.keys, _SLICE, F.struct(*measures).alias(_CARRIED))
+            .withColumns(_running(before, after, self.keys, [SLICE]))
+            .select(*self.keys, SLICE, F.struct(*measures).alias(CARRIED))
         )
 
 
+def _position(order: Sequence[str]) -> Column:
+    # An offset has at most one row per partition, so it is fine enough to cut on, and cheaper to compare.
+    return F.col("log_offset") if order[0] == "log_offset" else F.struct(*order)
+
+
 def _running(before: Measures, after: Measures, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     # Spark recomputes a frame that ends at the last row for every row, so "after" sorts backwards.
     others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    return {
-        name: measure.aggregate(name).over(others.orderBy(*map(direction, order)))
-        for measures, direction in ((before, F.asc), (after, F.desc))
-        for name, measure in measures.items()
-    }
-
-
-def _walker(piece: list[str], measures: list[str], inputs: list[str], step: Callable) -> Callable:
-    """Build the task function of `admit`. It holds one Arrow batch at a time.
-
-    On the way in, the carried struct has the totals at the start of the slice, and the measure
-    columns have the row's own values. On the way out, the struct has the row's own values and the
-    columns have the totals before it.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, totals = None, None
-        for batch in batches:
-            columns = dict(zip(batch.schema.names, batch.columns))
-            pieces = zip(*(columns[name].to_pylist() for name in piece))
-            values = zip(*(columns[name].to_pylist() for name in inputs + measures))
-            starts = columns[_CARRIED].flatten()
-            seen, admitted = [], []
-            for index, (row_piece, row_values) in enumerate(zip(pieces, values)):
-                if row_piece != current:
-                    current, totals = row_piece, tuple(start[index].as_py() for start in starts)
-                seen.append(totals)
-                moved = step(totals, row_values)
-                admitted.append(moved is not None)
-                totals = totals if moved is None else moved
-            columns[_CARRIED] = pa.StructArray.from_arrays([columns[name] for name in measures], measures)
-            for place, name in enumerate(measures):
-                columns[name] = pa.array([state[place] for state in seen], columns[name].type)
-            columns["admitted"] = pa.array(admitted, pa.bool_())
-            yield pa.RecordBatch.from_pydict(columns)
-
-    return walk
+    totals = {}
+    for measures, direction in ((before, F.asc), (after, F.desc)):
+        if measures:
+            frame = others.orderBy(*map(direction, order))
+            totals |= {name: measure.aggregate(name).over(frame) for name, measure in measures.items()}
+    return totals

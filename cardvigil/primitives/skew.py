@@ -49,7 +49,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
         """Find the hot keys of `rows`. They also suit anything filtered or aggregated from those rows."""
-        sample = Sample.of(rows.select(*keys), row_count)
+        sample = Sample.of(rows, row_count)
         if sample is None:
             return cls(keys)
         salts = (

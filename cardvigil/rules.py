@@ -42,12 +42,17 @@ class Rules:
     id_memory: timedelta = timedelta(minutes=10)
 
     def __post_init__(self) -> None:
-        if min(self.velocity_window, self.merchant_window) <= timedelta(0):
+        if min(self.window_sizes) <= timedelta(0):
             raise ValueError("window lengths must be positive")
         if min(self.grace, self.id_memory) < timedelta(0):
             raise ValueError("grace and id_memory must not be negative")
         if self.amount_history < 1:
             raise ValueError("amount_history must be at least 1")
 
+    @property
+    def window_sizes(self) -> list[timedelta]:
+        """The different lengths of tumbling windows in use, shortest first."""
+        return sorted({self.velocity_window, self.merchant_window})
+
 
 DEFAULT_RULES = Rules()

@@ -4,25 +4,44 @@ A dump is a text file, or a folder of text parts that follow each other in the o
 names, which is how Spark writes one.
 """
 
-from functools import reduce
+from functools import cache
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.json_fields import is_string, text_of, token, with_tokens
+from cardvigil.functions.columns import union_all, with_computed_once
+from cardvigil.functions.json_fields import is_string, read_tokens, text_of, token, was_read
 from cardvigil.primitives.execution import materialize
-from cardvigil.primitives.ordered import Max, OrderedGroups, Sum
 from cardvigil.sources.folders import Location
 
 DUMP_SUFFIX = ".jsonl"
 LINE_FIELDS = ("key", "value", "ts_ms")
 
+# `restore_dumps` leaves the name of each dump in that of a partition folder.
+_RESTORED_PREFIX = "file_name="
+
 # Spark's JSON parser ignores whatever follows the first object. This field is inserted before a
 # line's last brace, so it is seen only if that brace is the one that closes the first object.
 _LINE_END = "_end_of_line"
 
-# Later than this, an instant in milliseconds no longer fits a timestamp.
-_MAX_TS_MS = (2**63 - 1) // 1000
+_SPLIT = ["topic", "part", "split_start"]
+_LINE = "topic string, part string, split_start bigint, line_id bigint, line string"
+
+
+def restore_dumps(lines: DataFrame, folder: str) -> None:
+    """Write a table of `file_name`, `line_pos` and `line_text` back as a new folder of dumps."""
+    order = ("file_name", "line_pos")
+    in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+
+
+def archived_topics(spark: SparkSession, folder: str) -> list[str]:
+    """The topics that have a dump in the folder. It is an error if there is none."""
+    topics = list(_dumps(spark, folder))
+    if not topics:
+        raise FileNotFoundError(f"no {DUMP_SUFFIX} dump in {folder}")
+    return topics
 
 
 def read_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,131 +50,96 @@ def read_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     A line is `malformed` unless it is exactly one JSON object with a string key, a string value
     and an integer time, each where present. Malformed lines keep their text in `raw`. An absent
     value reads as the empty text and an absent time as 0.
-    """
-    dumps = _dumps(Location(spark, folder))
-    lines = reduce(DataFrame.union, (_read_lines(dump) for dump in dumps))
-    return _number_lines(materialize(_parse_lines(lines)))
-
-
-def archived_topics(spark: SparkSession, folder: str) -> list[str]:
-    """The topics that have a dump in the folder."""
-    return [dump.name.removesuffix(DUMP_SUFFIX) for dump in _dumps(Location(spark, folder))]
 
-
-def merge_topics(archive: DataFrame) -> DataFrame:
-    """The `archived_messages`, merged by time into one sequence `replay_no` without reordering any dump.
-
-    A message cannot leave before the ones ahead of it in its dump, so it is due at the largest time
-    up to its line. Sorting by that time is the same as always taking the earliest head of a dump.
+    Line numbers come from the line count of each file split, so the lines are never sorted.
     """
-    messages = archive.where(~F.col("malformed"))
-    count = messages.count()
-    places = messages.select("topic", "line_no", "ts_ms")
-    dumps = OrderedGroups.of(places, ["topic"], ["line_no"], count)
-    due = materialize(
-        dumps.accumulate(places, {"held_until": Max(F.col("ts_ms"))}).select(
-            "topic",
-            "line_no",
-            F.lit(0).alias("sequence"),
-            F.greatest("held_until", "ts_ms").alias("due"),
-            F.concat("topic", F.lit(DUMP_SUFFIX)).alias("file_name"),
-        )
-    )
-    sequence = OrderedGroups.of(due, ["sequence"], ["due", "file_name", "line_no"], count)
-    numbers = sequence.accumulate(due, {"sent": Sum(F.lit(1))}).select(
-        "topic", F.col("line_no").alias("log_offset"), (F.zeroifnull("sent") + 1).alias("replay_no")
+    lines = materialize(_scan(spark, folder))
+    along_dump = Window.partitionBy("topic").orderBy(F.length("part"), "part", "split_start")
+    shifts = (
+        lines.groupBy(_SPLIT)
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .select(*_SPLIT, (F.sum("lines").over(along_dump) - F.col("last_id")).alias("id_to_number"))
     )
-    replayed = archived_messages(archive)
-    return replayed.join(materialize(numbers), ["topic", "log_offset"]).select("replay_no", *replayed.columns)
-
-
-def archived_messages(archive: DataFrame) -> DataFrame:
-    """The readable lines as messages of a one-partition log per topic. A null key becomes empty."""
-    in_range = F.least(F.greatest("ts_ms", F.lit(-_MAX_TS_MS)), F.lit(_MAX_TS_MS))
-    return archive.where(~F.col("malformed")).select(
-        "topic",
-        F.coalesce("msg_key", F.lit("")).alias("msg_key"),
-        "msg_value",
-        F.timestamp_millis(in_range).alias("record_ts"),
-        F.lit(0).alias("log_partition"),
-        F.col("line_no").alias("log_offset"),
+    return (
+        lines.where(~F.col("blank"))
+        .join(materialize(shifts), _SPLIT)
+        .withColumn("line_no", F.col("line_id") + F.col("id_to_number"))
+        .select("topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed", "raw")
     )
 
 
-def malformed_lines(archive: DataFrame) -> DataFrame:
-    """The lines that could not be read, untouched."""
-    return archive.where("malformed").select("topic", "line_no", "raw")
-
-
-def topic_message_counts(archive: DataFrame) -> DataFrame:
-    """Messages and malformed lines per topic, and always a total row whose topic is null."""
-    counts = (F.count_if(~F.col("malformed")).alias("messages"), F.count_if("malformed").alias("malformed_lines"))
-    return archive.groupBy("topic").agg(*counts).unionByName(archive.agg(*counts), allowMissingColumns=True)
-
-
-def _dumps(folder: Location) -> list[Location]:
-    dumps = [entry for entry in folder.children() if entry.name.endswith(DUMP_SUFFIX)] if folder.exists() else []
-    if not dumps:
-        raise FileNotFoundError(f"no {DUMP_SUFFIX} dump in {folder.path}")
-    for dump in dumps:
-        if dump.name.startswith(("_", ".")) and not dump.is_folder():
-            raise ValueError(f"Spark would skip {dump.path} as a hidden file; rename it")
+def read_unnumbered_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_topic_archive` without `line_no`, which takes only a single pass."""
+    lines = _scan(spark, folder).where(~F.col("blank"))
+    return lines.select("topic", "msg_key", "msg_value", "ts_ms", "malformed", "raw")
+
+
+def _dumps(spark: SparkSession, folder: str) -> dict[str, Location]:
+    location = Location(spark.sparkContext, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"the dump folder {folder} does not exist")
+    dumps = {}
+    for entry in location.children():
+        restored = entry.name.startswith(_RESTORED_PREFIX)
+        name = unquote(entry.name.removeprefix(_RESTORED_PREFIX)) if restored else entry.name
+        if not name.endswith(DUMP_SUFFIX):
+            continue
+        if entry.name.startswith(("_", ".")):
+            raise ValueError(f"Spark would skip {entry.path} as hidden; rename it")
+        dumps[name.removesuffix(DUMP_SUFFIX)] = entry
     return dumps
 
 
-def _read_lines(dump: Location) -> DataFrame:
-    """Lines with their file split, and an id that rises by one along the split."""
-    return dump.spark.read.text(dump.pattern).select(
-        F.lit(dump.name.removesuffix(DUMP_SUFFIX)).alias("topic"),
-        F.col("_metadata.file_name").alias("part"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("value").alias("line"),
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line, parsed, with its file split and an id that rises by one along the split."""
+    dumps = [
+        spark.read.text(dump.pattern).select(
+            F.lit(topic).alias("topic"),
+            F.col("_metadata.file_name").alias("part"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line"),
+        )
+        for topic, dump in _dumps(spark, folder).items()
+    ]
+    lines = union_all(dumps) if dumps else spark.createDataFrame([], _LINE)
+    parsed = with_computed_once(lines, tokens=_line_tokens())
+    return with_computed_once(parsed, malformed=~_is_sound()).select(*_SPLIT, "line_id", "malformed", *_contents())
+
+
+@cache
+def _line_tokens() -> Column:
+    line = F.btrim("line", F.lit(" \t"))
+    # An empty object must not get a comma before the inserted field.
+    opening = F.when(line.rlike(r"\A\{[ \t]*+\}\z"), "{").when(
+        line.endswith("}"), F.concat(F.left(line, F.length(line) - 1), F.lit(","))
     )
+    return read_tokens(F.concat(opening, F.lit(f'"{_LINE_END}":0}}')), (*LINE_FIELDS, _LINE_END))
 
 
-def _parse_lines(lines: DataFrame) -> DataFrame:
-    # An empty object needs a field first, so that the comma before the inserted one is legal.
-    filled = F.regexp_replace("line", r"\A[ \t]*+\{[ \t]*+\}", '{"key":null}')
-    ended = F.regexp_replace(filled, r"\}[ \t]*+\z", f',"{_LINE_END}":0}}')
+def _time() -> Column:
+    return F.when(token("ts_ms").rlike(r"\A-?\d+\z"), token("ts_ms").try_cast("bigint"))
+
+
+@cache
+def _is_sound() -> Column:
     key, value, time = map(token, LINE_FIELDS)
-    ts_ms = F.when(time.rlike(r"\A-?\d+\z"), time.try_cast("bigint"))
-    sound = (
-        F.col("readable")
+    return (
+        was_read("tokens")
         & token(_LINE_END).isNotNull()
         & (key.isNull() | is_string(key))
         & (value.isNull() | is_string(value))
-        & (time.isNull() | ts_ms.isNotNull())
-    )
-    malformed = F.col("malformed")
-    return (
-        with_tokens(lines, ended, (*LINE_FIELDS, _LINE_END))
-        .withColumn("malformed", ~sound)
-        .withColumns(
-            {
-                "msg_key": F.when(~malformed, text_of(key)),
-                "msg_value": F.when(~malformed, F.coalesce(text_of(value), F.lit(""))),
-                "ts_ms": F.when(~malformed, F.coalesce(ts_ms, F.lit(0))),
-                "raw": F.when(malformed, F.col("line")),
-                "blank": F.btrim("line", F.lit(" \t")) == "",
-            }
-        )
-        .drop("line", "tokens", "readable")
+        & (time.isNull() | _time().isNotNull())
     )
 
 
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Turn ids into line numbers from the line count of each split, without sorting the lines."""
-    split = ["topic", "part", "split_start"]
-    along_dump = Window.partitionBy("topic").orderBy(F.length("part"), "part", "split_start")
-    offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(*split, (F.sum("lines").over(along_dump) - F.col("last_id")).alias("id_to_number"))
-    )
+@cache
+def _contents() -> tuple[Column, ...]:
+    malformed = F.col("malformed")
     return (
-        lines.where(~F.col("blank"))
-        .join(materialize(offsets), split)
-        .withColumn("line_no", F.col("line_id") + F.col("id_to_number"))
-        .select("topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed", "raw")
+        F.when(~malformed, text_of(token("key"))).alias("msg_key"),
+        F.when(~malformed, F.coalesce(text_of(token("value")), F.lit(""))).alias("msg_value"),
+        F.when(~malformed, F.coalesce(_time(), F.lit(0))).alias("ts_ms"),
+        F.when(malformed, F.col("line")).alias("raw"),
+        (F.btrim("line", F.lit(" \t")) == "").alias("blank"),
     )

@@ -7,29 +7,31 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache, cached_property
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_SETTING = "spark.cardvigil.scratchScope"
 
 
 class Location:
-    """A file or folder, reached through the session's Hadoop configuration."""
+    """A file or folder, reached through Spark's Hadoop configuration."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, context: SparkContext, path: str):
+        self._context = context
         self.path = str(path)
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self._context, f"{self.path.rstrip('/')}/{name}")
 
     @property
     def name(self) -> str:
         """The last component of the path."""
-        return self._hadoop_path.getName()
+        return self.path.rstrip("/").rpartition("/")[2]
 
     @property
     def pattern(self) -> str:
@@ -40,23 +42,19 @@ class Location:
         """Whether anything is there."""
         return self._file_system.exists(self._hadoop_path)
 
-    def is_folder(self) -> bool:
-        """Whether a folder is there."""
-        return self._file_system.isDirectory(self._hadoop_path)
-
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def file_size(self) -> int | None:
+        """Bytes in this file; None if the path is a folder or does not exist."""
+        is_file = self._file_system.isFile(self._hadoop_path)
+        return self._file_system.getFileStatus(self._hadoop_path).getLen() if is_file else None
 
     def children(self) -> list[Location]:
         """The entries of this folder, by name."""
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._hadoop_path))
         return [self / name for name in sorted(names)]
 
-    def make_folder(self) -> Location:
+    def make_folder(self) -> None:
         """Create this folder and its parents."""
         self._file_system.mkdirs(self._hadoop_path)
-        return self
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -85,33 +83,66 @@ class Location:
         """Delete a folder that this process created."""
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_on_exit(self) -> None:
+        """Delete a folder that this process created, when the application ends."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def unique_child(self, label: str) -> Location:
+        """A path in this folder that nothing has used before."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self._context._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self._context._jsc.hadoopConfiguration())
+
+
+def write_parquet(rows: DataFrame, folder: Location) -> None:
+    """Write a new Parquet folder; fails if it exists. Callers have their own sign that it is complete."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+
+
+def read_parquet(spark: SparkSession, schema: StructType, *folders: Location) -> DataFrame:
+    """The rows of Parquet folders with a known schema."""
+    return spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """Create a folder that every executor can reach. It lasts as long as the scope or the application."""
+    """A new path that every executor can reach. Its content lasts as long as the scope or the application."""
     scope = spark.conf.get(_SCOPE_SETTING, None)
-    folder = Location(spark, f"{scope or _scratch_root(spark)}/cardvigil-{label}-{uuid.uuid4().hex}").make_folder()
-    if scope is None:
-        folder._file_system.deleteOnExit(folder._hadoop_path)
-    return folder
+    context = spark.sparkContext
+    parent = Location(context, scope) if scope else _application_folder(context, _shared_folder(spark))
+    return parent.unique_child(label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders that this session makes inside the block as soon as it ends.
 
-    Meant for the private session of a streaming query, which would otherwise pile them up.
+    A long-running application would otherwise pile them up. Tables computed inside the block must
+    not be used after it, and no other thread should use the session meanwhile.
     """
-    folder = scratch_folder(spark, "scope")
+    outer, folder = spark.conf.get(_SCOPE_SETTING, ""), scratch_folder(spark, "scope")
     spark.conf.set(_SCOPE_SETTING, folder.path)
     try:
         yield
     finally:
-        spark.conf.unset(_SCOPE_SETTING)
+        spark.conf.set(_SCOPE_SETTING, outer)
         folder.remove()
-        folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 
 
-def _scratch_root(spark: SparkSession) -> str:
+@cache
+def _application_folder(context: SparkContext, shared: str) -> Location:
+    folder = Location(context, shared).unique_child("cardvigil")
+    folder.make_folder()
+    folder.remove_on_exit()
+    return folder
+
+
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MESSAGE_ID_HEADER = "message-id"
 
-def stream_topic(spark: SparkSession, servers: str, topic: str, max_batch_rows: int | None = None) -> DataFrame:
-    """A topic's committed records from its earliest offset, as a stream of messages."""
+
+def stream_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A topic's committed records from its earliest offset, in the connector's columns."""
     options = {
         "kafka.bootstrap.servers": servers,
         "kafka.isolation.level": "read_committed",
         "subscribe": topic,
         "startingOffsets": "earliest",
     }
-    if max_batch_rows is not None:
-        options["maxOffsetsPerTrigger"] = str(max_batch_rows)
-    return from_records(spark.readStream.format("kafka").options(**options).load())
+    return spark.readStream.format("kafka").options(**options).load()
+
+
+def send_records(records: DataFrame, servers: str) -> None:
+    """Produce rows from `to_records`."""
+    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """The connector's columns under the library's names."""
+    """The connector's columns as messages."""
     return records.select(
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
@@ -29,14 +34,16 @@ def from_records(records: DataFrame) -> DataFrame:
 
 
 def to_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Keyed messages in the columns that the connector writes."""
+    """Keyed messages in the columns that the connector writes.
+
+    A header carries a digest of the whole stored row, by which a consumer can tell a record that
+    was sent again from two messages that only look alike.
+    """
+    digest = F.sha2(F.to_json(F.struct(*messages.columns), {"timeZone": "UTC"}), 256)
+    header = F.struct(F.lit(MESSAGE_ID_HEADER).alias("key"), digest.cast("binary").alias("value"))
     return messages.select(
         F.lit(topic).alias("topic"),
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
+        F.array(header).alias("headers"),
     )
-
-
-def send_records(records: DataFrame, servers: str) -> None:
-    """Produce rows from `to_records`."""
-    records.write.format("kafka").option("kafka.bootstrap.servers", servers).save()

@@ -1,72 +1,55 @@
-"""Landing folders: streams whose producers drop Parquet files, and the replay of a stored table into one."""
-
-from __future__ import annotations
+"""Landing folders: streams whose producers drop Parquet files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardvigil import schemas
-from cardvigil.functions.columns import ColumnOrName, as_column
-from cardvigil.sources.folders import Location, scratch_folder
+from cardvigil.sources.folders import Location, write_parquet
+from cardvigil.sources.tables import read_table
 
 
-def stream_landing(spark: SparkSession, folder: str, schema: str | StructType = schemas.MESSAGE) -> DataFrame:
-    """Everything in a landing folder from its start, and then whatever is added.
+class LandingFolder:
+    """A folder to which a log is delivered in consecutive stretches.
 
-    A micro-batch takes all new files together, so rows need no order within a delivery. A delivery
-    of several files should be a subfolder that is renamed into place, so that it appears at once.
+    A micro-batch takes all new files together, so rows need no order within a delivery.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(Location(spark, folder).pattern)
-
-
-def end_offsets(log: DataFrame) -> dict[int, int]:
-    """The last offset of each partition of a stored log."""
-    return dict(log.groupBy("log_partition").agg(F.max("log_offset")).collect())
 
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType = schemas.MESSAGE):
+        self.path = str(path)
+        self._spark, self._schema = spark, schema
+        self._folder = Location(spark.sparkContext, path)
+        self._folder.make_folder()
 
-class Replay:
-    """Hands a stored table to streaming jobs in consecutive deliveries, through a scratch landing folder."""
+    def stream(self) -> DataFrame:
+        """Everything that was delivered from the start, and then whatever is added."""
+        return read_table(self._spark, self.path, self._schema, streaming=True)
 
-    def __init__(self, table: DataFrame, cuts: Sequence[int], order: ColumnOrName = "log_offset"):
-        """Prepare one delivery up to each of the rising `cuts` in the number `order`, and one with the rest."""
-        self.spark = table.sparkSession
-        self.schema = table.schema
-        self.cuts = list(cuts)
-        self._delivered = 0
-        folder = scratch_folder(self.spark, "replay")
-        self._prepared, self._landing = folder / "prepared", (folder / "landing").make_folder()
-        table.withColumn("delivery", delivery_number(order, cuts)).write.partitionBy("delivery").parquet(self._prepared.path)
+    def deliver(self, rows: DataFrame) -> None:
+        """Add rows. They are written under a name that readers skip, and then appear all at once."""
+        incoming = self._folder.unique_child("_incoming")
+        write_parquet(rows, incoming)
+        incoming.rename_to(self._folder.unique_child("delivery"))
 
-    @classmethod
-    def in_parts(cls, table: DataFrame, deliveries: int, order: ColumnOrName = "log_offset") -> Replay:
-        """Cut a table into deliveries of about equal size."""
-        shares = [part / deliveries for part in range(1, deliveries)]
-        cuts = table.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-        return cls(table, cuts or [], order)
 
-    @property
-    def folder(self) -> str:
-        """The landing folder."""
-        return self._landing.path
+def even_cuts(log: DataFrame, stretches: int) -> list[int]:
+    """The offsets that cut a stored log into this many stretches of about equal size."""
+    shares = [part / stretches for part in range(1, stretches + 1)]
+    ends = log.agg(F.percentile_approx("log_offset", shares, 100)).first()[0]
+    return (ends or [0] * stretches)[:-1]
 
-    def stream(self) -> DataFrame:
-        """The deliveries as a stream."""
-        return stream_landing(self.spark, self.folder, self.schema)
 
-    def deliver(self) -> bool:
-        """Put the next delivery into the landing folder; false once there is none left."""
-        if self._delivered > len(self.cuts):
-            return False
-        files = self._prepared / f"delivery={self._delivered}"
-        if files.exists():
-            files.rename_to(self._landing / f"delivery-{self._delivered:05d}")
-        self._delivered += 1
-        return True
+def cut_log(log: DataFrame, cuts: Sequence[int]) -> list[DataFrame]:
+    """One stretch up to each of the rising offsets `cuts`, and one with the rest."""
+    stretches = []
+    for cut in cuts:
+        stretches.append(log.where(F.col("log_offset") <= cut))
+        log = log.where(F.col("log_offset") > cut)
+    return [*stretches, log]
 
 
-def delivery_number(order: ColumnOrName, cuts: Sequence[int]) -> Column:
-    """Which delivery a row belongs to, counting from 0."""
-    return sum(((as_column(order) > cut).cast("int") for cut in cuts), F.lit(0))
+def end_offsets(log: DataFrame) -> dict[int, int]:
+    """The last offset of each partition of a stored log."""
+    return dict(log.groupBy("log_partition").agg(F.max("log_offset")).collect())

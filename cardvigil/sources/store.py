@@ -1,55 +1,88 @@
-"""Parquet tables that change together or not at all.
+"""A job's target folder: Parquet tables that become visible together or not at all.
 
-A job writes its tables into a staging folder and then renames that folder to the next commit
-number, so readers only ever see complete commits::
+Spark commits each sink on its own, but an alert and the state behind it must not get out of step.
+So a job writes all of its tables into a staging folder and then renames that folder::
 
-    <root>/commit-0000000007/<table>/part-*.parquet
-    <root>/commit-0000000007/_manifest.json
+    <target>/commit-0000000007/<table>/part-*.parquet
+    <target>/commit-0000000007/_manifest.json
 
-Like Spark's own streaming checkpoints, this needs a file system with atomic renames, and one
-writer at a time.
+The manifest says which commits make up each table. Like Spark's own streaming checkpoints, this
+needs a file system with atomic renames, and one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-import uuid
 from collections import deque
 from collections.abc import Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardvigil.sources.folders import Location
+from cardvigil.primitives.execution import submit
+from cardvigil.sources.folders import Location, read_parquet, write_parquet
 
-# Upserts are stored as changes. After this many commits the table is rewritten in one piece.
-COMMITS_BETWEEN_REWRITES = 16
+# An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
+UPSERTS_BETWEEN_REWRITES = 16
 
 # Replaced data stays for this many commits, so that queries already reading it can finish.
 COMMITS_KEPT_FOR_READERS = 32
 
 _MANIFEST = "_manifest.json"
-_VERSION, _DELETED = "_version", "_deleted"
+_VERSION, _NEWEST, _DELETED = "_version", "_newest", "_deleted"
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table's entry in the manifest. `spans` are the unbroken ranges of commits that hold its files."""
+
+    schema: str
+    keys: list[str]
+    spans: list[list[int]]
+
+    @property
+    def versions(self) -> list[int]:
+        return [version for first, last in self.spans for version in range(first, last + 1)]
+
+    def read(self, spark: SparkSession, folders: Sequence[Location], matching: DataFrame | None = None) -> DataFrame:
+        rows = read_parquet(spark, StructType.fromJson(json.loads(self.schema)), *folders)
+        if matching is not None:
+            rows = rows.join(matching.distinct(), matching.columns, "semi")
+        if self.keys and len(folders) > 1:
+            newest = F.max(_VERSION).over(Window.partitionBy(self.keys))
+            rows = rows.withColumn(_NEWEST, newest).where(F.col(_VERSION) == F.col(_NEWEST))
+        return rows.where(~F.col(_DELETED)).drop(_VERSION, _NEWEST, _DELETED) if self.keys else rows
 
 
 class Store:
-    """The tables below one folder, as of the commit that was the latest when it was opened or refreshed."""
+    """The tables in one folder, as of the commit that was the latest when it was opened or refreshed.
+
+    Attributes:
+        version: Number of that commit; 0 if there is none.
+        notes: Small JSON values that were committed along with the tables, such as read positions.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Location(spark, root)
+        self.root = Location(spark.sparkContext, root)
         self.version = 0
-        self._manifest: dict[str, Any] = {"tables": {}, "notes": {}}
+        self.notes: dict[str, Any] = {}
+        self._tables: dict[str, _Table] = {}
         self._own_commits: set[int] = set()
-        self._replaced: deque[tuple[int, Location]] = deque()
+        self._own_replaced: deque[tuple[int, Location]] = deque()
         self.refresh()
 
+    def __contains__(self, table: str) -> bool:
+        return table in self._tables
+
     def refresh(self) -> Store:
-        """Move on to the latest commit."""
+        """Move on to the latest commit, without listing the whole folder."""
         latest, stride = self.version, 1
         while stride:
             if self._commit(latest + stride).exists():
@@ -57,28 +90,20 @@ class Store:
             else:
                 stride //= 2
         if latest != self.version:
-            self._manifest, self.version = json.loads((self._commit(latest) / _MANIFEST).read_text()), latest
+            manifest = json.loads((self._commit(latest) / _MANIFEST).read_text())
+            self._tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
+            self.version, self.notes = latest, manifest["notes"]
         return self
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        """Small JSON values that were committed along with the tables, such as read positions."""
-        return self._manifest["notes"]
-
-    def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+    def read(self, table: str) -> DataFrame:
+        """A table's committed rows."""
+        entry = self._entry(table)
+        return entry.read(self.spark, [self._commit(version) / table for version in entry.versions])
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's committed rows; with `matching`, only those that agree with one of its rows."""
-        if table not in self:
-            raise LookupError(f"no table '{table}' has been committed in {self.root.path}")
-        entry = self._manifest["tables"][table]
-        return _read(self.spark, entry, self._folders(table, entry["first"], entry["last"]), matching)
-
-    def appended(self, table: str, version: int) -> DataFrame:
-        """The rows that one commit appended to a table."""
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        return _scan(self.spark, schema, self._folders(table, version, version))
+    def last_written(self, table: str) -> DataFrame:
+        """The rows that were most recently written to a table."""
+        entry = self._entry(table)
+        return entry.read(self.spark, [self._commit(entry.spans[-1][1]) / table])
 
     def superseded(self) -> list[str]:
         """Folders that the latest commit no longer needs.
@@ -86,130 +111,124 @@ class Store:
         A running job clears away what it wrote itself. What earlier runs left behind is listed
         here for the site's retention policy.
         """
-        tables = self._manifest["tables"].items()
-        return [folder.path for table, entry in tables for folder in self._folders(table, 1, entry["first"] - 1)]
+        folders = (
+            self._commit(version) / table
+            for table, entry in self._tables.items()
+            for version in range(1, entry.spans[0][0])
+        )
+        return [folder.path for folder in folders if folder.exists()]
 
     @contextmanager
     def transaction(self, spark: SparkSession | None = None) -> Iterator[Transaction]:
-        """Commit everything written inside the block, or nothing if the block raises.
+        """Commit everything written inside the block, or nothing if the block or a write fails.
 
-        `spark` is the session to read in, if not the store's own.
+        `spark` is the session to work in, if not the store's own.
         """
-        staging = (self.root / f"_staging-{uuid.uuid4().hex}").make_folder()
-        changes = Transaction(self, spark or self.spark, staging, copy.deepcopy(self._manifest))
+        staging, version = self.root.unique_child("_staging"), self.version + 1
         try:
-            yield changes
-            (staging / _MANIFEST).write_text(json.dumps(changes.manifest))
-            staging.rename_to(self._commit(self.version + 1))
+            with ThreadPoolExecutor() as pool:
+                changes = Transaction(self, spark or self.spark, staging, pool)
+                yield changes
+            (staging / _MANIFEST).write_text(changes._manifest())
+            staging.rename_to(self._commit(version))
         except BaseException:
             staging.remove()
             raise
-        earlier = self._manifest["tables"]
-        self._own_commits.add(self.version + 1)
-        self.refresh()
-        self._clear_own_replaced_data(earlier)
+        earlier = self._tables
+        self._own_commits.add(version)
+        self.refresh()._clear_own_replaced_data(earlier)
 
     def _commit(self, version: int) -> Location:
         return self.root / f"commit-{version:010d}"
 
-    def _folders(self, table: str, first: int, last: int) -> list[Location]:
-        candidates = (self._commit(version) / table for version in range(first, last + 1))
-        return [folder for folder in candidates if folder.exists()]
+    def _entry(self, table: str) -> _Table:
+        if table not in self:
+            raise LookupError(f"no table '{table}' has been committed in {self.root.path}")
+        return self._tables[table]
 
-    def _clear_own_replaced_data(self, earlier: dict[str, Any]) -> None:
+    def _clear_own_replaced_data(self, earlier: dict[str, _Table]) -> None:
         for table, entry in earlier.items():
-            for version in range(entry["first"], self._manifest["tables"][table]["first"]):
+            for version in range(entry.spans[0][0], self._tables[table].spans[0][0]):
                 if version in self._own_commits:
-                    self._replaced.append((self.version, self._commit(version) / table))
-        while self._replaced and self._replaced[0][0] + COMMITS_KEPT_FOR_READERS <= self.version:
-            self._replaced.popleft()[1].remove()
+                    self._own_replaced.append((self.version, self._commit(version) / table))
+        while self._own_replaced and self._own_replaced[0][0] + COMMITS_KEPT_FOR_READERS <= self.version:
+            self._own_replaced.popleft()[1].remove()
 
 
 class Transaction:
-    """Writes that are not visible yet. Each table can be written once, from any thread."""
+    """Writes that are not visible yet. They run side by side, and each table can be written once.
 
-    def __init__(self, store: Store, spark: SparkSession, staging: Location, manifest: dict[str, Any]):
+    Attributes:
+        notes: The notes to commit; they start as a copy of the store's.
+    """
+
+    def __init__(self, store: Store, spark: SparkSession, staging: Location, pool: ThreadPoolExecutor):
         self.store = store
-        self.spark = spark
-        self.manifest = manifest
-        self._staging = staging
+        self.notes = copy.deepcopy(store.notes)
+        self._spark, self._staging, self._pool = spark, staging, pool
         self._version = store.version + 1
+        self._tables = dict(store._tables)
+        self._writes: dict[str, Future] = {}
 
-    @property
-    def notes(self) -> dict[str, Any]:
-        """The notes to commit; they start as a copy of the store's."""
-        return self.manifest["notes"]
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(table, rows, keep_earlier=False)
 
-    def folder(self, name: str) -> str:
-        """A path inside this commit for files that are not tables."""
-        return (self._staging / name).path
-
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame | None:
-        """Like `Store.read`, with this transaction's writes applied; None for a table never written."""
-        entry = self.manifest["tables"].get(table)
-        if entry is None:
-            return None
-        staged = [self._staging / table] if entry["last"] == self._version else []
-        return _read(self.spark, entry, self.store._folders(table, entry["first"], entry["last"]) + staged, matching)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Returns them as written, readable until the commit."""
-        return self._write(table, rows, self._version)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table. Returns them as written, readable until the commit."""
-        return self._write(table, rows, self._first_commit(table))
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add `rows` to the table."""
+        self._write(table, rows, keep_earlier=True)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
         """Insert or overwrite rows by their unique, non-null `keys`, and remove those where `deleted` holds."""
         marks = {_VERSION: F.lit(self._version).cast("bigint"), _DELETED: F.lit(False)}
-        changes = rows.withColumns(marks if deleted is None else {**marks, _DELETED: deleted})
-        first = self._first_commit(table)
-        if self._version - first >= COMMITS_BETWEEN_REWRITES:
-            whole = _apply_changes(self.store.read(table).withColumns(marks), changes, keys)
-            changes, first = whole.where(~F.col(_DELETED)), self._version
-        self._write(table, changes, first, keys)
-
-    def _first_commit(self, table: str) -> int:
-        return self.manifest["tables"].get(table, {}).get("first", self._version)
-
-    def _write(self, table: str, rows: DataFrame, first: int, keys: Sequence[str] = ()) -> DataFrame:
-        folder = self._staging / table
-        rows.write.parquet(folder.path)
-        self.manifest["tables"][table] = {
-            "first": first,
-            "last": self._version,
-            "keys": list(keys),
-            "schema": rows.schema.jsonValue(),
-        }
-        return _scan(rows.sparkSession, rows.schema, [folder])
-
-
-def publish(rows: DataFrame, target: str, table: str) -> DataFrame:
-    """Replace one table of the store at `target` with `rows`, and read it back."""
-    store = Store(rows.sparkSession, target)
-    with store.transaction() as changes:
-        changes.replace(table, rows)
-    return store.read(table)
-
-
-def _read(spark: SparkSession, entry: dict[str, Any], folders: list[Location], matching: DataFrame | None) -> DataFrame:
-    def scan(parts: list[Location]) -> DataFrame:
-        rows = _scan(spark, StructType.fromJson(entry["schema"]), parts)
-        return rows if matching is None else rows.join(matching.distinct(), matching.columns, "semi").select(rows.columns)
-
-    if not entry["keys"]:
-        return scan(folders)
-    base, *later = folders
-    rows = _apply_changes(scan([base]), scan(later), entry["keys"]) if later else scan([base])
-    return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)
-
-
-def _scan(spark: SparkSession, schema: StructType, folders: Sequence[Location]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
+        changed = rows.withColumns(marks if deleted is None else {**marks, _DELETED: deleted})
+        rewrite = table in self._tables and len(self._tables[table].versions) > UPSERTS_BETWEEN_REWRITES
+        if rewrite:
+            both = self.read(table).withColumns({**marks, _VERSION: F.lit(0)}).unionByName(changed)
+            newest = both.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(*keys)))
+            changed = newest.where((F.col(_VERSION) == F.col(_NEWEST)) & ~F.col(_DELETED)).drop(_NEWEST)
+        self._write(table, changed, keep_earlier=not rewrite, keys=keys)
 
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame | None:
+        """A table with this transaction's writes applied; None if it was never written.
 
-def _apply_changes(base: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [name for name in changes.columns if name not in keys]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), _VERSION).alias("row")).select(*keys, "row.*")
-    return base.join(changes.select(*keys), list(keys), "anti").unionByName(latest).select(base.columns)
+        With `matching`, only the rows that agree with one of its rows are read.
+        """
+        if table not in self._tables:
+            return None
+        entry = self._tables[table]
+        return entry.read(self._spark, [self._folder(table, version) for version in entry.versions], matching)
+
+    def written(self, table: str) -> DataFrame:
+        """The rows that this transaction wrote to a table, readable until the commit."""
+        return self._tables[table].read(self._spark, [self._folder(table, self._version)])
+
+    def _folder(self, table: str, version: int) -> Location:
+        if version < self._version:
+            return self.store._commit(version) / table
+        self._writes[table].result()
+        return self._staging / table
+
+    def _write(self, table: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> None:
+        if table in self._writes:
+            raise ValueError(f"table '{table}' has already been written in this transaction")
+        spans = list(self._tables[table].spans) if keep_earlier and table in self._tables else []
+        first = spans.pop()[0] if spans and spans[-1][1] == self._version - 1 else self._version
+        self._writes[table] = submit(self._pool, self._spark, lambda: write_parquet(rows, self._staging / table))
+        self._tables[table] = _Table(rows.schema.json(), list(keys), [*spans, [first, self._version]])
+
+    def _manifest(self) -> str:
+        for write in self._writes.values():
+            write.result()
+        tables = {name: asdict(entry) for name, entry in self._tables.items()}
+        return json.dumps({"tables": tables, "notes": self.notes})
+
+
+def publish(target: str, tables: dict[str, DataFrame], **notes: Any) -> Store:
+    """Replace these tables and notes of the store at `target` in one commit."""
+    store = Store(next(iter(tables.values())).sparkSession, target)
+    with store.transaction() as changes:
+        for name, rows in tables.items():
+            changes.replace(name, rows)
+        changes.notes.update(notes)
+    return store

@@ -1,41 +1,59 @@
-"""The stored input tables: Parquet files or folders with fixed names in one data folder."""
+"""The input tables, as Parquet files or folders, read at once or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cardvigil import schemas
 from cardvigil.sources.folders import Location
 
-# Below this size a log has too few row groups to keep even one machine's cores parsing JSON.
-_NARROW_SCAN_BYTES = 16 * 2**20
+# Names of the tables inside a data folder.
+FEED = "tx_messages.parquet"
+MERCHANT_LOG = "merchant_messages.parquet"
+PAYMENTS = "payments.parquet"
+FRAUD_REPORTS = "fraud_reports.parquet"
+ARCHIVE_LINES = "archive_lines.parquet"
+
+# A single file below this size has too few row groups to keep even one machine's cores parsing JSON.
+_NARROW_FILE_BYTES = 128 * 2**20
 _BYTES_PER_PARSING_TASK = 256 * 2**10
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """A stored log of keyed messages."""
-    messages = spark.read.schema(schemas.MESSAGE).parquet(path)
-    log = Location(spark, path)
-    size = log.size() if log.exists() and not log.is_folder() else 0
-    if 2 * _BYTES_PER_PARSING_TASK <= size < _NARROW_SCAN_BYTES:
+def read_table(spark: SparkSession, path: str, schema: str | StructType, streaming: bool = False) -> DataFrame:
+    """A Parquet file, or all files below a folder. As a stream, files that are added later follow."""
+    reader = spark.readStream if streaming else spark.read
+    return reader.schema(schema).option("recursiveFileLookup", True).parquet(Location(spark.sparkContext, path).pattern)
+
+
+def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """A log of keyed messages."""
+    messages = read_table(spark, path, schemas.MESSAGE, streaming)
+    size = Location(spark.sparkContext, path).file_size() or 0
+    if 2 * _BYTES_PER_PARSING_TASK <= size < _NARROW_FILE_BYTES:
         tasks = min(size // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
         return messages.repartition(tasks, *schemas.POSITION)
     return messages
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Raw transaction messages, keyed by card."""
-    return read_messages(spark, f"{data_dir}/tx_messages.parquet")
+    return read_messages(spark, f"{data_dir}/{FEED}", streaming)
 
 
-def read_merchant_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_merchant_log(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The change log of the merchant directory, keyed by merchant."""
-    return read_messages(spark, f"{data_dir}/merchant_messages.parquet")
+    return read_messages(spark, f"{data_dir}/{MERCHANT_LOG}", streaming)
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_payments(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The history of valid transactions, repeats and late arrivals included."""
-    return spark.read.schema(schemas.PAYMENT).parquet(f"{data_dir}/payments.parquet")
+    return read_table(spark, f"{data_dir}/{PAYMENTS}", schemas.PAYMENT, streaming)
 
 
-def read_fraud_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_fraud_reports(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Disputes that cardholders filed about past payments."""
-    return spark.read.schema(schemas.FRAUD_REPORT).parquet(f"{data_dir}/fraud_reports.parquet")
+    return read_table(spark, f"{data_dir}/{FRAUD_REPORTS}", schemas.FRAUD_REPORT, streaming)
+
+
+def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A folder of log dumps that is kept as one table of lines."""
+    return read_table(spark, f"{data_dir}/{ARCHIVE_LINES}", schemas.ARCHIVE_LINE)

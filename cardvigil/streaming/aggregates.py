@@ -80,7 +80,7 @@ def daily_totals_job(feed: DataFrame) -> StreamJob:
         totals = (parts if stored is None else parts.unionByName(stored)).groupBy(day)
         changes.upsert(DAILY_TOTALS, totals.agg(*(F.sum(name).alias(name) for name in contributions)), day)
 
-    return StreamJob(first_deliveries(valid, *day, "status", "amount"), apply, "update")
+    return StreamJob(first_deliveries(valid, *day, "status", "amount"), apply, "update", large_state=True)
 
 
 def heavy_hitters_job(feed: DataFrame, share: float = 0.005) -> StreamJob:

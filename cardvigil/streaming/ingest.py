@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.validation import dead_letters, valid_transactions, validate_transactions
-from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
+from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_KEY
 from cardvigil.sources.store import Transaction
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
@@ -20,20 +21,22 @@ def ingest_job(feed: DataFrame) -> StreamJob:
 
     def apply(checked: DataFrame, changes: Transaction) -> None:
         checked = materialize(checked)
-        writes = (
-            lambda: changes.append(TRANSACTIONS, valid_transactions(checked)),
-            lambda: changes.append(REJECTS, dead_letters(checked)),
-        )
-        concurrently(checked.sparkSession, writes)
+        changes.append(TRANSACTIONS, valid_transactions(checked))
+        changes.append(REJECTS, dead_letters(checked))
 
     return StreamJob(validate_transactions(feed), apply)
 
 
-def deduplicate_job(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
-    """The job that keeps the valid transactions whose id was not seen in the last few minutes."""
+def deduplicate_job(
+    feed: DataFrame, rules: Rules = DEFAULT_RULES, fields: tuple[str, ...] = ("amount", "status")
+) -> StreamJob:
+    """The job that keeps the valid transactions whose id was not seen in the last few minutes.
+
+    Besides its key and origin, each keeps the named `fields`.
+    """
 
     def apply(checked: DataFrame, changes: Transaction) -> None:
-        batch = FeedBatch(materialize(checked), changes, rules, backlog={})
-        changes.append(UNIQUE_TRANSACTIONS, drop_repeats(batch, "amount", "status"))
+        kept = drop_repeats(FeedBatch(materialize(checked), changes, rules), *fields)
+        changes.append(UNIQUE_TRANSACTIONS, kept.select(*POSITION, *TRANSACTION_KEY, *fields, "record_ts"))
 
-    return StreamJob(validate_transactions(feed), apply)
+    return StreamJob(validate_transactions(feed).select(*ORIGIN, "reason", *TRANSACTION_KEY, *fields), apply)

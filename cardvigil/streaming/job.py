@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cardvigil.sources.folders import scratch_scope
 from cardvigil.sources.store import Store, Transaction
 
-# Used unless the session chooses a state store itself. The default one keeps all state on the heap.
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -21,11 +20,19 @@ class StreamJob:
     Outputs, carried state and the batch number go into a single commit. If the job dies before
     that commit, nothing shows and Spark runs the batch again. If it dies between the commit and
     Spark's own checkpoint, the repeated batch is recognised by its number and skipped.
+
+    Attributes:
+        stream: The streaming DataFrame.
+        apply: Writes the effects of one micro-batch.
+        output_mode: Spark's output mode for the stream.
+        large_state: Whether the stream's own state grows with its input. It is then kept in
+            RocksDB instead of on the heap, unless the session chooses a state store itself.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, Transaction], None]
     output_mode: str = "append"
+    large_state: bool = False
 
     def start(
         self,
@@ -64,8 +71,13 @@ class StreamJob:
                 after_commit(store)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream.writeStream.outputMode(self.output_mode).option("checkpointLocation", progress)
-        return _start_with_disk_state(spark, writer.trigger(**trigger).foreachBatch(commit))
+        writer = (
+            self.stream.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", str(progress))
+            .trigger(**trigger)
+            .foreachBatch(commit)
+        )
+        return _start_with_disk_state(spark, writer) if self.large_state else writer.start()
 
 
 def _start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

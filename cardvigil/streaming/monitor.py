@@ -1,14 +1,19 @@
 """The live monitor: from the raw feed to dead letters, card alerts and merchant statistics."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardvigil.jobs.outputs import ALERT_COUNTS, count_alert_messages, namespace_folder
+from cardvigil.functions.columns import union_all
+from cardvigil.jobs.outputs import ALERT_COUNTS, count_written_alerts, namespace_folder
+from cardvigil.operators.alerts import flagged_payments
 from cardvigil.operators.amounts import big_ticket_alerts
+from cardvigil.operators.cards import CARD_RULE_FIELDS
+from cardvigil.operators.directory import decode_merchants
 from cardvigil.operators.merchants import merchant_health
 from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
@@ -24,16 +29,22 @@ from cardvigil.operators.validation import dead_letters, validate_transactions
 from cardvigil.operators.velocity import velocity_alerts
 from cardvigil.primitives.execution import concurrently, materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
-from cardvigil.schemas import MESSAGE_COLUMNS
-from cardvigil.sources import kafka
-from cardvigil.sources.landing import stream_landing
+from cardvigil.schemas import ORIGIN, TRANSACTION_KEY
 from cardvigil.sources.store import Store, Transaction
+from cardvigil.sources.tables import read_messages
 from cardvigil.streaming.directory import DIRECTORY, apply_directory_changes
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
-from cardvigil.streaming.rules import card_history, closed_merchant_windows, closed_velocity_windows
+from cardvigil.streaming.rules import card_history, closed_bursts, closed_merchant_windows
 
-Results = dict[Output, DataFrame]
+
+@dataclass(frozen=True)
+class _Branch:
+    """A part of the monitor: it reads `fields` of the validated feed and gives rows for each of its `outputs`."""
+
+    fields: Sequence[str]
+    outputs: Sequence[Output]
+    results: Callable[[FeedBatch], Sequence[DataFrame]]
 
 
 def monitor_job(
@@ -51,28 +62,29 @@ def monitor_job(
             the feed, so the directory is loaded first and stays current afterwards.
         outputs: The outputs to write; rules that feed none of them do not run.
         rules: The thresholds.
-        backlog: Per partition, an offset that is known to exist. Give it when micro-batches are
-            limited in size, so that no window closes ahead of a partition that is still unread.
+        backlog: Per partition, an offset that is known to exist. Give it when the feed is caught
+            up in several steps, so that no window closes ahead of a partition that is still unread.
     """
-    stream = validate_transactions(feed).withColumn("is_feed", F.lit(True))
+    branches = [branch for branch in _BRANCHES if any(output in outputs for output in branch.outputs)]
+    fields = dict.fromkeys(field for branch in branches for field in branch.fields)
+    stream = validate_transactions(feed).select(*ORIGIN, "reason", *fields)
     if changelog is not None:
-        stream = stream.unionByName(changelog.withColumn("is_feed", F.lit(False)), allowMissingColumns=True)
-    branches = [branch for branch, results in _BRANCHES.items() if any(output in outputs for output in results)]
+        stream = union_all([stream, decode_merchants(changelog).select(F.struct("*").alias("merchant"))])
 
-    def write(branch: Callable[[FeedBatch], Results], batch: FeedBatch) -> Results:
-        wanted = {output: rows for output, rows in branch(batch).items() if output in outputs}
-        return {output: batch.changes.append(output.name, output.encode(rows)) for output, rows in wanted.items()}
+    def write(branch: _Branch, batch: FeedBatch) -> None:
+        for output, rows in zip(branch.outputs, branch.results(batch)):
+            if output in outputs:
+                batch.changes.append(output.name, output.encode(rows))
 
     def apply(rows: DataFrame, changes: Transaction) -> None:
         rows = materialize(rows)
         if changelog is not None:
-            merchant_messages = rows.where(~F.col("is_feed")).select(*MESSAGE_COLUMNS)
-            if not merchant_messages.isEmpty():
-                apply_directory_changes(merchant_messages, changes)
-        batch = FeedBatch(rows.where("is_feed"), changes, rules, backlog or {})
-        written = concurrently(rows.sparkSession, (partial(write, branch, batch) for branch in branches))
-        messages = {output: rows for results in written for output, rows in results.items()}
-        changes.replace(ALERT_COUNTS, count_alert_messages(messages, changes.read(ALERT_COUNTS)))
+            merchants = rows.select("merchant.*").where(F.isnotnull("state"))
+            if merchants.count():
+                apply_directory_changes(merchants, changes)
+        batch = FeedBatch(rows.where(F.isnotnull("log_offset")), changes, rules, backlog)
+        concurrently(rows.sparkSession, (partial(write, branch, batch) for branch in branches))
+        changes.replace(ALERT_COUNTS, count_written_alerts(changes, outputs, changes.read(ALERT_COUNTS)))
 
     return StreamJob(stream, apply)
 
@@ -90,66 +102,32 @@ def start_monitor(
     backlog: Mapping[int, int] | None = None,
     after_commit: Callable[[Store], None] | None = None,
 ) -> StreamingQuery:
-    """Start or resume the whole monitor on the landing folders `source` and `merchants`."""
-    job = monitor_job(stream_landing(spark, source), stream_landing(spark, merchants), OUTPUTS, rules, backlog)
+    """Start or resume the whole monitor on the stored logs or landing folders `source` and `merchants`."""
+    feed, changelog = (read_messages(spark, path, streaming=True) for path in (source, merchants))
+    job = monitor_job(feed, changelog, OUTPUTS, rules, backlog)
     return job.start(namespace_folder(target, namespace), progress, interval, after_commit)
 
 
-def start_monitor_on_kafka(
-    spark: SparkSession,
-    servers: str,
-    source: str,
-    merchants: str,
-    target: str,
-    namespace: str,
-    progress: str,
-    *,
-    rules: Rules = DEFAULT_RULES,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Start or resume the whole monitor on the topics `source` and `merchants`.
-
-    The store still gets every message exactly once. Each commit is then forwarded to the topics
-    `<namespace>.<output>`; Spark has no transactional producer, so a crash can repeat one there.
-    """
-    job = monitor_job(kafka.stream_topic(spark, servers, source), kafka.stream_topic(spark, servers, merchants), rules=rules)
-
-    def forward(store: Store) -> None:
-        kafka.send_records(latest_records(store, namespace), servers)
-
-    return job.start(namespace_folder(target, namespace), progress, interval, forward)
+def _velocity(batch: FeedBatch) -> list[DataFrame]:
+    return [velocity_alerts(closed_bursts(batch), batch.rules)]
 
 
-def latest_records(store: Store, namespace: str) -> DataFrame:
-    """The messages of the store's latest commit, addressed to their namespaced topics."""
-    topics = (kafka.to_records(store.appended(out.name, store.version), f"{namespace}.{out.name}") for out in OUTPUTS)
-    return reduce(DataFrame.union, topics)
+def _cards(batch: FeedBatch) -> list[DataFrame]:
+    flagged = materialize(flagged_payments(card_history(batch), batch.rules))
+    return [rule(flagged, batch.rules, time="timestamp") for rule in (impossible_travel_alerts, big_ticket_alerts)]
 
 
-def _rejects(batch: FeedBatch) -> Results:
-    return {DEAD_LETTERS: dead_letters(batch.checked)}
+def _merchants(batch: FeedBatch) -> list[DataFrame]:
+    return [merchant_health(closed_merchant_windows(batch), batch.changes.read(DIRECTORY), batch.rules)]
 
 
-def _velocity(batch: FeedBatch) -> Results:
-    return {VELOCITY_ALERTS: velocity_alerts(closed_velocity_windows(batch), batch.rules)}
+def _rejects(batch: FeedBatch) -> list[DataFrame]:
+    return [dead_letters(batch.checked)]
 
 
-def _cards(batch: FeedBatch) -> Results:
-    history = card_history(batch)
-    return {
-        TRAVEL_ALERTS: impossible_travel_alerts(history, batch.rules, time="timestamp"),
-        AMOUNT_ALERTS: big_ticket_alerts(history, batch.rules, time="timestamp"),
-    }
-
-
-def _merchants(batch: FeedBatch) -> Results:
-    windows = closed_merchant_windows(batch)
-    return {MERCHANT_STATISTICS: merchant_health(windows, batch.changes.read(DIRECTORY), batch.rules)}
-
-
-_BRANCHES = {
-    _velocity: (VELOCITY_ALERTS,),
-    _cards: (TRAVEL_ALERTS, AMOUNT_ALERTS),
-    _merchants: (MERCHANT_STATISTICS,),
-    _rejects: (DEAD_LETTERS,),
-}
+_BRANCHES = (
+    _Branch(TRANSACTION_KEY, [VELOCITY_ALERTS], _velocity),
+    _Branch(CARD_RULE_FIELDS, [TRAVEL_ALERTS, AMOUNT_ALERTS], _cards),
+    _Branch(["merchant_id", "amount", "status"], [MERCHANT_STATISTICS], _merchants),
+    _Branch(["msg_key", "raw"], [DEAD_LETTERS], _rejects),
+)

@@ -50,4 +50,4 @@ def report_matching_job(
         "amount",
         minutes_between("record_ts", "reported_ts").alias("delay_minutes"),
     )
-    return StreamJob(matches, lambda found, changes: changes.append(MATCHES, found))
+    return StreamJob(matches, lambda found, changes: changes.append(MATCHES, found), large_state=True)

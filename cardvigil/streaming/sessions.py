@@ -30,7 +30,8 @@ def card_sessions_job(feed: DataFrame, gap: timedelta = timedelta(minutes=2)) ->
     activity = valid_transactions(validate_transactions(feed)).select(*TRANSACTION_KEY, "merchant_id", "record_ts")
 
     def apply(rows: DataFrame, changes: Transaction) -> None:
-        rows = changes.append(ACTIVITY, rows.withColumn("bucket", window_number("record_ts", gap)))
+        changes.append(ACTIVITY, rows.withColumn("bucket", window_number("record_ts", gap)))
+        rows = changes.written(ACTIVITY)
         spans = bucket_spans(rows, ["card_id"], "record_ts", gap).drop("bucket").withColumn("is_new", F.lit(True))
         stored = changes.read(SESSIONS, matching=rows.select("card_id"))
         if stored is not None:

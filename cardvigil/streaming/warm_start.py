@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.alerts import broken_rules
+from cardvigil.operators.cards import CARD_RULE_FIELDS, snapshot_totals
 from cardvigil.operators.validation import validate_transactions
 from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
+from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_KEY
 from cardvigil.sources.store import Store, Transaction
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
@@ -14,8 +16,8 @@ from cardvigil.streaming.rules import CARDS, card_history
 CARD_ALERTS = "card_alerts"
 
 
-def load_card_state(snapshot: DataFrame, target: str) -> bool:
-    """Give a live job's store a `card_state` snapshot to start from, if it has no card state yet.
+def load_card_snapshot(snapshot: DataFrame, target: str) -> bool:
+    """Give the store of the monitor or of `card_alerts_job` a `card_snapshot` to start from.
 
     Call it before every start: it does nothing and returns false on all but the first.
     """
@@ -23,7 +25,7 @@ def load_card_state(snapshot: DataFrame, target: str) -> bool:
     if CARDS in store:
         return False
     with store.transaction() as changes:
-        changes.upsert(CARDS, snapshot, ["card_id"])
+        changes.upsert(CARDS, snapshot_totals(snapshot), ["card_id"])
     return True
 
 
@@ -31,7 +33,7 @@ def card_alerts_job(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """The job that appends the feed's travel and amount alerts to one typed table."""
 
     def apply(checked: DataFrame, changes: Transaction) -> None:
-        batch = FeedBatch(materialize(checked), changes, rules, backlog={})
-        changes.append(CARD_ALERTS, broken_rules(card_history(batch), rules))
+        alerts = broken_rules(card_history(FeedBatch(materialize(checked), changes, rules)), rules)
+        changes.append(CARD_ALERTS, alerts.select("type", *POSITION, *TRANSACTION_KEY, "measure"))
 
-    return StreamJob(validate_transactions(feed), apply)
+    return StreamJob(validate_transactions(feed).select(*ORIGIN, "reason", *CARD_RULE_FIELDS), apply)
