@@ -1,6 +1,6 @@
 """Small helpers for working with columns."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -19,6 +19,14 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of an expensive `value`, which is evaluated once however often `body` uses it.
+
+    Spark interprets the result instead of compiling it, which suits long expressions that few rows need.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add expensive columns so that later filters reuse their values.
 

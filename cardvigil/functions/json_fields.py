@@ -11,12 +11,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The extra field of a parsed object. It is null if the text was a strict JSON object that fit the types.
+FAULT = "_fault"
+
 _MARK = "|"
-_UNREADABLE = "_unreadable"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREADABLE,
+    "columnNameOfCorruptRecord": FAULT,
 }
 
 # In valid JSON none of these can follow a closing quote, so a match is always an opening one.
@@ -32,7 +34,7 @@ def read_object(text: Column, types: Mapping[str, str]) -> Column:
 
     The last of repeated fields counts. Other fields, and any text after the object, are ignored.
     """
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, _UNREADABLE: "string"}.items())
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in {**types, FAULT: "string"}.items())
     return F.from_json(text, schema, _STRICT)
 
 
@@ -42,9 +44,9 @@ def read_tokens(text: Column, names: Sequence[str]) -> Column:
     return read_object(marked, dict.fromkeys(names, "string"))
 
 
-def was_read(struct: str) -> Column:
-    """Whether the named result of `read_object` comes from a strict JSON object that fits the types."""
-    return F.isnotnull(struct) & F.isnull(f"{struct}.{_UNREADABLE}")
+def was_read(parsed: Column) -> Column:
+    """Whether a result of `read_object` comes from a strict JSON object that fits the types."""
+    return parsed.isNotNull() & parsed[FAULT].isNull()
 
 
 def quote_numbers(text: Column) -> Column:
@@ -52,11 +54,6 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
 
 
-def token(name: str) -> Column:
-    """One field of the column `tokens`, which holds the result of `read_tokens`."""
-    return F.col(f"tokens.`{name}`")
-
-
 def string_token(text: Column) -> Column:
     """The token of a JSON string with this content."""
     return F.concat(F.lit(_MARK), text)

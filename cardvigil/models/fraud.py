@@ -58,7 +58,7 @@ def triage_alerts(screening: Screening, reports: DataFrame, cut: datetime) -> Da
 def _alert_features() -> Features:
     is_type = {kind: flag(F.col("type") == kind) for kind in ALERT_TYPES}
     amount, measure, covered = F.log10("amount"), F.col("measure"), F.col("covered")
-    several_payments = is_type[MERCHANT_OUTAGE] * ramp(covered, 1, 3)
+    several_payments = is_type[MERCHANT_OUTAGE] * ramp(covered, 1.25, 3)
     # A subject that alerts all the time, such as a shared card, is rarely being defrauded.
     habitual = ramp(F.log1p("earlier_alerts"), 0, 3.5)
     return {

@@ -24,9 +24,8 @@ Features = Mapping[str, Column]
 
 
 def ramp(value: Column, start: float, end: float) -> Column:
-    """A feature that climbs from 0 at `start` to 1 at `end`, in either direction; 0 for a null value."""
-    steps = F.rint((value - start) * (STEPS / (end - start)))
-    return F.least(F.greatest(steps, F.lit(0.0)), F.lit(float(STEPS))) / STEPS
+    """A feature that is 0 short of `start` or for a null, and climbs to 1 at `end`, in either direction."""
+    return F.zeroifnull(F.width_bucket(value, F.lit(start), F.lit(end), STEPS - 1)) * (1 / STEPS)
 
 
 def flag(condition: Column) -> Column:

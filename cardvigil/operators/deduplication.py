@@ -1,14 +1,16 @@
 """Tells a transaction's first delivery from its repeats."""
 
 from datetime import timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import union_all
 from cardvigil.functions.instants import shifted
 from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.graphs import follow_chains
-from cardvigil.primitives.ordered import Max, Min, OrderedGroups
+from cardvigil.primitives.ordered import Max, Measures, Min, OrderedGroups
 from cardvigil.primitives.skew import salted_join
 from cardvigil.schemas import ARRIVAL, ORIGIN, POSITION, TRANSACTION_KEY
 
@@ -18,6 +20,9 @@ VERSION_COLUMNS = ("card_id", "merchant_id", "amount", "currency", "status", "ev
 # The live feed remembers ids per log partition, whatever the card.
 REMEMBERED_ID = ("log_partition", "tx_id")
 
+# Nearly every id is settled by this many cheap passes, each over far fewer rows than the last.
+_HOLDS_TAKEN_ONE_BY_ONE = 2
+
 
 def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
     """One row per card and transaction id: the first to arrive, however much later a repeat comes.
@@ -41,30 +46,26 @@ def with_recent_repeats(
     A kept row holds its id until the partition's stream time passes its `record_ts` plus `memory`.
     Repeats do not renew that hold. `clocked` comes from `with_stream_time`; `remembered` has the
     partition, id and `record_ts` of earlier rows whose hold still lasts.
-
-    One pass settles the rows that fall in their id's first hold, and those that no earlier row
-    could hold back. Any others depend on which of the rows before them were kept.
     """
-    clock, expiry = F.col("prior_time"), shifted("record_ts", memory)
+    expiry = shifted("record_ts", memory)
     # A row that is already too old when it arrives holds nothing.
-    rows = clocked.withColumn("expiry", F.when(clock > expiry, None).otherwise(expiry))
-    holds = {
-        "first_hold": Min(F.when(F.isnotnull("expiry"), F.struct("log_offset", "expiry"))),
-        "last_expiry": Max(F.col("expiry")),
-    }
+    rows = clocked.withColumn("expiry", F.when(F.col("prior_time") > expiry, None).otherwise(expiry))
     seed = None
     if remembered is not None:
         earlier = remembered.withColumns({"log_offset": F.lit(None).cast("bigint"), "expiry": expiry})
-        seed = earlier.select(*REMEMBERED_ID, *(hold.value.alias(name) for name, hold in holds.items()))
+        seed = earlier.select(*REMEMBERED_ID, *(hold.value.alias(name) for name, hold in _holds().items()))
 
     ids = OrderedGroups.of(clocked, REMEMBERED_ID, ["log_offset"], row_count)
-    returns = F.coalesce(clock > F.col("first_hold.expiry"), F.lit(False))
-    repeat = F.when(F.isnull("last_expiry") | (clock > F.col("last_expiry")), False).when(~returns, True)
-    judged = ids.accumulate(rows, holds, seed=seed).withColumns({"returns": returns, "repeat": repeat})
-    judged = materialize(judged.drop(*holds))
-    if judged.where(F.isnull("repeat")).count():
-        judged = judged.where(~F.col("returns")).unionByName(_settle_returning(judged.where(F.col("returns"))))
-    return judged.drop("expiry", "returns")
+    settled = []
+    for _ in range(_HOLDS_TAKEN_ONE_BY_ONE):
+        judged = materialize(_judge_by_first_hold(ids, rows, seed))
+        if not judged.where(F.isnull("repeat")).count():
+            break
+        settled.append(judged.where(~F.col("returns")))
+        rows, seed = judged.where(F.col("returns")), None
+    else:
+        judged = materialize(_judge_by_chain_of_holds(ids, rows))
+    return union_all([*settled, judged]).drop("expiry", "returns")
 
 
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:
@@ -88,21 +89,48 @@ def conflicting_duplicates(payments: DataFrame) -> DataFrame:
     )
 
 
-def _settle_returning(returning: DataFrame) -> DataFrame:
-    """Decide `repeat` for the rows that come after their id's first hold has ended.
+@cache
+def _holds() -> Measures:
+    return {
+        "first_hold": Min(F.when(F.isnotnull("expiry"), F.struct("log_offset", "expiry"))),
+        "last_expiry": Max(F.col("expiry")),
+    }
+
+
+def _judge_by_first_hold(ids: OrderedGroups, rows: DataFrame, seed: DataFrame | None) -> DataFrame:
+    """Mark the row that `returns` after its id's first hold, and decide `repeat` where that is easy.
+
+    Rows inside the first hold are repeats, and rows that no earlier one could hold back are not.
+    The others depend on which rows before them were kept, and get a null.
+    """
+    clock = F.col("prior_time")
+    returns = F.coalesce(clock > F.col("first_hold.expiry"), F.lit(False))
+    repeat = F.when(F.isnull("last_expiry") | (clock > F.col("last_expiry")), False).when(~returns, True)
+    return ids.accumulate(rows, _holds(), seed=seed).withColumns({"returns": returns, "repeat": repeat}).drop(*_holds())
+
+
+def _judge_by_chain_of_holds(ids: OrderedGroups, rows: DataFrame) -> DataFrame:
+    """Decide `repeat` for ids that come back any number of times.
 
     Each hold passes to the first row that arrives after its expiry, so the holders form a chain.
     """
-    candidates = returning.where(F.isnotnull("expiry")).withColumn("node", F.struct(*POSITION))
+
+    def node(offset: str) -> Column:
+        return F.concat(F.col("log_partition").cast("string"), F.lit(":"), F.col(offset).cast("string"))
+
+    candidates = rows.where(F.isnotnull("expiry"))
     arrival_and_expiry = F.stack(F.lit(2), "prior_time", F.lit(False), "expiry", F.lit(True)).alias("time", "expires")
-    moments = candidates.select(*REMEMBERED_ID, "log_offset", "node", arrival_and_expiry)
+    moments = candidates.select(*REMEMBERED_ID, "log_offset", arrival_and_expiry)
     timeline = OrderedGroups.of(moments, REMEMBERED_ID, ["time", "expires", "log_offset"])
-    successors = timeline.accumulate(moments, {}, after={"next": Min(F.when(~F.col("expires"), F.col("node")))})
-    starts = candidates.groupBy(*REMEMBERED_ID).agg(F.min("node").alias("node"))
-    holders = follow_chains(successors.where("expires"), starts).select("node.*", F.lit(True).alias("holds"))
+    successors = (
+        timeline.accumulate(moments, {}, after={"next": Min(F.when(~F.col("expires"), F.col("log_offset")))})
+        .where("expires")
+        .select(node("log_offset").alias("node"), node("next").alias("next"))
+    )
+    starts = candidates.groupBy(*REMEMBERED_ID).agg(F.min("log_offset").alias("first"))
+    holders = follow_chains(successors, starts.select(node("first").alias("node"))).withColumn("holds", F.lit(True))
 
-    ids = OrderedGroups.of(returning, REMEMBERED_ID, ["log_offset"])
-    marked = returning.join(holders, list(POSITION), "left")
+    marked = rows.withColumn("node", node("log_offset")).join(holders, "node", "left")
     held = ids.accumulate(marked, {"held_until": Max(F.when(F.col("holds"), F.col("expiry")))})
     repeat = F.coalesce(F.col("prior_time") <= F.col("held_until"), F.lit(False))
-    return materialize(held.withColumn("repeat", repeat).select(returning.columns))
+    return held.withColumn("repeat", repeat).select(rows.columns)

@@ -5,15 +5,15 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import any_of, with_computed_once
+from cardvigil.functions.columns import any_of, let, with_computed_once
 from cardvigil.functions.json_fields import (
+    FAULT,
     is_container,
     is_string,
     quote_numbers,
     read_object,
     read_tokens,
     text_of,
-    token,
     was_read,
 )
 from cardvigil.primitives.execution import materialize
@@ -29,10 +29,12 @@ def decode_merchants(changelog: DataFrame, strict: bool = False) -> DataFrame:
     A null value is a deletion. A value is malformed if it is no JSON object or if a merchant field
     holds an array or an object; with `strict`, that fails the job. Unknown fields are ignored.
     """
-    text = F.col("msg_value")
-    plain = with_computed_once(changelog, plain=read_object(text, dict.fromkeys(MERCHANT_FIELDS, "string")))
-    parsed = with_computed_once(plain, tokens=read_tokens(quote_numbers(F.when(_is_doubtful(), text)), MERCHANT_FIELDS))
-    return with_computed_once(parsed, state=_state(strict)).select(*changelog.columns, "state", *_fields())
+    record = F.col("record")
+    complaint = F.format_string("malformed merchant record in partition %s at offset %s", *POSITION)
+    unreadable = F.raise_error(complaint) if strict else MALFORMED
+    state = F.when(was_read(record), OK).when(F.isnull("msg_value"), DELETED).otherwise(unreadable)
+    plain = changelog.withColumn("record", read_object(F.col("msg_value"), dict.fromkeys(MERCHANT_FIELDS, "string")))
+    return with_computed_once(plain.withColumn("record", _second_look()), state=state, **_fields()).drop("record")
 
 
 def malformed_records(decoded: DataFrame) -> DataFrame:
@@ -78,25 +80,18 @@ def _readable(decoded: DataFrame) -> DataFrame:
 
 
 @cache
-def _is_doubtful() -> Column:
-    """Whether a field may have been something other than a string, which only its token can tell."""
-    return any_of(~is_string(F.col(f"plain.{name}")) for name in MERCHANT_FIELDS)
+def _second_look() -> Column:
+    """The `record`, read again by its tokens if a field may have been something other than a string."""
 
+    def from_tokens(token: Column) -> Column:
+        nested = F.when(any_of(is_container(token[name]) for name in MERCHANT_FIELDS), MALFORMED)
+        return F.struct(*(text_of(token[name]).alias(name) for name in MERCHANT_FIELDS), nested.alias(FAULT))
 
-@cache
-def _state(strict: bool) -> Column:
-    nested = any_of(is_container(token(name)) for name in MERCHANT_FIELDS)
-    complaint = F.format_string("malformed merchant record in partition %s at offset %s", *POSITION)
-    return (
-        F.when(F.isnull("msg_value"), DELETED)
-        .when(~was_read("plain") | nested, F.raise_error(complaint) if strict else MALFORMED)
-        .otherwise(OK)
-    )
+    record, tokens = F.col("record"), read_tokens(quote_numbers(F.col("msg_value")), MERCHANT_FIELDS)
+    in_doubt = was_read(record) & any_of(~is_string(record[name]) for name in MERCHANT_FIELDS)
+    return F.when(in_doubt, let(tokens, from_tokens)).otherwise(record)
 
 
 @cache
-def _fields() -> tuple[Column, ...]:
-    return tuple(
-        F.when(F.col("state") == OK, F.coalesce(text_of(token(name)), f"plain.{name}")).alias(name)
-        for name in MERCHANT_FIELDS
-    )
+def _fields() -> dict[str, Column]:
+    return {name: F.when(was_read(F.col("record")), F.col("record")[name]) for name in MERCHANT_FIELDS}

@@ -5,15 +5,15 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import union_all, with_computed_once
+from cardvigil.functions.columns import let, union_all
 from cardvigil.functions.instants import HOUR, window_start
-from cardvigil.functions.json_fields import is_string, string_token, text_of, token
+from cardvigil.functions.json_fields import is_string, read_tokens, string_token, text_of
 from cardvigil.operators.deduplication import with_recent_repeats
 from cardvigil.operators.lateness import Closings, is_closed, with_stream_time
-from cardvigil.operators.validation import UNREADABLE, check_transactions, is_rejected, parse_transactions
+from cardvigil.operators.validation import UNREADABLE, check_records, is_rejected, record_of, validate_transactions
 from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
-from cardvigil.schemas import NUMERIC_FIELDS, ORIGIN
+from cardvigil.schemas import NUMERIC_FIELDS, ORIGIN, TRANSACTION_FIELDS
 
 _FATES = ("dead_letters", "repeats", "late", "counted", "pending")
 _QUOTED_NUMBER = r"\A-?[0-9]+(?:[.,][0-9]+)?\z"
@@ -37,8 +37,9 @@ def faulty_terminals(messages: DataFrame, min_messages: int = 20, rate_factor: f
 
     A merchant is `faulty` if it has enough messages and over `rate_factor` times the overall rate.
     """
-    checked = check_transactions(parse_transactions(messages, needs_tokens=~is_string(F.col("typed.merchant_id"))))
-    names_merchant = F.when(F.isnull("tokens"), F.isnotnull("merchant_id")).otherwise(is_string(token("merchant_id")))
+    checked = validate_transactions(messages.withColumn("text", F.col("msg_value")))
+    merchant, token = F.col("merchant_id"), read_tokens(F.col("text"), ["merchant_id"])["merchant_id"]
+    names_merchant = F.when(is_string(merchant) & (merchant != ""), True).otherwise(let(token, is_string))
     commonest = F.min(F.when(is_rejected(), F.struct(-F.col("count"), "reason")))["reason"]
     merchants = materialize(
         checked.where(~F.col("reason").eqNullSafe(UNREADABLE) & names_merchant)
@@ -67,12 +68,10 @@ def repair_dead_letters(letters: DataFrame) -> DataFrame:
     `old_reason`. Its `msg_key` is the mended key and `old_key` the original one.
     """
     renamed = letters.withColumnsRenamed({"reason": "old_reason", "msg_key": "old_key", "raw": "msg_value"})
-    parsed = parse_transactions(renamed, needs_tokens=F.lit(True))
-    key = F.when(F.col("old_reason") == UNREADABLE, F.col("old_key")).otherwise(
-        F.coalesce(F.nullif("old_key", F.lit("")), text_of(token("card_id")), "old_key")
-    )
-    retried = with_computed_once(parsed, mended=_mended_tokens(), msg_key=key).withColumn("tokens", F.col("mended"))
-    return check_transactions(retried).drop("msg_value", "tokens", "mended")
+    record = record_of(let(read_tokens(F.col("msg_value"), TRANSACTION_FIELDS), _mended))
+    card = F.when(F.col("old_reason") != UNREADABLE, F.col("record.card_id"))
+    key = F.coalesce(F.nullif("old_key", F.lit("")), card, "old_key")
+    return check_records(renamed.withColumn("record", record).withColumn("msg_key", key))
 
 
 def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -112,13 +111,13 @@ def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
-def _mended_tokens() -> Column:
-    tokens = F.col("tokens")
+def _mended(tokens: Column) -> Column:
+    mended = tokens
     for name in NUMERIC_FIELDS:
-        text = text_of(token(name))
+        text = text_of(tokens[name])
         as_number = F.replace(text, F.lit(","), F.lit("."))
-        tokens = tokens.withField(name, F.when(text.rlike(_QUOTED_NUMBER), as_number).otherwise(token(name)))
+        mended = mended.withField(name, F.when(text.rlike(_QUOTED_NUMBER), as_number).otherwise(tokens[name]))
     for name in ("currency", "status"):
-        code = F.translate(F.trim(text_of(token(name))), ascii_lowercase, ascii_uppercase)
-        tokens = tokens.withField(name, F.when(is_string(token(name)), string_token(code)).otherwise(token(name)))
-    return tokens
+        code = F.translate(F.trim(text_of(tokens[name])), ascii_lowercase, ascii_uppercase)
+        mended = mended.withField(name, F.when(is_string(tokens[name]), string_token(code)).otherwise(tokens[name]))
+    return mended

@@ -84,9 +84,8 @@ def audit_sample(alerts: DataFrame, per_stratum: int = 25) -> DataFrame:
     The alerts whose ids have the smallest SHA-256 digests are drawn, so anyone can draw it again.
     """
     stratum = ["type", "alert_day"]
-    tickets = materialize(
-        alerts.select("alert_id", "type", utc_date("alert_ts").alias("alert_day"), F.sha2("alert_id", 256).alias("ticket"))
-    )
+    day, ticket = utc_date("alert_ts").alias("alert_day"), F.sha2("alert_id", 256).alias("ticket")
+    tickets = materialize(alerts.select("alert_id", "type", day, ticket))
     place = F.row_number().over(Window.partitionBy(stratum).orderBy("ticket"))
     drawn = tickets.withColumn("place", place).where(F.col("place") <= per_stratum)
     weight = F.col("count") / F.least("count", F.lit(per_stratum))

@@ -23,7 +23,8 @@ def common_purchase_points(payments: DataFrame, reports: DataFrame, min_victims:
 
     `lift` compares the merchant's share of such visits with the share over all merchants.
     """
-    defrauded = reported_payments(payments, reports, "event_ts").groupBy("card_id").agg(F.min("event_ts").alias("fraud_ts"))
+    reported = reported_payments(payments, reports, "event_ts")
+    defrauded = reported.groupBy("card_id").agg(F.min("event_ts").alias("fraud_ts"))
     visits = payments.groupBy("merchant_id", "card_id").agg(F.min("event_ts").alias("visit_ts"))
     merchants = materialize(
         HotKeys.of(payments, ["card_id"])
@@ -48,10 +49,12 @@ def fraud_rings(payments: DataFrame, reports: DataFrame, gap: timedelta = timede
     hubs = with_session_start(spans, ["merchant_id"], gap).select(
         "merchant_id", "bucket", F.min("card_id").over(session).alias("dst")
     )
-    present = reported.select("merchant_id", window_number("event_ts", gap).alias("bucket"), F.col("card_id").alias("src"))
-    links = HotKeys.of(present, ["merchant_id", "bucket"]).join(present.distinct(), hubs).where(F.col("src") != F.col("dst"))
+    bucket = window_number("event_ts", gap).alias("bucket")
+    present = reported.select("merchant_id", bucket, F.col("card_id").alias("src"))
+    spokes = HotKeys.of(present, ["merchant_id", "bucket"]).join(present.distinct(), hubs)
+    links = spokes.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
 
-    members = connected_components(links.select("src", "dst").distinct()).withColumnRenamed("node", "card_id")
+    members = connected_components(links).withColumnRenamed("node", "card_id")
     transactions = reported.groupBy("card_id").agg(F.count_distinct("tx_id").alias("transactions"))
     rings = (
         members.join(transactions, "card_id")

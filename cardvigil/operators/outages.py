@@ -56,7 +56,7 @@ def outage_impact(
         .agg(shifted(F.min("record_ts"), patience).alias("deadline"))
     )
     approvals = payments.where(is_approved()).select("card_id", "merchant_id", *ORIGIN)
-    approvals = salted_join(approvals, materialize(affected.select("card_id").distinct()), ["card_id"], "semi")
+    approvals = materialize(salted_join(approvals, affected.select("card_id").distinct(), ["card_id"], "semi"))
 
     # Each card is followed twice: at the one merchant, and under the empty scope at all of them.
     scopes = F.explode(F.array(F.concat(F.lit("at "), "merchant_id"), F.lit(""))).alias("scope")

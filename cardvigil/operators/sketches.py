@@ -82,6 +82,6 @@ def _block(blocks: int) -> Column:
 def _bits(word: str) -> Column:
     """The bits that a transaction sets in one word; a shift uses the low six bits of its distance."""
     digest = F.xxhash64(F.lit(word), *TRANSACTION_KEY)
-    one = F.lit(1).cast("bigint")
-    bits = (F.call_function("shiftleft", one, F.shiftrightunsigned(digest, 58 - 6 * n).cast("int")) for n in range(_BITS_SET_PER_WORD))
+    places = (F.shiftrightunsigned(digest, 58 - 6 * number).cast("int") for number in range(_BITS_SET_PER_WORD))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     return reduce(lambda left, right: left.bitwiseOR(right), bits)

@@ -5,9 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import any_of, with_computed_once
+from cardvigil.functions.columns import any_of, let, with_computed_once
 from cardvigil.functions.instants import parse_instant
-from cardvigil.functions.json_fields import is_container, number_of, read_object, read_tokens, text_of, token, was_read
+from cardvigil.functions.json_fields import FAULT, is_container, number_of, read_object, read_tokens, text_of, was_read
 from cardvigil.schemas import APPROVED, CURRENCIES, DECLINED, NUMERIC_FIELDS, ORIGIN, POSITION, TRANSACTION_FIELDS
 
 # Rejection reasons, in the order in which they are checked. Consumers of the dead letters match
@@ -33,26 +33,32 @@ def validate_transactions(messages: DataFrame) -> DataFrame:
 
     The result also has the typed transaction fields, which mean something only on valid rows, and
     `raw`, the original text of invalid ones. Works on tables and on streams.
+
+    Most messages fit the declared types and are parsed once. Only the others are parsed a second
+    time, to learn the JSON type of each field.
     """
-    return check_transactions(parse_transactions(messages)).drop("msg_value", "tokens")
+    typed = messages.withColumn("record", read_object(F.col("msg_value"), _FIELD_TYPES))
+    return check_records(typed.withColumn("record", _second_look()))
 
 
-def parse_transactions(messages: DataFrame, needs_tokens: Column | None = None) -> DataFrame:
-    """The first half of validation: add the struct `typed`, and `tokens` where that leaves doubt.
+def record_of(tokens: Column) -> Column:
+    """The typed fields of a message, from its tokens. Their `FAULT` says if it is unreadable or incomplete."""
 
-    Most messages fit the declared types and are parsed once. Only the others, and those for which
-    `needs_tokens` holds, are parsed a second time to learn the JSON type of each field.
-    """
-    typed = with_computed_once(messages, typed=read_object(F.col("msg_value"), _FIELD_TYPES))
-    in_doubt = _is_doubtful() if needs_tokens is None else _is_doubtful() | needs_tokens
-    return with_computed_once(typed, tokens=read_tokens(F.when(in_doubt, F.col("msg_value")), TRANSACTION_FIELDS))
+    def record(token: Column) -> Column:
+        fault = F.when(~was_read(token), UNREADABLE)
+        for name in TRANSACTION_FIELDS:
+            fault = fault.when(token[name].isNull(), MISSING_FIELD + name)
+        fields = ((number_of if name in NUMERIC_FIELDS else text_of)(token[name]).alias(name) for name in _FIELD_TYPES)
+        return F.struct(*fields, fault.alias(FAULT))
 
+    return let(tokens, record)
 
-def check_transactions(parsed: DataFrame) -> DataFrame:
-    """The second half of validation, for callers that look at or mend the tokens in between."""
-    fields = with_computed_once(parsed, fields=_fields()).select("*", "fields.*")
-    checked = with_computed_once(with_computed_once(fields, event_ts=_event_time()), reason=_first_failure())
-    return checked.withColumn("raw", F.when(is_rejected(), F.col("msg_value"))).drop("typed", "fields")
+
+def check_records(messages: DataFrame) -> DataFrame:
+    """`validate_transactions` for messages whose `record` has already been read, and perhaps mended."""
+    timed = messages.withColumn("instant", _event_time())
+    checked = with_computed_once(timed, **_fields(), event_ts=F.col("instant"), reason=_first_failure())
+    return checked.withColumn("raw", F.when(is_rejected(), F.col("msg_value"))).drop("msg_value", "record", "instant")
 
 
 def is_rejected() -> Column:
@@ -71,32 +77,31 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 
 
 @cache
-def _is_doubtful() -> Column:
-    texts = (F.col(f"typed.{name}") for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS)
-    return ~was_read("typed") | any_of(map(is_container, texts))
+def _second_look() -> Column:
+    fields = _fields()
+    texts = (fields[name] for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS)
+    in_doubt = any_of([~was_read(F.col("record")), *map(F.isnull, fields.values()), *map(is_container, texts)])
+    return F.when(in_doubt, record_of(read_tokens(F.col("msg_value"), TRANSACTION_FIELDS))).otherwise(F.col("record"))
 
 
 @cache
-def _fields() -> Column:
-    def from_token(name: str) -> Column:
-        return (number_of if name in NUMERIC_FIELDS else text_of)(token(name)).alias(name)
-
-    as_typed = F.struct(*(f"typed.{name}" for name in TRANSACTION_FIELDS))
-    return F.when(F.isnull("tokens"), as_typed).otherwise(F.struct(*map(from_token, TRANSACTION_FIELDS)))
+def _fields() -> dict[str, Column]:
+    return {name: F.col(f"record.{name}") for name in TRANSACTION_FIELDS}
 
 
 @cache
 def _event_time() -> Column:
-    return parse_instant(F.col("timestamp"))
+    return parse_instant(F.col("record.timestamp"))
 
 
 @cache
 def _first_failure() -> Column:
-    key, amount, currency, status, lat, lon = map(F.col, ("msg_key", "amount", "currency", "status", "lat", "lon"))
+    key, fault = F.col("msg_key"), F.col("record")[FAULT]
+    card, currency, status = (_fields()[name] for name in ("card_id", "currency", "status"))
+    amount, lat, lon = (_fields()[name] for name in ("amount", "lat", "lon"))
     failures = [
-        *((F.isnull(name) & F.isnull(token(name)), MISSING_FIELD + name) for name in TRANSACTION_FIELDS),
         (key.isNull(), MISSING_KEY),
-        (key != F.col("card_id"), WRONG_KEY),
+        (key != card, WRONG_KEY),
         (amount.isNull(), AMOUNT_NOT_A_NUMBER),
         (amount <= 0, AMOUNT_NOT_POSITIVE),
         (~currency.isin(*CURRENCIES), F.concat(F.lit(UNKNOWN_CURRENCY), currency)),
@@ -104,9 +109,9 @@ def _first_failure() -> Column:
         (lat.isNull() | lon.isNull(), POSITION_NOT_NUMBERS),
         (F.abs(lat) > 90, LAT_OUT_OF_RANGE),
         (F.abs(lon) > 180, LON_OUT_OF_RANGE),
-        (F.isnull("event_ts"), BAD_TIMESTAMP),
+        (F.isnull("instant"), BAD_TIMESTAMP),
     ]
-    reason = F.when(~(was_read("typed") | was_read("tokens")), UNREADABLE)
+    reason = F.when(fault.isNotNull(), fault)
     for failed, text in failures:
         reason = reason.when(failed, text)
     return reason

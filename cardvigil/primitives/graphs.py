@@ -1,4 +1,4 @@
-"""Algorithms on undirected graphs, given as a table of edges `src` and `dst`.
+"""Graph algorithms. An undirected graph is given as a table of edges `src` and `dst`.
 
 Each shrinks the graph with joins and aggregates, in a number of passes that grows with the
 logarithm of its size even on long chains. Once what is left is counted to be no more than one
@@ -78,15 +78,14 @@ def follow_chains(successors: DataFrame, starts: DataFrame) -> DataFrame:
     """
     jumps, reached = materialize_all(successors.select("node", "next").dropna(), starts.select("node"))
     while True:
-        further = materialize(jumps.join(reached, "node", "semi").select(F.col("next").alias("node")))
-        if further.isEmpty():
-            return reached
-        reached = reached.union(further)
-        # A node that no jump ends on can no longer be reached, so the table shrinks as jumps merge.
+        # A node that no jump lands on cannot be reached, so the table shrinks as jumps merge.
         landings = jumps.select("next").union(reached).distinct().toDF("node")
         jumps = materialize(jumps.join(landings, "node", "semi"))
+        if jumps.count() <= task_rows(jumps.sparkSession):
+            return materialize(_chains_in_one_task(jumps, reached))
+        further = jumps.join(reached, "node", "semi").select("next")
         doubled = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "next"), ["via"])
-        jumps = materialize(doubled.select("node", "next"))
+        jumps, reached = materialize_all(doubled.select("node", "next"), reached.union(further))
 
 
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -165,3 +164,19 @@ def _core_in_one_task(edges: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(kept, pa.bool_()))
 
     return edges.coalesce(1).mapInArrow(peel, edges.schema)
+
+
+def _chains_in_one_task(jumps: DataFrame, reached: DataFrame) -> DataFrame:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        following = {node: then for batch in batches for node, then, _ in zip(*batch.to_pydict().values())}
+        for batch in batches:
+            found = []
+            for node in batch["node"].filter(batch["reached"]).to_pylist():
+                while node in following:
+                    node = following[node]
+                    found.append(node)
+            yield pa.record_batch([found], schema=batch.select(["node"]).schema)
+
+    marked = jumps.join(reached.withColumn("reached", F.lit(True)), "node", "left")
+    return reached.union(marked.repartition(1).mapInArrow(follow, reached.schema))

@@ -13,6 +13,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import union_all
 from cardvigil.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
 from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.graphs import connected_components
@@ -27,32 +28,35 @@ _MAX_HALVINGS = 30
 _MARGIN = 1e-9
 
 _AXES = ("x", "y", "z")
+_ENDS = ("a", "b")
 _LATER_CUBES_IN_REACH = [steps for steps in product(range(-2, 3), repeat=3) if steps > (0, 0, 0)]
+_LINKED, _COMPARE, _HALVE = "linked", "compare", "halve"
 
 
 def cluster_places(places: DataFrame, reach_km: float) -> DataFrame:
     """Label distinct `lat` and `lon` with a `cluster`: places joined by steps of at most `reach_km`."""
-    chord = 2 * EARTH_RADIUS_KM * math.sin(reach_km / (2 * EARTH_RADIUS_KM))
-    side = 0.99 * chord / math.sqrt(3)
+    side = 0.99 * _chord(reach_km) / math.sqrt(3)
     points = materialize(places.select("lat", "lon").withColumns(cartesian_km("lat", "lon")))
 
-    cubes = _cubes(points, side)
-    pairs = _nearby_pairs(cubes)
-    links = []
+    links, size, pairs = [], side, _nearby_pairs(_cubes(points, side), side)
     for halvings in range(_MAX_HALVINGS + 1):
-        judged = materialize(_judge(pairs, reach_km, chord, give_up_halving=halvings == _MAX_HALVINGS))
-        links.append(_links(judged, points.withColumn("cube", _cube(side / 2**halvings)), reach_km))
-        crowded = judged.where(F.col("verdict") == "halve")
-        if crowded.isEmpty():
+        judged = materialize(_judge(pairs, reach_km, may_halve=halvings < _MAX_HALVINGS))
+        links.append(_links(judged, points.withColumn("cube", _cube(size)), reach_km))
+        crowded = judged.where(F.col("verdict") == _HALVE)
+        if not crowded.count():
             break
-        pairs = _halved_pairs(crowded.join(links[-1], ["src", "dst"], "anti"), _cubes(points, side / 2 ** (halvings + 1)))
+        size /= 2
+        pairs = _halved_pairs(crowded.join(links[-1], ["src", "dst"], "anti"), _cubes(points, size))
 
-    components = connected_components(reduce(DataFrame.union, links))
     located = points.select("lat", "lon", _name(_cube(side)).alias("node"))
-    labelled = salted_join(located, components, ["node"], "left")
+    labelled = salted_join(located, connected_components(union_all(links)), ["node"], "left")
     return labelled.select("lat", "lon", F.coalesce("component", "node").alias("cluster"))
 
 
+def _chord(km: float) -> float:
+    return 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
+
+
 def _cube(side: float) -> Column:
     return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in _AXES))
 
@@ -62,44 +66,61 @@ def _name(cube: Column) -> Column:
 
 
 def _cubes(points: DataFrame, side: float) -> DataFrame:
-    """Per occupied cube: the cube of twice the side around it, and a `summary` of its places."""
-    bounds = (bound(axis).alias(f"{name}_{axis}") for axis in _AXES for name, bound in (("min", F.min), ("max", F.max)))
-    summary = F.struct("cube", F.count("*").alias("places"), F.min(F.struct("lat", "lon")).alias("sample"), *bounds)
-    return points.withColumn("cube", _cube(side)).groupBy("cube", _cube(2 * side).alias("parent")).agg(summary.alias("summary"))
+    """Per occupied `cube`: the `parent` of twice the side around it, and a `summary` of its places."""
+    summary = F.struct(
+        "cube",
+        F.count("*").alias("places"),
+        F.min(F.struct("lat", "lon")).alias("sample"),
+        F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
+        F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
+    )
+    placed = points.withColumns({"cube": _cube(side), "parent": _cube(2 * side)})
+    return placed.groupBy("cube", "parent").agg(summary.alias("summary"))
 
 
-def _nearby_pairs(cubes: DataFrame) -> DataFrame:
+def _nearby_pairs(cubes: DataFrame, side: float) -> DataFrame:
+    """The summaries `a` and `b` of each two cubes that could hold neighbours, named `src` and `dst`."""
     steps = F.expr(f"array({', '.join(f'array{steps}' for steps in _LATER_CUBES_IN_REACH)})")
     moved = F.struct(*((F.col("a.cube")[axis] + F.col("steps")[index]).alias(axis) for index, axis in enumerate(_AXES)))
+    from_centre = reduce(F.hypot, ((F.col("cube")[axis] + 0.5) * side for axis in _AXES))
     return (
         cubes.select(F.col("summary").alias("a"), F.explode(steps).alias("steps"))
         .select("a", moved.alias("cube"))
+        .where(F.abs(from_centre - EARTH_RADIUS_KM) < side)
         .join(cubes.select("cube", F.col("summary").alias("b")), "cube")
-        .select(_name(F.col("a.cube")).alias("src"), _name(F.col("b.cube")).alias("dst"), "a", "b")
+        .select(_name(F.col("a.cube")).alias("src"), _name(F.col("b.cube")).alias("dst"), *_ENDS)
     )
 
 
 def _halved_pairs(pairs: DataFrame, halves: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
+    for end in _ENDS:
         parts = halves.select("parent", F.col("summary").alias(end))
         pairs = pairs.withColumn("parent", F.col(f"{end}.cube")).drop(end).join(parts, "parent")
-    return pairs.select("src", "dst", "a", "b")
+    return pairs.select("src", "dst", *_ENDS)
+
+
+def _judge(pairs: DataFrame, reach_km: float, may_halve: bool) -> DataFrame:
+    """Drop the pairs whose bounding boxes are out of reach, and give the others a `verdict`."""
 
+    def gap(axis: str) -> Column:
+        a_above, b_above = (F.col(f"{one}.low.{axis}") - F.col(f"{other}.high.{axis}") for one, other in ("ab", "ba"))
+        return F.greatest(a_above, b_above, F.lit(0.0))
 
-def _judge(pairs: DataFrame, reach_km: float, chord: float, give_up_halving: bool) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    gaps = (F.greatest(a[f"min_{axis}"] - b[f"max_{axis}"], b[f"min_{axis}"] - a[f"max_{axis}"], F.lit(0.0)) for axis in _AXES)
     verdict = (
-        F.when(haversine_km("a.sample.lat", "a.sample.lon", "b.sample.lat", "b.sample.lon") <= reach_km, "linked")
-        .when((F.greatest("a.places", "b.places") <= FEW_PLACES) | give_up_halving, "compare")
-        .otherwise("halve")
+        F.when(haversine_km("a.sample.lat", "a.sample.lon", "b.sample.lat", "b.sample.lon") <= reach_km, _LINKED)
+        .when((F.greatest("a.places", "b.places") > FEW_PLACES) & may_halve, _HALVE)
+        .otherwise(_COMPARE)
     )
-    return pairs.where(reduce(F.hypot, gaps) <= chord * (1 + _MARGIN)).withColumn("verdict", verdict)
+    in_reach = reduce(F.hypot, map(gap, _AXES)) <= _chord(reach_km) * (1 + _MARGIN)
+    return pairs.where(in_reach).withColumn("verdict", verdict)
 
 
 def _links(judged: DataFrame, points: DataFrame, reach_km: float) -> DataFrame:
-    few = judged.where(F.col("verdict") == "compare").select("src", "dst", *(F.col(f"{end}.cube").alias(end) for end in "ab"))
-    for end in ("a", "b"):
+    """The `src` and `dst` of the judged pairs that prove to hold neighbours."""
+    cubes = (F.col(f"{end}.cube").alias(end) for end in _ENDS)
+    few = judged.where(F.col("verdict") == _COMPARE).select("src", "dst", *cubes)
+    for end in _ENDS:
         few = few.join(points.select("cube", "lat", "lon").toDF(end, f"{end}_lat", f"{end}_lon"), end)
     compared = few.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= reach_km)
-    return judged.where(F.col("verdict") == "linked").select("src", "dst").union(compared.select("src", "dst")).distinct()
+    sampled = judged.where(F.col("verdict") == _LINKED)
+    return sampled.select("src", "dst").union(compared.select("src", "dst")).distinct()

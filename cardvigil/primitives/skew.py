@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.primitives.execution import slice_rows, task_rows
+from cardvigil.schemas import POSITION
 
 # Slices grow with the input, so that large groups never have more than this many between them.
 MAX_SLICES = 100_000
@@ -73,8 +74,10 @@ class HotKeys:
         def with_salts(side: DataFrame) -> DataFrame:
             return side.withColumn(_GROUP, F.xxhash64(*self.keys)).join(F.broadcast(self.salts), _GROUP, "left")
 
+        # Unlike a random salt, a hash sends a row the same way when a lost task is run again.
+        identity = POSITION if set(POSITION) <= set(rows.columns) else rows.columns
         salts = F.coalesce(_SALTS, F.lit(1))
-        scattered = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias(_SALT))
+        scattered = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*identity), salts).alias(_SALT))
         copied = with_salts(table).select(*table.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias(_SALT))
         return scattered.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import union_all, with_computed_once
-from cardvigil.functions.json_fields import is_string, read_tokens, text_of, token, was_read
+from cardvigil.functions.json_fields import is_string, read_tokens, text_of, was_read
 from cardvigil.primitives.execution import materialize
 from cardvigil.sources.folders import Location
 
@@ -103,8 +103,8 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
         for topic, dump in _dumps(spark, folder).items()
     ]
     lines = union_all(dumps) if dumps else spark.createDataFrame([], _LINE)
-    parsed = with_computed_once(lines, tokens=_line_tokens())
-    return with_computed_once(parsed, malformed=~_is_sound()).select(*_SPLIT, "line_id", "malformed", *_contents())
+    parsed = lines.withColumn("tokens", _line_tokens()).withColumn("sound", _is_sound())
+    return with_computed_once(parsed, **_contents()).drop("line", "tokens", "sound")
 
 
 @cache
@@ -117,29 +117,26 @@ def _line_tokens() -> Column:
     return read_tokens(F.concat(opening, F.lit(f'"{_LINE_END}":0}}')), (*LINE_FIELDS, _LINE_END))
 
 
-def _time() -> Column:
-    return F.when(token("ts_ms").rlike(r"\A-?\d+\z"), token("ts_ms").try_cast("bigint"))
-
-
 @cache
 def _is_sound() -> Column:
-    key, value, time = map(token, LINE_FIELDS)
+    key, value, time = (F.col("tokens")[name] for name in LINE_FIELDS)
     return (
-        was_read("tokens")
-        & token(_LINE_END).isNotNull()
+        was_read(F.col("tokens"))
+        & F.col("tokens")[_LINE_END].isNotNull()
         & (key.isNull() | is_string(key))
         & (value.isNull() | is_string(value))
-        & (time.isNull() | _time().isNotNull())
+        & (time.isNull() | (time.rlike(r"\A-?\d+\z") & time.try_cast("bigint").isNotNull()))
     )
 
 
 @cache
-def _contents() -> tuple[Column, ...]:
-    malformed = F.col("malformed")
-    return (
-        F.when(~malformed, text_of(token("key"))).alias("msg_key"),
-        F.when(~malformed, F.coalesce(text_of(token("value")), F.lit(""))).alias("msg_value"),
-        F.when(~malformed, F.coalesce(_time(), F.lit(0))).alias("ts_ms"),
-        F.when(malformed, F.col("line")).alias("raw"),
-        (F.btrim("line", F.lit(" \t")) == "").alias("blank"),
-    )
+def _contents() -> dict[str, Column]:
+    sound, (key, value, time) = F.col("sound"), (F.col("tokens")[name] for name in LINE_FIELDS)
+    return {
+        "msg_key": F.when(sound, text_of(key)),
+        "msg_value": F.when(sound, F.coalesce(text_of(value), F.lit(""))),
+        "ts_ms": F.when(sound, F.zeroifnull(time.try_cast("bigint"))),
+        "malformed": ~sound,
+        "raw": F.when(~sound, F.col("line")),
+        "blank": F.btrim("line", F.lit(" \t")) == "",
+    }

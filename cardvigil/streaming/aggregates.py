@@ -51,7 +51,7 @@ def reject_rate_job(
             ((F.col("messages") >= min_messages) & (rate > alarm_rate)).alias("alarm"),
         )
     )
-    return StreamJob(windows, lambda changed, changes: changes.upsert(REJECT_RATES, changed, ["window_start"]), "update")
+    return StreamJob(windows, lambda rows, changes: changes.upsert(REJECT_RATES, rows, ["window_start"]), "update")
 
 
 def daily_totals_job(feed: DataFrame) -> StreamJob:

@@ -44,9 +44,10 @@ def card_sessions_job(feed: DataFrame, gap: timedelta = timedelta(minutes=2)) ->
 
         sessions = touched.groupBy(_SESSION).agg(F.max("span_end").alias("session_end"))
         buckets = F.explode(F.sequence(window_number("session_start", gap), window_number("session_end", gap)))
+        oldest = touched.select(window_number(F.min("session_start"), gap)).scalar()
         recounted = (
             HotKeys.of(rows, ["card_id", "bucket"])
-            .join(changes.read(ACTIVITY), sessions.withColumn("bucket", buckets))
+            .join(changes.read(ACTIVITY).where(F.col("bucket") >= oldest), sessions.withColumn("bucket", buckets))
             .groupBy(sessions.columns)
             .agg(F.count_distinct("tx_id").alias("transactions"), F.count_distinct("merchant_id").alias("merchants"))
         )

@@ -34,7 +34,8 @@ LINES = [
 def test_lines_are_numbered_and_checked(spark, tmp_path):
     (tmp_path / "a.b.jsonl").write_text("\n".join(line for line, _ in LINES))
     (tmp_path / "notes.txt").write_text("no dump")
-    read = values_of(read_topic_archive(spark, tmp_path), "topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed")
+    archive = read_topic_archive(spark, tmp_path)
+    read = values_of(archive, "topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed")
     assert read == [("a.b", number, *fields) for number, (_, fields) in enumerate(LINES, start=1) if fields]
 
 
@@ -54,7 +55,7 @@ def test_dumps_in_many_splits_are_merged_like_sorted_runs(spark, tmp_path):
     merged = heapq.merge(*dumps, key=lambda entry: entry[0])
     expected = [(place, topic, number) for place, (_, topic, number) in enumerate(merged, start=1)]
     assert values_of(read_replayed(store), "replay_no", "topic", "log_offset") == expected
-    assert values_of(store.read(log_table("a")).select("topic", "msg_key").distinct(), "topic", "msg_key") == [("a", "")]
+    assert values_of(store.read(log_table("a")), "topic", "msg_key") == [("a", "")] * 300
     assert values_of(store.read(MALFORMED_LINES), "raw") == ["cut {"] * 3
     assert values_of(store.read(TOPIC_COUNTS).where("topic IS NULL"), "messages", "malformed_lines") == [(900, 3)]
 
