@@ -43,7 +43,7 @@ def monitor(options: argparse.Namespace) -> None:
     places = options.source, options.merchants, options.target, options.namespace, options.progress
     settings = {"rules": _rules(options), "interval": options.interval, "backlog": any_message_from(options.partitions)}
     if options.kafka:
-        query = start_monitor_on_kafka(spark, options.kafka, *places, **settings)
+        query = start_monitor_on_kafka(spark, options.kafka, *places, **settings, max_batch_rows=options.max_batch_rows)
     else:
         query = start_monitor(spark, *places, **settings)
     query.awaitTermination()
@@ -110,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--interval", help='time between micro-batches, like "10 seconds"')
     live.add_argument("--partitions", type=int, default=0, help="close no window until this many have been heard from")
     live.add_argument("--kafka", metavar="SERVERS", help="take --source and --merchants as topics on these brokers")
+    live.add_argument("--max-batch-rows", type=int, help="with --kafka, the most transactions in one micro-batch")
     add(batch, "source", "merchants", "target", "namespace", rules=True)
     from_dumps = add(backfill, "dumps", "target", "namespace", rules=True)
     from_dumps.add_argument("--transaction-topic", default=archive.TRANSACTION_TOPIC)

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import let, union_all
@@ -111,6 +111,27 @@ def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     )
 
 
+def partition_balance(payments: DataFrame) -> DataFrame:
+    """Per log partition, its load, its busiest card, and the `split_cards` that also use another partition.
+
+    A log keeps order only within a partition, so "earlier" is a matter of convention for a split card.
+    """
+    busiest = F.min(F.struct(-F.col("count"), "card_id"))["card_id"]
+    return (
+        payments.groupBy("log_partition", "card_id")
+        .count()
+        .withColumn("partitions", F.count("*").over(Window.partitionBy("card_id")))
+        .groupBy("log_partition")
+        .agg(
+            F.sum("count").alias("payments"),
+            F.count("*").alias("cards"),
+            F.count_if(F.col("partitions") > 1).alias("split_cards"),
+            busiest.alias("busiest_card"),
+            (F.max("count") / F.sum("count")).alias("busiest_share"),
+        )
+    )
+
+
 def _mended(tokens: Column) -> Column:
     mended = tokens
     for name in NUMERIC_FIELDS:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import any_of, literal_rows, union_all
-from cardvigil.functions.instants import MINUTE, micros
+from cardvigil.functions.instants import MINUTE, micros, micros_between
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.amounts import is_big_ticket
-from cardvigil.operators.lateness import window_overruns
+from cardvigil.operators.lateness import window_overruns, with_stream_time
 from cardvigil.operators.merchants import is_suspect
 from cardvigil.operators.reports import reported_payments
 from cardvigil.operators.travel import is_impossible_travel
+from cardvigil.primitives.ordered import Min, OrderedGroups
 from cardvigil.primitives.skew import salted_join
 from cardvigil.rules import (
     ALERT_TYPES,
@@ -24,7 +25,7 @@ from cardvigil.rules import (
     VELOCITY_ATTACK,
     Rules,
 )
-from cardvigil.schemas import ORIGIN, TRANSACTION_KEY
+from cardvigil.schemas import ARRIVAL, ORIGIN, TRANSACTION_KEY
 
 # Thresholds to try: a count, kilometres, a multiple of the mean, and a percentage.
 THRESHOLDS = {
@@ -34,6 +35,7 @@ THRESHOLDS = {
     MERCHANT_OUTAGE: (20, 30, 40, 50, 65),
 }
 GRACE_MINUTES = (0, 1, 2, 5, 10, 30, 60, 180)
+MEMORY_MINUTES = (1, 5, 10, 30, 60, 120, 1440)
 ANY_TYPE = "any"
 
 
@@ -92,6 +94,26 @@ def grace_period_sweep(
     )
 
 
+def id_memory_sweep(payments: DataFrame, memory_minutes: Sequence[int] = MEMORY_MINUTES) -> DataFrame:
+    """Per length of the live jobs' id memory, the repeats that came after their first delivery was forgotten."""
+    total = payments.count()
+    transactions = OrderedGroups.of(payments, TRANSACTION_KEY, ARRIVAL, total)
+    clocked = with_stream_time(payments, row_count=total)
+    age = micros_between("first.record_ts", "prior_time")
+    trials = (
+        F.struct(F.lit(minutes).alias("memory_minutes"), F.count_if(age > micros(minutes * MINUTE)).alias("beyond"))
+        for minutes in memory_minutes
+    )
+    return (
+        transactions.accumulate(clocked, {"first": Min(F.struct(*ARRIVAL, "record_ts"))})
+        .where(F.isnotnull("first"))
+        .agg(F.count("*").alias("repeats"), F.array(*trials).alias("trials"))
+        .select("repeats", F.inline("trials").alias("memory_minutes", "beyond_memory"))
+        .withColumn("beyond_share", F.try_divide("beyond_memory", "repeats"))
+        .select("memory_minutes", "repeats", "beyond_memory", "beyond_share")
+    )
+
+
 def rule_backtest(screening: Screening, reports: DataFrame) -> DataFrame:
     """Precision and recall against reported fraud, per alert type and for all types together.
 

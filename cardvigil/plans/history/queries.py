@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardvigil.jobs.corrections import correct_statistics, publish_statistics
 from cardvigil.jobs.outputs import publish_alerts, read_alert_counts
 from cardvigil.jobs.snapshots import snapshot_cards
-from cardvigil.operators import amounts, deduplication, lateness, merchants, signals, travel, velocity
+from cardvigil.operators import amounts, deduplication, feed_quality, lateness, merchants, signals, travel, velocity
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.cards import with_card_history
 from cardvigil.plans.directory.queries import latest_merchants
@@ -25,6 +25,11 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplication.conflicting_duplicates(read_payments(spark, data_dir))
 
 
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the log's partitions are loaded, and whether each card keeps to one of them."""
+    return feed_quality.partition_balance(read_payments(spark, data_dir))
+
+
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that arrived after their one-minute or five-minute window had closed."""
     return lateness.late_payments(read_payments(spark, data_dir))

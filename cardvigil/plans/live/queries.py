@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.jobs.outputs import open_namespace, read_alert_counts, read_digests, read_output
+from cardvigil.jobs.outputs import count_messages, open_namespace, read_alert_counts, read_digests, read_output
 from cardvigil.jobs.snapshots import snapshot_cards
 from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
@@ -20,7 +20,7 @@ from cardvigil.operators.messages import (
     VELOCITY_ALERTS,
     Output,
 )
-from cardvigil.plans.live.runs import run_in_deliveries, run_to_end
+from cardvigil.plans.live.runs import run_in_deliveries, run_to_end, state_partitions_for
 from cardvigil.plans.targets import NAMESPACE, fresh_target
 from cardvigil.sources.landing import cut_log, end_offsets, even_cuts
 from cardvigil.sources.store import Store
@@ -36,8 +36,7 @@ def fraud_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monitor, and count the messages of its five outputs by key and kind."""
     logs, target = (f"{data_dir}/{FEED}", f"{data_dir}/{MERCHANT_LOG}"), fresh_target(spark)
     start_monitor(spark, *logs, target, NAMESPACE, progress=fresh_target(spark)).awaitTermination()
-    messages = read_digests(open_namespace(spark, target, NAMESPACE))
-    return messages.groupBy("output", "msg_key", "kind").agg(F.count("*").alias("messages"))
+    return count_messages(open_namespace(spark, target, NAMESPACE))
 
 
 def fraud_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +115,20 @@ def warm_start_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of broken messages per sliding quarter hour, flagged where it is unusually high."""
-    return _run_on_feed(spark, data_dir, aggregates.reject_rate_job).read(aggregates.REJECT_RATES)
+    return _aggregate_feed(spark, data_dir, aggregates.reject_rate_job).read(aggregates.REJECT_RATES)
 
 
 def merchant_daily_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per merchant and currency, counting each transaction once however late it comes."""
-    feed = _stretches(read_feed(spark, data_dir))
-    return run_in_deliveries(aggregates.daily_totals_job, feed).read(aggregates.DAILY_TOTALS)
+    feed = read_feed(spark, data_dir)
+    partitions = state_partitions_for(feed)
+    store = run_in_deliveries(aggregates.daily_totals_job, _stretches(feed), state_partitions=partitions)
+    return store.read(aggregates.DAILY_TOTALS)
 
 
 def heavy_hitters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and merchants with more than half a percent of the live feed."""
-    return _run_on_feed(spark, data_dir, aggregates.heavy_hitters_job).read(aggregates.HEAVY_HITTERS)
+    return _aggregate_feed(spark, data_dir, aggregates.heavy_hitters_job).read(aggregates.HEAVY_HITTERS)
 
 
 def card_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,8 @@ def card_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_matching_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud reports matched to their payments as both stream in, with the time that reporting took."""
     streams = (read(spark, data_dir, streaming=True) for read in (read_payments, read_fraud_reports))
-    return run_to_end(reports.report_matching_job(*streams)).read(reports.MATCHES)
+    partitions = state_partitions_for(read_payments(spark, data_dir))
+    return run_to_end(reports.report_matching_job(*streams), state_partitions=partitions).read(reports.MATCHES)
 
 
 def _stretches(log: DataFrame) -> list[DataFrame]:
@@ -149,6 +151,11 @@ def _run_on_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFra
     return run_to_end(make_job(read_feed(spark, data_dir, streaming=True)))
 
 
+def _aggregate_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame], StreamJob]) -> Store:
+    partitions = state_partitions_for(read_feed(spark, data_dir))
+    return run_to_end(make_job(read_feed(spark, data_dir, streaming=True)), state_partitions=partitions)
+
+
 def _one_output(spark: SparkSession, data_dir: str, output: Output, changelog: DataFrame | None = None) -> DataFrame:
     return _messages(_run_on_feed(spark, data_dir, partial(monitor_job, changelog=changelog, outputs=[output])), output)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import is_declined
 from cardvigil.functions.instants import instant_literal
-from cardvigil.models import anomaly, forecast, fraud, segments
+from cardvigil.models import anomaly, deviations, forecast, fraud, segments
 from cardvigil.models.declines import DeclineModel
 from cardvigil.models.scorecard import Scorecard
 from cardvigil.operators.alerts import Screening
@@ -53,18 +53,31 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_rate_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Each later payment's expected chance of a decline, beside what happened."""
-    payments, is_past = read_payments(spark, data_dir), F.col("record_ts") < instant_literal(cut)
-    later = payments.where(~is_past).select(*POSITION, "merchant_id", "card_id", "amount", "status")
-    predicted = DeclineModel.fit(payments.where(is_past)).with_expected(later)
+    predicted = _expected_declines(spark, data_dir, cut)
     return predicted.select(*POSITION, "merchant_id", "expected", is_declined().alias("declined"))
 
 
+def excess_declines(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """The later merchant windows with far more declines than that model expects."""
+    return deviations.excess_declines(_expected_declines(spark, data_dir, cut))
+
+
 def merchant_volume_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Each merchant's forecast and actual volume for the 24 hours from the cut."""
     payments = read_payments(spark, data_dir)
     return forecast.with_actual_volume(forecast.forecast_volume(payments, cut), payments, cut)
 
 
+def volume_anomalies(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """The hours of that day in which a merchant fell silent or was flooded."""
+    return deviations.volume_anomalies(merchant_volume_forecast(spark, data_dir, cut))
+
+
+def _expected_declines(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:
+    payments, is_past = read_payments(spark, data_dir), F.col("record_ts") < instant_literal(cut)
+    return DeclineModel.fit(payments.where(is_past)).with_expected(payments.where(~is_past))
+
+
 def _saved_fraud_model(spark: SparkSession, data_dir: str, cut: datetime) -> str:
     folder = fresh_target(spark)
     model = fraud.train_fraud_model(read_payments(spark, data_dir), read_fraud_reports(spark, data_dir), cut)

@@ -47,6 +47,11 @@ def grace_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.grace_period_sweep(read_payments(spark, data_dir))
 
 
+def id_memory_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats would outlast a shorter or longer memory for transaction ids."""
+    return tuning.id_memory_sweep(read_payments(spark, data_dir))
+
+
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against the fraud that cardholders reported."""
     return tuning.rule_backtest(Screening(read_payments(spark, data_dir)), read_fraud_reports(spark, data_dir))

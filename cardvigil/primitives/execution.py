@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cardvigil.sources.folders import read_parquet, scratch_folder, write_parquet
 
 SLICE_ROWS_SETTING = "spark.cardvigil.sliceRows"
+HOT_SHARE_SETTING = "spark.cardvigil.hotShare"
+
 _DEFAULT_SLICE_ROWS = 50_000
 
 Result = TypeVar("Result")
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """The size above which one group of rows is spread over several tasks."""
+    """The size of the smallest pieces into which a group of rows is cut."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
@@ -26,6 +28,12 @@ def task_rows(spark: SparkSession) -> int:
     return 4 * slice_rows(spark)
 
 
+def hot_share(spark: SparkSession) -> float:
+    """The share of an input above which one group is split: by default, what an average task gets anyway."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return float(spark.conf.get(HOT_SHARE_SETTING, str(1 / tasks)))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared scratch folder, and read that table.
 

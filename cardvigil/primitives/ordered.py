@@ -92,6 +92,7 @@ class OrderedGroups:
             .limit(MAX_SLICES)
             .groupBy(_GROUP)
             .agg(F.sort_array(F.collect_list("position")).alias(_CUTS))
+            .where(F.size(_CUTS) >= sample.hot_slices)
         )
         # Both branches of a plan must see the same cuts, so the sample is drawn exactly once.
         fixed = cuts.toArrow()

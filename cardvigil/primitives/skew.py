@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import slice_rows, task_rows
+from cardvigil.primitives.execution import hot_share, slice_rows, task_rows
 from cardvigil.schemas import POSITION
 
 # Slices grow with the input, so that large groups never have more than this many between them.
@@ -23,21 +23,23 @@ _GROUP, _SALTS, _SALT = "_group", "_salts", "_salt"
 class Sample:
     """A random sample of bounded size, in which `per_slice` rows stand for one slice of the input.
 
-    It only steers how work is spread. No result is ever computed from it.
+    A group is hot if it fills at least `hot_slices` slices. The sample only steers how work is
+    spread. No result is ever computed from it.
     """
 
     rows: DataFrame
     per_slice: int
+    hot_slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, row_count: int | None = None) -> Sample | None:
         """Sample `rows`, or give None if there are so few that even one task could take them all."""
-        total = rows.count() if row_count is None else row_count
-        if total <= task_rows(rows.sparkSession):
+        spark, total = rows.sparkSession, rows.count() if row_count is None else row_count
+        if total <= task_rows(spark):
             return None
-        size = max(slice_rows(rows.sparkSession), math.ceil(2 * total / MAX_SLICES))
+        size = max(slice_rows(spark), math.ceil(2 * total / MAX_SLICES))
         per_slice = min(_SAMPLES_PER_SLICE, size)
-        return cls(rows.sample(per_slice / size, seed=0), per_slice)
+        return cls(rows.sample(per_slice / size, seed=0), per_slice, max(1, math.ceil(hot_share(spark) * total / size)))
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class HotKeys:
         salts = (
             sample.rows.groupBy(F.xxhash64(*keys).alias(_GROUP))
             .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
-            .where(F.col(_SALTS) > 1)
+            .where(F.col(_SALTS) > sample.hot_slices)
             .limit(MAX_SLICES)
         )
         # Both sides of a join must see the same salts, so the sample is drawn exactly once.

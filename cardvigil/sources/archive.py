@@ -33,7 +33,9 @@ def restore_dumps(lines: DataFrame, folder: str) -> None:
     """Write a table of `file_name`, `line_pos` and `line_text` back as a new folder of dumps."""
     order = ("file_name", "line_pos")
     in_order = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    # The reader drops a byte order mark from the start of every part, which would mend such a line by luck.
+    text = F.when(F.col("line_text").startswith("\ufeff"), F.concat(F.lit(" "), "line_text"))
+    in_order.select("file_name", F.coalesce(text, "line_text")).write.partitionBy("file_name").text(folder)
 
 
 def archived_topics(spark: SparkSession, folder: str) -> list[str]:

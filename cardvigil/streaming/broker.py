@@ -54,9 +54,13 @@ def start_monitor_on_kafka(
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
     backlog: Mapping[int, int] | None = None,
+    max_batch_rows: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume the whole monitor on the Kafka topics `source` and `merchants`."""
-    topics = (kafka.stream_topic(spark, servers, topic) for topic in (source, merchants))
+    """Start or resume the whole monitor on the Kafka topics `source` and `merchants`.
+
+    `max_batch_rows` limits only the feed, so that the whole directory is still loaded ahead of it.
+    """
+    topics = kafka.stream_topic(spark, servers, source, max_batch_rows), kafka.stream_topic(spark, servers, merchants)
     send = partial(kafka.send_records, servers=servers)
     return start_monitor_on_records(
         *topics, send, target, namespace, progress, rules=rules, interval=interval, backlog=backlog

@@ -1,16 +1,24 @@
 """Runs a stream into a store so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.sources.folders import scratch_scope
 from cardvigil.sources.store import Store, Transaction
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DISK_STATE = {
+    _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -40,6 +48,7 @@ class StreamJob:
         progress: str,
         interval: str | None = None,
         after_commit: Callable[[Store], None] | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start or resume the job.
 
@@ -49,6 +58,8 @@ class StreamJob:
             interval: Time between micro-batches, like "10 seconds". Without it, the job stops
                 once it has caught up with its input.
             after_commit: Called after each commit and before Spark records it, so at least once.
+            state_partitions: Into how many parts Spark divides the stream's own state, if not by
+                the session's shuffle partitions. It is fixed by the first start.
         """
         spark = self.stream.sparkSession
         store = Store(spark, target)
@@ -77,15 +88,25 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(commit)
         )
-        return _start_with_disk_state(spark, writer) if self.large_state else writer.start()
-
-
-def _start_with_disk_state(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    if spark.conf.get(_PROVIDER_SETTING, None) is not None:
-        return writer.start()
-    # A query copies the session's settings when it starts, so the caller's session ends up unchanged.
-    spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_PROVIDER_SETTING)
+        settings = dict(_DISK_STATE) if self.large_state and spark.conf.get(_PROVIDER_SETTING, None) is None else {}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _temporary_settings(spark, settings):
+            return writer.start()
+
+
+@contextmanager
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only until then."""
+    with _settings_lock:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

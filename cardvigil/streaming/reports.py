@@ -11,21 +11,22 @@ from cardvigil.streaming.job import StreamJob
 
 MATCHES = "report_matches"
 
-# Spreads a flood of copies of one payment over several tasks. Reports are few, so copying them is cheap.
-_SALTS = 8
-
 
 def report_matching_job(
     payments: DataFrame,
     reports: DataFrame,
     deadline: timedelta = timedelta(hours=72),
     max_lag: timedelta | None = None,
+    salts: int = 16,
 ) -> StreamJob:
     """The job that appends one row per report and delivery of the payment that it disputes.
 
     A report matches if it was filed no earlier than the payment and within `deadline` of it,
     whichever of the two arrives first. By default both sides are kept for ever, so nothing is lost.
     With `max_lag`, a promise of how far either stream can run behind, state is dropped in time.
+
+    A flood of copies of one payment is spread over `salts` tasks. Each report is copied to all of
+    them, which is cheap because reports are few.
     """
     filed = reports.where(F.isnotnull("tx_id")).select("report_id", *TRANSACTION_KEY, "reported_ts")
     paid = payments.select(*POSITION, *TRANSACTION_KEY, "merchant_id", "amount", "record_ts")
@@ -35,8 +36,8 @@ def report_matching_job(
         filed = filed.withWatermark("reported_ts", interval_text(max_lag)).dropDuplicates(["report_id", "reported_ts"])
         paid = paid.withWatermark("record_ts", interval_text(max_lag))
 
-    filed = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).alias("report")
-    paid = paid.withColumn("salt", F.pmod(F.hash(*POSITION), F.lit(_SALTS))).alias("payment")
+    filed = filed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("report")
+    paid = paid.withColumn("salt", F.pmod(F.hash(*POSITION), F.lit(salts))).alias("payment")
     same = [F.col(f"report.{name}") == F.col(f"payment.{name}") for name in (*TRANSACTION_KEY, "salt")]
     # Spark derives when to drop state only from interval arithmetic, which follows the session's
     # time zone. That bound is given a day to spare, and the exact one is stated beside it.

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cardvigil.primitives.execution import SLICE_ROWS_SETTING
+from cardvigil.primitives.execution import HOT_SHARE_SETTING, SLICE_ROWS_SETTING
 from cardvigil.session import get_session
 from cardvigil.sources.folders import CHECKPOINT_SETTING
 from tests.support.awkward import awkward_tables
@@ -35,6 +35,7 @@ def strained(spark: SparkSession) -> SparkSession:
     """A session that treats small tables as huge ones, in a time zone that changes its clocks."""
     session = spark.newSession()
     session.conf.set(SLICE_ROWS_SETTING, "12")
+    session.conf.set(HOT_SHARE_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Europe/Paris")

@@ -8,8 +8,10 @@ import pytest
 
 from cardvigil.jobs.archive import MALFORMED_LINES, TOPIC_COUNTS, log_table, read_replayed, replay_archive
 from cardvigil.primitives.execution import SLICE_ROWS_SETTING
-from cardvigil.sources.archive import read_topic_archive
+from cardvigil.schemas import ARCHIVE_LINE
+from cardvigil.sources.archive import read_topic_archive, restore_dumps
 from tests.support.results import values_of
+from tests.support.rows import frame
 
 MALFORMED = (None, None, None, True)
 LINES = [
@@ -39,6 +41,14 @@ def test_lines_are_numbered_and_checked(spark, tmp_path):
     assert read == [("a.b", number, *fields) for number, (_, fields) in enumerate(LINES, start=1) if fields]
 
 
+def test_restored_dumps_keep_odd_names_and_a_byte_order_mark(spark, tmp_path):
+    texts = {".jsonl": "{}", "_é/%41=.jsonl": "{}", "marked.jsonl": "\ufeff{}", "": "{}"}
+    lines = ({"file_name": name, "line_pos": 7, "line_text": text} for name, text in texts.items())
+    restore_dumps(frame(spark, lines, ARCHIVE_LINE), f"{tmp_path}/dumps")
+    read = values_of(read_topic_archive(spark, tmp_path / "dumps"), "topic", "malformed")
+    assert read == [("", False), ("_é/%41=", False), ("marked", True)]
+
+
 def test_dumps_in_many_splits_are_merged_like_sorted_runs(spark, tmp_path):
     chance, dumps, folder = random.Random(2), [], tmp_path / "dumps"
     folder.mkdir()

@@ -18,7 +18,7 @@ from cardvigil.sources.tables import read_fraud_reports, read_payments
 from cardvigil.streaming.scoring import SCORES, scoring_job
 from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same_rows, rows_of, run_ahead, run_sql, specified, values_of
-from tests.support.rows import START, write_tables
+from tests.support.rows import START, as_log, at, payment, write_tables
 
 AWKWARD_CUT = START + timedelta(hours=4.5)
 LABELLED_PAYMENTS = """
@@ -121,6 +121,29 @@ def test_the_forecast_beats_a_flat_hourly_mean(spark, sample_dir):
     assert (errors**2).sum() < 0.75 * (flat_errors**2).sum()
 
 
+def test_excess_declines_weigh_the_volume_and_what_is_usual_for_the_merchant(spark, tmp_path):
+    def window(merchant, seconds, volume, declined):
+        statuses = ["DECLINED"] * declined + ["APPROVED"] * (volume - declined)
+        cards = (f"{merchant}-{seconds}-{number}" for number in range(volume))
+        return [payment(seconds, merchant_id=merchant, card_id=next(cards), status=status) for status in statuses]
+
+    usual = {"reliable": 5, "picky": 38}
+    past = [row for name, share in usual.items() for hour in range(9) for row in window(name, 3600 * hour, 100, share)]
+    now = window("reliable", 40_000, 100, 30) + window("picky", 40_000, 100, 45) + window("kiosk", 40_000, 2, 1)
+    data_dir = write_tables(tmp_path, payments=as_log(past + now))
+
+    found = queries.excess_declines(spark, data_dir, at(36_000))
+    assert values_of(found, "merchant_id", "declined", "suspect") == [("reliable", 30, False)]
+
+
+def test_a_silent_and_a_flooded_hour_stand_out(spark, tmp_path):
+    volumes = dict.fromkeys(range(72), 20) | {50: 0, 55: 26, 60: 70}
+    rows = as_log(payment(3600 * hour) for hour, volume in volumes.items() for _ in range(volume))
+
+    found = queries.volume_anomalies(spark, write_tables(tmp_path, payments=rows), at(48 * 3600))
+    assert values_of(found, "hour_start", "verdict") == [(at(50 * 3600), "silent"), (at(60 * 3600), "flooded")]
+
+
 @pytest.fixture(scope="module")
 def in_two_futures(request, spark, awkward_dir, tmp_path_factory):
     tables = awkward_tables()

@@ -1,11 +1,13 @@
 """Approximate answers stay within their stated errors."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
 from cardvigil.jobs import summaries
 from cardvigil.operators import sketches
+from cardvigil.plans.live.queries import heavy_hitters_stream
 from cardvigil.plans.sketches import queries
 from tests.support.results import rows_of, run_sql, specified, values_of
 
@@ -65,3 +67,10 @@ def test_the_membership_filter_is_small_and_rarely_wrong(spark, tmp_path):
     store = summaries.summarize_transactions(transactions(0, 100_000), tmp_path)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 100_000
     assert summaries.screen_transactions(transactions(100_000, 200_000), store).where("maybe_seen").count() < 400
+
+
+def test_heavy_hitters_are_exact_while_all_subjects_fit_the_sketch(spark, data_dir):
+    valid = specified("valid_transactions", data_dir)
+    counts = Counter((kind, row[f"{kind}_id"]) for row in valid for kind in ("card", "merchant"))
+    expected = sorted((*subject, count, len(valid)) for subject, count in counts.items() if count > 0.005 * len(valid))
+    assert values_of(heavy_hitters_stream(spark, data_dir), "kind", "subject_id", "approx_count", "total") == expected

@@ -200,6 +200,12 @@ def test_a_partition_that_starts_late_never_reopens_a_window(spark, known_partit
     assert values_of(read_output(store, MERCHANT_STATISTICS), "volume") == volumes
 
 
+def test_a_burst_waits_for_a_partition_whose_backlog_is_unread(spark):
+    feed = feed_of(spark, [payment(second, log_partition=part) for part in (0, 1) for second in (0, 1, 2, 600)])
+    job = partial(monitor_job, outputs=[VELOCITY_ALERTS], backlog=end_offsets(feed))
+    assert values_of(read_output(run_in_deliveries(job, cut_log(feed, [3])), VELOCITY_ALERTS), "count") == [6]
+
+
 def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, tmp_path):
     feed, places = LandingFolder(spark, tmp_path / "feed"), (tmp_path / "target", tmp_path / "progress")
     feed.deliver(feed_of(spark, [payment(), payment(amount=0.0)]))
