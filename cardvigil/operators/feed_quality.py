@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import let, union_all
 from cardvigil.functions.instants import HOUR, window_start
 from cardvigil.functions.json_fields import is_string, read_tokens, string_token, text_of
-from cardvigil.operators.deduplication import with_recent_repeats
+from cardvigil.operators.id_memory import with_recent_repeats
 from cardvigil.operators.lateness import Closings, is_closed, with_stream_time
 from cardvigil.operators.validation import UNREADABLE, check_records, is_rejected, record_of, validate_transactions
 from cardvigil.primitives.execution import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import is_approved, is_declined
 from cardvigil.functions.instants import HOUR, shifted, utc_date
 from cardvigil.operators.deduplication import first_deliveries
-from cardvigil.primitives.execution import materialize, materialize_all
+from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.ordered import Max, OrderedGroups
 from cardvigil.primitives.sessions import bucket_spans, with_session_start
 from cardvigil.primitives.skew import salted_join
@@ -39,9 +39,8 @@ def top_risk_cards(card_alerts: DataFrame, payments: DataFrame, per_day: int = 5
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= per_day)
     )
-    narrow = payments.select(*TRANSACTION_KEY, "amount", "status", *ORIGIN)
     approved = (
-        first_deliveries(salted_join(narrow, top.select("card_id"), ["card_id"], "semi"))
+        _transactions_of(top, payments)
         .where(is_approved())
         .groupBy(utc_date("record_ts").alias("alert_day"), "card_id")
         .agg(F.sum("amount").alias("approved_amount"))
@@ -55,10 +54,8 @@ def top_risk_cards(card_alerts: DataFrame, payments: DataFrame, per_day: int = 5
 
 def alert_evidence(card_alerts: DataFrame, payments: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """Per alert, the card's transactions in the `span` up to it, and what was approved in the `span` after."""
-    alerts, firsts = materialize_all(
-        card_alerts.select("alert_id", F.col("subject_id").alias("card_id"), "alert_ts"),
-        first_deliveries(payments, "record_ts", "status", "amount").drop("tx_id", "deliveries"),
-    )
+    alerts = materialize(card_alerts.select("alert_id", F.col("subject_id").alias("card_id"), "alert_ts"))
+    firsts = materialize(_transactions_of(alerts, payments).drop("tx_id", "deliveries"))
     ends = F.stack(F.lit(2), F.lit(False), "alert_ts", F.lit(True), shifted("alert_ts", span)).alias("after", "end")
     values = {
         "approved": is_approved().cast("int"),
@@ -121,3 +118,9 @@ def card_testing_runs(payments: DataFrame, gap: timedelta = timedelta(minutes=5)
         )
         .where(F.col("declines") >= min_declines)
     )
+
+
+def _transactions_of(cards: DataFrame, payments: DataFrame) -> DataFrame:
+    """Amount, status and origin of the first deliveries of only the cards that occur in `cards`."""
+    narrow = payments.select(*TRANSACTION_KEY, "amount", "status", *ORIGIN)
+    return first_deliveries(salted_join(narrow, cards.select("card_id").distinct(), ["card_id"], "semi"))

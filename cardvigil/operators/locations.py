@@ -35,11 +35,12 @@ def usual_locations(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def unusual_travel_alerts(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The travel alerts that end far from the card's home. A card without a home keeps all of its alerts."""
-    jumps = travel_legs(with_card_history(payments).where(is_impossible_travel(rules)), F.col("lat"), F.col("lon"))
+    legs = travel_legs(with_card_history(payments).where(is_impossible_travel(rules)), F.col("lat"), F.col("lon"))
     alert = (*POSITION, "card_id", "to_city", "distance_km")
+    jumps, cards = materialize(legs.select(*alert, "lat", "lon")), HotKeys.of(payments, ["card_id"])
+    homes = _homes(_places(cards.join(payments, jumps.select("card_id").distinct(), "semi")))
     return (
-        HotKeys.of(payments, ["card_id"])
-        .join(jumps.select(*alert, "lat", "lon"), _homes(_places(payments)), "left")
+        cards.join(jumps, homes, "left")
         .select(*alert, "home_city", haversine_km("home_lat", "home_lon", "lat", "lon").alias("km_from_home"))
         .where(F.isnull("home_city") | (F.col("km_from_home") > rules.travel_km))
     )

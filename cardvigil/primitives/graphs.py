@@ -1,8 +1,9 @@
 """Graph algorithms. An undirected graph is given as a table of edges `src` and `dst`.
 
-Each shrinks the graph with joins and aggregates, in a number of passes that grows with the
-logarithm of its size even on long chains. Once what is left is counted to be no more than one
-task's share of rows, a single task finishes it. Every pass is written to the shared scratch folder.
+Components, cores and chains are found by shrinking the graph with joins and aggregates, in a number
+of passes that grows with the logarithm of its size even on long chains. Once what is left is counted
+to be no more than `task_rows`, a single task finishes it. Every pass is written to the shared
+scratch folder.
 """
 
 from collections import defaultdict

@@ -2,8 +2,9 @@
 
 Space is cut into cubes so small that all places in one are neighbours. What remains is to decide,
 for each two cubes near each other, whether any neighbours lie across them. One sample from each
-usually proves it, or their bounding boxes rule it out. Undecided pairs are compared place by place
-once they hold only a few places, and until then are halved along each axis and looked at again.
+usually proves it, or their bounding boxes rule it out, or other links connect them anyway. The
+remaining pairs are compared place by place once they hold only a few places, and until then are
+halved along each axis and looked at again.
 """
 
 import math
@@ -37,18 +38,26 @@ def cluster_places(places: DataFrame, reach_km: float) -> DataFrame:
     """Label distinct `lat` and `lon` with a `cluster`: places joined by steps of at most `reach_km`."""
     side = 0.99 * _chord(reach_km) / math.sqrt(3)
     points = materialize(places.select("lat", "lon").withColumns(cartesian_km("lat", "lon")))
+    located = points.select("lat", "lon", _name(_cube(side)).alias("node"))
 
     links, size, pairs = [], side, _nearby_pairs(_cubes(points, side), side)
     for halvings in range(_MAX_HALVINGS + 1):
         judged = materialize(_judge(pairs, reach_km, may_halve=halvings < _MAX_HALVINGS))
-        links.append(_links(judged, points.withColumn("cube", _cube(size)), reach_km))
+        links.append(judged.where(F.col("verdict") == _LINKED).select("src", "dst"))
+        is_crowded = judged.where(F.col("verdict") == _HALVE).count() > 0
+        if is_crowded:
+            components = connected_components(union_all(links))
+            links = [components.toDF("src", "dst").where(F.col("src") != F.col("dst"))]
+            judged = materialize(_still_apart(judged, components))
+        links.append(_compared(judged, points.withColumn("cube", _cube(size)), reach_km))
         crowded = judged.where(F.col("verdict") == _HALVE)
-        if not crowded.count():
+        if not (is_crowded and crowded.count()):
             break
         size /= 2
-        pairs = _halved_pairs(crowded.join(links[-1], ["src", "dst"], "anti"), _cubes(points, size))
+        parents = crowded.select(F.explode(F.array("a.cube", "b.cube")).alias("parent")).distinct()
+        points = materialize(salted_join(points.withColumn("parent", _cube(2 * size)), parents, ["parent"], "semi"))
+        pairs = _halved_pairs(crowded, _cubes(points, size))
 
-    located = points.select("lat", "lon", _name(_cube(side)).alias("node"))
     labelled = salted_join(located, connected_components(union_all(links)), ["node"], "left")
     return labelled.select("lat", "lon", F.coalesce("component", "node").alias("cluster"))
 
@@ -115,12 +124,21 @@ def _judge(pairs: DataFrame, reach_km: float, may_halve: bool) -> DataFrame:
     return pairs.where(in_reach).withColumn("verdict", verdict)
 
 
-def _links(judged: DataFrame, points: DataFrame, reach_km: float) -> DataFrame:
-    """The `src` and `dst` of the judged pairs that prove to hold neighbours."""
+def _still_apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose `src` and `dst` are not in the same one of the `components`."""
+    labelled = pairs
+    for end in ("src", "dst"):
+        labelled = labelled.join(components.toDF(end, f"{end}_component"), end, "left")
+    together = F.coalesce(F.col("src_component") == F.col("dst_component"), F.lit(False))
+    return labelled.where(~together).select(pairs.columns)
+
+
+def _compared(judged: DataFrame, points: DataFrame, reach_km: float) -> DataFrame:
+    """The `src` and `dst` of the pairs with few places that prove to hold neighbours."""
     cubes = (F.col(f"{end}.cube").alias(end) for end in _ENDS)
     few = judged.where(F.col("verdict") == _COMPARE).select("src", "dst", *cubes)
+    wanted = few.select(F.explode(F.array(*_ENDS)).alias("cube")).distinct()
+    members = salted_join(points.select("cube", "lat", "lon"), wanted, ["cube"], "semi")
     for end in _ENDS:
-        few = few.join(points.select("cube", "lat", "lon").toDF(end, f"{end}_lat", f"{end}_lon"), end)
-    compared = few.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= reach_km)
-    sampled = judged.where(F.col("verdict") == _LINKED)
-    return sampled.select("src", "dst").union(compared.select("src", "dst")).distinct()
+        few = few.join(members.toDF(end, f"{end}_lat", f"{end}_lon"), end)
+    return few.where(haversine_km("a_lat", "a_lon", "b_lat", "b_lon") <= reach_km).select("src", "dst").distinct()

@@ -34,7 +34,8 @@ class Sample:
     @classmethod
     def of(cls, rows: DataFrame, row_count: int | None = None) -> Sample | None:
         """Sample `rows`, or give None if there are so few that even one task could take them all."""
-        spark, total = rows.sparkSession, rows.count() if row_count is None else row_count
+        spark = rows.sparkSession
+        total = rows.count() if row_count is None else row_count
         if total <= task_rows(spark):
             return None
         size = max(slice_rows(spark), math.ceil(2 * total / MAX_SLICES))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardvigil.operators.clean_baseline import clean_baseline_big_tickets
-from cardvigil.operators.deduplication import with_recent_repeats
+from cardvigil.operators.id_memory import with_recent_repeats
 from cardvigil.operators.lateness import MAX_BROADCAST_WINDOWS, Closings, with_stream_time
 from cardvigil.primitives.graphs import connected_components, two_core
 from cardvigil.primitives.ordered import SLICE, OrderedGroups, Sum

@@ -1,17 +1,33 @@
-"""The four rules at their boundaries. Each scenario has a card, a merchant and a log partition of its own."""
+"""The four rules at their boundaries, over a table and on a live feed.
+
+Each scenario has a card, a merchant and a log partition of its own, so all can run together.
+"""
 
 from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 
+from cardvigil.jobs.outputs import read_output
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.amounts import big_ticket_alerts
 from cardvigil.operators.merchants import merchant_health
+from cardvigil.operators.messages import (
+    AMOUNT_ALERTS,
+    MERCHANT_STATISTICS,
+    RULE_OUTPUTS,
+    TRAVEL_ALERTS,
+    VELOCITY_ALERTS,
+    Output,
+)
 from cardvigil.operators.travel import impossible_travel_alerts
 from cardvigil.operators.velocity import velocity_alerts
+from cardvigil.plans.live.runs import run_in_deliveries
 from cardvigil.rules import Rules
+from cardvigil.sources.landing import cut_log
+from cardvigil.streaming.monitor import monitor_job
 from tests.support.results import rows_of
-from tests.support.rows import BOSTON, GENEVA, at, payment, payments_frame
+from tests.support.rows import BOSTON, GENEVA, as_log, as_message, at, messages_frame, payment, payments_frame
 
 
 def paid_at(*seconds: float) -> list[dict]:
@@ -70,59 +86,56 @@ MERCHANT = {
 }
 
 
-def screen(spark, scenarios: dict) -> Screening:
-    rows = (
-        row | {"card_id": name, "merchant_id": name, "log_partition": partition}
-        for partition, (name, (payments, _)) in enumerate(scenarios.items())
-        for row in payments
-    )
-    return Screening(payments_frame(spark, rows))
-
-
-@pytest.fixture(scope="module")
-def bursts(spark):
-    return rows_of(velocity_alerts(screen(spark, VELOCITY).velocity_counts))
-
-
-@pytest.fixture(scope="module")
-def jumps(spark):
-    return rows_of(impossible_travel_alerts(screen(spark, TRAVEL).card_history))
+def all_payments() -> list[dict]:
+    """Each scenario's payments, followed by one that is late enough to close their windows."""
+    rows = []
+    for partition, (name, (payments, _)) in enumerate((VELOCITY | TRAVEL | AMOUNT | MERCHANT).items()):
+        log = [*(row | {"card_id": name, "merchant_id": name} for row in payments), payment(3600)]
+        rows += [row | {"log_partition": partition, "log_offset": offset} for offset, row in enumerate(log)]
+    return as_log(rows)
 
 
-@pytest.fixture(scope="module")
-def big_tickets(spark):
-    return rows_of(big_ticket_alerts(screen(spark, AMOUNT).card_history))
+@pytest.fixture(scope="module", params=["table", "live"])
+def results(request, spark):
+    if request.param == "live":
+        feed = messages_frame(spark, map(as_message, all_payments()))
+        store = run_in_deliveries(monitor_job, cut_log(feed, [0, 4]))
+        return {output: rows_of(read_output(store, output)) for output in RULE_OUTPUTS}
+    screening = Screening(payments_frame(spark, all_payments()))
+    return {
+        VELOCITY_ALERTS: rows_of(velocity_alerts(screening.velocity_counts)),
+        TRAVEL_ALERTS: rows_of(impossible_travel_alerts(screening.card_history)),
+        AMOUNT_ALERTS: rows_of(big_ticket_alerts(screening.card_history)),
+        MERCHANT_STATISTICS: rows_of(merchant_health(screening.merchant_windows, None)),
+    }
 
 
-@pytest.fixture(scope="module")
-def windows(spark):
-    return rows_of(merchant_health(screen(spark, MERCHANT).merchant_windows, None))
+def found(results: dict, output: Output, name: str, *columns: str) -> list:
+    return [itemgetter(*columns)(row) for row in results[output] if row[output.key] == name]
 
 
 @pytest.mark.parametrize("name", VELOCITY)
-def test_velocity_rule(bursts, name):
-    assert [row["count"] for row in bursts if row["card_id"] == name] == VELOCITY[name][1]
+def test_velocity_rule(results, name):
+    assert found(results, VELOCITY_ALERTS, name, "count") == VELOCITY[name][1]
 
 
 @pytest.mark.parametrize("name", TRAVEL)
-def test_travel_rule(jumps, name):
-    found = [(row["from_city"], row["to_city"], row["minutes"]) for row in jumps if row["card_id"] == name]
-    assert found == TRAVEL[name][1]
+def test_travel_rule(results, name):
+    assert found(results, TRAVEL_ALERTS, name, "from_city", "to_city", "minutes") == TRAVEL[name][1]
 
 
-def test_the_antipodes_are_half_the_globe_away(jumps):
-    assert [row["distance_km"] for row in jumps if row["card_id"] == "to the antipodes"] == [20015.1]
+def test_the_antipodes_are_half_the_globe_away(results):
+    assert found(results, TRAVEL_ALERTS, "to the antipodes", "distance_km") == [20015.1]
 
 
 @pytest.mark.parametrize("name", AMOUNT)
-def test_amount_rule(big_tickets, name):
-    assert [(row["average"], row["ratio"]) for row in big_tickets if row["card_id"] == name] == AMOUNT[name][1]
+def test_amount_rule(results, name):
+    assert found(results, AMOUNT_ALERTS, name, "average", "ratio") == AMOUNT[name][1]
 
 
 @pytest.mark.parametrize("name", MERCHANT)
-def test_outage_rule(windows, name):
-    found = [(row["type"], row["volume"], row["declined_rate"]) for row in windows if row["merchant_id"] == name]
-    assert found == MERCHANT[name][1]
+def test_outage_rule(results, name):
+    assert found(results, MERCHANT_STATISTICS, name, "type", "volume", "declined_rate") == MERCHANT[name][1]
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,7 @@ from cardvigil.operators.messages import (
 )
 from cardvigil.plans.live.runs import run_in_deliveries
 from cardvigil.plans.targets import fresh_target
-from cardvigil.rules import Rules
+from cardvigil.rules import ALERT_TYPES, Rules
 from cardvigil.sources.landing import LandingFolder, cut_log, end_offsets, even_cuts
 from cardvigil.sources.store import Store
 from cardvigil.sources.tables import read_feed, read_fraud_reports, read_merchant_log, read_payments
@@ -34,6 +34,19 @@ from tests.support.awkward import awkward_tables
 from tests.support.results import assert_same_rows, rows_of, run_ahead, specified, values_of
 from tests.support.rows import BOSTON, LYON, as_log, as_message, at, message, messages_frame, payment
 
+OTHER_RULES = Rules(
+    velocity_window=timedelta(seconds=90),
+    velocity_count=3,
+    travel_km=100.0,
+    travel_time=timedelta(minutes=3),
+    amount_factor=2.5,
+    amount_history=2,
+    merchant_window=timedelta(minutes=7),
+    outage_share=0.5,
+    grace=timedelta(seconds=50),
+    id_memory=timedelta(minutes=4),
+)
+
 
 def stretches(log, count=4):
     return cut_log(log, even_cuts(log, count))
@@ -102,43 +115,25 @@ def test_restarts_and_a_crash_change_nothing(name, drilled, awkward_dir):
     assert_same_rows(drilled[name].result(), specified(DRILLS[name][1], awkward_dir))
 
 
-class TestMonitorDrill:
-    """The whole monitor with other than the default rules, against a model that takes one message at a time."""
-
-    RULES = Rules(
-        velocity_window=timedelta(seconds=90),
-        velocity_count=3,
-        travel_km=100.0,
-        travel_time=timedelta(minutes=3),
-        amount_factor=2.5,
-        amount_history=2,
-        merchant_window=timedelta(minutes=7),
-        outage_share=0.5,
-        grace=timedelta(seconds=50),
-        id_memory=timedelta(minutes=4),
-    )
-
-    @pytest.fixture(scope="class")
-    def store(self, spark, awkward_dir):
-        feed = read_feed(spark, awkward_dir)
-        return drill(partial(monitor_job, rules=self.RULES, backlog=end_offsets(feed)), stretches(feed))
-
-    @pytest.fixture(scope="class")
-    def expected(self):
-        return sequential.monitor_digests(awkward_tables()["tx_messages"], self.RULES)
-
-    def test_every_message_is_written_once(self, store, expected):
-        assert {row["output"] for row in expected} == {output.name for output in OUTPUTS}
-        assert_same_rows(rows_of(read_digests(store)), expected)
-
-    def test_every_alert_is_counted_once(self, store, expected):
-        kinds = Counter(row["kind"] for row in expected if row["output"] != "dlq" and row["kind"] != "merchant_stats")
-        assert alert_counters(store) == dict(values_of(read_alert_counts(store), "type", "count")) == kinds
-
-    def test_state_holds_only_the_last_minutes(self, store):
-        assert store.read(rules.RECENT_IDS).count() < 30
-        for table in (rules.VELOCITY_WINDOWS, rules.MERCHANT_WINDOWS):
-            assert store.read(table).where("NOT closed").count() < 30
+@pytest.fixture(scope="module")
+def monitored(spark, awkward_dir):
+    feed = read_feed(spark, awkward_dir)
+    return drill(partial(monitor_job, rules=OTHER_RULES, backlog=end_offsets(feed)), stretches(feed))
+
+
+def test_the_monitor_writes_and_counts_what_a_loop_over_the_messages_does(monitored):
+    expected = sequential.monitor_digests(awkward_tables()["tx_messages"], OTHER_RULES)
+    assert {row["output"] for row in expected} == {output.name for output in OUTPUTS}
+    assert_same_rows(rows_of(read_digests(monitored)), expected)
+
+    alerts = Counter(row["kind"] for row in expected if row["kind"] in ALERT_TYPES)
+    assert alert_counters(monitored) == dict(values_of(read_alert_counts(monitored), "type", "count")) == alerts
+
+
+def test_the_monitor_keeps_ids_and_windows_of_only_the_last_minutes(monitored):
+    assert monitored.read(rules.RECENT_IDS).count() < 30
+    for table in (rules.VELOCITY_WINDOWS, rules.MERCHANT_WINDOWS):
+        assert monitored.read(table).where("NOT closed").count() < 30
 
 
 def test_a_running_monitor_writes_keyed_json_and_can_be_read_meanwhile(spark, tmp_path):
