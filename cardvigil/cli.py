@@ -10,15 +10,18 @@ from pyspark.sql import SparkSession
 
 from cardvigil.jobs import archive
 from cardvigil.jobs.monitor import run_monitor
-from cardvigil.jobs.outputs import alert_counters, open_namespace
+from cardvigil.jobs.outputs import alert_counters, namespace_folder, open_namespace
+from cardvigil.operators.cards import card_snapshot
 from cardvigil.plans.catalog import all_queries
 from cardvigil.rules import DEFAULT_RULES, Rules
+from cardvigil.schemas import PAYMENT
 from cardvigil.session import get_session
 from cardvigil.sources.store import Store
-from cardvigil.sources.tables import read_messages
+from cardvigil.sources.tables import read_messages, read_table
 from cardvigil.streaming.broker import start_monitor_on_kafka
 from cardvigil.streaming.feed import any_message_from
 from cardvigil.streaming.monitor import start_monitor
+from cardvigil.streaming.warm_start import load_card_snapshot
 
 _FOLDER_HELP = {
     "source": "log of raw transaction messages: a Parquet file or folder",
@@ -42,6 +45,9 @@ def monitor(options: argparse.Namespace) -> None:
     spark = _session(options)
     places = options.source, options.merchants, options.target, options.namespace, options.progress
     settings = {"rules": _rules(options), "interval": options.interval, "backlog": any_message_from(options.partitions)}
+    if options.history:
+        snapshot = card_snapshot(read_table(spark, options.history, PAYMENT))
+        load_card_snapshot(snapshot, namespace_folder(options.target, options.namespace))
     if options.kafka:
         query = start_monitor_on_kafka(spark, options.kafka, *places, **settings, max_batch_rows=options.max_batch_rows)
     else:
@@ -64,10 +70,11 @@ def backfill(options: argparse.Namespace) -> None:
 
 
 def replay(options: argparse.Namespace) -> None:
-    """Write archived dumps as one keyed message log per topic, and report how many messages each holds."""
+    """Write archived dumps as one keyed message log per topic, and report each one's size and place."""
     store = archive.replay_archive(_session(options), options.dumps, options.target)
     for counts in store.read(archive.TOPIC_COUNTS).orderBy("topic").collect():
-        print(json.dumps(counts.asDict()))
+        log = None if counts.topic is None else store.folders(archive.log_table(counts.topic))[0].path
+        print(json.dumps(counts.asDict() | {"log": log}))
 
 
 def summary(options: argparse.Namespace) -> None:
@@ -75,6 +82,12 @@ def summary(options: argparse.Namespace) -> None:
     _print_counters(open_namespace(_session(options), options.target, options.namespace))
 
 
+def status(options: argparse.Namespace) -> None:
+    """Print the latest commit, how far it has read, and the folders that may be removed."""
+    store = open_namespace(_session(options), options.target, options.namespace)
+    print(json.dumps({"commit": store.version, **store.notes, "superseded": store.superseded()}))
+
+
 def query(options: argparse.Namespace) -> None:
     """Run one of the ready-made queries, and show its first rows or write it whole."""
     result = all_queries()[options.name](_session(options), options.data)
@@ -109,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     live = add(monitor, "source", "merchants", "target", "namespace", "progress", rules=True)
     live.add_argument("--interval", help='time between micro-batches, like "10 seconds"')
     live.add_argument("--partitions", type=int, default=0, help="close no window until this many have been heard from")
+    live.add_argument("--history", help="stored payments that give the cards a past; read on the first start only")
     live.add_argument("--kafka", metavar="SERVERS", help="take --source and --merchants as topics on these brokers")
     live.add_argument("--max-batch-rows", type=int, help="with --kafka, the most transactions in one micro-batch")
     add(batch, "source", "merchants", "target", "namespace", rules=True)
@@ -117,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     from_dumps.add_argument("--merchant-topic", default=archive.MERCHANT_TOPIC)
     add(replay, "dumps", "target")
     add(summary, "target", "namespace")
+    add(status, "target", "namespace")
     one = add(query, "data")
     one.add_argument("name", choices=all_queries(), metavar="name", help="as listed by the command `queries`")
     one.add_argument("--output", help="new folder for the whole result")

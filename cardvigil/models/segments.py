@@ -15,6 +15,9 @@ PROFILE = ("log_count", "mean_log_amount", "declined_share", "away_share")
 # A feature that varies by less than this is constant but for floating-point error.
 _SMALLEST_SPREAD = 1e-12
 
+# K-means stops once no centre moves by this many standard deviations.
+_SMALLEST_MOVE = 0.01
+
 
 def card_profiles(payments: DataFrame, min_payments: int = 5) -> DataFrame:
     """The `PROFILE` of each card with enough payments. `away_share` is paid outside its commonest city."""
@@ -55,6 +58,8 @@ def with_segments(profiles: DataFrame, segments: int = 4, attempts: int = 3) ->
         for name, (mean, spread) in zip(PROFILE, moments)
     )
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    solvers = (KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(attempts))
+    # The block solver fails if there are fewer distinct profiles than segments.
+    settings = {"k": segments, "solver": "row", "tol": _SMALLEST_MOVE, "predictionCol": "segment"}
+    solvers = (KMeans(seed=seed, **settings) for seed in range(attempts))
     models = concurrently(points.sparkSession, (partial(solver.fit, points) for solver in solvers))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

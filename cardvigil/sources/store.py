@@ -35,6 +35,7 @@ UPSERTS_BETWEEN_REWRITES = 16
 COMMITS_KEPT_FOR_READERS = 32
 
 _MANIFEST = "_manifest.json"
+_STAGING = "_staging"
 _VERSION, _NEWEST, _DELETED = "_version", "_newest", "_deleted"
 
 
@@ -97,8 +98,11 @@ class Store:
 
     def read(self, table: str) -> DataFrame:
         """A table's committed rows."""
-        entry = self._entry(table)
-        return entry.read(self.spark, [self._commit(version) / table for version in entry.versions])
+        return self._entry(table).read(self.spark, self.folders(table))
+
+    def folders(self, table: str) -> list[Location]:
+        """The folders that make up a table. Unless it is upserted, any Parquet reader can take them as they are."""
+        return [self._commit(version) / table for version in self._entry(table).versions]
 
     def last_written(self, table: str) -> DataFrame:
         """The rows that were most recently written to a table."""
@@ -106,17 +110,19 @@ class Store:
         return entry.read(self.spark, [self._commit(entry.spans[-1][1]) / table])
 
     def superseded(self) -> list[str]:
-        """Folders that the latest commit no longer needs.
+        """Folders that the latest commit does not need: replaced data, and the attempts of killed runs.
 
         A running job clears away what it wrote itself. What earlier runs left behind is listed
         here for the site's retention policy.
         """
-        folders = (
+        replaced = (
             self._commit(version) / table
             for table, entry in self._tables.items()
             for version in range(1, entry.spans[0][0])
         )
-        return [folder.path for folder in folders if folder.exists()]
+        attempts = (entry for entry in self.root.children() if entry.name.startswith(_STAGING)) if self.version else ()
+        overtaken = (attempt for attempt in attempts if int(attempt.name.split("-")[1]) <= self.version)
+        return [folder.path for folder in (*replaced, *overtaken) if folder.exists()]
 
     @contextmanager
     def transaction(self, spark: SparkSession | None = None) -> Iterator[Transaction]:
@@ -124,7 +130,8 @@ class Store:
 
         `spark` is the session to work in, if not the store's own.
         """
-        staging, version = self.root.unique_child("_staging"), self.version + 1
+        version = self.version + 1
+        staging = self.root.unique_child(f"{_STAGING}-{version}")
         try:
             with ThreadPoolExecutor() as pool:
                 changes = Transaction(self, spark or self.spark, staging, pool)

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from cardvigil.cli import main
+from cardvigil.sources.tables import read_messages
+from tests.support.results import values_of
 from tests.support.rows import GENEVA, as_log, as_message, payment, write_tables
 
 FEED = [as_message(row) for row in as_log([payment(0, status="DECLINED"), payment(30, **GENEVA)])]
@@ -21,7 +23,7 @@ def run(spark, capsys):
 
 @pytest.fixture
 def logs(tmp_path):
-    write_tables(tmp_path, tx_messages=FEED)
+    write_tables(tmp_path, tx_messages=FEED, payments=as_log([payment(-60, amount=0.5)] * 5))
     return {"source": tmp_path / "tx_messages.parquet", "merchants": tmp_path / "merchant_messages.parquet"}
 
 
@@ -31,18 +33,25 @@ def test_the_live_monitor_takes_other_thresholds_and_leaves_the_last_window_open
     thresholds = "--rule=travel_km=100", "--rule=travel_time=31"
     run("monitor", *thresholds, **logs, **place, progress=tmp_path / "progress", partitions=1)
     assert run("summary", **place) == ['{"impossible_travel": 1}']
+    assert json.loads(*run("status", **place))["positions"] == [[0, 1]]
+
+
+def test_the_live_monitor_can_start_from_history(run, logs, tmp_path):
+    places = {"target": tmp_path / "out", "namespace": "team", "progress": tmp_path / "progress"}
+    assert run("monitor", **logs, **places, history=tmp_path / "payments.parquet") == ['{"big_ticket": 1}']
 
 
 def test_the_batch_monitor_closes_every_window(run, logs, tmp_path):
     assert run("batch", **logs, target=tmp_path / "out", namespace="team") == ['{"merchant_outage": 1}']
 
 
-def test_dumps_are_replayed_and_backfilled(run, tmp_path):
+def test_dumps_are_replayed_and_backfilled(spark, run, tmp_path):
     lines = (json.dumps({"key": sent["msg_key"], "value": sent["msg_value"], "ts_ms": 1000}) for sent in FEED)
     (tmp_path / "cards.jsonl").write_text("\n".join(lines))
 
     report = [json.loads(line) for line in run("replay", dumps=tmp_path, target=tmp_path / "logs")]
     assert [(counts["topic"], counts["messages"]) for counts in report] == [(None, 2), ("cards", 2)]
+    assert values_of(read_messages(spark, report[1]["log"]), "msg_key", "log_offset") == [("card", 1), ("card", 2)]
     counters = run("backfill", "--transaction-topic=cards", dumps=tmp_path, target=tmp_path / "out", namespace="team")
     assert counters == ['{"merchant_outage": 1}']
 

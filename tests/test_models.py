@@ -75,6 +75,14 @@ def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir, payments):
     assert area_under_curve(scored.score, scored.disputed) > 0.9
 
 
+def test_the_oddest_payment_has_the_highest_finite_score(spark, tmp_path):
+    routine = [payment(7200 * visit, card_id=card) for visit in range(10) for card in ("", "é")]
+    odd = payment(7200 * 9, card_id="é", amount=1e308, lat=-90.0, lon=180.0, status="DECLINED")
+    scores = queries.payment_anomaly_scores(spark, write_tables(tmp_path, payments=as_log([*routine, odd])))
+    *usual, unusual = (score for _, score in values_of(scores, "log_offset", "score"))
+    assert set(usual) == {0} and 0 < unusual < np.inf
+
+
 def test_triage_ranks_confirmed_alerts_first(spark, sample_dir):
     disputed = {(row["card_id"], row["tx_id"]) for row in specified("reported_payments", sample_dir)}
     covers = [row for row in specified("alert_covers", sample_dir) if row["alert_ts"] >= queries.DEFAULT_CUT]
@@ -108,6 +116,11 @@ def test_segments_are_tight_and_cards_lie_in_the_nearest(spark, sample_dir):
     assert distances[cards.index, cards.segment].sum() < 0.6 * (points.to_numpy() ** 2).sum()
 
 
+def test_cards_that_behave_alike_share_one_segment(spark, tmp_path):
+    rows = as_log(payment(card_id=card, amount=0.1) for card in "ab" for _ in range(5))
+    assert values_of(queries.card_segments(spark, write_tables(tmp_path, payments=rows)), "segment") == [0, 0]
+
+
 def test_the_forecast_beats_a_flat_hourly_mean(spark, sample_dir):
     times = pd.DataFrame(run_sql("SELECT merchant_id, record_ts FROM payments", sample_dir))
     hours = (times.record_ts - queries.DEFAULT_CUT) // timedelta(hours=1)
@@ -183,6 +196,11 @@ def test_live_scores_equal_batch_scores_exactly(strained, awkward_dir, tmp_path)
     assert values_of(live, *live.columns) == values_of(score_payments(history, model, AWKWARD_CUT), *live.columns)
 
 
+def test_training_twice_gives_the_same_scores(spark, awkward_dir):
+    live = queries.fraud_scoring_stream(spark, awkward_dir, AWKWARD_CUT)
+    assert_same_rows(rows_of(live), rows_of(queries.fraud_classifier(spark, awkward_dir, AWKWARD_CUT).drop("reported")))
+
+
 def test_a_scorecard_refuses_other_features(spark):
     with pytest.raises(ValueError, match="other features"):
         Scorecard(0.0, {"old": 1.0}).probability({"new": F.lit(1.0)})

@@ -38,6 +38,12 @@ def test_a_reader_keeps_its_commit_until_it_refreshes(spark, tmp_path):
     assert reader.superseded() == [f"{target}/commit-0000000001/a"]
 
 
+def test_only_attempts_that_a_commit_has_overtaken_are_superseded(spark, tmp_path):
+    for attempt in ("_staging-1-killed", "_staging-2-running"):
+        (tmp_path / attempt).mkdir()
+    assert publish(tmp_path, {"a": numbers(spark, 1)}).superseded() == [f"{tmp_path}/_staging-1-killed"]
+
+
 def test_appends_may_skip_commits(spark, tmp_path):
     store = Store(spark, tmp_path)
     for number, table in enumerate("aaba"):

@@ -18,9 +18,11 @@ from cardvigil.operators.messages import (
     TRAVEL_ALERTS,
     VELOCITY_ALERTS,
 )
+from cardvigil.plans.live.queries import live_directory_stats_stream
 from cardvigil.plans.live.runs import run_in_deliveries
 from cardvigil.plans.targets import fresh_target
 from cardvigil.rules import ALERT_TYPES, Rules
+from cardvigil.schemas import MERCHANT_DETAILS
 from cardvigil.sources.landing import LandingFolder, cut_log, end_offsets, even_cuts
 from cardvigil.sources.store import Store
 from cardvigil.sources.tables import read_feed, read_fraud_reports, read_merchant_log, read_payments
@@ -187,6 +189,19 @@ def test_a_window_gets_the_directory_entry_of_the_moment_it_closes(spark):
     assert [name for _, name in names] == ["Old", "New", None]
 
 
+def test_a_changing_directory_gives_the_same_windows_with_entries_that_once_existed(spark, awkward_dir):
+    windows = rows_of(live_directory_stats_stream(spark, awkward_dir))
+    with_final_entries = specified("merchant_stats_stream", awkward_dir)
+
+    def take_entries(rows):
+        entries = {(row["merchant_id"], *map(row.pop, MERCHANT_DETAILS)) for row in rows}
+        return {entry for entry in entries if entry[1:] != (None, None, None)}
+
+    used, final = take_entries(windows), take_entries(with_final_entries)
+    assert used <= take_entries(specified("merchant_history", awkward_dir)) and not used <= final
+    assert_same_rows(windows, with_final_entries)
+
+
 @pytest.mark.parametrize("known_partitions, volumes", [(2, [2]), (0, [1])])
 def test_a_partition_that_starts_late_never_reopens_a_window(spark, known_partitions, volumes):
     feed = feed_of(spark, [payment(second, log_partition=partition) for partition in (0, 1) for second in (0, 600)])
@@ -226,6 +241,19 @@ def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, tmp_pa
         job.start(tmp_path / "elsewhere", places[1]).awaitTermination()
 
 
+def test_a_job_cannot_resume_with_other_windows(spark, tmp_path):
+    feed, places = LandingFolder(spark, tmp_path / "feed"), (tmp_path / "target", tmp_path / "progress")
+
+    def run(offset, settings):
+        feed.deliver(feed_of(spark, [payment(log_offset=offset)]))
+        monitor_job(feed.stream(), outputs=[DEAD_LETTERS], rules=settings).start(*places).awaitTermination()
+
+    run(0, Rules())
+    run(1, Rules(velocity_count=9))
+    with pytest.raises(StreamingQueryException, match="window lengths and grace cannot change"):
+        run(2, OTHER_RULES)
+
+
 def test_a_log_delivered_out_of_order_stops_the_job(spark):
     with pytest.raises(StreamingQueryException, match="went back to offset 0"):
         run_in_deliveries(ingest.deduplicate_job, cut_log(feed_of(spark, [payment(), payment()]), [0])[::-1])
