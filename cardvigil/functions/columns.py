@@ -37,6 +37,21 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*fields))))
 
 
+def hash_first(keys: Sequence[str]) -> list[ColumnOrName]:
+    """Grouping keys that are quick to sort by.
+
+    Spark sorts on the first eight bytes of the first key, and compares whole rows only on a tie.
+    Ids tend to begin alike, so a hash in front saves a quarter of the time or more.
+    """
+    return [F.hash(*keys), *keys]
+
+
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy` and `agg`, for aggregates of structs or strings, which Spark computes by sorting."""
+    grouped = rows.groupBy(hash_first(keys)).agg(*aggregates)
+    return grouped.select(grouped.columns[1:])
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few fixed rows as part of the query plan. A plain list would start Python workers to read them."""
     fields = StructType.fromDDL(schema)

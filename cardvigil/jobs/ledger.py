@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import sorted_aggregate
 from cardvigil.operators.validation import dead_letters, is_rejected, validate_transactions
 from cardvigil.primitives.execution import materialize
 from cardvigil.schemas import ARRIVAL, ORIGIN, TRANSACTION_KEY
@@ -46,16 +47,15 @@ def merge_feed(feed: DataFrame, store: Store) -> None:
 
 
 def _entries(payments: DataFrame, origin: str) -> DataFrame:
-    return (
-        payments.groupBy(*TRANSACTION_KEY)
-        .agg(
-            F.min(F.struct(*ARRIVAL, *_FIRST_DELIVERY)).alias("first"),
-            F.max(F.struct(*ARRIVAL, "status"))["status"].alias("last_status"),
-            F.count("*").alias("deliveries"),
-        )
-        .select(*TRANSACTION_KEY, *(f"first.{name}" for name in _FIRST_DELIVERY), "last_status", "deliveries")
-        .withColumn("origin", F.lit(origin))
+    entries = sorted_aggregate(
+        payments,
+        TRANSACTION_KEY,
+        F.min(F.struct(*ARRIVAL, *_FIRST_DELIVERY)).alias("first"),
+        F.max(F.struct(*ARRIVAL, "status"))["status"].alias("last_status"),
+        F.count("*").alias("deliveries"),
     )
+    first_delivery = (f"first.{name}" for name in _FIRST_DELIVERY)
+    return entries.select(*TRANSACTION_KEY, *first_delivery, "last_status", "deliveries", F.lit(origin).alias("origin"))
 
 
 def _combined(arriving: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import sorted_aggregate
 from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.skew import salted_join
 from cardvigil.schemas import ARRIVAL, ORIGIN, POSITION, TRANSACTION_KEY
@@ -18,11 +19,9 @@ def first_deliveries(payments: DataFrame, *columns: str) -> DataFrame:
     `deliveries`. Naming only what is needed keeps the shuffle narrow.
     """
     others = columns or [name for name in payments.columns if name not in (*TRANSACTION_KEY, *POSITION)]
-    return (
-        payments.groupBy(*TRANSACTION_KEY)
-        .agg(F.min(F.struct(*ARRIVAL, *others)).alias("first"), F.count("*").alias("deliveries"))
-        .select(*TRANSACTION_KEY, *(f"first.{name}" for name in (*others, *POSITION)), "deliveries")
-    )
+    first, deliveries = F.min(F.struct(*ARRIVAL, *others)).alias("first"), F.count("*").alias("deliveries")
+    firsts = sorted_aggregate(payments, TRANSACTION_KEY, first, deliveries)
+    return firsts.select(*TRANSACTION_KEY, *(f"first.{name}" for name in (*others, *POSITION)), "deliveries")
 
 
 def conflicting_duplicates(payments: DataFrame) -> DataFrame:

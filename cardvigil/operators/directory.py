@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import any_of, let, with_computed_once
+from cardvigil.functions.columns import any_of, let, sorted_aggregate, with_computed_once
 from cardvigil.functions.json_fields import (
     FAULT,
     is_container,
@@ -45,7 +45,7 @@ def malformed_records(decoded: DataFrame) -> DataFrame:
 def last_changes(decoded: DataFrame) -> DataFrame:
     """Each merchant's last readable message, which may be a deletion. The message key names the merchant."""
     last = F.max_by(F.struct("state", *MERCHANT_DETAILS, *POSITION), F.struct(*ARRIVAL))
-    return _readable(decoded).groupBy("merchant_id").agg(last.alias("last")).select("merchant_id", "last.*")
+    return sorted_aggregate(_readable(decoded), ["merchant_id"], last.alias("last")).select("merchant_id", "last.*")
 
 
 def latest_merchants(decoded: DataFrame) -> DataFrame:

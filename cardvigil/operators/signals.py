@@ -7,9 +7,9 @@ from cardvigil.functions.columns import is_declined
 from cardvigil.functions.instants import window_number
 from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.amounts import amount_ratio
-from cardvigil.operators.cards import with_card_history
+from cardvigil.operators.cards import history_measures
 from cardvigil.operators.travel import has_leg, leg_km, leg_minutes
-from cardvigil.primitives.ordered import Measures, OrderedGroups, Sum
+from cardvigil.primitives.ordered import OrderedGroups, Sum
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import POSITION
 
@@ -27,11 +27,12 @@ def payment_risk_signals(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> D
             "merchant_window": window_number("record_ts", rules.merchant_window),
         }
     )
+    cards = OrderedGroups.of(windowed, ["card_id"], row_count=total)
+    card_windows = cards.subgroups(windowed, "card_window", total)
+    copies = card_windows.subgroups(windowed, "tx_id", total)
+    merchant_windows = OrderedGroups.of(windowed, ["merchant_id", "merchant_window"], row_count=total)
 
-    def accumulate(rows: DataFrame, keys: list[str], measures: Measures) -> DataFrame:
-        return OrderedGroups.of(windowed, keys, row_count=total).accumulate(rows, measures)
-
-    rows = with_card_history(windowed, row_count=total).withColumns(
+    rows = cards.accumulate(windowed, history_measures()).withColumns(
         {
             "distance_km": F.when(has_leg(), round_half_up(leg_km(), 1)),
             "minutes": F.when(has_leg(), leg_minutes()),
@@ -39,16 +40,16 @@ def payment_risk_signals(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> D
         }
     )
     new_id = F.isnull("earlier_copies").cast("int")
-    rows = accumulate(rows, ["card_id", "card_window", "tx_id"], {"earlier_copies": Sum(F.lit(1))})
-    rows = accumulate(rows, ["card_id", "card_window"], {"earlier_ids": Sum(new_id)})
+    rows = copies.accumulate(rows, {"earlier_copies": Sum(F.lit(1))})
+    rows = card_windows.accumulate(rows, {"earlier_ids": Sum(new_id)})
     at_merchant = {"merchant_volume": Sum(F.lit(1)), "merchant_declined": Sum(is_declined().cast("int"))}
-    return accumulate(rows, ["merchant_id", "merchant_window"], at_merchant).select(
+    return merchant_windows.accumulate(rows, at_merchant).select(
         *POSITION,
         "card_id",
         (F.zeroifnull("earlier_ids") + new_id).alias("minute_count"),
         "distance_km",
         "minutes",
-        "prior_count",
+        F.zeroifnull("prior_count").alias("prior_count"),
         "amount_ratio",
         (F.col("merchant_declined") / F.col("merchant_volume")).alias("merchant_declined_rate"),
     )

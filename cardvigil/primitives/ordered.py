@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import union_all
+from cardvigil.functions.columns import hash_first, sorted_aggregate, union_all
 from cardvigil.primitives.skew import MAX_SLICES, Sample
 from cardvigil.schemas import ARRIVAL
 
@@ -62,17 +62,24 @@ def group_totals(rows: DataFrame, keys: Sequence[str], measures: Measures, seed:
     """The measures over each whole group, on top of an earlier `seed`. The result can seed later rows."""
     values = rows.select(*keys, *(measure.value.alias(name) for name, measure in measures.items()))
     totals = (measure.aggregate(name).alias(name) for name, measure in measures.items())
-    return union_all([values, seed]).groupBy(*keys).agg(*totals)
+    return sorted_aggregate(union_all([values, seed]), keys, *totals)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows with equal, non-null `keys` sorted by `order`, and where to cut the large ones."""
+    """Groups of rows with equal, non-null `keys` sorted by `order`, and where to cut the large ones.
+
+    Attributes:
+        cuts: Per large group, the sorted positions at which a new slice begins; None if no group is large.
+        most_cuts: The length of the longest such list.
+        within: Keys of coarser groups, none of them large, whose shuffle these groups share.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    within: Sequence[str] | None = None
 
     @classmethod
     def of(
@@ -100,6 +107,12 @@ class OrderedGroups:
             return cls(keys, order)
         return cls(keys, order, rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed[_CUTS])))
 
+    def subgroups(self, rows: DataFrame, key: str, row_count: int | None = None) -> OrderedGroups:
+        """These groups divided by one more key. If none of them is large, that needs no sample and no new shuffle."""
+        if self.cuts is None:
+            return OrderedGroups([*self.keys, key], self.order, within=self.within or self.keys)
+        return OrderedGroups.of(rows, [*self.keys, key], self.order, row_count)
+
     def accumulate(
         self, rows: DataFrame, before: Measures, after: Measures | None = None, seed: DataFrame | None = None
     ) -> DataFrame:
@@ -109,21 +122,26 @@ class OrderedGroups:
         """
         after = after or {}
         measures = {**before, **after}
-        own = rows.withColumns({name: measure.value for name, measure in measures.items()})
+        values = {name: measure.value for name, measure in measures.items()}
         if seed is not None:
             # A seed has no position, and nulls sort first: it leads its group's first slice.
-            own = union_all([own, seed.withColumn(_SEED, F.lit(True))])
+            rows = union_all([rows, seed.withColumn(_SEED, F.lit(True))])
+            values |= {name: F.when(F.col(_SEED), F.col(name)).otherwise(values[name]) for name in before}
 
+        # The values repeat the rows' own columns, so they are computed only after the shuffle.
         if self.cuts is None:
+            own = rows.repartition(*(self.within or self.keys)).withColumns(values)
             totals = own.withColumns(_running(before, after, self.keys, self.order))
         else:
-            sliced, piece = self.with_slices(own), [*self.keys, SLICE]
-            carried = self.carried(sliced.where(F.col(IS_CUT)), before, after)
+            sliced, piece = self.with_slices(rows), [*self.keys, SLICE]
+            carried = self.carried(sliced.where(F.col(IS_CUT)).withColumns(values), before, after)
             joined = {name: measure.combine(F.col(CARRIED)[name], F.col(name)) for name, measure in measures.items()}
             totals = (
-                sliced.withColumns(_running(before, after, piece, self.order))
+                sliced.repartition(*piece)
+                .withColumns(values)
+                .withColumns(_running(before, after, piece, self.order))
                 .join(F.broadcast(carried), piece, "left")
-                .select(*own.drop(*measures).columns, *(total.alias(name) for name, total in joined.items()))
+                .select(*rows.drop(*measures).columns, *(total.alias(name) for name, total in joined.items()))
             )
         return totals if seed is None else totals.where(F.isnull(_SEED)).drop(_SEED)
 
@@ -160,7 +178,7 @@ def _position(order: Sequence[str]) -> Column:
 
 def _running(before: Measures, after: Measures, keys: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
     # Spark recomputes a frame that ends at the last row for every row, so "after" sorts backwards.
-    others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    others = Window.partitionBy(hash_first(keys)).rowsBetween(Window.unboundedPreceding, -1)
     totals = {}
     for measures, direction in ((before, F.asc), (after, F.desc)):
         if measures:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardvigil.functions.columns import hash_first
 from cardvigil.primitives.execution import submit
 from cardvigil.sources.folders import Location, read_parquet, write_parquet
 
@@ -56,9 +57,8 @@ class _Table:
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "semi")
         if self.keys and len(folders) > 1:
-            newest = F.max(_VERSION).over(Window.partitionBy(self.keys))
-            rows = rows.withColumn(_NEWEST, newest).where(F.col(_VERSION) == F.col(_NEWEST))
-        return rows.where(~F.col(_DELETED)).drop(_VERSION, _NEWEST, _DELETED) if self.keys else rows
+            rows = _newest(rows, self.keys)
+        return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED) if self.keys else rows
 
 
 class Store:
@@ -192,8 +192,7 @@ class Transaction:
         rewrite = table in self._tables and len(self._tables[table].versions) > UPSERTS_BETWEEN_REWRITES
         if rewrite:
             both = self.read(table).withColumns({**marks, _VERSION: F.lit(0)}).unionByName(changed)
-            newest = both.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(*keys)))
-            changed = newest.where((F.col(_VERSION) == F.col(_NEWEST)) & ~F.col(_DELETED)).drop(_NEWEST)
+            changed = _newest(both, keys).where(~F.col(_DELETED))
         self._write(table, changed, keep_earlier=not rewrite, keys=keys)
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame | None:
@@ -239,3 +238,8 @@ def publish(target: str, tables: dict[str, DataFrame], **notes: Any) -> Store:
             changes.replace(name, rows)
         changes.notes.update(notes)
     return store
+
+
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    marked = versions.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(hash_first(keys))))
+    return marked.where(F.col(_VERSION) == F.col(_NEWEST)).drop(_NEWEST)
