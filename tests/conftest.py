@@ -1,15 +1,17 @@
-"""Sessions and data folders for the tests."""
+"""Sessions, data folders and query results for the tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cardvigil.plans.catalog import all_queries
 from cardvigil.primitives.execution import HOT_SHARE_SETTING, SLICE_ROWS_SETTING
 from cardvigil.session import get_session
 from cardvigil.sources.folders import CHECKPOINT_SETTING
 from tests.support.awkward import awkward_tables
+from tests.support.results import QueryRun, rows_of, run_ahead
 from tests.support.rows import write_tables
 
 
@@ -57,3 +59,22 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark, strained, sample_dir, awkward_dir, empty_dir) -> Iterator[Mapping]:
+    """The queries that the selected tests ask for with `on_data`, running while other tests go on."""
+    inputs = {"sample": (spark, sample_dir), "awkward": (strained, awkward_dir), "empty": (spark, empty_dir)}
+
+    def run(wanted: tuple[str, str]) -> list[dict]:
+        data, name = wanted
+        return rows_of(all_queries()[name](*inputs[data]))
+
+    with run_ahead(request, "query", run) as outcomes:
+        yield outcomes
+
+
+@pytest.fixture
+def query(request, started_queries) -> QueryRun:
+    data, name = request.param
+    return QueryRun(name, request.getfixturevalue(f"{data}_dir"), started_queries[request.param])

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 import duckdb
@@ -13,7 +14,25 @@ from pyspark.sql import DataFrame
 from cardvigil.plans.specifications import specification
 from tests.support.rows import TABLES
 
-_RUNS_AT_ONCE = 6
+_RUNS_AT_ONCE = 4
+
+
+@dataclass(frozen=True)
+class QueryRun:
+    """One ready-made query on one data folder."""
+
+    name: str
+    data_dir: str
+    outcome: Future
+
+    @property
+    def rows(self) -> list[dict]:
+        return self.outcome.result()
+
+
+def on_data(data: str, *names: str) -> pytest.MarkDecorator:
+    """Give a test the fixture `query` for each of the named queries, on the sample, awkward or empty data."""
+    return pytest.mark.parametrize("query", [(data, name) for name in names], ids=names, indirect=True)
 
 
 def rows_of(result: DataFrame) -> list[dict]:
@@ -53,11 +72,11 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 
 @contextmanager
 def run_ahead(request: pytest.FixtureRequest, parameter: str, run: Callable) -> Iterator[Mapping[Hashable, Future]]:
-    """Start `run` for each value of `parameter` among the selected tests that use the requesting fixture.
+    """Start `run` for each value that `parameter` takes among the selected tests.
 
     On small tables a Spark job mostly waits for scheduling, so several at once save much time.
     """
-    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    users = (item for item in request.session.items if parameter in item.fixturenames)
     values = dict.fromkeys(item.callspec.params[parameter] for item in users)
     pool = ThreadPoolExecutor(_RUNS_AT_ONCE)
     try:

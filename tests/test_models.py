@@ -17,7 +17,7 @@ from cardvigil.sources.landing import cut_log, even_cuts
 from cardvigil.sources.tables import read_fraud_reports, read_payments
 from cardvigil.streaming.scoring import SCORES, scoring_job
 from tests.support.awkward import awkward_tables
-from tests.support.results import assert_same_rows, rows_of, run_ahead, run_sql, specified, values_of
+from tests.support.results import assert_same_rows, on_data, rows_of, run_ahead, run_sql, specified, values_of
 from tests.support.rows import START, as_log, at, payment, write_tables
 
 AWKWARD_CUT = START + timedelta(hours=4.5)
@@ -55,22 +55,23 @@ def later(payments):
     return payments[payments.record_ts >= queries.DEFAULT_CUT]
 
 
-def beside(result, payments: pd.DataFrame) -> pd.DataFrame:
+def beside(rows: list[dict], payments: pd.DataFrame) -> pd.DataFrame:
     """A result with exactly one row per payment, joined to those payments."""
-    rows = pd.DataFrame(rows_of(result))
-    joined = rows.merge(payments, on=["log_partition", "log_offset"], validate="1:1")
+    joined = pd.DataFrame(rows).merge(payments, on=["log_partition", "log_offset"], validate="1:1")
     assert len(rows) == len(joined) == len(payments)
     return joined
 
 
-def test_the_fraud_model_ranks_reported_payments_first(spark, sample_dir, later):
-    scored = beside(queries.fraud_classifier(spark, sample_dir), later)
+@on_data("sample", "fraud_classifier")
+def test_the_fraud_model_ranks_reported_payments_first(query, later):
+    scored = beside(query.rows, later)
     assert scored.score.between(0, 1).all() and scored.reported.equals(scored.disputed)
     assert area_under_curve(scored.score, scored.disputed) > 0.9
 
 
-def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir, payments):
-    scored = beside(queries.payment_anomaly_scores(spark, sample_dir), payments)
+@on_data("sample", "payment_anomaly_scores")
+def test_anomaly_scores_find_fraud_without_labels(query, payments):
+    scored = beside(query.rows, payments)
     assert np.isfinite(scored.score).all()
     assert area_under_curve(scored.score, scored.disputed) > 0.9
 
@@ -83,28 +84,31 @@ def test_the_oddest_payment_has_the_highest_finite_score(spark, tmp_path):
     assert set(usual) == {0} and 0 < unusual < np.inf
 
 
-def test_triage_ranks_confirmed_alerts_first(spark, sample_dir):
+@on_data("sample", "alert_triage_model")
+def test_triage_ranks_confirmed_alerts_first(query, sample_dir):
     disputed = {(row["card_id"], row["tx_id"]) for row in specified("reported_payments", sample_dir)}
     covers = [row for row in specified("alert_covers", sample_dir) if row["alert_ts"] >= queries.DEFAULT_CUT]
     confirmed = {row["alert_id"] for row in covers if (row["card_id"], row["tx_id"]) in disputed}
 
-    scored = pd.DataFrame(rows_of(queries.alert_triage_model(spark, sample_dir)))
+    scored = pd.DataFrame(query.rows)
     assert sorted(scored.alert_id) == sorted({row["alert_id"] for row in covers})
     assert set(scored.alert_id[scored.confirmed]) == confirmed
     assert area_under_curve(scored.score, scored.confirmed) > 0.82
 
 
-def test_expected_declines_beat_a_flat_share(spark, sample_dir, payments, later):
+@on_data("sample", "decline_rate_model")
+def test_expected_declines_beat_a_flat_share(query, payments, later):
     share = payments.refused[payments.record_ts < queries.DEFAULT_CUT].mean()
-    scored = beside(queries.decline_rate_model(spark, sample_dir), later)
+    scored = beside(query.rows, later)
     assert scored.expected.between(0, 1, inclusive="neither").all() and scored.declined.equals(scored.refused)
     assert log_loss(scored.expected, scored.refused) < log_loss(share, scored.refused)
     assert area_under_curve(scored.expected, scored.refused) > 0.6
     assert scored.expected.mean() == pytest.approx(share, abs=0.01)
 
 
-def test_segments_are_tight_and_cards_lie_in_the_nearest(spark, sample_dir):
-    cards = pd.DataFrame(rows_of(queries.card_segments(spark, sample_dir)))
+@on_data("sample", "card_segments")
+def test_segments_are_tight_and_cards_lie_in_the_nearest(query, sample_dir):
+    cards = pd.DataFrame(query.rows)
     assert_same_rows(cards.drop(columns="segment").to_dict("records"), specified("card_profiles", sample_dir))
 
     profiles = cards[list(PROFILE)]
@@ -121,13 +125,14 @@ def test_cards_that_behave_alike_share_one_segment(spark, tmp_path):
     assert values_of(queries.card_segments(spark, write_tables(tmp_path, payments=rows)), "segment") == [0, 0]
 
 
-def test_the_forecast_beats_a_flat_hourly_mean(spark, sample_dir):
+@on_data("sample", "merchant_volume_forecast")
+def test_the_forecast_beats_a_flat_hourly_mean(query, sample_dir):
     times = pd.DataFrame(run_sql("SELECT merchant_id, record_ts FROM payments", sample_dir))
     hours = (times.record_ts - queries.DEFAULT_CUT) // timedelta(hours=1)
     flat = times.merchant_id[hours.between(-48, -1)].value_counts() / 48
     counts = times.groupby(["merchant_id", times.record_ts.dt.floor("h")]).size()
 
-    result = pd.DataFrame(rows_of(queries.merchant_volume_forecast(spark, sample_dir)))
+    result = pd.DataFrame(query.rows)
     assert len(result) == 24 * len(flat) and (result.forecast >= 0).all()
     assert list(result.actual) == [counts.get(hour, 0) for hour in zip(result.merchant_id, result.hour_start)]
     errors, flat_errors = result.actual - result.forecast, result.actual - result.merchant_id.map(flat)
@@ -174,14 +179,14 @@ def in_two_futures(request, spark, awkward_dir, tmp_path_factory):
         other_dir = write_tables(tmp_path_factory.mktemp(name), **tables | futures[OUTCOMES[name]])
         return [rows_of(getattr(queries, name)(spark, data_dir, AWKWARD_CUT)) for data_dir in (awkward_dir, other_dir)]
 
-    with run_ahead(request, "name", run) as results:
+    with run_ahead(request, "predictor", run) as results:
         yield results
 
 
-@pytest.mark.parametrize("name", OUTCOMES)
-def test_what_happens_after_the_cut_changes_no_prediction(name, in_two_futures):
-    one, other = in_two_futures[name].result()
-    assert sum(row.pop(OUTCOMES[name]) for row in one) != sum(row.pop(OUTCOMES[name]) for row in other)
+@pytest.mark.parametrize("predictor", OUTCOMES)
+def test_what_happens_after_the_cut_changes_no_prediction(predictor, in_two_futures):
+    one, other = in_two_futures[predictor].result()
+    assert sum(row.pop(OUTCOMES[predictor]) for row in one) != sum(row.pop(OUTCOMES[predictor]) for row in other)
     assert_same_rows(one, other)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from cardvigil.plans.catalog import all_queries
 from cardvigil.plans.specifications import specified_names
-from tests.support.results import assert_same_rows, rows_of, run_ahead, specified
+from tests.support.results import assert_same_rows, on_data, specified
 
 QUERIES = all_queries()
 SPECIFICATIONS = {name: name for name in QUERIES if name in specified_names()} | {
@@ -14,45 +14,25 @@ SPECIFICATIONS = {name: name for name in QUERIES if name in specified_names()} |
 NEED_A_DUMP = ("archive_replay", "archive_backfill")
 
 
-@pytest.fixture(scope="module")
-def on_sample(request, spark, sample_dir):
-    with run_ahead(request, "name", lambda name: rows_of(QUERIES[name](spark, sample_dir))) as results:
-        yield results
+@on_data("sample", *SPECIFICATIONS)
+def test_sample_data(query):
+    assert query.rows
+    assert_same_rows(query.rows, specified(SPECIFICATIONS[query.name], query.data_dir))
 
 
-@pytest.fixture(scope="module")
-def on_awkward(request, strained, awkward_dir):
-    with run_ahead(request, "name", lambda name: rows_of(QUERIES[name](strained, awkward_dir))) as results:
-        yield results
+@on_data("awkward", *SPECIFICATIONS)
+def test_awkward_data_with_every_busy_key_split(query):
+    assert query.rows
+    assert_same_rows(query.rows, specified(SPECIFICATIONS[query.name], query.data_dir))
 
 
-@pytest.fixture(scope="module")
-def on_empty(request, spark, empty_dir):
-    with run_ahead(request, "name", lambda name: rows_of(QUERIES[name](spark, empty_dir))) as results:
-        yield results
+@on_data("empty", *(name for name in QUERIES if name not in NEED_A_DUMP))
+def test_empty_tables(query):
+    expected = specified(SPECIFICATIONS[query.name], query.data_dir) if query.name in SPECIFICATIONS else []
+    assert_same_rows(query.rows, expected)
 
 
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_sample_data(name, on_sample, sample_dir):
-    expected = specified(SPECIFICATIONS[name], sample_dir)
-    assert expected
-    assert_same_rows(on_sample[name].result(), expected)
-
-
-@pytest.mark.parametrize("name", SPECIFICATIONS)
-def test_awkward_data_with_every_busy_key_split(name, on_awkward, awkward_dir):
-    expected = specified(SPECIFICATIONS[name], awkward_dir)
-    assert expected
-    assert_same_rows(on_awkward[name].result(), expected)
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NEED_A_DUMP])
-def test_empty_tables(name, on_empty, empty_dir):
-    expected = specified(SPECIFICATIONS[name], empty_dir) if name in SPECIFICATIONS else []
-    assert_same_rows(on_empty[name].result(), expected)
-
-
-@pytest.mark.parametrize("name", NEED_A_DUMP)
-def test_jobs_refuse_an_empty_archive(name, on_empty):
+@on_data("empty", *NEED_A_DUMP)
+def test_jobs_refuse_an_empty_archive(query):
     with pytest.raises(FileNotFoundError, match="no .jsonl dump"):
-        on_empty[name].result()
+        query.outcome.result()

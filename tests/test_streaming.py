@@ -108,13 +108,13 @@ DRILLS = {
 
 @pytest.fixture(scope="module")
 def drilled(request, strained, awkward_dir):
-    with run_ahead(request, "name", lambda name: rows_of(DRILLS[name][0](strained, awkward_dir))) as results:
+    with run_ahead(request, "drill_name", lambda name: rows_of(DRILLS[name][0](strained, awkward_dir))) as results:
         yield results
 
 
-@pytest.mark.parametrize("name", DRILLS)
-def test_restarts_and_a_crash_change_nothing(name, drilled, awkward_dir):
-    assert_same_rows(drilled[name].result(), specified(DRILLS[name][1], awkward_dir))
+@pytest.mark.parametrize("drill_name", DRILLS)
+def test_restarts_and_a_crash_change_nothing(drill_name, drilled, awkward_dir):
+    assert_same_rows(drilled[drill_name].result(), specified(DRILLS[drill_name][1], awkward_dir))
 
 
 @pytest.fixture(scope="module")
