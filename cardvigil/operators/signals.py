@@ -9,10 +9,13 @@ from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.amounts import amount_ratio
 from cardvigil.operators.cards import history_measures
 from cardvigil.operators.travel import has_leg, leg_km, leg_minutes
+from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.ordered import OrderedGroups, Sum
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import POSITION
 
+_MERCHANT_WINDOW = ["merchant_id", "merchant_window"]
+
 
 def payment_risk_signals(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per payment with signals that no later arrival can change.
@@ -30,26 +33,28 @@ def payment_risk_signals(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     cards = OrderedGroups.of(windowed, ["card_id"], row_count=total)
     card_windows = cards.subgroups(windowed, "card_window", total)
     copies = card_windows.subgroups(windowed, "tx_id", total)
-    merchant_windows = OrderedGroups.of(windowed, ["merchant_id", "merchant_window"], row_count=total)
+    merchant_windows = OrderedGroups.of(windowed, _MERCHANT_WINDOW, row_count=total)
 
-    rows = cards.accumulate(windowed, history_measures()).withColumns(
-        {
-            "distance_km": F.when(has_leg(), round_half_up(leg_km(), 1)),
-            "minutes": F.when(has_leg(), leg_minutes()),
-            "amount_ratio": amount_ratio(),
-        }
-    )
-    new_id = F.isnull("earlier_copies").cast("int")
+    card_signals = {
+        "distance_km": F.when(has_leg(), round_half_up(leg_km(), 1)),
+        "minutes": F.when(has_leg(), leg_minutes()),
+        "prior_count": F.zeroifnull("prior_count"),
+        "amount_ratio": amount_ratio(),
+    }
+    rows = cards.accumulate(windowed, history_measures()).withColumns(card_signals)
+    rows = rows.select(*POSITION, *copies.keys, *_MERCHANT_WINDOW, "status", *card_signals)
     rows = copies.accumulate(rows, {"earlier_copies": Sum(F.lit(1))})
+    if card_windows.cuts is not None:
+        # Carrying totals across the cuts takes a second pass, which should not repeat the steps above.
+        rows = materialize(rows)
+
+    new_id = F.isnull("earlier_copies").cast("int")
     rows = card_windows.accumulate(rows, {"earlier_ids": Sum(new_id)})
     at_merchant = {"merchant_volume": Sum(F.lit(1)), "merchant_declined": Sum(is_declined().cast("int"))}
     return merchant_windows.accumulate(rows, at_merchant).select(
         *POSITION,
         "card_id",
         (F.zeroifnull("earlier_ids") + new_id).alias("minute_count"),
-        "distance_km",
-        "minutes",
-        F.zeroifnull("prior_count").alias("prior_count"),
-        "amount_ratio",
+        *card_signals,
         (F.col("merchant_declined") / F.col("merchant_volume")).alias("merchant_declined_rate"),
     )

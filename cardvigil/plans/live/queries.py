@@ -77,7 +77,7 @@ def merchant_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_directory_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same statistics while the directory keeps changing; each window gets the entry of its moment.
+    """Merchant statistics while the directory keeps changing; each window gets the entry of its moment.
 
     The change log is delivered in step with the feed: up to its first message that is stamped
     later than everything in the feed so far.

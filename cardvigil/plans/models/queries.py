@@ -30,7 +30,7 @@ def fraud_classifier(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT
 
 
 def fraud_scoring_stream(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Train and save the same model, and score the later payments as they stream in."""
+    """Train and save a fraud model, and score the later payments as they stream in."""
     model_folder = _saved_fraud_model(spark, data_dir, cut)
     job = scoring.scoring_job(read_payments(spark, data_dir, streaming=True), model_folder, cut)
     return run_to_end(job).read(scoring.SCORES)
@@ -58,7 +58,7 @@ def decline_rate_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAU
 
 
 def excess_declines(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """The later merchant windows with far more declines than that model expects."""
+    """The later merchant windows with far more declines than the decline model expects."""
     return deviations.excess_declines(_expected_declines(spark, data_dir, cut))
 
 
@@ -69,7 +69,7 @@ def merchant_volume_forecast(spark: SparkSession, data_dir: str, cut: datetime =
 
 
 def volume_anomalies(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """The hours of that day in which a merchant fell silent or was flooded."""
+    """The hours in which a merchant fell silent or was flooded, judged against its forecast."""
     return deviations.volume_anomalies(merchant_volume_forecast(spark, data_dir, cut))
 
 

@@ -21,5 +21,5 @@ SETTINGS = {
 
 
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """The running session, or a new one with `SETTINGS` and the `overrides`."""
+    """A session with `SETTINGS` and the `overrides`. If one is running, it gets those that can still be changed."""
     return SparkSession.builder.appName("cardvigil").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()

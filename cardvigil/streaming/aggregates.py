@@ -13,7 +13,7 @@ from cardvigil.operators.validation import UNREADABLE, is_rejected, valid_transa
 from cardvigil.primitives.execution import materialize
 from cardvigil.sources.store import Transaction
 from cardvigil.streaming.feed import PartitionMarks, by_partition
-from cardvigil.streaming.job import StreamJob
+from cardvigil.streaming.job import StateSize, StreamJob
 
 REJECT_RATES = "reject_rates"
 DAILY_TOTALS = "daily_totals"
@@ -51,7 +51,11 @@ def reject_rate_job(
             ((F.col("messages") >= min_messages) & (rate > alarm_rate)).alias("alarm"),
         )
     )
-    return StreamJob(windows, lambda rows, changes: changes.upsert(REJECT_RATES, rows, ["window_start"]), "update")
+
+    def apply(changed: DataFrame, changes: Transaction) -> None:
+        changes.upsert(REJECT_RATES, changed, ["window_start"])
+
+    return StreamJob(windows, apply, "update", StateSize.SMALL)
 
 
 def daily_totals_job(feed: DataFrame) -> StreamJob:
@@ -80,7 +84,7 @@ def daily_totals_job(feed: DataFrame) -> StreamJob:
         totals = (parts if stored is None else parts.unionByName(stored)).groupBy(day)
         changes.upsert(DAILY_TOTALS, totals.agg(*(F.sum(name).alias(name) for name in contributions)), day)
 
-    return StreamJob(first_deliveries(valid, *day, "status", "amount"), apply, "update", large_state=True)
+    return StreamJob(first_deliveries(valid, *day, "status", "amount"), apply, "update", StateSize.LARGE)
 
 
 def heavy_hitters_job(feed: DataFrame, share: float = 0.005) -> StreamJob:
@@ -102,4 +106,4 @@ def heavy_hitters_job(feed: DataFrame, share: float = 0.005) -> StreamJob:
         .select("kind", F.inline("top").alias("subject_id", "approx_count"), "total")
         .where(F.col("approx_count") > share * F.col("total"))
     )
-    return StreamJob(listed, lambda current, changes: changes.replace(HEAVY_HITTERS, current), "complete")
+    return StreamJob(listed, lambda rows, changes: changes.replace(HEAVY_HITTERS, rows), "complete", StateSize.SMALL)

@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,14 @@ _DISK_STATE = {
 _settings_lock = threading.Lock()
 
 
+class StateSize(Enum):
+    """How much a stream's aggregates and joins keep in Spark's state store."""
+
+    NONE = auto()
+    SMALL = auto()
+    LARGE = auto()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how one micro-batch of it changes a store.
@@ -33,14 +42,14 @@ class StreamJob:
         stream: The streaming DataFrame.
         apply: Writes the effects of one micro-batch.
         output_mode: Spark's output mode for the stream.
-        large_state: Whether the stream's own state grows with its input. It is then kept in
-            RocksDB instead of on the heap, unless the session chooses a state store itself.
+        state: The size of the stream's own state. Large state is kept in RocksDB instead of on
+            the heap, unless the session chooses a state store itself.
     """
 
     stream: DataFrame
     apply: Callable[[DataFrame, Transaction], None]
     output_mode: str = "append"
-    large_state: bool = False
+    state: StateSize = StateSize.NONE
 
     def start(
         self,
@@ -71,13 +80,13 @@ class StreamJob:
             expected = store.notes.get("batch", -1) + 1
             if number > expected:
                 raise ValueError(f"{progress} is ahead of {target}; some input would be skipped")
-            if number < expected:
-                # Spark's own stateful operators move on only if their batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if number == expected:
                 with scratch_scope(batch.sparkSession), store.transaction(batch.sparkSession) as changes:
                     self.apply(batch, changes)
                     changes.notes.update(query_id=query_id, batch=number)
+            elif self.state is not StateSize.NONE:
+                # The store has this batch already, but Spark's own state moves on only if it is computed.
+                batch.write.format("noop").mode("append").save()
             if after_commit is not None:
                 after_commit(store)
 
@@ -88,7 +97,9 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(commit)
         )
-        settings = dict(_DISK_STATE) if self.large_state and spark.conf.get(_PROVIDER_SETTING, None) is None else {}
+        settings = {}
+        if self.state is StateSize.LARGE and spark.conf.get(_PROVIDER_SETTING, None) is None:
+            settings |= _DISK_STATE
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _temporary_settings(spark, settings):

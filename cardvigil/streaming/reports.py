@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.instants import DAY, interval_text, minutes_between, shifted
 from cardvigil.schemas import POSITION, TRANSACTION_KEY
-from cardvigil.streaming.job import StreamJob
+from cardvigil.streaming.job import StateSize, StreamJob
 
 MATCHES = "report_matches"
 
@@ -51,4 +51,4 @@ def report_matching_job(
         "amount",
         minutes_between("record_ts", "reported_ts").alias("delay_minutes"),
     )
-    return StreamJob(matches, lambda found, changes: changes.append(MATCHES, found), large_state=True)
+    return StreamJob(matches, lambda found, changes: changes.append(MATCHES, found), state=StateSize.LARGE)

@@ -4,7 +4,9 @@ import pytest
 
 from cardvigil.plans.catalog import all_queries
 from cardvigil.plans.specifications import specified_names
-from tests.support.results import assert_same_rows, on_data, specified
+from tests.support.awkward import awkward_tables
+from tests.support.results import assert_same_rows, on_data, rows_of, specified
+from tests.support.rows import write_tables
 
 QUERIES = all_queries()
 SPECIFICATIONS = {name: name for name in QUERIES if name in specified_names()} | {
@@ -26,6 +28,14 @@ def test_awkward_data_with_every_busy_key_split(query):
     assert_same_rows(query.rows, specified(SPECIFICATIONS[query.name], query.data_dir))
 
 
+@pytest.mark.parametrize("name", ["payment_risk_signals", "sliding_velocity_alerts", "moving_average_big_tickets"])
+def test_a_third_of_the_payments_in_one_instant(name, strained, tmp_path):
+    payments = awkward_tables()["payments"]
+    flood = (payments[200] | {"log_partition": 9, "log_offset": n, "tx_id": f"tx-{n % 2 * n}"} for n in range(350))
+    data_dir = write_tables(tmp_path, payments=[*payments, *flood])
+    assert_same_rows(rows_of(QUERIES[name](strained, data_dir)), specified(name, data_dir))
+
+
 @on_data("empty", *(name for name in QUERIES if name not in NEED_A_DUMP))
 def test_empty_tables(query):
     expected = specified(SPECIFICATIONS[query.name], query.data_dir) if query.name in SPECIFICATIONS else []
