@@ -1,10 +1,12 @@
 """Small helpers for working with columns."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce, wraps
 from operator import or_
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,25 @@ from pyspark.sql.types import StructType
 from cardvigil.schemas import APPROVED, DECLINED
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def cached_expression(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the columns that a function builds, for as long as the Spark context lasts.
+
+    Every operation on a column is a round trip to the JVM, so a live job should not rebuild its
+    large expressions for each micro-batch.
+    """
+
+    @lru_cache
+    def in_context(context: SparkContext, *args: object, **kwargs: object) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def cached(*args: object, **kwargs: object) -> Built:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return cached
 
 
 def as_column(column: ColumnOrName) -> Column:

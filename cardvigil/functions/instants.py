@@ -1,12 +1,11 @@
 """UTC time arithmetic, done on epoch microseconds so that daylight saving never shifts it."""
 
 from datetime import datetime, timedelta, timezone
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import ColumnOrName
+from cardvigil.functions.columns import ColumnOrName, cached_expression
 from cardvigil.functions.numbers import floor_divide
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -90,7 +89,7 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_INSTANT), F.timestamp_millis(F.coalesce(as_written, respelled + next_day)))
 
 
-@cache
+@cached_expression
 def format_instant(instant: str) -> Column:
     """Write the named column as UTC text like `2025-01-02T03:04:05.060Z`, without a zero fraction."""
     wall_clock = F.expr("timestamp_ntz'1970-01-01'") + F.expr("interval 1 second") * window_number(instant, SECOND)

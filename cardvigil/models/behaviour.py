@@ -1,12 +1,11 @@
 """How a payment differs from its card's habits, using only what had arrived before it."""
 
 import math
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import is_declined
+from cardvigil.functions.columns import cached_expression, is_declined
 from cardvigil.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
 from cardvigil.models.scorecard import Features, flag, ramp
 from cardvigil.primitives.ordered import Max, Measures, Min, OrderedGroups, Sum
@@ -24,7 +23,7 @@ _METRES = 1000
 _FIRST_WAIT_SECONDS = 6 * 3600
 
 
-@cache
+@cached_expression
 def habit_measures() -> Measures:
     """The running totals that describe a card's habits."""
     place = {axis: F.floor(km * _METRES) for axis, km in cartesian_km("lat", "lon").items()}
@@ -49,7 +48,7 @@ def with_behaviour(payments: DataFrame, habits: DataFrame | None = None) -> Data
     return history.select(*ORIGIN, *TRANSACTION_KEY, "status", *_quantities())
 
 
-@cache
+@cached_expression
 def behaviour_features() -> Features:
     """Signs of fraud on rows from `with_behaviour`, each from 0 for ordinary to 1 for striking."""
     amount, excess, wait, pace = map(F.col, ("log_amount", "log_excess", "log_wait", "log_usual_wait"))
@@ -76,7 +75,7 @@ def behaviour_features() -> Features:
     }
 
 
-@cache
+@cached_expression
 def _quantities() -> tuple[Column, ...]:
     """Times are in seconds. What rests on the card's past is null for its first payment."""
     payments, second, place = F.col("payments"), F.unix_seconds("record_ts"), cartesian_km("lat", "lon")

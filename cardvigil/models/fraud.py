@@ -1,11 +1,11 @@
 """Scores that rank payments and alerts by how likely cardholders are to report them."""
 
 from datetime import datetime
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import cached_expression
 from cardvigil.functions.instants import instant_literal, utc_hour
 from cardvigil.models.behaviour import behaviour_features, with_behaviour
 from cardvigil.models.scorecard import Features, Scorecard, flag, ramp
@@ -54,7 +54,7 @@ def triage_alerts(screening: Screening, reports: DataFrame, cut: datetime) -> Da
     return history.where(~is_past).select("alert_id", "type", score.alias("score"), confirmed.alias("confirmed"))
 
 
-@cache
+@cached_expression
 def _alert_features() -> Features:
     is_type = {kind: flag(F.col("type") == kind) for kind in ALERT_TYPES}
     amount, measure, covered = F.log10("amount"), F.col("measure"), F.col("covered")

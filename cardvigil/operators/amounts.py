@@ -1,11 +1,11 @@
 """The amount rule: a payment far above what its card usually spends."""
 
 from datetime import timedelta
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import cached_expression
 from cardvigil.functions.instants import DAY
 from cardvigil.functions.numbers import round_half_up
 from cardvigil.primitives.trailing import with_trailing_sums
@@ -23,7 +23,7 @@ def amount_ratio() -> Column:
     return F.try_divide("amount", prior_mean())
 
 
-@cache
+@cached_expression
 def is_big_ticket(rules: Rules = DEFAULT_RULES, count: str = "prior_count", total: str = "prior_sum") -> Column:
     """Whether the amount breaks the rule, against the baseline held in the columns `count` and `total`."""
     mean = F.try_divide(total, count)

@@ -1,10 +1,9 @@
 """What each card had done when a payment arrived: the input of the travel and amount rules."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import cached_expression
 from cardvigil.primitives.ordered import Max, Measures, OrderedGroups, Sum, group_totals
 from cardvigil.schemas import ARRIVAL, TRANSACTION_KEY
 
@@ -26,7 +25,7 @@ def with_card_history(payments: DataFrame, totals: DataFrame | None = None, row_
     return history.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("prior_count", "prior_sum")})
 
 
-@cache
+@cached_expression
 def history_measures() -> Measures:
     """The running totals behind `with_card_history`: all that the rules need of a card's past."""
     return {

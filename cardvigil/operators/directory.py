@@ -1,11 +1,9 @@
 """The merchant directory, now and in the past, from its change log."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import any_of, let, sorted_aggregate, with_computed_once
+from cardvigil.functions.columns import any_of, cached_expression, let, sorted_aggregate, with_computed_once
 from cardvigil.functions.json_fields import (
     FAULT,
     is_container,
@@ -79,7 +77,7 @@ def _readable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("state") != MALFORMED).withColumn("merchant_id", F.col("msg_key"))
 
 
-@cache
+@cached_expression
 def _second_look() -> Column:
     """The `record`, read again by its tokens if a field may have been something other than a string."""
 
@@ -92,6 +90,6 @@ def _second_look() -> Column:
     return F.when(in_doubt, let(tokens, from_tokens)).otherwise(record)
 
 
-@cache
+@cached_expression
 def _fields() -> dict[str, Column]:
     return {name: F.when(was_read(F.col("record")), F.col("record")[name]) for name in MERCHANT_FIELDS}

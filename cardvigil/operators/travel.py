@@ -1,10 +1,9 @@
 """The travel rule: a card turns up far from its last position too soon."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import cached_expression
 from cardvigil.functions.geo import haversine_km
 from cardvigil.functions.instants import micros, micros_between, minutes_between
 from cardvigil.functions.numbers import round_half_up
@@ -17,7 +16,7 @@ def has_leg() -> Column:
     return F.col("event_ts") >= F.col("previous.event_ts")
 
 
-@cache
+@cached_expression
 def leg_km() -> Column:
     """Unrounded distance from the card's previous position."""
     return haversine_km("previous.lat", "previous.lon", "lat", "lon")
@@ -28,7 +27,7 @@ def leg_minutes() -> Column:
     return minutes_between("previous.event_ts", "event_ts")
 
 
-@cache
+@cached_expression
 def is_impossible_travel(rules: Rules = DEFAULT_RULES) -> Column:
     """Whether a row from `with_card_history` breaks the rule. This is not a test of speed."""
     quick = micros_between("previous.event_ts", "event_ts") < micros(rules.travel_time)

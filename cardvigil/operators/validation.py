@@ -1,11 +1,9 @@
 """Checks raw transaction messages and splits them into transactions and dead letters."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import any_of, let, with_computed_once
+from cardvigil.functions.columns import any_of, cached_expression, let, with_computed_once
 from cardvigil.functions.instants import parse_instant
 from cardvigil.functions.json_fields import FAULT, is_container, number_of, read_object, read_tokens, text_of, was_read
 from cardvigil.schemas import APPROVED, CURRENCIES, DECLINED, NUMERIC_FIELDS, ORIGIN, POSITION, TRANSACTION_FIELDS
@@ -76,7 +74,7 @@ def dead_letters(checked: DataFrame) -> DataFrame:
     return checked.where(is_rejected()).select(*ORIGIN, "msg_key", "reason", "raw")
 
 
-@cache
+@cached_expression
 def _second_look() -> Column:
     fields = _fields()
     texts = (fields[name] for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS)
@@ -84,17 +82,17 @@ def _second_look() -> Column:
     return F.when(in_doubt, record_of(read_tokens(F.col("msg_value"), TRANSACTION_FIELDS))).otherwise(F.col("record"))
 
 
-@cache
+@cached_expression
 def _fields() -> dict[str, Column]:
     return {name: F.col(f"record.{name}") for name in TRANSACTION_FIELDS}
 
 
-@cache
+@cached_expression
 def _event_time() -> Column:
     return parse_instant(F.col("record.timestamp"))
 
 
-@cache
+@cached_expression
 def _first_failure() -> Column:
     key, fault = F.col("msg_key"), F.col("record")[FAULT]
     card, currency, status = (_fields()[name] for name in ("card_id", "currency", "status"))

@@ -4,13 +4,12 @@ A dump is a text file, or a folder of text parts that follow each other in the o
 names, which is how Spark writes one.
 """
 
-from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import union_all, with_computed_once
+from cardvigil.functions.columns import cached_expression, union_all, with_computed_once
 from cardvigil.functions.json_fields import is_string, read_tokens, text_of, was_read
 from cardvigil.primitives.execution import materialize
 from cardvigil.sources.folders import Location
@@ -109,7 +108,7 @@ def _scan(spark: SparkSession, folder: str) -> DataFrame:
     return with_computed_once(parsed, **_contents()).drop("line", "tokens", "sound")
 
 
-@cache
+@cached_expression
 def _line_tokens() -> Column:
     line = F.btrim("line", F.lit(" \t"))
     # An empty object must not get a comma before the inserted field.
@@ -119,7 +118,7 @@ def _line_tokens() -> Column:
     return read_tokens(F.concat(opening, F.lit(f'"{_LINE_END}":0}}')), (*LINE_FIELDS, _LINE_END))
 
 
-@cache
+@cached_expression
 def _is_sound() -> Column:
     key, value, time = (F.col("tokens")[name] for name in LINE_FIELDS)
     return (
@@ -131,7 +130,7 @@ def _is_sound() -> Column:
     )
 
 
-@cache
+@cached_expression
 def _contents() -> dict[str, Column]:
     sound, (key, value, time) = F.col("sound"), (F.col("tokens")[name] for name in LINE_FIELDS)
     return {

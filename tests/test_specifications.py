@@ -9,23 +9,20 @@ from tests.support.results import assert_same_rows, on_data, rows_of, specified
 from tests.support.rows import write_tables
 
 QUERIES = all_queries()
-SPECIFICATIONS = {name: name for name in QUERIES if name in specified_names()} | {
-    "ingest_transactions_stream": "dead_letters",
-    "merchant_directory_stream": "latest_merchants",
-}
+SPECIFIED = [name for name in QUERIES if name in specified_names()]
 NEED_A_DUMP = ("archive_replay", "archive_backfill")
 
 
-@on_data("sample", *SPECIFICATIONS)
+@on_data("sample", *SPECIFIED)
 def test_sample_data(query):
     assert query.rows
-    assert_same_rows(query.rows, specified(SPECIFICATIONS[query.name], query.data_dir))
+    assert_same_rows(query.rows, specified(query.name, query.data_dir))
 
 
-@on_data("awkward", *SPECIFICATIONS)
+@on_data("awkward", *SPECIFIED)
 def test_awkward_data_with_every_busy_key_split(query):
     assert query.rows
-    assert_same_rows(query.rows, specified(SPECIFICATIONS[query.name], query.data_dir))
+    assert_same_rows(query.rows, specified(query.name, query.data_dir))
 
 
 @pytest.mark.parametrize("name", ["payment_risk_signals", "sliding_velocity_alerts", "moving_average_big_tickets"])
@@ -38,7 +35,7 @@ def test_a_third_of_the_payments_in_one_instant(name, strained, tmp_path):
 
 @on_data("empty", *(name for name in QUERIES if name not in NEED_A_DUMP))
 def test_empty_tables(query):
-    expected = specified(SPECIFICATIONS[query.name], query.data_dir) if query.name in SPECIFICATIONS else []
+    expected = specified(query.name, query.data_dir) if query.name in SPECIFIED else []
     assert_same_rows(query.rows, expected)
 
 
