@@ -14,20 +14,22 @@ _HOURS = DAY // HOUR
 # A merchant's own daily rhythm counts as much as the common one once it rests on this many payments.
 _RHYTHM_PRIOR = 2000
 
+# An hour is a flood, and not expected to recur, as far as it exceeds this many times the same hour
+# of the quietest day, plus an allowance for small counts.
+_FLOOD_FACTOR, _FLOOD_ALLOWANCE = 3, 12
+
 
 def forecast_volume(payments: DataFrame, start: datetime, days: int = 2) -> DataFrame:
     """The `forecast` per merchant and `hour_start` for the day from `start`, from the `days` before it.
 
-    It is the merchant's mean daily volume, spread over the hours by a blend of its own rhythm and
-    that of all merchants. Rhythms are smoothed over neighbouring hours.
+    It is the merchant's mean daily volume without floods, spread over the hours by a blend of its own
+    rhythm and that of all merchants. Rhythms are smoothed over neighbouring hours.
     """
-    hour_of_day = F.pmod(_hours_since(start), F.lit(_HOURS))
-    profile = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_HOURS)))
+    profile = F.array(*(F.sum(F.when(F.col("hour") == hour, F.col("usual")).otherwise(0)) for hour in range(_HOURS)))
     merchants = materialize(
-        _between(payments, start - days * DAY, start)
-        .select("merchant_id", hour_of_day.alias("hour"))
+        _usual_counts(payments, start, days)
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("volume"), profile.alias("profile"))
+        .agg(F.sum("usual").alias("volume"), profile.alias("profile"))
     )
 
     def around(shift: int) -> Column:
@@ -52,6 +54,18 @@ def with_actual_volume(forecast: DataFrame, payments: DataFrame, start: datetime
     return forecast.join(actual, ["merchant_id", "hour_start"], "left").fillna({"actual": 0})
 
 
+def _usual_counts(payments: DataFrame, start: datetime, days: int) -> DataFrame:
+    """Per merchant and `hour` of the day, the `usual` part of its payments over all `days`."""
+    hours = _hours_since(start)
+    daily = [F.count_if(floor_divide(hours, _HOURS) == day) for day in range(-days, 0)]
+    limit = _FLOOD_FACTOR * F.array_min(F.array(*daily)) + _FLOOD_ALLOWANCE
+    return (
+        _between(payments, start - days * DAY, start)
+        .groupBy("merchant_id", F.pmod(hours, F.lit(_HOURS)).alias("hour"))
+        .agg(sum(F.least(count, limit) for count in daily).alias("usual"))
+    )
+
+
 def _between(payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return payments.where((F.col("record_ts") >= instant_literal(start)) & (F.col("record_ts") < instant_literal(end)))
 

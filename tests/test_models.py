@@ -139,6 +139,13 @@ def test_the_forecast_beats_a_flat_hourly_mean(query, sample_dir):
     assert (errors**2).sum() < 0.75 * (flat_errors**2).sum()
 
 
+def test_a_past_flood_is_not_expected_to_recur(spark, tmp_path):
+    volumes = dict.fromkeys(range(48), 20) | {30: 5000}
+    rows = as_log(payment(3600 * hour) for hour, volume in volumes.items() for _ in range(volume))
+    forecast = queries.merchant_volume_forecast(spark, write_tables(tmp_path, payments=rows), at(48 * 3600))
+    assert all(19 < volume < 40 for volume in values_of(forecast, "forecast"))
+
+
 def test_excess_declines_weigh_the_volume_and_what_is_usual_for_the_merchant(spark, tmp_path):
     def window(merchant, seconds, volume, declined):
         statuses = ["DECLINED"] * declined + ["APPROVED"] * (volume - declined)
