@@ -6,14 +6,16 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cardvigil.sources.folders import read_parquet, scratch_folder, write_parquet
 
 SLICE_ROWS_SETTING = "spark.cardvigil.sliceRows"
 HOT_SHARE_SETTING = "spark.cardvigil.hotShare"
 
-_DEFAULT_SLICE_ROWS = 50_000
+_DEFAULT_SLICE_ROWS = 100
+_LARGEST_DEFAULT_SHARE = 0.05
 
 Result = TypeVar("Result")
 
@@ -23,15 +25,14 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
-def task_rows(spark: SparkSession) -> int:
-    """The size up to which spreading a whole input costs more in scheduling than it saves."""
-    return 4 * slice_rows(spark)
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds: as many as the session asks for, and at least one per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def hot_share(spark: SparkSession) -> float:
-    """The share of an input above which one group is split: by default, what an average task gets anyway."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return float(spark.conf.get(HOT_SHARE_SETTING, str(1 / tasks)))
+    """The share of an input above which a group is split: by default an average task's, and 5 % at most."""
+    return float(spark.conf.get(HOT_SHARE_SETTING, str(min(1 / task_count(spark), _LARGEST_DEFAULT_SHARE))))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,6 +46,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, table)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows as they are written."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+    return table, written.get["rows"]
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables side by side."""
     return concurrently(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

@@ -1,22 +1,17 @@
 """Graph algorithms. An undirected graph is given as a table of edges `src` and `dst`.
 
-Components, cores and chains are found by shrinking the graph with joins and aggregates, in a number
-of passes that grows with the logarithm of its size even on long chains. Once what is left is counted
-to be no more than `task_rows`, a single task finishes it. Every pass is written to the shared
-scratch folder.
+Components, cores and chains are found by shrinking the graph with joins and aggregates until nothing
+is left, in a number of passes that grows with the logarithm of its size even on long chains. Every
+pass is written to the shared scratch folder.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import materialize, materialize_all, task_rows
+from cardvigil.primitives.execution import materialize, materialize_counted
 from cardvigil.primitives.skew import HotKeys, salted_join
 
+_PASSES_IN_NODE_ORDER = 2
 _STEPS_BETWEEN_CHECKPOINTS = 5
 
 
@@ -31,45 +26,52 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` that has an edge with a `component`, which is one of the nodes in it.
+    """Label each `node` that has an edge with its `component`, named after the smallest node in it.
 
-    In each pass every node takes the name of the node with the smallest hash around it, which
-    merges a constant share of the nodes (Boegeholz, Brand and Todor, ICDE 2020).
+    In each pass every node takes the name of the first node around it. Their natural order makes
+    short work of stars and cliques. After that the order is a new hash each time, which merges a
+    constant share of the nodes of any graph (Boegeholz, Brand and Todor, ICDE 2020).
     """
-    edges = materialize(edges.select("src", "dst"))
+    edges, left = materialize_counted(edges.select("src", "dst"))
     renamings = []
-    for attempt in count():
-        if edges.count() <= task_rows(edges.sparkSession):
-            break
+    while left or not renamings:
+        shuffled = [F.xxhash64("name", F.lit(len(renamings)))] if len(renamings) >= _PASSES_IN_NODE_ORDER else []
         candidates = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("name"))
-        chosen = F.min(F.struct(F.xxhash64("name", F.lit(attempt)), "name"))["name"]
-        renamings.append(materialize(candidates.groupBy("node").agg(chosen.alias("name"))))
-        edges = materialize(_renamed(edges, renamings[-1]))
-
-    components = materialize(_components_in_one_task(edges))
-    for renaming in reversed(renamings):
-        labelled = salted_join(renaming, components.withColumnRenamed("node", "name"), ["name"], "left")
-        components = materialize(labelled.select("node", F.coalesce("component", "name").alias("component")))
-    return components
+        chosen = F.min(F.struct(*shuffled, "name"))["name"].alias("name")
+        renaming, nodes = materialize_counted(candidates.groupBy("node").agg(chosen))
+        renamings.append((renaming, nodes))
+        edges, left = materialize_counted(_renamed(edges, left, renaming))
+
+    names, nodes = renamings[-1]
+    for renaming, nodes in reversed(renamings[:-1]):
+        merged = salted_join(renaming, names.toDF("name", "later"), ["name"], "left", nodes)
+        names = merged.select("node", F.coalesce("later", "name").alias("name"))
+    names = materialize(names)
+    if len(renamings) <= _PASSES_IN_NODE_ORDER:
+        return names.toDF("node", "component")
+    smallest = names.groupBy("name").agg(F.min("node").alias("component"))
+    return materialize(salted_join(names, smallest, ["name"], row_count=nodes).drop("name"))
 
 
 def two_core(edges: DataFrame) -> DataFrame:
     """The edges left after nodes with fewer than two neighbours are removed again and again.
 
-    Edges must be distinct and have no loops. A pass removes whole dangling chains, not only their
-    tips, so the number of loose ends at least halves each time.
+    Edges must be distinct and have no loops. Removing only the loose ends is cheap, and is done as
+    long as it halves their number. Otherwise a pass removes whole dangling chains, which always does.
     """
-    edges = materialize(edges.select("src", "dst"))
-    while edges.count() > task_rows(edges.sparkSession):
-        thin = materialize(degrees(edges).where(F.col("degree") <= 2))
-        tips = thin.where(F.col("degree") == 1).select("node")
-        if tips.isEmpty():
+    edges, left = materialize_counted(edges.select("src", "dst"))
+    earlier_tips = 4 * left
+    while True:
+        loose, tips = materialize_counted(degrees(edges).where(F.col("degree") == 1).select("node"))
+        if not tips:
             return edges
-        chains = connected_components(_restricted(edges, thin.select("node"), "semi"))
-        dangling = chains.join(tips, "node", "semi").select("component").distinct()
-        loose = salted_join(chains, dangling, ["component"], "semi").select("node").union(tips)
-        edges = materialize(_restricted(edges, loose, "anti"))
-    return _core_in_one_task(edges)
+        if 2 * tips > earlier_tips:
+            thin = degrees(edges).where(F.col("degree") <= 2).select("node")
+            chains = connected_components(_restricted(edges, left, thin, "semi"))
+            dangling = chains.join(loose, "node", "semi").select("component").distinct()
+            loose = salted_join(chains, dangling, ["component"], "semi", 2 * left).select("node").union(loose)
+        edges, left = materialize_counted(_restricted(edges, left, loose, "anti"))
+        earlier_tips = tips
 
 
 def follow_chains(successors: DataFrame, starts: DataFrame) -> DataFrame:
@@ -77,16 +79,16 @@ def follow_chains(successors: DataFrame, starts: DataFrame) -> DataFrame:
 
     Chains from different starts must not meet. Every pass doubles the length of a jump.
     """
-    jumps, reached = materialize_all(successors.select("node", "next").dropna(), starts.select("node"))
-    while True:
-        # A node that no jump lands on cannot be reached, so the table shrinks as jumps merge.
-        landings = jumps.select("next").union(reached).distinct().toDF("node")
-        jumps = materialize(jumps.join(landings, "node", "semi"))
-        if jumps.count() <= task_rows(jumps.sparkSession):
-            return materialize(_chains_in_one_task(jumps, reached))
-        further = jumps.join(reached, "node", "semi").select("next")
-        doubled = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "next"), ["via"])
-        jumps, reached = materialize_all(doubled.select("node", "next"), reached.union(further))
+    jumps, left = materialize_counted(successors.select("node", "next").dropna())
+    reached = materialize(starts.select("node"))
+    while left:
+        further, found = materialize_counted(jumps.join(reached, "node", "semi").select("next"))
+        if not found:
+            break
+        reached = reached.union(further)
+        doubled = salted_join(jumps.toDF("node", "via"), jumps.toDF("via", "next"), ["via"], row_count=left)
+        jumps, left = materialize_counted(doubled.select("node", "next"))
+    return reached
 
 
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -111,73 +113,17 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damp
     return nodes.join(scores, "node", "left").select("node", "degree", F.zeroifnull("score").alias("score"))
 
 
-def _renamed(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    hubs = HotKeys.of(both_ways(edges), ["node"])
+def _renamed(edges: DataFrame, edge_count: int, renaming: DataFrame) -> DataFrame:
+    hubs = HotKeys.of(both_ways(edges), ["node"], 2 * edge_count)
     for _ in range(2):
         edges = hubs.join(edges.toDF("node", "other"), renaming).select("other", "name")
     ends = F.least("other", "name").alias("src"), F.greatest("other", "name").alias("dst")
     return edges.where(F.col("other") != F.col("name")).select(*ends).distinct()
 
 
-def _restricted(edges: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
+def _restricted(edges: DataFrame, edge_count: int, nodes: DataFrame, how: str) -> DataFrame:
     """The edges with both ends among `nodes` (semi), or with neither (anti)."""
-    hubs = HotKeys.of(both_ways(edges), ["node"])
+    hubs = HotKeys.of(both_ways(edges), ["node"], 2 * edge_count)
     for _ in range(2):
         edges = hubs.join(edges.toDF("node", "other"), nodes, how).select("other", "node")
     return edges.toDF("src", "dst")
-
-
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for src, dst in zip(*batch.to_pydict().values()):
-                first, second = sorted((root(src), root(dst)))
-                parent[second] = first
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.schema).toDF("node", "component")
-
-
-def _core_in_one_task(edges: DataFrame) -> DataFrame:
-    def peel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        neighbours = defaultdict(set)
-        for batch in batches:
-            for src, dst in zip(*batch.to_pydict().values()):
-                neighbours[src].add(dst)
-                neighbours[dst].add(src)
-        for node in neighbours:
-            while len(neighbours[node]) == 1:
-                next_node = neighbours[node].pop()
-                neighbours[next_node].remove(node)
-                node = next_node
-        for batch in batches:
-            kept = [dst in neighbours[src] for src, dst in zip(*batch.to_pydict().values())]
-            yield batch.filter(pa.array(kept, pa.bool_()))
-
-    return edges.coalesce(1).mapInArrow(peel, edges.schema)
-
-
-def _chains_in_one_task(jumps: DataFrame, reached: DataFrame) -> DataFrame:
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        following = {node: then for batch in batches for node, then, _ in zip(*batch.to_pydict().values())}
-        for batch in batches:
-            found = []
-            for node in batch["node"].filter(batch["reached"]).to_pylist():
-                while node in following:
-                    node = following[node]
-                    found.append(node)
-            yield pa.record_batch([found], schema=batch.select(["node"]).schema)
-
-    marked = jumps.join(reached.withColumn("reached", F.lit(True)), "node", "left")
-    return reached.union(marked.repartition(1).mapInArrow(follow, reached.schema))

@@ -17,11 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import hash_first, sorted_aggregate, union_all
-from cardvigil.primitives.skew import MAX_SLICES, Sample
+from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.skew import CUTS, GROUP, hot_group_cuts
 from cardvigil.schemas import ARRIVAL
 
 SLICE, IS_CUT, CARRIED = "_slice", "_is_cut", "_carried"
-_GROUP, _CUTS, _SEED = "_group", "_cuts", "_seed"
+_SEED, _ROW_ID, _RANGE, _EARLIER = "_seed", "_row_id", "_range", "_earlier"
+
+# Spark's increasing ids hold the partition number above this many bits, and count its rows below.
+_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,19 @@ def group_totals(rows: DataFrame, keys: Sequence[str], measures: Measures, seed:
     return sorted_aggregate(union_all([values, seed]), keys, *totals)
 
 
+def with_row_numbers(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in a total `order`, with one range sort instead of a window over a single group.
+
+    What is broadcast has one row per partition of the sort.
+    """
+    ranges = materialize(rows.orderBy(*order).withColumn(_ROW_ID, F.monotonically_increasing_id()))
+    ranges = ranges.withColumn(_RANGE, F.shiftright(_ROW_ID, _ROW_BITS))
+    before = F.sum("count").over(Window.orderBy(_RANGE)) - F.col("count")
+    earlier = ranges.groupBy(_RANGE).count().select(_RANGE, before.alias(_EARLIER))
+    number = F.col(_EARLIER) + F.col(_ROW_ID) % 2**_ROW_BITS + 1
+    return ranges.join(F.broadcast(earlier), _RANGE).withColumn(name, number).drop(_RANGE, _ROW_ID, _EARLIER)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows with equal, non-null `keys` sorted by `order`, and where to cut the large ones.
@@ -89,23 +106,10 @@ class OrderedGroups:
 
         `row_count`, exact or an upper bound, saves counting the rows.
         """
-        sample = Sample.of(rows, row_count)
-        if sample is None:
-            return cls(keys, order)
-        cuts = (
-            sample.rows.select(F.xxhash64(*keys).alias(_GROUP), _position(order).alias("position"))
-            .withColumn("rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy("position")))
-            .where(F.col("rank") % sample.per_slice == 0)
-            .limit(MAX_SLICES)
-            .groupBy(_GROUP)
-            .agg(F.sort_array(F.collect_list("position")).alias(_CUTS))
-            .where(F.size(_CUTS) >= sample.hot_slices)
-        )
-        # Both branches of a plan must see the same cuts, so the sample is drawn exactly once.
-        fixed = cuts.toArrow()
-        if not fixed.num_rows:
+        hot = hot_group_cuts(rows, keys, _position(order), row_count)
+        if hot is None:
             return cls(keys, order)
-        return cls(keys, order, rows.sparkSession.createDataFrame(fixed, cuts.schema), max(map(len, fixed[_CUTS])))
+        return cls(keys, order, rows.sparkSession.createDataFrame(hot), max(map(len, hot[CUTS])))
 
     def subgroups(self, rows: DataFrame, key: str, row_count: int | None = None) -> OrderedGroups:
         """These groups divided by one more key. If none of them is large, that needs no sample and no new shuffle."""
@@ -149,13 +153,13 @@ class OrderedGroups:
         """Add each row's `SLICE`, found by binary search in its group's cuts, and whether the group `IS_CUT`."""
         if self.cuts is None:
             return rows.withColumns({SLICE: F.lit(0), IS_CUT: F.lit(False)})
-        sliced = rows.withColumns({SLICE: F.lit(0), _GROUP: F.xxhash64(*self.keys)})
-        sliced = sliced.join(F.broadcast(self.cuts), _GROUP, "left")
+        sliced = rows.withColumns({SLICE: F.lit(0), GROUP: F.xxhash64(*self.keys)})
+        sliced = sliced.join(F.broadcast(self.cuts), GROUP, "left")
         position, number = _position(self.order), F.col(SLICE)
         for bit in reversed(range(self.most_cuts.bit_length())):
-            passed = F.get(_CUTS, number + (2**bit - 1)) <= position
+            passed = F.get(CUTS, number + (2**bit - 1)) <= position
             sliced = sliced.withColumn(SLICE, number + F.when(passed, 2**bit).otherwise(0))
-        return sliced.withColumn(IS_CUT, F.isnotnull(_CUTS)).drop(_GROUP, _CUTS)
+        return sliced.withColumn(IS_CUT, F.isnotnull(CUTS)).drop(GROUP, CUTS)
 
     def carried(self, sliced: DataFrame, before: Measures, after: Measures) -> DataFrame:
         """Per slice, the struct `CARRIED` with the totals of the slices before and after it.

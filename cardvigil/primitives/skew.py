@@ -6,41 +6,55 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import hot_share, slice_rows, task_rows
+from cardvigil.primitives.execution import hot_share, slice_rows
 from cardvigil.schemas import POSITION
 
-# Slices grow with the input, so that large groups never have more than this many between them.
+# Slices grow with the input, so that hot groups never have more than this many between them.
 MAX_SLICES = 100_000
+MAX_BROADCAST_ROWS = 100_000
 _SAMPLES_PER_SLICE = 20
 
-_GROUP, _SALTS, _SALT = "_group", "_salts", "_salt"
+GROUP, CUTS = "_group", "_cuts"
+_SALTS, _SALT = "_salts", "_salt"
 
 
-@dataclass(frozen=True)
-class Sample:
-    """A random sample of bounded size, in which `per_slice` rows stand for one slice of the input.
-
-    A group is hot if it fills at least `hot_slices` slices. The sample only steers how work is
-    spread. No result is ever computed from it.
-    """
+def hot_group_cuts(
+    rows: DataFrame, keys: Sequence[str], position: Column, row_count: int | None = None
+) -> pa.Table | None:
+    """Per hot `GROUP`, named by the hash of its keys, the sorted positions `CUTS` that divide it into even slices.
 
-    rows: DataFrame
-    per_slice: int
-    hot_slices: int
+    A group is hot if it holds more than `hot_share` of the rows, and a slice takes half of that
+    share. The result is None if no group is hot. It comes from one random sample of bounded size,
+    which only steers how work is spread: no result is ever computed from it.
 
-    @classmethod
-    def of(cls, rows: DataFrame, row_count: int | None = None) -> Sample | None:
-        """Sample `rows`, or give None if there are so few that even one task could take them all."""
-        spark = rows.sparkSession
-        total = rows.count() if row_count is None else row_count
-        if total <= task_rows(spark):
-            return None
-        size = max(slice_rows(spark), math.ceil(2 * total / MAX_SLICES))
-        per_slice = min(_SAMPLES_PER_SLICE, size)
-        return cls(rows.sample(per_slice / size, seed=0), per_slice, max(1, math.ceil(hot_share(spark) * total / size)))
+    `row_count`, exact or an upper bound, saves counting the rows.
+    """
+    share = hot_share(rows.sparkSession)
+    if share >= 1:
+        return None
+    total = rows.count() if row_count is None else row_count
+    size = max(slice_rows(rows.sparkSession), math.ceil(total * max(share / 2, 2 / MAX_SLICES)))
+    if size >= total:
+        return None
+    per_slice = min(_SAMPLES_PER_SLICE, size)
+    drawn = rows.sample(per_slice / size, seed=0).select(F.xxhash64(*keys).alias(GROUP), position.alias(CUTS)).toArrow()
+
+    fields = drawn.flatten()
+    ascending = [(name, "ascending") for name in fields.column_names]
+    drawn = drawn.take(pc.sort_indices(fields, ascending, null_placement="at_start"))
+    groups, firsts, counts = np.unique(drawn[GROUP].to_numpy(), return_index=True, return_counts=True)
+    hot = counts > per_slice * max(1, share * total / size)
+    if not hot.any():
+        return None
+    places = [first + np.arange(per_slice, count, per_slice) for first, count in zip(firsts[hot], counts[hot])]
+    positions = drawn[CUTS].take(np.concatenate(places)).combine_chunks()
+    return pa.table({GROUP: groups[hot], CUTS: pa.ListArray.from_arrays(np.cumsum([0, *map(len, places)]), positions)})
 
 
 @dataclass(frozen=True)
@@ -53,18 +67,11 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
         """Find the hot keys of `rows`. They also suit anything filtered or aggregated from those rows."""
-        sample = Sample.of(rows, row_count)
-        if sample is None:
+        hot = hot_group_cuts(rows, keys, F.lit(0), row_count)
+        if hot is None:
             return cls(keys)
-        salts = (
-            sample.rows.groupBy(F.xxhash64(*keys).alias(_GROUP))
-            .agg(F.ceil(F.count("*") / sample.per_slice).alias(_SALTS))
-            .where(F.col(_SALTS) > sample.hot_slices)
-            .limit(MAX_SLICES)
-        )
-        # Both sides of a join must see the same salts, so the sample is drawn exactly once.
-        fixed = salts.toArrow()
-        return cls(keys, rows.sparkSession.createDataFrame(fixed, salts.schema) if fixed.num_rows else None)
+        salts = pa.table({GROUP: hot[GROUP], _SALTS: pc.add(pc.list_value_length(hot[CUTS]), 1)})
+        return cls(keys, rows.sparkSession.createDataFrame(salts))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of `rows` to a `table` that has few rows per key.
@@ -75,7 +82,7 @@ class HotKeys:
             return rows.join(table, list(self.keys), how)
 
         def with_salts(side: DataFrame) -> DataFrame:
-            return side.withColumn(_GROUP, F.xxhash64(*self.keys)).join(F.broadcast(self.salts), _GROUP, "left")
+            return side.withColumn(GROUP, F.xxhash64(*self.keys)).join(F.broadcast(self.salts), GROUP, "left")
 
         # Unlike a random salt, a hash sends a row the same way when a lost task is run again.
         identity = POSITION if set(POSITION) <= set(rows.columns) else rows.columns
@@ -85,6 +92,20 @@ class HotKeys:
         return scattered.join(copied, [*self.keys, _SALT], how).drop(_SALT)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
+) -> DataFrame:
     """`HotKeys.join` for rows that are cheap to scan twice."""
-    return HotKeys.of(rows, keys).join(rows, table, how)
+    return HotKeys.of(rows, keys, row_count).join(rows, table, how)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", table_rows: int | None = None
+) -> DataFrame:
+    """Join to a table of short rows: by broadcast if it is counted to be small enough, and else salted.
+
+    `table_rows`, exact or an upper bound, saves counting the table.
+    """
+    if (table.count() if table_rows is None else table_rows) <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
