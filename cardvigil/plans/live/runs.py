@@ -1,6 +1,5 @@
 """Runs streaming jobs over stored tables until they have caught up."""
 
-import math
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import zip_longest
@@ -10,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.plans.targets import fresh_target
-from cardvigil.primitives.execution import task_rows
 from cardvigil.sources.landing import LandingFolder
 from cardvigil.sources.store import Store
 from cardvigil.streaming.job import StreamJob
@@ -20,18 +18,11 @@ class PlannedCrash(Exception):
     """Stops a recovery drill at the worst moment."""
 
 
-def state_partitions_for(table: DataFrame) -> int:
-    """Enough state partitions for a stream of known length. Spark never merges them, and each costs a commit."""
-    spark = table.sparkSession
-    needed = max(math.ceil(table.count() / task_rows(spark)), spark.sparkContext.defaultParallelism)
-    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def run_to_end(job: StreamJob, target: str | None = None, state_partitions: int | None = None) -> Store:
+def run_to_end(job: StreamJob, target: str | None = None) -> Store:
     """Let the job take all that its streams hold, and open what it committed."""
     spark = job.stream.sparkSession
     target = target or fresh_target(spark)
-    job.start(target, progress=fresh_target(spark), state_partitions=state_partitions).awaitTermination()
+    job.start(target, progress=fresh_target(spark)).awaitTermination()
     return Store(spark, target)
 
 
@@ -40,7 +31,6 @@ def run_in_deliveries(
     *inputs: Sequence[DataFrame],
     target: str | None = None,
     crash_in: int | None = None,
-    state_partitions: int | None = None,
 ) -> Store:
     """Deliver each input stretch by stretch, and after each delivery restart the job from what it stored.
 
@@ -51,13 +41,12 @@ def run_in_deliveries(
         crash_in: Makes the run a recovery drill. In this delivery, counted from 1, the job dies after
             it has committed its output and before Spark has recorded that. After the last delivery
             it is started once more, without new input.
-        state_partitions: As in `StreamJob.start`.
     """
     spark = inputs[0][0].sparkSession
     target, progress = target or fresh_target(spark), fresh_target(spark)
     folders = [LandingFolder(spark, fresh_target(spark), stretches[0].schema) for stretches in inputs]
     job = make_job(*(folder.stream() for folder in folders))
-    start = partial(job.start, target, progress, state_partitions=state_partitions)
+    start = partial(job.start, target, progress)
     for number, delivery in enumerate(zip_longest(*inputs), start=1):
         for folder, rows in zip(folders, delivery):
             if rows is not None:

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cardvigil.sources.folders import scratch_scope
 from cardvigil.sources.store import Store, Transaction
 
+STATE_PARTITIONS_SETTING = "spark.cardvigil.statePartitions"
+
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE = {
     _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -57,7 +59,6 @@ class StreamJob:
         progress: str,
         interval: str | None = None,
         after_commit: Callable[[Store], None] | None = None,
-        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Start or resume the job.
 
@@ -67,8 +68,9 @@ class StreamJob:
             interval: Time between micro-batches, like "10 seconds". Without it, the job stops
                 once it has caught up with its input.
             after_commit: Called after each commit and before Spark records it, so at least once.
-            state_partitions: Into how many parts Spark divides the stream's own state, if not by
-                the session's shuffle partitions. It is fixed by the first start.
+
+        The setting `STATE_PARTITIONS_SETTING` says into how many parts Spark divides the stream's own
+        state, if not by the session's shuffle partitions. That number is fixed by the first start.
         """
         spark = self.stream.sparkSession
         store = Store(spark, target)
@@ -100,8 +102,8 @@ class StreamJob:
         settings = {}
         if self.state is StateSize.LARGE and spark.conf.get(_PROVIDER_SETTING, None) is None:
             settings |= _DISK_STATE
-        if state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        if self.state is not StateSize.NONE and (parts := spark.conf.get(STATE_PARTITIONS_SETTING, None)):
+            settings["spark.sql.shuffle.partitions"] = parts
         with _temporary_settings(spark, settings):
             return writer.start()
 
