@@ -14,6 +14,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
 )
+_ARTICLE_TAGS = ("main", "article")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -42,16 +43,19 @@ class SiteNode(NamedTuple):
 
 def main_text(page: Page, site: Mapping[int, tuple], threshold: float, trust_markup: bool) -> str:
     """The lines of the page's article. `site` has the fields of `SiteNode` for the nodes seen on several pages."""
-    nodes, children = {}, defaultdict(list)
-    for element in _without_furniture(page) if trust_markup else page.elements:
+    nodes, children, headed = {}, defaultdict(list), _headed(page)
+    for element in _without_furniture(page, site, headed) if trust_markup else page.elements:
         unique = 1, 1.0, 1.0 if element.lines else None, _chars(element)
         nodes[element] = SiteNode(*site.get(element.node, unique))
         children[element.parent].append(element)
     kept = _important(nodes, children, threshold)
     lines = [(line, owner, headline) for line, owner, headline in page.lines if owner in kept]
 
-    inside = {_main_branch(nodes, children, kept, trust_markup)}
-    inside.update(element for element in nodes if element.parent in inside)
+    declared = {element for element in headed if trust_markup and element.tag in _ARTICLE_TAGS}
+    inside = {_main_branch(nodes, children, kept, declared)}
+    for element in nodes:
+        if element.parent in inside:
+            inside.add(element)
     places = [place for place, (_, owner, _) in enumerate(lines) if owner in inside]
     if not places:
         return ""
@@ -64,6 +68,15 @@ def _chars(element: Element) -> int:
     return sum(map(len, element.lines))
 
 
+def _headed(page: Page) -> set[Element]:
+    """The elements that hold a headline or the page's `main` element."""
+    headed = {owner for _, owner, headline in page.lines if headline}
+    for element in reversed(page.elements[1:]):
+        if element in headed or element.tag == "main":
+            headed.update((element, element.parent))
+    return headed
+
+
 def _important(nodes: Mapping[Element, SiteNode], children: Mapping, threshold: float) -> set[Element]:
     """The elements with something in their branch that reaches `threshold` times the page's best content.
 
@@ -89,8 +102,8 @@ def _important(nodes: Mapping[Element, SiteNode], children: Mapping, threshold:
     return kept
 
 
-def _main_branch(nodes: Mapping[Element, SiteNode], children: Mapping, kept: set, trust_markup: bool) -> Element:
-    """Descend for as long as one child holds most of the text that is informative across the site."""
+def _main_branch(nodes: Mapping[Element, SiteNode], children: Mapping, kept: set, declared: set) -> Element:
+    """Descend while one child is a `declared` article, or holds most of the text that is informative on the site."""
     own = {e: node.mean_chars * (node.content + 0.01) for e, node in nodes.items() if e in kept and e.lines}
     mass = Counter(own)
     for element in reversed(nodes):
@@ -99,37 +112,36 @@ def _main_branch(nodes: Mapping[Element, SiteNode], children: Mapping, kept: set
     branch = next(iter(nodes))
     while branch.tag != "article":
         filled = [child for child in children[branch] if mass[child]]
-        declared = [child for child in filled if trust_markup and child.tag in ("main", "article")]
-        heaviest = max(declared or filled, key=mass.get, default=None)
+        heaviest = max(filled, key=lambda child: (child in declared, mass[child]), default=None)
         if heaviest is None or sum((child.tag, child.names) == (heaviest.tag, heaviest.names) for child in filled) > 1:
             break
         dominant = mass[heaviest] >= _MAIN_BRANCH_SHARE * mass[branch]
-        if not (declared or (dominant and own.get(branch, 0) <= _OWN_TEXT_SHARE * mass[branch])):
+        if not (heaviest in declared or (dominant and own.get(branch, 0) <= _OWN_TEXT_SHARE * mass[branch])):
             break
         branch = heaviest
     return branch
 
 
-def _without_furniture(page: Page) -> list[Element]:
-    """The elements outside the branches that declare themselves furniture or consist mostly of links."""
-    headed = {owner for _, owner, headline in page.lines if headline}
-    chars, linked = Counter(), Counter()
+def _without_furniture(page: Page, site: Mapping[int, tuple], headed: set[Element]) -> list[Element]:
+    """The elements outside the branches that declare themselves furniture or consist mostly of links.
+
+    A name is not believed if the element wraps the article, or may be the header of the article itself.
+    """
+    chars = Counter()
     for element in reversed(page.elements):
-        for totals, own in ((chars, _chars(element)), (linked, element.linked_chars)):
-            totals[element] += own
-            totals[element.parent] += totals[element]
-        if element in headed or element.tag == "main":
-            headed.update((element, element.parent))
+        chars[element] += _chars(element)
+        chars[element.parent] += chars[element]
 
-    parents = {element.parent for element in page.elements}
+    leaves = set(page.elements) - {element.parent for element in page.elements} - headed
     kept, in_article = dict.fromkeys(page.elements[:1]), set()
     for element in page.elements[1:]:
-        if element.tag in ("main", "article") or element.parent in in_article:
+        if element.tag in _ARTICLE_TAGS or element.parent in in_article:
             in_article.add(element)
         words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", element.names))}
-        declared = element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
-        link_list = element not in parents and linked[element] > _MAX_LINKED_SHARE * chars[element]
-        wraps_article = element in headed and (element in in_article or 2 * chars[element] > chars[None])
-        if element.parent in kept and (wraps_article or not (declared or link_list)):
+        furniture = element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
+        link_list = element in leaves and element.linked_chars > _MAX_LINKED_SHARE * chars[element]
+        left_to_entropy = "header" in (element.tag, *words) and element.node in site
+        spared = element in headed and (element in in_article or left_to_entropy or 2 * chars[element] > chars[None])
+        if element.parent in kept and (spared or not (furniture or link_list)):
             kept[element] = None
     return list(kept)
