@@ -22,7 +22,7 @@ _ARC_HEADERS = {
 }
 _HTTP_HEAD = re.compile(rb"HTTP/\d(?:\.\d)? +\d{3}.*?\n\r?\n", re.DOTALL)
 _LINE_ENDS = (b"\n", b"\r\n")
-_LONGEST_LINE = 2**16
+_LONGEST_LINE = 2**24
 _READ_BYTES = 2**24
 
 
