@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardvigil.schemas import APPROVED, DECLINED
@@ -76,7 +77,8 @@ def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few fixed rows as part of the query plan. A plain list would start Python workers to read them."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=fields.names), fields)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def union_all(tables: Iterable[DataFrame | None]) -> DataFrame:

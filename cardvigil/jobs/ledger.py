@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import sorted_aggregate
 from cardvigil.operators.validation import dead_letters, is_rejected, validate_transactions
 from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.skew import lookup_join
 from cardvigil.schemas import ARRIVAL, ORIGIN, TRANSACTION_KEY
 from cardvigil.sources.store import Store
 
@@ -35,12 +36,14 @@ def merge_feed(feed: DataFrame, store: Store) -> None:
     with store.transaction() as changes:
         merged = changes.read(MERGED_RANGES)
         if merged is not None:
-            inside = (feed.log_partition == merged.log_partition) & feed.log_offset.between(merged.start, merged.end)
-            feed = feed.join(merged, inside, "anti")
+            ranges = merged.groupBy("log_partition").agg(F.collect_list(F.struct("start", "end")).alias("merged"))
+            inside = F.exists("merged", lambda stretch: F.col("log_offset").between(stretch["start"], stretch["end"]))
+            feed = lookup_join(feed, ranges, ["log_partition"], "left").where(F.isnull("merged") | ~inside)
         needed = (*ORIGIN, "msg_key", "reason", "raw", *TRANSACTION_KEY, *_FIRST_DELIVERY)
         checked = materialize(validate_transactions(feed).select(*needed))
-        arriving = _entries(checked.where(~is_rejected()), "feed")
-        changes.upsert(LEDGER, _combined(arriving, store.read(LEDGER)), TRANSACTION_KEY)
+        valid = checked.where(~is_rejected())
+        known = changes.read(LEDGER, matching=valid.select(*TRANSACTION_KEY))
+        changes.upsert(LEDGER, _combined(_entries(valid, "feed"), known), TRANSACTION_KEY)
         changes.append(REJECTS, dead_letters(checked))
         ends = F.min("log_offset").alias("start"), F.max("log_offset").alias("end")
         changes.append(MERGED_RANGES, checked.groupBy("log_partition").agg(*ends))

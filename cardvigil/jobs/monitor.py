@@ -1,6 +1,7 @@
 """The whole monitor as a batch job over complete logs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardvigil.jobs.outputs import ALERT_COUNTS, count_written_alerts, open_namespace
 from cardvigil.operators.alerts import Screening, flagged_payments
@@ -11,6 +12,7 @@ from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
     DEAD_LETTERS,
     MERCHANT_STATISTICS,
+    OUTPUT_DAY,
     OUTPUTS,
     TRAVEL_ALERTS,
     VELOCITY_ALERTS,
@@ -44,7 +46,7 @@ def write_outputs(feed: DataFrame, changelog: DataFrame, changes: Transaction, r
     """The work of `run_monitor`, inside the caller's transaction. The feed is parsed only once."""
 
     def write(output: Output, rows: DataFrame) -> None:
-        changes.replace(output.name, output.encode(rows))
+        changes.replace(output.name, output.encode(rows), by=F.col(OUTPUT_DAY))
 
     checked = materialize(validate_transactions(feed).drop(*_UNUSED_FIELDS))
     write(DEAD_LETTERS, dead_letters(checked))

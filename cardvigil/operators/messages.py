@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import with_computed_once
-from cardvigil.functions.instants import format_instant
+from cardvigil.functions.instants import format_instant, utc_date
 from cardvigil.schemas import ORIGIN
 
+OUTPUT_DAY = "output_day"
+
 _CORRUPT = "_corrupt"
 
 
@@ -62,13 +64,15 @@ class Output:
     traced: bool
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Result rows as messages. Their `kind` stands beside them, so that counting need not parse them."""
-        beside = ("kind", *ORIGIN) if self.traced else ("kind",)
-        return encode_records(rows.withColumn("kind", F.col(self.kind)), self.key, list(self.fields), beside)
+        """Result rows as messages. Their `kind` and UTC day stand beside them, so that neither needs parsing."""
+        day = utc_date("record_ts" if self.traced else "window_start")
+        labelled = rows.withColumns({"kind": F.col(self.kind), OUTPUT_DAY: day})
+        beside = ("kind", OUTPUT_DAY, *(ORIGIN if self.traced else ()))
+        return encode_records(labelled, self.key, list(self.fields), beside)
 
     def decode(self, messages: DataFrame) -> DataFrame:
         """Messages as typed columns."""
-        return decode_records(messages.drop("kind"), self.fields)
+        return decode_records(messages.drop("kind", OUTPUT_DAY), self.fields)
 
     def digest(self, messages: DataFrame) -> DataFrame:
         """Messages in a form that all outputs share."""

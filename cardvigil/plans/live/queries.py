@@ -4,25 +4,29 @@ No result depends on how a stream is cut, so most queries stream the tables in p
 one step. Those that are about change over time have the tables delivered in several stretches.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardvigil.functions.columns import literal_rows, union_all
+from cardvigil.jobs.compaction import compact, compact_outputs, output_layout
 from cardvigil.jobs.outputs import count_messages, open_namespace, read_alert_counts, read_digests, read_output
 from cardvigil.jobs.snapshots import snapshot_cards
 from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
+    DEAD_LETTERS,
     MERCHANT_STATISTICS,
     RULE_OUTPUTS,
     TRAVEL_ALERTS,
     VELOCITY_ALERTS,
     Output,
 )
-from cardvigil.plans.live.runs import run_in_deliveries, run_to_end
+from cardvigil.plans.live.runs import deliver_and_restart, run_in_deliveries, run_to_end
 from cardvigil.plans.targets import NAMESPACE, fresh_target
-from cardvigil.sources.landing import cut_log, end_offsets, even_cuts
+from cardvigil.sources.landing import LandingFolder, cut_log, end_offsets, even_cuts
 from cardvigil.sources.store import Store
 from cardvigil.sources.tables import FEED, MERCHANT_LOG, read_feed, read_fraud_reports, read_merchant_log, read_payments
 from cardvigil.streaming import aggregates, directory, ingest, reports, sessions, warm_start
@@ -30,20 +34,60 @@ from cardvigil.streaming.job import StreamJob
 from cardvigil.streaming.monitor import monitor_job, start_monitor
 
 DELIVERIES = 3
+CATCH_UP_STEPS = 5
+
+# The column of a catch-up report that counts each output.
+_PROGRESS_COLUMNS = {
+    "dead_letters": DEAD_LETTERS,
+    "travel_alerts": TRAVEL_ALERTS,
+    "big_tickets": AMOUNT_ALERTS,
+    "velocity_alerts": VELOCITY_ALERTS,
+    "merchant_windows": MERCHANT_STATISTICS,
+}
 
 
 def fraud_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole monitor, and count the messages of its five outputs by key and kind."""
-    logs, target = (f"{data_dir}/{FEED}", f"{data_dir}/{MERCHANT_LOG}"), fresh_target(spark)
-    start_monitor(spark, *logs, target, NAMESPACE, progress=fresh_target(spark)).awaitTermination()
-    return count_messages(open_namespace(spark, target, NAMESPACE))
+    return count_messages(open_namespace(spark, _run_monitor(spark, data_dir), NAMESPACE))
 
 
 def fraud_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: list the monitor's messages after clean stops, a crash, and a start without new input."""
-    feed, changelog = read_feed(spark, data_dir), read_merchant_log(spark, data_dir)
-    monitor = partial(monitor_job, backlog=end_offsets(feed))
-    return read_digests(run_in_deliveries(monitor, _stretches(feed), [changelog], crash_in=2))
+    feed, target = read_feed(spark, data_dir), fresh_target(spark)
+    source, merchants = (LandingFolder(spark, fresh_target(spark)) for _ in range(2))
+    source.announce(end_offsets(feed))
+    start = partial(start_monitor, spark, source.path, merchants.path, target, NAMESPACE, fresh_target(spark))
+    inputs = _stretches(feed), [read_merchant_log(spark, data_dir)]
+    deliver_and_restart(start, [source, merchants], inputs, crash_in=2)
+    return read_digests(open_namespace(spark, target, NAMESPACE))
+
+
+def fraud_monitor_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the stored feed in five steps, and report what a reader finds committed after each."""
+    report = []
+
+    def take_stock(store: Store) -> None:
+        if store.notes["messages"]:
+            outputs = (store.read(output.name).select(F.lit(name)) for name, output in _PROGRESS_COLUMNS.items())
+            counts = dict(union_all(rows.toDF("column") for rows in outputs).groupBy("column").count().collect())
+            totals = (counts.get(name, 0) for name in _PROGRESS_COLUMNS)
+            report.append((len(report) + 1, store.notes["messages"], *totals))
+
+    _run_monitor(spark, data_dir, CATCH_UP_STEPS, take_stock)
+    counters = ", ".join(f"{name} bigint" for name in ("messages", *_PROGRESS_COLUMNS))
+    return literal_rows(spark, report, f"step int, {counters}")
+
+
+def compact_monitor_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the monitor's outputs while it runs and at its end, and count messages and files per output and day."""
+
+    def compact_midway(store: Store) -> None:
+        if store.version == CATCH_UP_STEPS // 2:
+            compact(store)
+            store.remove_replaced()
+
+    target = _run_monitor(spark, data_dir, CATCH_UP_STEPS, compact_midway)
+    return output_layout(compact_outputs(spark, target, NAMESPACE, remove_replaced=True))
 
 
 def ingest_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +134,8 @@ def live_directory_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame
         for time in times
     )
     inputs = cut_log(feed, cuts), cut_log(changelog, changelog.agg(*last_due).first())
-    store = run_in_deliveries(partial(monitor_job, outputs=[MERCHANT_STATISTICS], backlog=end_offsets(feed)), *inputs)
-    return _messages(store, MERCHANT_STATISTICS)
+    job = partial(monitor_job, outputs=[MERCHANT_STATISTICS], announced=end_offsets(feed).copy)
+    return _messages(run_in_deliveries(job, *inputs), MERCHANT_STATISTICS)
 
 
 def alert_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +188,17 @@ def _stretches(log: DataFrame) -> list[DataFrame]:
     return cut_log(log, even_cuts(log, DELIVERIES))
 
 
+def _run_monitor(
+    spark: SparkSession, data_dir: str, steps: int = 1, after_commit: Callable[[Store], None] | None = None
+) -> str:
+    """Run the whole monitor over the stored logs in this many steps, and give its target."""
+    step_rows = None if steps == 1 else max(1, math.ceil(read_feed(spark, data_dir).count() / steps))
+    target = fresh_target(spark)
+    places = f"{data_dir}/{FEED}", f"{data_dir}/{MERCHANT_LOG}", target, NAMESPACE, fresh_target(spark)
+    start_monitor(spark, *places, step_rows=step_rows, after_commit=after_commit).awaitTermination()
+    return target
+
+
 def _run_on_feed(spark: SparkSession, data_dir: str, make_job: Callable[[DataFrame], StreamJob]) -> Store:
     return run_to_end(make_job(read_feed(spark, data_dir, streaming=True)))
 

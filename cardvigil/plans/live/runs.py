@@ -46,7 +46,17 @@ def run_in_deliveries(
     target, progress = target or fresh_target(spark), fresh_target(spark)
     folders = [LandingFolder(spark, fresh_target(spark), stretches[0].schema) for stretches in inputs]
     job = make_job(*(folder.stream() for folder in folders))
-    start = partial(job.start, target, progress)
+    deliver_and_restart(partial(job.start, target, progress), folders, inputs, crash_in)
+    return Store(spark, target)
+
+
+def deliver_and_restart(
+    start: Callable[..., StreamingQuery],
+    folders: Sequence[LandingFolder],
+    inputs: Sequence[Sequence[DataFrame]],
+    crash_in: int | None = None,
+) -> None:
+    """The loop of `run_in_deliveries`, for any function that starts a job and takes its `after_commit`."""
     for number, delivery in enumerate(zip_longest(*inputs), start=1):
         for folder, rows in zip(folders, delivery):
             if rows is not None:
@@ -57,7 +67,6 @@ def run_in_deliveries(
             start().awaitTermination()
     if crash_in is not None:
         start().awaitTermination()
-    return Store(spark, target)
 
 
 def _run_into_crash(start: Callable[..., StreamingQuery]) -> None:

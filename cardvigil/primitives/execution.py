@@ -35,14 +35,14 @@ def hot_share(spark: SparkSession) -> float:
     return float(spark.conf.get(HOT_SHARE_SETTING, str(min(1 / task_count(spark), _LARGEST_DEFAULT_SHARE))))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `rows` once into a table in the shared scratch folder, and read that table.
 
     Unlike a cache, the table survives the loss of executors, lets later scans skip columns, and
     tells the planner its true size, so Spark broadcasts it only if it really is small.
     """
     table = scratch_folder(rows.sparkSession, "table")
-    write_parquet(rows, table)
+    write_parquet(rows, table, *partition_by)
     return read_parquet(rows.sparkSession, rows.schema, table)
 
 

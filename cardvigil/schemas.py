@@ -21,6 +21,8 @@ PAYMENT = """
 
 FRAUD_REPORT = "report_id bigint, card_id string, tx_id string, reported_ts timestamp, channel string"
 
+TERMINAL_TICKET = "ticket_id bigint, merchant_id string, symptom string, fault_from timestamp, fault_to timestamp"
+
 ARCHIVE_LINE = "file_name string, line_pos bigint, line_text string"
 
 # The wire format: JSON fields of a transaction and of a merchant, and the accepted codes.

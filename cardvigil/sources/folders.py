@@ -42,10 +42,13 @@ class Location:
         """Whether anything is there."""
         return self._file_system.exists(self._hadoop_path)
 
-    def file_size(self) -> int | None:
-        """Bytes in this file; None if the path is a folder or does not exist."""
-        is_file = self._file_system.isFile(self._hadoop_path)
-        return self._file_system.getFileStatus(self._hadoop_path).getLen() if is_file else None
+    def is_folder(self) -> bool:
+        """Whether a folder is there."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
+    def file_sizes(self) -> list[int]:
+        """The bytes in each file of this folder."""
+        return [status.getLen() for status in self._file_system.listStatus(self._hadoop_path) if status.isFile()]
 
     def children(self) -> list[Location]:
         """The entries of this folder, by name."""
@@ -100,9 +103,10 @@ class Location:
         return self._hadoop_path.getFileSystem(self._context._jsc.hadoopConfiguration())
 
 
-def write_parquet(rows: DataFrame, folder: Location) -> None:
+def write_parquet(rows: DataFrame, folder: Location, *partition_by: str) -> None:
     """Write a new Parquet folder; fails if it exists. Callers have their own sign that it is complete."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.path)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder.path, partitionBy=list(partition_by) or None)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *folders: Location) -> DataFrame:

@@ -1,6 +1,7 @@
 """Landing folders: streams whose producers drop Parquet files."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from cardvigil import schemas
 from cardvigil.sources.folders import Location, write_parquet
 from cardvigil.sources.tables import read_table
 
+_ANNOUNCEMENTS = "_announcements"
+
 
 class LandingFolder:
     """A folder to which a log is delivered in consecutive stretches.
@@ -27,11 +30,26 @@ class LandingFolder:
         """Everything that was delivered from the start, and then whatever is added."""
         return read_table(self._spark, self.path, self._schema, streaming=True)
 
-    def deliver(self, rows: DataFrame) -> None:
+    def deliver(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows. They are written under a name that readers skip, and then appear all at once."""
         incoming = self._folder.unique_child("_incoming")
         write_parquet(rows, incoming)
-        incoming.rename_to(self._folder.unique_child("delivery"))
+        incoming.rename_to(self._folder / name if name else self._folder.unique_child("delivery"))
+
+    def announce(self, offsets: Mapping[int, int]) -> None:
+        """Tell readers up to which offset each partition exists, as a broker does, ahead of delivering it."""
+        folder, incoming = self._folder / _ANNOUNCEMENTS, self._folder.unique_child("_incoming")
+        folder.make_folder()
+        (incoming / "offsets.json").write_text(json.dumps(sorted(offsets.items())))
+        incoming.rename_to(folder / f"{len(folder.children()):010d}")
+
+
+def announced_offsets(spark: SparkSession, path: str) -> dict[int, int]:
+    """What was last announced in a landing folder; nothing if its producer announces nothing."""
+    source = Location(spark.sparkContext, path)
+    folder = source / _ANNOUNCEMENTS
+    announcements = folder.children() if source.is_folder() and folder.exists() else []
+    return dict(json.loads((announcements[-1] / "offsets.json").read_text())) if announcements else {}
 
 
 def even_cuts(log: DataFrame, stretches: int) -> list[int]:

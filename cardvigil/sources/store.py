@@ -4,10 +4,12 @@ Spark commits each sink on its own, but an alert and the state behind it must no
 So a job writes all of its tables into a staging folder and then renames that folder::
 
     <target>/commit-0000000007/<table>/part-*.parquet
+    <target>/commit-0000000007/<divided table>/part=<value>/part-*.parquet
     <target>/commit-0000000007/_manifest.json
 
-The manifest says which commits make up each table. Like Spark's own streaming checkpoints, this
-needs a file system with atomic renames, and one writer at a time.
+The manifest says which commits make up each table. A table can be divided into parts, such as days,
+that are read and rewritten one by one. Like Spark's own streaming checkpoints, this needs a file
+system with atomic renames, and one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from __future__ import annotations
 import copy
 import json
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +31,7 @@ from cardvigil.functions.columns import hash_first
 from cardvigil.primitives.execution import submit
 from cardvigil.sources.folders import Location, read_parquet, write_parquet
 
-# An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
+# An upsert writes only the changed rows. After this many, a part is rewritten in one piece.
 UPSERTS_BETWEEN_REWRITES = 16
 
 # Replaced data stays for this many commits, so that queries already reading it can finish.
@@ -38,26 +40,50 @@ COMMITS_KEPT_FOR_READERS = 32
 _MANIFEST = "_manifest.json"
 _STAGING = "_staging"
 _VERSION, _NEWEST, _DELETED = "_version", "_newest", "_deleted"
+_PART, _UNDIVIDED = "part", ""
+
+# The data folders that this process has committed. No others are ever removed.
+_own_folders: set[str] = set()
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's entry in the manifest. `spans` are the unbroken ranges of commits that hold its files."""
+    """A table's entry in the manifest.
+
+    Attributes:
+        spans: Per part, the unbroken ranges of commits that hold its files.
+        last_version, last_parts: Where the rows lie that were added most recently.
+    """
 
     schema: str
     keys: list[str]
-    spans: list[list[int]]
-
-    @property
-    def versions(self) -> list[int]:
-        return [version for first, last in self.spans for version in range(first, last + 1)]
-
-    def read(self, spark: SparkSession, folders: Sequence[Location], matching: DataFrame | None = None) -> DataFrame:
-        rows = read_parquet(spark, StructType.fromJson(json.loads(self.schema)), *folders)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "semi")
-        if self.keys and len(folders) > 1:
-            rows = _newest(rows, self.keys)
+    spans: dict[str, list[list[int]]]
+    last_version: int
+    last_parts: list[str]
+
+    def versions(self, parts: Collection[str] | None = None) -> dict[str, list[int]]:
+        return {
+            part: [version for first, last in spans for version in range(first, last + 1)]
+            for part, spans in self.spans.items()
+            if parts is None or part in parts
+        }
+
+    def read(
+        self, spark: SparkSession, folders: Collection[Sequence[Location]], matching: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows in `folders`, which lists those of each part from the oldest on."""
+
+        def scan(chosen: slice) -> DataFrame:
+            schema = StructType.fromJson(json.loads(self.schema))
+            rows = read_parquet(spark, schema, *(folder for of_part in folders for folder in of_part[chosen]))
+            return rows if matching is None else rows.join(matching.distinct(), matching.columns, "semi")
+
+        if self.keys and any(len(of_part) > 1 for of_part in folders):
+            # Only the changes are sorted. The much larger first write just loses the keys that they touch.
+            changes = scan(slice(1, None))
+            rows = _newest(changes, self.keys).unionByName(scan(slice(1)).join(changes, self.keys, "anti"))
+        else:
+            rows = scan(slice(None))
         return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED) if self.keys else rows
 
 
@@ -75,7 +101,6 @@ class Store:
         self.version = 0
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
-        self._own_commits: set[int] = set()
         self._own_replaced: deque[tuple[int, Location]] = deque()
         self.refresh()
 
@@ -96,18 +121,26 @@ class Store:
             self.version, self.notes = latest, manifest["notes"]
         return self
 
-    def read(self, table: str) -> DataFrame:
-        """A table's committed rows."""
-        return self._entry(table).read(self.spark, self.folders(table))
+    def read(self, table: str, parts: Collection[str] | None = None) -> DataFrame:
+        """A table's committed rows: all of them, or those of some parts."""
+        return self._entry(table).read(self.spark, self.folders_by_part(table, parts).values())
+
+    def folders_by_part(self, table: str, parts: Collection[str] | None = None) -> dict[str, list[Location]]:
+        """The folders that make up each part of a table."""
+        return {
+            part: [_data_folder(self._commit(version), table, part) for version in versions]
+            for part, versions in self._entry(table).versions(parts).items()
+        }
 
     def folders(self, table: str) -> list[Location]:
         """The folders that make up a table. Unless it is upserted, any Parquet reader can take them as they are."""
-        return [self._commit(version) / table for version in self._entry(table).versions]
+        return [folder for of_part in self.folders_by_part(table).values() for folder in of_part]
 
     def last_written(self, table: str) -> DataFrame:
-        """The rows that were most recently written to a table."""
+        """The rows that were most recently added to a table."""
         entry = self._entry(table)
-        return entry.read(self.spark, [self._commit(entry.spans[-1][1]) / table])
+        commit = self._commit(entry.last_version)
+        return entry.read(self.spark, [[_data_folder(commit, table, part)] for part in entry.last_parts])
 
     def superseded(self) -> list[str]:
         """Folders that the latest commit does not need: replaced data, and the attempts of killed runs.
@@ -115,14 +148,25 @@ class Store:
         A running job clears away what it wrote itself. What earlier runs left behind is listed
         here for the site's retention policy.
         """
+        live = {folder.path for table in self._tables for folder in self.folders(table)}
+        written = (self._commit(version) / table for table in self._tables for version in range(1, self.version))
         replaced = (
-            self._commit(version) / table
-            for table, entry in self._tables.items()
-            for version in range(1, entry.spans[0][0])
+            folder
+            for table in written
+            if table.exists()
+            for folder in [table / f"{_PART}={part}" for part in _parts_in(table)] or [table]
+            if folder.path not in live
         )
         attempts = (entry for entry in self.root.children() if entry.name.startswith(_STAGING)) if self.version else ()
         overtaken = (attempt for attempt in attempts if int(attempt.name.split("-")[1]) <= self.version)
-        return [folder.path for folder in (*replaced, *overtaken) if folder.exists()]
+        return [folder.path for folder in (*replaced, *overtaken)]
+
+    def remove_replaced(self, older_than_commits: int = 0) -> None:
+        """Delete the data that this process wrote and that commits through this object have replaced."""
+        while self._own_replaced and self._own_replaced[0][0] + older_than_commits <= self.version:
+            _, folder = self._own_replaced.popleft()
+            _own_folders.discard(folder.path)
+            folder.remove()
 
     @contextmanager
     def transaction(self, spark: SparkSession | None = None) -> Iterator[Transaction]:
@@ -141,9 +185,11 @@ class Store:
         except BaseException:
             staging.remove()
             raise
-        earlier = self._tables
-        self._own_commits.add(version)
-        self.refresh()._clear_own_replaced_data(earlier)
+        self.refresh()
+        for write in changes._writes.values():
+            _own_folders.update(folder.path for folder in write.result().added)
+            self._own_replaced.extend((version, old) for old in write.result().replaced if old.path in _own_folders)
+        self.remove_replaced(COMMITS_KEPT_FOR_READERS)
 
     def _commit(self, version: int) -> Location:
         return self.root / f"commit-{version:010d}"
@@ -153,18 +199,22 @@ class Store:
             raise LookupError(f"no table '{table}' has been committed in {self.root.path}")
         return self._tables[table]
 
-    def _clear_own_replaced_data(self, earlier: dict[str, _Table]) -> None:
-        for table, entry in earlier.items():
-            for version in range(entry.spans[0][0], self._tables[table].spans[0][0]):
-                if version in self._own_commits:
-                    self._own_replaced.append((self.version, self._commit(version) / table))
-        while self._own_replaced and self._own_replaced[0][0] + COMMITS_KEPT_FOR_READERS <= self.version:
-            self._own_replaced.popleft()[1].remove()
+
+@dataclass(frozen=True)
+class _Write:
+    """A table's entry after a write, and the folders that committing it adds and replaces."""
+
+    entry: _Table
+    added: list[Location]
+    replaced: list[Location]
 
 
 class Transaction:
     """Writes that are not visible yet. They run side by side, and each table can be written once.
 
+    A table is divided into parts by the value of the column `by`, which is a date or a whole number
+    and must mean the same in all writes to it.
+
     Attributes:
         notes: The notes to commit; they start as a copy of the store's.
     """
@@ -174,59 +224,98 @@ class Transaction:
         self.notes = copy.deepcopy(store.notes)
         self._spark, self._staging, self._pool = spark, staging, pool
         self._version = store.version + 1
-        self._tables = dict(store._tables)
-        self._writes: dict[str, Future] = {}
+        self._writes: dict[str, Future[_Write]] = {}
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self._write(table, rows, keep_earlier=False)
+    def replace(
+        self, table: str, rows: DataFrame, by: Column | None = None, parts: Collection[str] | None = None
+    ) -> None:
+        """Make `rows` the whole table or, to regroup files, the content of just the given `parts`."""
+        self._write(table, rows, by, self.parts(table) if parts is None else parts, adds_rows=parts is None)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, by: Column | None = None) -> None:
         """Add `rows` to the table."""
-        self._write(table, rows, keep_earlier=True)
+        self._write(table, rows, by)
+
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None, by: Column | None = None
+    ) -> None:
+        """Insert or overwrite rows by their unique, non-null `keys`, and remove those where `deleted` holds.
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> None:
-        """Insert or overwrite rows by their unique, non-null `keys`, and remove those where `deleted` holds."""
+        The keys must determine the part.
+        """
         marks = {_VERSION: F.lit(self._version).cast("bigint"), _DELETED: F.lit(False)}
         changed = rows.withColumns(marks if deleted is None else {**marks, _DELETED: deleted})
-        rewrite = table in self._tables and len(self._tables[table].versions) > UPSERTS_BETWEEN_REWRITES
-        if rewrite:
-            both = self.read(table).withColumns({**marks, _VERSION: F.lit(0)}).unionByName(changed)
-            changed = _newest(both, keys).where(~F.col(_DELETED))
-        self._write(table, changed, keep_earlier=not rewrite, keys=keys)
-
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame | None:
-        """A table with this transaction's writes applied; None if it was never written.
+        versions = self._entry(table).versions() if table in self.store else {}
+        crowded = [part for part, held_by in versions.items() if len(held_by) > UPSERTS_BETWEEN_REWRITES]
+        if crowded:
+            both = self.read(table, crowded).withColumns({**marks, _VERSION: F.lit(0)}).unionByName(changed)
+            rewritten = F.lit(True) if by is None else by.cast("string").isin(crowded)
+            changed = _newest(both, keys).where(~(F.col(_DELETED) & rewritten))
+        self._write(table, changed, by, crowded, keys)
+
+    def parts(self, table: str) -> list[str]:
+        """The names of the parts that hold files."""
+        return list(entry.spans) if (entry := self._entry(table)) else []
+
+    def read(
+        self, table: str, parts: Collection[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame | None:
+        """A table, or some of its parts, with this transaction's writes applied; None if it was never written.
 
         With `matching`, only the rows that agree with one of its rows are read.
         """
-        if table not in self._tables:
+        if not (entry := self._entry(table)):
             return None
-        entry = self._tables[table]
-        return entry.read(self._spark, [self._folder(table, version) for version in entry.versions], matching)
+        folders = [
+            [self._folder(table, part, version) for version in versions]
+            for part, versions in entry.versions(parts).items()
+        ]
+        return entry.read(self._spark, folders, matching)
 
     def written(self, table: str) -> DataFrame:
-        """The rows that this transaction wrote to a table, readable until the commit."""
-        return self._tables[table].read(self._spark, [self._folder(table, self._version)])
-
-    def _folder(self, table: str, version: int) -> Location:
-        if version < self._version:
-            return self.store._commit(version) / table
-        self._writes[table].result()
-        return self._staging / table
-
-    def _write(self, table: str, rows: DataFrame, keep_earlier: bool, keys: Sequence[str] = ()) -> None:
+        """The rows that this transaction added to a table, readable until the commit."""
+        entry = self._writes[table].result().entry
+        return entry.read(self._spark, [[self._folder(table, part, self._version)] for part in entry.last_parts])
+
+    def _entry(self, table: str) -> _Table | None:
+        return self._writes[table].result().entry if table in self._writes else self.store._tables.get(table)
+
+    def _folder(self, table: str, part: str, version: int) -> Location:
+        return _data_folder(self._staging if version == self._version else self.store._commit(version), table, part)
+
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: Column | None,
+        replaced: Collection[str] = (),
+        keys: Sequence[str] = (),
+        adds_rows: bool = True,
+    ) -> None:
         if table in self._writes:
             raise ValueError(f"table '{table}' has already been written in this transaction")
-        spans = list(self._tables[table].spans) if keep_earlier and table in self._tables else []
-        first = spans.pop()[0] if spans and spans[-1][1] == self._version - 1 else self._version
-        self._writes[table] = submit(self._pool, self._spark, lambda: write_parquet(rows, self._staging / table))
-        self._tables[table] = _Table(rows.schema.json(), list(keys), [*spans, [first, self._version]])
+        earlier, version, folder = self._entry(table), self._version, self._staging / table
+
+        def write() -> _Write:
+            if by is None:
+                write_parquet(rows, folder)
+            else:
+                write_parquet(rows.withColumn(_PART, by), folder, _PART)
+            parts = [_UNDIVIDED] if by is None else _parts_in(folder)
+            spans = {part: held for part, held in earlier.spans.items() if part not in replaced} if earlier else {}
+            spans |= {part: _extended(spans.get(part, []), version) for part in parts}
+            entry = _Table(rows.schema.json(), list(keys), spans, version, parts)
+            lost = self.store.folders_by_part(table, replaced).values() if earlier else ()
+            return _Write(
+                entry if adds_rows else replace(earlier, spans=spans),
+                [_data_folder(self.store._commit(version), table, part) for part in parts],
+                [old for of_part in lost for old in of_part],
+            )
+
+        self._writes[table] = submit(self._pool, self._spark, write)
 
     def _manifest(self) -> str:
-        for write in self._writes.values():
-            write.result()
-        tables = {name: asdict(entry) for name, entry in self._tables.items()}
+        tables = {name: asdict(self._entry(name)) for name in (*self.store._tables, *self._writes)}
         return json.dumps({"tables": tables, "notes": self.notes})
 
 
@@ -240,6 +329,20 @@ def publish(target: str, tables: dict[str, DataFrame], **notes: Any) -> Store:
     return store
 
 
+def _data_folder(commit: Location, table: str, part: str) -> Location:
+    return commit / table if part == _UNDIVIDED else commit / table / f"{_PART}={part}"
+
+
+def _parts_in(folder: Location) -> list[str]:
+    return [entry.name.partition("=")[2] for entry in folder.children() if entry.name.startswith(f"{_PART}=")]
+
+
+def _extended(spans: list[list[int]], version: int) -> list[list[int]]:
+    if spans and spans[-1][1] == version - 1:
+        return [*spans[:-1], [spans[-1][0], version]]
+    return [*spans, [version, version]]
+
+
 def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     marked = versions.withColumn(_NEWEST, F.max(_VERSION).over(Window.partitionBy(hash_first(keys))))
     return marked.where(F.col(_VERSION) == F.col(_NEWEST)).drop(_NEWEST)

@@ -11,12 +11,9 @@ FEED = "tx_messages.parquet"
 MERCHANT_LOG = "merchant_messages.parquet"
 PAYMENTS = "payments.parquet"
 FRAUD_REPORTS = "fraud_reports.parquet"
+TERMINAL_TICKETS = "terminal_tickets.parquet"
 ARCHIVE_LINES = "archive_lines.parquet"
 
-# A single file below this size has too few row groups to keep even one machine's cores parsing JSON.
-_NARROW_FILE_BYTES = 128 * 2**20
-_BYTES_PER_PARSING_TASK = 256 * 2**10
-
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType, streaming: bool = False) -> DataFrame:
     """A Parquet file, or all files below a folder. As a stream, files that are added later follow."""
@@ -26,12 +23,7 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType, streami
 
 def read_messages(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """A log of keyed messages."""
-    messages = read_table(spark, path, schemas.MESSAGE, streaming)
-    size = Location(spark.sparkContext, path).file_size() or 0
-    if 2 * _BYTES_PER_PARSING_TASK <= size < _NARROW_FILE_BYTES:
-        tasks = min(size // _BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
-        return messages.repartition(tasks, *schemas.POSITION)
-    return messages
+    return read_table(spark, path, schemas.MESSAGE, streaming)
 
 
 def read_feed(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
@@ -54,6 +46,11 @@ def read_fraud_reports(spark: SparkSession, data_dir: str, streaming: bool = Fal
     return read_table(spark, f"{data_dir}/{FRAUD_REPORTS}", schemas.FRAUD_REPORT, streaming)
 
 
+def read_terminal_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Help-desk tickets that merchants filed about their terminals."""
+    return read_table(spark, f"{data_dir}/{TERMINAL_TICKETS}", schemas.TERMINAL_TICKET)
+
+
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder of log dumps that is kept as one table of lines."""
     return read_table(spark, f"{data_dir}/{ARCHIVE_LINES}", schemas.ARCHIVE_LINE)

@@ -14,6 +14,7 @@ from cardvigil.primitives.execution import materialize
 from cardvigil.sources.store import Transaction
 from cardvigil.streaming.feed import PartitionMarks, by_partition
 from cardvigil.streaming.job import StateSize, StreamJob
+from cardvigil.streaming.steps import Step
 
 REJECT_RATES = "reject_rates"
 DAILY_TOTALS = "daily_totals"
@@ -52,8 +53,8 @@ def reject_rate_job(
         )
     )
 
-    def apply(changed: DataFrame, changes: Transaction) -> None:
-        changes.upsert(REJECT_RATES, changed, ["window_start"])
+    def apply(changed: Step, changes: Transaction) -> None:
+        changes.upsert(REJECT_RATES, changed.rows, ["window_start"])
 
     return StreamJob(windows, apply, "update", StateSize.SMALL)
 
@@ -72,17 +73,19 @@ def daily_totals_job(feed: DataFrame) -> StreamJob:
         "approved_amount": F.when(is_approved(), F.col("amount")).otherwise(0.0),
     }
 
-    def apply(touched: DataFrame, changes: Transaction) -> None:
+    def apply(touched: Step, changes: Transaction) -> None:
         # A repeat makes Spark emit the old first delivery again; it lies behind what is counted.
         counted = PartitionMarks(changes, "counted_offsets")
         is_new = F.coalesce(F.col("log_offset") > by_partition(counted.before), F.lit(True))
-        firsts = materialize(touched.where(is_new))
+        firsts = materialize(touched.rows.where(is_new))
         counted.advance_to_max(firsts, F.col("log_offset"))
 
         parts = firsts.select(*day, *(value.alias(name) for name, value in contributions.items()))
-        stored = changes.read(DAILY_TOTALS, matching=firsts.select(day))
+        days = [row[0] for row in firsts.select(F.col("event_day").cast("string")).distinct().collect()]
+        stored = changes.read(DAILY_TOTALS, days, matching=firsts.select(day))
         totals = (parts if stored is None else parts.unionByName(stored)).groupBy(day)
-        changes.upsert(DAILY_TOTALS, totals.agg(*(F.sum(name).alias(name) for name in contributions)), day)
+        sums = totals.agg(*(F.sum(name).alias(name) for name in contributions))
+        changes.upsert(DAILY_TOTALS, sums, day, by=F.col("event_day"))
 
     return StreamJob(first_deliveries(valid, *day, "status", "amount"), apply, "update", StateSize.LARGE)
 
@@ -106,4 +109,8 @@ def heavy_hitters_job(feed: DataFrame, share: float = 0.005) -> StreamJob:
         .select("kind", F.inline("top").alias("subject_id", "approx_count"), "total")
         .where(F.col("approx_count") > share * F.col("total"))
     )
-    return StreamJob(listed, lambda rows, changes: changes.replace(HEAVY_HITTERS, rows), "complete", StateSize.SMALL)
+
+    def apply(current: Step, changes: Transaction) -> None:
+        changes.replace(HEAVY_HITTERS, current.rows)
+
+    return StreamJob(listed, apply, "complete", StateSize.SMALL)

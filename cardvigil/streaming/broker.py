@@ -5,7 +5,7 @@ and all five outputs are committed there together, and each commit is then sent
 `<namespace>.<output>`. A crash in between sends that one commit again, under the same message ids.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from cardvigil.operators.messages import OUTPUTS
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.sources import kafka
 from cardvigil.sources.store import Store
-from cardvigil.streaming.monitor import monitor_job
+from cardvigil.streaming.monitor import compact_when_due, monitor_job
 
 
 def start_monitor_on_records(
@@ -30,15 +30,16 @@ def start_monitor_on_records(
     *,
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
-    backlog: Mapping[int, int] | None = None,
+    partitions: int = 0,
 ) -> StreamingQuery:
     """Start or resume the monitor on two streams of broker records, and `send` it the records of each commit."""
 
     def forward(store: Store) -> None:
         names = (output.name for output in OUTPUTS)
         send(union_all(kafka.to_records(store.last_written(name), f"{namespace}.{name}") for name in names))
+        compact_when_due(store)
 
-    job = monitor_job(kafka.from_records(transactions), kafka.from_records(merchants), OUTPUTS, rules, backlog)
+    job = monitor_job(*map(kafka.from_records, (transactions, merchants)), rules=rules, partitions=partitions)
     return job.start(namespace_folder(target, namespace), progress, interval, forward)
 
 
@@ -53,7 +54,7 @@ def start_monitor_on_kafka(
     *,
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
-    backlog: Mapping[int, int] | None = None,
+    partitions: int = 0,
     max_batch_rows: int | None = None,
 ) -> StreamingQuery:
     """Start or resume the whole monitor on the Kafka topics `source` and `merchants`.
@@ -63,5 +64,5 @@ def start_monitor_on_kafka(
     topics = kafka.stream_topic(spark, servers, source, max_batch_rows), kafka.stream_topic(spark, servers, merchants)
     send = partial(kafka.send_records, servers=servers)
     return start_monitor_on_records(
-        *topics, send, target, namespace, progress, rules=rules, interval=interval, backlog=backlog
+        *topics, send, target, namespace, progress, rules=rules, interval=interval, partitions=partitions
     )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 
 from cardvigil.operators.validation import dead_letters, valid_transactions, validate_transactions
-from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_KEY
 from cardvigil.sources.store import Transaction
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
 from cardvigil.streaming.rules import drop_repeats
+from cardvigil.streaming.steps import Step
 
 TRANSACTIONS = "transactions"
 REJECTS = "dead_letters"
@@ -19,12 +19,11 @@ UNIQUE_TRANSACTIONS = "unique_transactions"
 def ingest_job(feed: DataFrame) -> StreamJob:
     """The job that puts each message into exactly one of two tables: transactions or dead letters."""
 
-    def apply(checked: DataFrame, changes: Transaction) -> None:
-        checked = materialize(checked)
-        changes.append(TRANSACTIONS, valid_transactions(checked))
-        changes.append(REJECTS, dead_letters(checked))
+    def apply(step: Step, changes: Transaction) -> None:
+        changes.append(TRANSACTIONS, valid_transactions(step.rows))
+        changes.append(REJECTS, dead_letters(step.rows))
 
-    return StreamJob(validate_transactions(feed), apply)
+    return StreamJob(validate_transactions(feed), apply, reread=True)
 
 
 def deduplicate_job(
@@ -35,8 +34,9 @@ def deduplicate_job(
     Besides its key and origin, each keeps the named `fields`.
     """
 
-    def apply(checked: DataFrame, changes: Transaction) -> None:
-        kept = drop_repeats(FeedBatch(materialize(checked), changes, rules), *fields)
+    def apply(step: Step, changes: Transaction) -> None:
+        kept = drop_repeats(FeedBatch(step, changes, rules), *fields)
         changes.append(UNIQUE_TRANSACTIONS, kept.select(*POSITION, *TRANSACTION_KEY, *fields, "record_ts"))
 
-    return StreamJob(validate_transactions(feed).select(*ORIGIN, "reason", *TRANSACTION_KEY, *fields), apply)
+    checked = validate_transactions(feed).select(*ORIGIN, "reason", *TRANSACTION_KEY, *fields)
+    return StreamJob(checked, apply, reread=True)

@@ -5,12 +5,17 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardvigil.sources.folders import scratch_scope
+from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.sources.folders import Location, scratch_scope
 from cardvigil.sources.store import Store, Transaction
+from cardvigil.streaming.steps import Step, in_steps
+from cardvigil.streaming.totals import TOTALS, RunningTotals, TotalsInbox
 
 STATE_PARTITIONS_SETTING = "spark.cardvigil.statePartitions"
 
@@ -42,16 +47,27 @@ class StreamJob:
 
     Attributes:
         stream: The streaming DataFrame.
-        apply: Writes the effects of one micro-batch.
+        apply: Writes the effects of one micro-batch, or of one step of it.
         output_mode: Spark's output mode for the stream.
         state: The size of the stream's own state. Large state is kept in RocksDB instead of on
             the heap, unless the session chooses a state store itself.
+        totals: Running totals that each step gets as `earlier`. They are large state in update mode.
+        reread: Whether `apply` reads its rows several times, so that they should be materialized.
     """
 
     stream: DataFrame
-    apply: Callable[[DataFrame, Transaction], None]
+    apply: Callable[[Step, Transaction], None]
     output_mode: str = "append"
     state: StateSize = StateSize.NONE
+    totals: RunningTotals | None = None
+    reread: bool = False
+
+    @classmethod
+    def with_totals(
+        cls, stream: DataFrame, apply: Callable[[Step, Transaction], None], totals: RunningTotals
+    ) -> "StreamJob":
+        """A job whose steps continue from the running `totals` of everything before them."""
+        return cls(stream, apply, "update", StateSize.LARGE, totals, reread=True)
 
     def start(
         self,
@@ -59,6 +75,7 @@ class StreamJob:
         progress: str,
         interval: str | None = None,
         after_commit: Callable[[Store], None] | None = None,
+        step_rows: int | None = None,
     ) -> StreamingQuery:
         """Start or resume the job.
 
@@ -68,36 +85,25 @@ class StreamJob:
             interval: Time between micro-batches, like "10 seconds". Without it, the job stops
                 once it has caught up with its input.
             after_commit: Called after each commit and before Spark records it, so at least once.
+            step_rows: For a stream of log messages, the most that one commit takes. After a stop,
+                an unfinished micro-batch is read again, but no committed step is repeated.
 
         The setting `STATE_PARTITIONS_SETTING` says into how many parts Spark divides the stream's own
         state, if not by the session's shuffle partitions. That number is fixed by the first start.
         """
+        if step_rows is not None and step_rows < 1:
+            raise ValueError("step_rows must be positive")
         spark = self.stream.sparkSession
-        store = Store(spark, target)
-
-        def commit(batch: DataFrame, number: int) -> None:
-            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if store.notes.get("query_id", query_id) != query_id:
-                raise ValueError(f"{target} was written with another progress folder than {progress}")
-            expected = store.notes.get("batch", -1) + 1
-            if number > expected:
-                raise ValueError(f"{progress} is ahead of {target}; some input would be skipped")
-            if number == expected:
-                with scratch_scope(batch.sparkSession), store.transaction(batch.sparkSession) as changes:
-                    self.apply(batch, changes)
-                    changes.notes.update(query_id=query_id, batch=number)
-            elif self.state is not StateSize.NONE:
-                # The store has this batch already, but Spark's own state moves on only if it is computed.
-                batch.write.format("noop").mode("append").save()
-            if after_commit is not None:
-                after_commit(store)
+        inbox = self.totals and TotalsInbox(self.totals, self.stream, Location(spark.sparkContext, progress) / "totals")
+        run = _Run(self, Store(spark, target), inbox, after_commit or (lambda store: None), step_rows)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
+            (inbox.stream() if inbox else self.stream)
+            .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", str(progress))
             .trigger(**trigger)
-            .foreachBatch(commit)
+            .foreachBatch(run.take)
         )
         settings = {}
         if self.state is StateSize.LARGE and spark.conf.get(_PROVIDER_SETTING, None) is None:
@@ -108,6 +114,59 @@ class StreamJob:
             return writer.start()
 
 
+@dataclass(frozen=True)
+class _Run:
+    """One start of a job."""
+
+    job: StreamJob
+    store: Store
+    inbox: TotalsInbox | None
+    after_commit: Callable[[Store], None]
+    step_rows: int | None
+
+    def take(self, batch: DataFrame, number: int) -> None:
+        """Commit a micro-batch, as far as an earlier attempt has not."""
+        notes, target = self.store.refresh().notes, self.store.root.path
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if notes.get("query_id", query_id) != query_id:
+            raise ValueError(f"{target} was written with another progress folder")
+        expected = notes.get("batch", -1) + 1
+        if number > expected:
+            raise ValueError(f"the progress folder is ahead of {target}; some input would be skipped")
+
+        if number < expected or notes.get("taken"):
+            self.after_commit(self.store)
+        if number == expected:
+            with scratch_scope(batch.sparkSession):
+                self._commit(materialize(batch) if self.job.reread or self.step_rows else batch, number, query_id)
+        elif self.job.state is not StateSize.NONE:
+            # The store has this batch already, but Spark's own state moves on only if it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    def _commit(self, batch: DataFrame, number: int, query_id: str) -> None:
+        spark, store, totals = batch.sparkSession, self.store, self.job.totals
+        whole, side_work, finished = Step(batch), [], {"batch": number}
+        if self.inbox is not None:
+            rows, initial, earlier = batch.where(F.isnull(TOTALS)).drop(TOTALS), None, None
+            if number == 0 and totals.initial_table in store:
+                initial = Store(spark, store.root.path).read(totals.initial_table)
+                earlier = initial.join(rows.select(totals.keys).distinct(), totals.keys, "semi")
+            elif number > 0:
+                earlier, finished["absorbed"] = self.inbox.earlier(batch, number, store.notes.get("absorbed", -1))
+                if rows.isEmpty():
+                    with store.transaction(spark) as changes:
+                        changes.notes.update(finished)
+                    return
+            whole, side_work = Step(rows, earlier), [partial(self.inbox.hand_in, rows, number, initial)]
+
+        taken = store.notes.get("taken", 0)
+        for step in in_steps(whole, self.step_rows, taken, totals) if self.step_rows or taken else [whole]:
+            with scratch_scope(spark), store.transaction(spark) as changes:
+                concurrently(spark, [partial(self.job.apply, step, changes), *([] if step.taken else side_work)])
+                changes.notes.update({} if step.taken else finished, query_id=query_id, taken=step.taken)
+            self.after_commit(store)
+
+
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only until then."""

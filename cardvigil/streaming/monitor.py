@@ -1,7 +1,7 @@
 """The live monitor: from the raw feed to dead letters, card alerts and merchant statistics."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.functions.columns import union_all
+from cardvigil.jobs.compaction import compact
 from cardvigil.jobs.outputs import ALERT_COUNTS, count_written_alerts, namespace_folder
 from cardvigil.operators.alerts import flagged_payments
 from cardvigil.operators.amounts import big_ticket_alerts
@@ -19,6 +20,7 @@ from cardvigil.operators.messages import (
     AMOUNT_ALERTS,
     DEAD_LETTERS,
     MERCHANT_STATISTICS,
+    OUTPUT_DAY,
     OUTPUTS,
     TRAVEL_ALERTS,
     VELOCITY_ALERTS,
@@ -30,12 +32,16 @@ from cardvigil.operators.velocity import velocity_alerts
 from cardvigil.primitives.execution import concurrently, materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import ORIGIN, TRANSACTION_KEY
+from cardvigil.sources.landing import announced_offsets
 from cardvigil.sources.store import Store, Transaction
 from cardvigil.sources.tables import read_messages
 from cardvigil.streaming.directory import DIRECTORY, apply_directory_changes
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
-from cardvigil.streaming.rules import card_history, closed_bursts, closed_merchant_windows
+from cardvigil.streaming.rules import card_history, card_totals, closed_bursts, closed_merchant_windows
+from cardvigil.streaming.steps import Step
+
+MAX_LOOSE_FOLDERS = 200
 
 
 @dataclass(frozen=True)
@@ -52,7 +58,8 @@ def monitor_job(
     changelog: DataFrame | None = None,
     outputs: Sequence[Output] = OUTPUTS,
     rules: Rules = DEFAULT_RULES,
-    backlog: Mapping[int, int] | None = None,
+    announced: Callable[[], Mapping[int, int]] = dict,
+    partitions: int = 0,
 ) -> StreamJob:
     """The job that appends `outputs` as keyed JSON messages and keeps the alert counters current.
 
@@ -62,8 +69,11 @@ def monitor_job(
             the feed, so the directory is loaded first and stays current afterwards.
         outputs: The outputs to write; rules that feed none of them do not run.
         rules: The thresholds.
-        backlog: Per partition, an offset that is known to exist. Give it when the feed is caught
-            up in several steps, so that no window closes ahead of a partition that is still unread.
+        announced: Asked before each commit for offsets that exist but may not have been delivered.
+        partitions: Close no window until each of this many partitions has had a valid message.
+
+    No window closes ahead of a partition that is known to have unread messages: in a later step of
+    the same micro-batch, or at an announced offset.
     """
     branches = [branch for branch in _BRANCHES if any(output in outputs for output in branch.outputs)]
     fields = dict.fromkeys(field for branch in branches for field in branch.fields)
@@ -74,19 +84,22 @@ def monitor_job(
     def write(branch: _Branch, batch: FeedBatch) -> None:
         for output, rows in zip(branch.outputs, branch.results(batch)):
             if output in outputs:
-                batch.changes.append(output.name, output.encode(rows))
+                batch.changes.append(output.name, output.encode(rows), by=F.col(OUTPUT_DAY))
 
-    def apply(rows: DataFrame, changes: Transaction) -> None:
-        rows = materialize(rows)
+    def apply(step: Step, changes: Transaction) -> None:
+        rows = step.rows
         if changelog is not None:
             merchants = rows.select("merchant.*").where(F.isnotnull("state"))
             if merchants.count():
                 apply_directory_changes(merchants, changes)
-        batch = FeedBatch(rows.where(F.isnotnull("log_offset")), changes, rules, backlog)
+        messages = replace(step, rows=rows.where(F.isnotnull("log_offset")))
+        batch = FeedBatch(messages, changes, rules, announced(), partitions)
         concurrently(rows.sparkSession, (partial(write, branch, batch) for branch in branches))
         changes.replace(ALERT_COUNTS, count_written_alerts(changes, outputs, changes.read(ALERT_COUNTS)))
 
-    return StreamJob(stream, apply)
+    if TRAVEL_ALERTS in outputs or AMOUNT_ALERTS in outputs:
+        return StreamJob.with_totals(stream, apply, card_totals(feed))
+    return StreamJob(stream, apply, reread=True)
 
 
 def start_monitor(
@@ -99,13 +112,31 @@ def start_monitor(
     *,
     rules: Rules = DEFAULT_RULES,
     interval: str | None = None,
-    backlog: Mapping[int, int] | None = None,
+    step_rows: int | None = None,
+    partitions: int = 0,
     after_commit: Callable[[Store], None] | None = None,
 ) -> StreamingQuery:
-    """Start or resume the whole monitor on the stored logs or landing folders `source` and `merchants`."""
+    """Start or resume the whole monitor on the stored logs or landing folders `source` and `merchants`.
+
+    It learns the partitions and their ends from what waits in `source` and what is announced there.
+    The other arguments are those of `monitor_job` and `StreamJob.start`.
+    """
+
+    def committed(store: Store) -> None:
+        if after_commit is not None:
+            after_commit(store)
+        compact_when_due(store)
+
     feed, changelog = (read_messages(spark, path, streaming=True) for path in (source, merchants))
-    job = monitor_job(feed, changelog, OUTPUTS, rules, backlog)
-    return job.start(namespace_folder(target, namespace), progress, interval, after_commit)
+    job = monitor_job(feed, changelog, OUTPUTS, rules, partial(announced_offsets, spark, source), partitions)
+    return job.start(namespace_folder(target, namespace), progress, interval, committed, step_rows)
+
+
+def compact_when_due(store: Store) -> None:
+    """Compact the outputs once one of them has `MAX_LOOSE_FOLDERS` more folders than days."""
+    by_output = (store.folders_by_part(output.name).values() for output in OUTPUTS)
+    if any(sum(len(folders) - 1 for folders in days) >= MAX_LOOSE_FOLDERS for days in by_output):
+        compact(store)
 
 
 def _velocity(batch: FeedBatch) -> list[DataFrame]:

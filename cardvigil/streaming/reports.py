@@ -51,4 +51,4 @@ def report_matching_job(
         "amount",
         minutes_between("record_ts", "reported_ts").alias("delay_minutes"),
     )
-    return StreamJob(matches, lambda found, changes: changes.append(MATCHES, found), state=StateSize.LARGE)
+    return StreamJob(matches, lambda step, changes: changes.append(MATCHES, step.rows), state=StateSize.LARGE)

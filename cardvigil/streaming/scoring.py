@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from cardvigil.models.behaviour import BEHAVIOUR_FIELDS, habit_measures
 from cardvigil.models.fraud import score_payments
 from cardvigil.models.scorecard import Scorecard
-from cardvigil.primitives.execution import materialize
 from cardvigil.sources.store import Transaction
 from cardvigil.streaming.job import StreamJob
-from cardvigil.streaming.rules import advance_card_totals
+from cardvigil.streaming.steps import Step
+from cardvigil.streaming.totals import RunningTotals
 
 SCORES = "scores"
-HABITS = "state.habits"
 
 
 def scoring_job(payments: DataFrame, model_folder: str, since: datetime) -> StreamJob:
@@ -24,9 +23,8 @@ def scoring_job(payments: DataFrame, model_folder: str, since: datetime) -> Stre
     """
     model = Scorecard.load(payments.sparkSession, model_folder)
 
-    def apply(rows: DataFrame, changes: Transaction) -> None:
-        rows = materialize(rows)
-        habits = advance_card_totals(rows, habit_measures(), changes, HABITS)
-        changes.append(SCORES, score_payments(rows, model, since, habits))
+    def apply(step: Step, changes: Transaction) -> None:
+        changes.append(SCORES, score_payments(step.rows, model, since, step.earlier))
 
-    return StreamJob(payments.select(*BEHAVIOUR_FIELDS), apply)
+    habits = RunningTotals(payments.select("card_id"), habit_measures())
+    return StreamJob.with_totals(payments.select(*BEHAVIOUR_FIELDS), apply, habits)

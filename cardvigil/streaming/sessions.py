@@ -1,64 +1,112 @@
-"""Card sessions on the live feed, which a late row can extend or join at any time."""
+"""Card sessions on the live feed, which a late row can extend or join at any time.
+
+Spark's `session_window` can neither count distinct values on a stream nor take back a session once a
+late row has joined it to another. So each batch merges its rows with the stored sessions of the same
+cards. Spark's state store knows when each card first and last used an id, which nearly always tells
+whether it is new to its session. Only where it does not is a session counted again, from its own hours.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardvigil.functions.instants import window_number
+from cardvigil.functions.columns import union_all
+from cardvigil.functions.instants import DAY, HOUR, shifted, window_number
 from cardvigil.operators.validation import valid_transactions, validate_transactions
 from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.ordered import Max, Min
 from cardvigil.primitives.sessions import bucket_spans, with_session_start
-from cardvigil.primitives.skew import HotKeys
-from cardvigil.schemas import TRANSACTION_KEY
+from cardvigil.primitives.skew import salted_join
 from cardvigil.sources.store import Store, Transaction
 from cardvigil.streaming.job import StreamJob
+from cardvigil.streaming.steps import Step
+from cardvigil.streaming.totals import RunningTotals
 
 SESSIONS = "sessions"
-ACTIVITY = "state.activity"
+SIGHTINGS = "state.sightings"
 
-_SESSION = ["card_id", "session_start"]
+_SESSION = ["card_id", "session_start", "session_end"]
+_SIGHTED = ["card_id", "counter", "id"]
+# Each counter of a session, and the column whose distinct values it counts.
+_COUNTERS = {"transactions": "tx_id", "merchants": "merchant_id"}
 
 
 def card_sessions_job(feed: DataFrame, gap: timedelta = timedelta(minutes=2)) -> StreamJob:
-    """The job that keeps a table of each card's stretches of payments at most `gap` apart.
-
-    Spark's `session_window` can neither count distinct values on a stream nor take back a session
-    once a late row has joined it to another. So each batch merges its rows with the stored sessions
-    of the same cards, and recounts only the sessions that it touches.
-    """
-    activity = valid_transactions(validate_transactions(feed)).select(*TRANSACTION_KEY, "merchant_id", "record_ts")
-
-    def apply(rows: DataFrame, changes: Transaction) -> None:
-        changes.append(ACTIVITY, rows.withColumn("bucket", window_number("record_ts", gap)))
-        rows = changes.written(ACTIVITY)
-        spans = bucket_spans(rows, ["card_id"], "record_ts", gap).drop("bucket").withColumn("is_new", F.lit(True))
-        stored = changes.read(SESSIONS, matching=rows.select("card_id"))
-        if stored is not None:
-            spans = spans.union(stored.select(*_SESSION, "session_end", F.lit(False)))
-        touched = materialize(
-            with_session_start(spans, ["card_id"], gap)
-            .withColumn("touched", F.max("is_new").over(Window.partitionBy(_SESSION)))
-            .where("touched")
-        )
-
-        sessions = touched.groupBy(_SESSION).agg(F.max("span_end").alias("session_end"))
-        buckets = F.explode(F.sequence(window_number("session_start", gap), window_number("session_end", gap)))
-        oldest = touched.select(window_number(F.min("session_start"), gap)).scalar()
-        recounted = (
-            HotKeys.of(rows, ["card_id", "bucket"])
-            .join(changes.read(ACTIVITY).where(F.col("bucket") >= oldest), sessions.withColumn("bucket", buckets))
-            .groupBy(sessions.columns)
-            .agg(F.count_distinct("tx_id").alias("transactions"), F.count_distinct("merchant_id").alias("merchants"))
-        )
-        absorbed = touched.where(~F.col("is_new") & (F.col("span_start") != F.col("session_start")))
-        withdrawn = absorbed.select("card_id", F.col("span_start").alias("session_start"))
-        updates = recounted.unionByName(withdrawn, allowMissingColumns=True)
-        changes.upsert(SESSIONS, updates, _SESSION, deleted=F.isnull("session_end"))
-
-    return StreamJob(activity, apply)
+    """The job that keeps a table of each card's stretches of payments at most `gap` apart, by their last day."""
+    labelled = (field for counter, column in _COUNTERS.items() for field in (F.lit(counter), column))
+    ids = F.stack(F.lit(len(_COUNTERS)), *labelled).alias("counter", "id")
+    bucket = window_number("record_ts", gap).alias("bucket")
+    sightings = valid_transactions(validate_transactions(feed)).select("card_id", "record_ts", bucket, ids)
+
+    def apply(step: Step, changes: Transaction) -> None:
+        changes.append(SIGHTINGS, step.rows, by=window_number("record_ts", HOUR))
+        spans = _touched_spans(step.rows, changes, gap)
+        grown = materialize(_grown_sessions(step, spans.where("is_new")))
+        recounted = _recounted(grown.where("in_doubt").select(_SESSION), changes, gap)
+
+        moved = (F.col("span_start") != F.col("session_start")) | (F.col("span_end") != F.col("session_end"))
+        withdrawn = spans.where(~F.col("is_new") & moved).select("card_id", "span_start", "span_end").toDF(*_SESSION)
+        updates = union_all([grown.where("NOT in_doubt").drop("in_doubt"), recounted, withdrawn])
+        changes.upsert(SESSIONS, updates, _SESSION, F.isnull("transactions"), by=window_number("session_end", DAY))
+
+    seen = {"first_seen": Min(F.col("record_ts")), "last_seen": Max(F.col("record_ts"))}
+    return StreamJob.with_totals(sightings, apply, RunningTotals(sightings.select(_SIGHTED), seen))
 
 
 def sustained_sessions(store: Store, min_transactions: int = 5) -> DataFrame:
     """The stored sessions with many distinct transactions. Shorter ones are kept as well, since they may grow."""
     return store.read(SESSIONS).where(F.col("transactions") >= min_transactions)
+
+
+def _touched_spans(rows: DataFrame, changes: Transaction, gap: timedelta) -> DataFrame:
+    """The buckets of new rows and the stored sessions that they touch, each with its session and what that had."""
+    spans = bucket_spans(rows, ["card_id"], "record_ts", gap)
+    spans = spans.withColumns({"is_new": F.lit(True), **dict.fromkeys(_COUNTERS, F.lit(0))})
+    if stored_days := changes.parts(SESSIONS):
+        first_day = rows.agg(window_number(shifted(F.min("record_ts"), -gap), DAY)).first()[0]
+        stored = changes.read(SESSIONS, [day for day in stored_days if int(day) >= first_day], rows.select("card_id"))
+        stored = stored.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
+        spans = union_all([spans, stored.withColumn("is_new", F.lit(False))])
+
+    is_old = ~F.col("is_new")
+    of_session = {
+        "session_end": F.max("span_end"),
+        "touched": F.max("is_new"),
+        "old_sessions": F.count_if(is_old),
+        "old_start": F.min(F.when(is_old, F.col("span_start"))),
+        "old_end": F.max(F.when(is_old, F.col("span_end"))),
+        **{name: F.sum(name) for name in _COUNTERS},
+    }
+    session = Window.partitionBy("card_id", "session_start")
+    totals = {name: total.over(session) for name, total in of_session.items()}
+    return materialize(with_session_start(spans, ["card_id"], gap).withColumns(totals).where("touched"))
+
+
+def _grown_sessions(step: Step, new_spans: DataFrame) -> DataFrame:
+    """Each touched session with its new ids added to its counters, unless it is `in_doubt` which are new."""
+    placed = salted_join(step.rows, new_spans, ["card_id", "bucket"])
+    ids = placed.select(*_SESSION, "counter", "id", "old_sessions", "old_start", "old_end", *_COUNTERS).distinct()
+    known = straddling = F.lit(False)
+    if step.earlier is not None:
+        ids = ids.join(step.earlier, _SIGHTED, "left")
+        first, last, start, end = map(F.col, ("first_seen", "last_seen", "old_start", "old_end"))
+        known = F.coalesce(first.between(start, end) | last.between(start, end), known)
+        straddling = F.coalesce((first < start) & (last > end), straddling)
+    counters = ((F.max(name) + F.count_if((F.col("counter") == name) & ~known)).alias(name) for name in _COUNTERS)
+    return ids.groupBy(_SESSION).agg(*counters, F.bool_or(straddling | (F.col("old_sessions") > 1)).alias("in_doubt"))
+
+
+def _recounted(sessions: DataFrame, changes: Transaction, gap: timedelta) -> DataFrame | None:
+    """The sessions with their counters taken afresh; None if there are none."""
+
+    def each_period(length: timedelta) -> Column:
+        return F.explode(F.sequence(window_number("session_start", length), window_number("session_end", length)))
+
+    hours = {str(hour) for (hour,) in sessions.select(each_period(HOUR)).distinct().collect()}
+    if not hours:
+        return None
+    buckets = sessions.withColumn("bucket", each_period(gap))
+    inside = salted_join(changes.read(SIGHTINGS, hours), buckets, ["card_id", "bucket"])
+    counters = (F.count_if(F.col("counter") == name).alias(name) for name in _COUNTERS)
+    return inside.select(*_SESSION, "counter", "id").distinct().groupBy(_SESSION).agg(*counters)

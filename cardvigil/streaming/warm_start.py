@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame
 from cardvigil.operators.alerts import broken_rules
 from cardvigil.operators.cards import CARD_RULE_FIELDS, snapshot_totals
 from cardvigil.operators.validation import validate_transactions
-from cardvigil.primitives.execution import materialize
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import ORIGIN, POSITION, TRANSACTION_KEY
 from cardvigil.sources.store import Store, Transaction
 from cardvigil.streaming.feed import FeedBatch
 from cardvigil.streaming.job import StreamJob
-from cardvigil.streaming.rules import CARDS, card_history
+from cardvigil.streaming.rules import INITIAL_CARDS, card_history, card_totals
+from cardvigil.streaming.steps import Step
 
 CARD_ALERTS = "card_alerts"
 
@@ -22,18 +22,19 @@ def load_card_snapshot(snapshot: DataFrame, target: str) -> bool:
     Call it before every start: it does nothing and returns false on all but the first.
     """
     store = Store(snapshot.sparkSession, target)
-    if CARDS in store:
+    if store.version:
         return False
     with store.transaction() as changes:
-        changes.upsert(CARDS, snapshot_totals(snapshot), ["card_id"])
+        changes.replace(INITIAL_CARDS, snapshot_totals(snapshot))
     return True
 
 
 def card_alerts_job(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """The job that appends the feed's travel and amount alerts to one typed table."""
 
-    def apply(checked: DataFrame, changes: Transaction) -> None:
-        alerts = broken_rules(card_history(FeedBatch(materialize(checked), changes, rules)), rules)
+    def apply(step: Step, changes: Transaction) -> None:
+        alerts = broken_rules(card_history(FeedBatch(step, changes, rules)), rules)
         changes.append(CARD_ALERTS, alerts.select("type", *POSITION, *TRANSACTION_KEY, "measure"))
 
-    return StreamJob(validate_transactions(feed).select(*ORIGIN, "reason", *CARD_RULE_FIELDS), apply)
+    checked = validate_transactions(feed).select(*ORIGIN, "reason", *CARD_RULE_FIELDS)
+    return StreamJob.with_totals(checked, apply, card_totals(feed))

@@ -49,6 +49,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "merchant_messages": _merchant_log(chance, 120),
         "fraud_reports": _reports(chance, payments),
         "archive_lines": _archive(chance),
+        "terminal_tickets": _tickets(chance, payments),
     }
 
 
@@ -133,6 +134,22 @@ def _reports(chance: random.Random, payments: list[dict]) -> list[dict]:
     return reports + reports[:10]
 
 
+def _tickets(chance: random.Random, payments: list[dict]) -> list[dict]:
+    tickets = []
+    for number, row in enumerate(chance.sample(payments, 120)):
+        start, minutes = row["record_ts"].replace(second=0, microsecond=0), chance.choice([None, -3, 0, 0, 1, 4, 30])
+        tickets.append(
+            {
+                "ticket_id": number,
+                "merchant_id": chance.choice([row["merchant_id"]] * 9 + ["nobody"]),
+                "symptom": chance.choice(["declines"] * 4 + ["Declines", "printer", "", None]),
+                "fault_from": start,
+                "fault_to": None if minutes is None else start + timedelta(minutes=minutes),
+            }
+        )
+    return tickets + tickets[:15]
+
+
 def _archive(chance: random.Random) -> list[dict]:
     logs = {
         "pay.transactions.jsonl": _feed(chance, 250),

@@ -22,6 +22,7 @@ TABLES = {
     "merchant_messages": schemas.MESSAGE,
     "payments": schemas.PAYMENT,
     "fraud_reports": schemas.FRAUD_REPORT,
+    "terminal_tickets": schemas.TERMINAL_TICKET,
     "archive_lines": schemas.ARCHIVE_LINE,
 }
 

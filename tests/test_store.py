@@ -67,6 +67,7 @@ def test_upserts_survive_rewrites_and_a_run_clears_only_its_own_files(spark, tmp
     with Store(spark, tmp_path).transaction() as changes:
         changes.upsert("t", numbers(spark, 0, 99).withColumn("step", F.lit(0)), ["id"])
 
+    store_module._own_folders.remove(f"{tmp_path}/commit-0000000001/t")
     store, expected = Store(spark, tmp_path), {0: 0, 99: 0}
     for step in range(1, 7):
         written, removed = step % 3, (step + 1) % 3
@@ -80,6 +81,31 @@ def test_upserts_survive_rewrites_and_a_run_clears_only_its_own_files(spark, tmp
     assert sorted(int(path.parent.name[-1]) for path in tmp_path.glob("commit-*/t")) == [1, 4, 5, 6, 7]
 
 
+def test_parts_are_read_and_rewritten_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "UPSERTS_BETWEEN_REWRITES", 1)
+    store = Store(spark, tmp_path)
+    for written in ([1, 2, 3, 4], [-1], [5, -2]):
+        with store.transaction() as changes:
+            rows = numbers(spark, *written).selectExpr("abs(id) AS id", "id < 0 AS gone")
+            changes.upsert("t", rows, ["id"], deleted=F.col("gone"), by=F.col("id") % 2)
+    assert (values_of(store.read("t"), "id"), values_of(store.read("t", ["1"]), "id")) == ([3, 4, 5], [3, 5])
+    assert {part: len(folders) for part, folders in store.folders_by_part("t").items()} == {"0": 2, "1": 1}
+    assert store.superseded() == [f"{tmp_path}/commit-000000000{version}/t/part=1" for version in (1, 2)]
+
+
+def test_reading_an_upserted_table_sorts_only_the_changes(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    store = Store(session, tmp_path)
+    for _ in range(2):
+        with store.transaction() as changes:
+            changes.upsert("t", numbers(session, 1), ["id"])
+    store.read("t").explain()
+    changed, first_write = capsys.readouterr().out.split("LeftAnti")
+    assert "Window" in changed and "commit-0000000001" not in changed
+    assert "Window" not in first_write and "commit-0000000001" in first_write
+
+
 def test_an_unknown_table_is_named_in_the_error(spark, tmp_path):
     with pytest.raises(LookupError, match="no table 'a'"):
         Store(spark, tmp_path).read("a")

@@ -1,7 +1,8 @@
 """Live jobs give the same results however their input is cut, and whenever they are stopped."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -24,11 +25,10 @@ from cardvigil.plans.targets import fresh_target
 from cardvigil.rules import ALERT_TYPES, Rules
 from cardvigil.schemas import MERCHANT_DETAILS
 from cardvigil.sources.landing import LandingFolder, cut_log, end_offsets, even_cuts
-from cardvigil.sources.store import Store
+from cardvigil.sources.store import Store, Transaction
 from cardvigil.sources.tables import read_feed, read_fraud_reports, read_merchant_log, read_payments
 from cardvigil.streaming import aggregates, directory, ingest, reports, rules, sessions, warm_start
 from cardvigil.streaming.broker import start_monitor_on_records
-from cardvigil.streaming.feed import any_message_from
 from cardvigil.streaming.job import StreamJob
 from cardvigil.streaming.monitor import monitor_job, start_monitor
 from tests.support import sequential
@@ -120,7 +120,7 @@ def test_restarts_and_a_crash_change_nothing(drill_name, drilled, awkward_dir):
 @pytest.fixture(scope="module")
 def monitored(spark, awkward_dir):
     feed = read_feed(spark, awkward_dir)
-    return drill(partial(monitor_job, rules=OTHER_RULES, backlog=end_offsets(feed)), stretches(feed))
+    return drill(partial(monitor_job, rules=OTHER_RULES, announced=end_offsets(feed).copy), stretches(feed))
 
 
 def test_the_monitor_writes_and_counts_what_a_loop_over_the_messages_does(monitored):
@@ -135,7 +135,7 @@ def test_the_monitor_writes_and_counts_what_a_loop_over_the_messages_does(monito
 def test_the_monitor_keeps_ids_and_windows_of_only_the_last_minutes(monitored):
     assert monitored.read(rules.RECENT_IDS).count() < 30
     for table in (rules.VELOCITY_WINDOWS, rules.MERCHANT_WINDOWS):
-        assert monitored.read(table).where("NOT closed").count() < 30
+        assert monitored.read(table).where(f"stage = '{rules.OPEN}'").count() < 30
 
 
 def test_a_running_monitor_writes_keyed_json_and_can_be_read_meanwhile(spark, tmp_path):
@@ -153,7 +153,7 @@ def test_a_running_monitor_writes_keyed_json_and_can_be_read_meanwhile(spark, tm
         store = open_namespace(spark, tmp_path, "team")
         assert alert_counters(store) == {"big_ticket": 1, "impossible_travel": 1}
         feed.deliver(second)
-        while store.refresh().version < 2:
+        while store.refresh().notes["messages"] < len(spree + others):
             query.processAllAvailable()
     finally:
         query.stop()
@@ -202,18 +202,72 @@ def test_a_changing_directory_gives_the_same_windows_with_entries_that_once_exis
     assert_same_rows(windows, with_final_entries)
 
 
-@pytest.mark.parametrize("known_partitions, volumes", [(2, [2]), (0, [1])])
-def test_a_partition_that_starts_late_never_reopens_a_window(spark, known_partitions, volumes):
-    feed = feed_of(spark, [payment(second, log_partition=partition) for partition in (0, 1) for second in (0, 600)])
-    job = partial(monitor_job, outputs=[MERCHANT_STATISTICS], backlog=any_message_from(known_partitions))
-    store = run_in_deliveries(job, cut_log(feed, [1]))
-    assert values_of(read_output(store, MERCHANT_STATISTICS), "volume") == volumes
+def test_windows_wait_for_an_expected_partition_that_has_sent_only_invalid_messages(spark):
+    payments = [payment(second, log_partition=partition) for partition in (0, 1) for second in (0, 600)]
+    feed = feed_of(spark, [payment(amount=0.0, log_partition=1), *payments])
+    store = run_in_deliveries(partial(monitor_job, outputs=[MERCHANT_STATISTICS], partitions=2), cut_log(feed, [2]))
+    assert values_of(read_output(store, MERCHANT_STATISTICS), "volume") == [2]
 
 
-def test_a_burst_waits_for_a_partition_whose_backlog_is_unread(spark):
-    feed = feed_of(spark, [payment(second, log_partition=part) for part in (0, 1) for second in (0, 1, 2, 600)])
-    job = partial(monitor_job, outputs=[VELOCITY_ALERTS], backlog=end_offsets(feed))
-    assert values_of(read_output(run_in_deliveries(job, cut_log(feed, [3])), VELOCITY_ALERTS), "count") == [6]
+def test_payments_of_an_unforeseen_partition_are_reported_and_no_window_is_published_twice(spark):
+    seconds = 0, 1, 2, 3, 4, 600, 1200
+    feed = feed_of(spark, [payment(second, log_partition=partition) for partition in (0, 1) for second in seconds])
+    job = partial(monitor_job, outputs=[VELOCITY_ALERTS, MERCHANT_STATISTICS])
+    store = run_in_deliveries(job, cut_log(feed, [5, 6]))
+
+    assert values_of(read_output(store, VELOCITY_ALERTS), "count") == [5]
+    assert values_of(read_output(store, MERCHANT_STATISTICS), "volume") == [1, 5]
+    bursts, windows = (store.read(table) for table in rules.UNFORESEEN.values())
+    assert values_of(bursts, *bursts.columns) == [("card", at(0), 5)]
+    assert values_of(windows, *windows.columns) == [("shop", at(0), 5), ("shop", at(600), 1)]
+    assert [store.notes[table] for table in rules.UNFORESEEN.values()] == [5, 6]
+
+
+def test_card_totals_survive_a_crash_before_the_commit_when_more_input_is_waiting(spark, tmp_path):
+    feed, places = LandingFolder(spark, tmp_path / "feed"), (tmp_path / "target", tmp_path / "progress")
+    amounts = [10.0, 10.0, 40.0, 20.0, 20.0, 300.0, 1000.0]
+    deliveries = cut_log(feed_of(spark, [payment(amount=amount) for amount in amounts]), [2, 5])
+    job = warm_start.card_alerts_job(feed.stream())
+
+    def die(step, changes):
+        raise RuntimeError("power cut")
+
+    feed.deliver(deliveries[0])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(job, apply=die).start(*places, step_rows=2).awaitTermination()
+    for delivery in deliveries[1:]:
+        feed.deliver(delivery)
+        job.start(*places).awaitTermination()
+    assert values_of(Store(spark, places[0]).read(warm_start.CARD_ALERTS), "measure") == [15.0, 15.0]
+
+
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The table and parts of each read inside a transaction, per target folder."""
+    reads, read = defaultdict(list), Transaction.read
+
+    def recorded(changes, table, parts=None, matching=None):
+        reads[changes.store.root.path].append((table, None if parts is None else len(parts)))
+        return read(changes, table, parts, matching)
+
+    monkeypatch.setattr(Transaction, "read", recorded)
+    return reads
+
+
+def test_daily_totals_read_only_the_days_of_a_batch(spark, parts_read):
+    feed = feed_of(spark, [payment(86_400 * day) for day in (0, 1, 2, 1)])
+    store = run_in_deliveries(aggregates.daily_totals_job, cut_log(feed, [2]))
+    assert parts_read[store.root.path][-1] == (aggregates.DAILY_TOTALS, 1)
+    assert values_of(store.read(aggregates.DAILY_TOTALS), "approved") == [1, 1, 2]
+
+
+def test_a_growing_session_reads_no_past_and_joined_ones_only_their_own_hour(spark, parts_read):
+    seconds = -200_000, 0, 200, 300, 100
+    feed = feed_of(spark, [payment(second, tx_id=f"tx-{second % 300}") for second in seconds])
+    store = run_in_deliveries(sessions.card_sessions_job, cut_log(feed, [2, 3]))
+    assert parts_read[store.root.path] == [(sessions.SESSIONS, 1), (sessions.SESSIONS, 1), (sessions.SIGHTINGS, 1)]
+    found = values_of(sessions.sustained_sessions(store, 2), "session_start", "session_end", "transactions")
+    assert found == [(at(0), at(300), 3)]
 
 
 def test_a_crash_before_the_commit_shows_nothing_and_loses_nothing(spark, tmp_path):
