@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from cardvigil.jobs import archive
+from cardvigil.jobs.compaction import compact_outputs
 from cardvigil.jobs.monitor import run_monitor
 from cardvigil.jobs.outputs import alert_counters, namespace_folder, open_namespace
 from cardvigil.operators.cards import card_snapshot
@@ -16,10 +17,10 @@ from cardvigil.plans.catalog import all_queries
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import PAYMENT
 from cardvigil.session import get_session
+from cardvigil.sources.archive import write_topic_archive
 from cardvigil.sources.store import Store
 from cardvigil.sources.tables import read_messages, read_table
 from cardvigil.streaming.broker import start_monitor_on_kafka
-from cardvigil.streaming.feed import any_message_from
 from cardvigil.streaming.monitor import start_monitor
 from cardvigil.streaming.warm_start import load_card_snapshot
 
@@ -44,14 +45,14 @@ def monitor(options: argparse.Namespace) -> None:
     """Run the live monitor until it has caught up or, with --interval, until it is stopped."""
     spark = _session(options)
     places = options.source, options.merchants, options.target, options.namespace, options.progress
-    settings = {"rules": _rules(options), "interval": options.interval, "backlog": any_message_from(options.partitions)}
+    settings = {"rules": _rules(options), "interval": options.interval, "partitions": options.partitions}
     if options.history:
         snapshot = card_snapshot(read_table(spark, options.history, PAYMENT))
         load_card_snapshot(snapshot, namespace_folder(options.target, options.namespace))
     if options.kafka:
         query = start_monitor_on_kafka(spark, options.kafka, *places, **settings, max_batch_rows=options.max_batch_rows)
     else:
-        query = start_monitor(spark, *places, **settings)
+        query = start_monitor(spark, *places, **settings, step_rows=options.max_batch_rows)
     query.awaitTermination()
     _print_counters(open_namespace(spark, options.target, options.namespace))
 
@@ -77,6 +78,19 @@ def replay(options: argparse.Namespace) -> None:
         print(json.dumps(counts.asDict() | {"log": log}))
 
 
+def freeze(options: argparse.Namespace) -> None:
+    """Write the two logs as dumps that replay and backfill can read, and print the earlier ones set aside."""
+    paths = {archive.TRANSACTION_TOPIC: options.source, archive.MERCHANT_TOPIC: options.merchants}
+    logs = {topic: read_messages(_session(options), path) for topic, path in paths.items()}
+    print(json.dumps({"superseded": write_topic_archive(logs, options.dumps)}))
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Merge the small output files of a stopped monitor, and print the folders that may be removed."""
+    store = compact_outputs(_session(options), options.target, options.namespace)
+    print(json.dumps({"commit": store.version, "superseded": store.superseded()}))
+
+
 def summary(options: argparse.Namespace) -> None:
     """Print the number of alerts per type. Safe while the monitor is running."""
     _print_counters(open_namespace(_session(options), options.target, options.namespace))
@@ -121,15 +135,17 @@ def _parser() -> argparse.ArgumentParser:
 
     live = add(monitor, "source", "merchants", "target", "namespace", "progress", rules=True)
     live.add_argument("--interval", help='time between micro-batches, like "10 seconds"')
-    live.add_argument("--partitions", type=int, default=0, help="close no window until this many have been heard from")
+    live.add_argument("--partitions", type=int, default=0, help="close no window until this many have valid messages")
     live.add_argument("--history", help="stored payments that give the cards a past; read on the first start only")
     live.add_argument("--kafka", metavar="SERVERS", help="take --source and --merchants as topics on these brokers")
-    live.add_argument("--max-batch-rows", type=int, help="with --kafka, the most transactions in one micro-batch")
+    live.add_argument("--max-batch-rows", type=int, help="the most transactions in one commit; bounds a catch-up")
     add(batch, "source", "merchants", "target", "namespace", rules=True)
     from_dumps = add(backfill, "dumps", "target", "namespace", rules=True)
     from_dumps.add_argument("--transaction-topic", default=archive.TRANSACTION_TOPIC)
     from_dumps.add_argument("--merchant-topic", default=archive.MERCHANT_TOPIC)
     add(replay, "dumps", "target")
+    add(freeze, "source", "merchants", "dumps")
+    add(compact, "target", "namespace")
     add(summary, "target", "namespace")
     add(status, "target", "namespace")
     one = add(query, "data")

@@ -1,5 +1,6 @@
 """Jobs that start from a folder of log dumps."""
 
+from datetime import timedelta
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,21 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import union_all
 from cardvigil.jobs.monitor import write_outputs
 from cardvigil.jobs.outputs import open_namespace
-from cardvigil.operators.replay import archived_messages, malformed_lines, merge_topics, topic_message_counts
+from cardvigil.operators.replay import (
+    archived_messages,
+    is_datable,
+    malformed_lines,
+    merge_topics,
+    topic_message_counts,
+    undatable_lines,
+)
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import MESSAGE_COLUMNS
 from cardvigil.sources.archive import archived_topics, read_topic_archive
-from cardvigil.sources.store import Store, publish
+from cardvigil.sources.store import Store, Transaction
 
 MALFORMED_LINES = "lines.quarantine"
+UNDATABLE_LINES = "lines.undatable"
 TOPIC_COUNTS = "topic_counts"
 TRANSACTION_TOPIC = "pay.transactions"
 MERCHANT_TOPIC = "pay.merchants"
@@ -29,13 +38,16 @@ def replay_archive(spark: SparkSession, folder: str, target: str) -> Store:
     """Write the dumps as one keyed message log per topic, with a report of counts and the malformed lines.
 
     Messages keep their original timestamps, and `replay_no` gives their order across all topics.
+    One whose time no timestamp can hold is set aside too, and counted as `undatable`.
     """
-    topics = archived_topics(spark, folder)
+    store, topics = Store(spark, target), archived_topics(spark, folder)
     archive = read_topic_archive(spark, folder)
-    merged = merge_topics(archive)
-    logs = {log_table(topic): merged.where(F.col("topic") == topic) for topic in topics}
-    reports = {MALFORMED_LINES: malformed_lines(archive), TOPIC_COUNTS: topic_message_counts(archive)}
-    return publish(target, logs | reports, topics=topics)
+    with store.transaction() as changes:
+        _report(archive, topics, changes)
+        merged = merge_topics(archive)
+        for topic in topics:
+            changes.replace(log_table(topic), merged.where(F.col("topic") == topic))
+    return store
 
 
 def read_replayed(store: Store) -> DataFrame:
@@ -56,12 +68,20 @@ def backfill_archive(
     store = open_namespace(spark, target, namespace)
     topics = archived_topics(spark, folder)
     archive = read_topic_archive(spark, folder)
+    # The rules add windows and waiting times to a timestamp, which must not overflow.
+    margin = 2 * max(rules.window_sizes) + rules.grace
 
     def log(topic: str) -> DataFrame:
-        return archived_messages(archive).where(F.col("topic") == topic).select(*MESSAGE_COLUMNS)
+        return archived_messages(archive.where(is_datable(margin) & (F.col("topic") == topic))).select(*MESSAGE_COLUMNS)
 
     with store.transaction() as changes:
-        changes.notes["topics"] = topics
-        changes.replace(MALFORMED_LINES, malformed_lines(archive))
+        _report(archive, topics, changes, margin)
         write_outputs(log(transaction_topic), log(merchant_topic), changes, rules)
     return store
+
+
+def _report(archive: DataFrame, topics: list[str], changes: Transaction, margin: timedelta = timedelta(0)) -> None:
+    changes.notes["topics"] = topics
+    changes.replace(MALFORMED_LINES, malformed_lines(archive))
+    changes.replace(UNDATABLE_LINES, undatable_lines(archive, margin))
+    changes.replace(TOPIC_COUNTS, topic_message_counts(archive, undatable=~F.col("malformed") & ~is_datable(margin)))

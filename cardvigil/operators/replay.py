@@ -1,25 +1,30 @@
 """Turns the lines of an archive back into keyed messages, in the order in which they were sent."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import union_all
-from cardvigil.primitives.execution import materialize
-from cardvigil.primitives.ordered import Max, OrderedGroups, Sum
+from cardvigil.functions.instants import micros
+from cardvigil.primitives.ordered import with_row_numbers
 from cardvigil.sources.archive import DUMP_SUFFIX
 
-# Beyond this, an instant in milliseconds leaves no room in a timestamp for its window.
-_MAX_TS_MS = 9 * 10**15
+
+def is_datable(margin: timedelta = timedelta(0)) -> Column:
+    """Whether a line is readable and a timestamp can hold its time, with `margin` to spare on either side."""
+    limit = (2**63 - 1 - micros(margin)) // 1000
+    return ~F.col("malformed") & F.col("ts_ms").between(-limit, limit)
 
 
-def archived_messages(archive: DataFrame) -> DataFrame:
-    """The readable lines as messages of a one-partition log per topic. A null key becomes empty."""
-    in_range = F.least(F.greatest("ts_ms", F.lit(-_MAX_TS_MS)), F.lit(_MAX_TS_MS))
-    return archive.where(~F.col("malformed")).select(
+def archived_messages(lines: DataFrame, *extra: str) -> DataFrame:
+    """Datable lines as messages of a one-partition log per topic, with their own time. A null key becomes empty."""
+    return lines.select(
+        *extra,
         "topic",
         F.coalesce("msg_key", F.lit("")).alias("msg_key"),
         "msg_value",
-        F.timestamp_millis(in_range).alias("record_ts"),
+        F.timestamp_millis("ts_ms").alias("record_ts"),
         F.lit(0).alias("log_partition"),
         F.col("line_no").alias("log_offset"),
     )
@@ -31,24 +36,15 @@ def merge_topics(archive: DataFrame) -> DataFrame:
     A message cannot leave before the ones ahead of it in its dump, so it is due at the largest time
     up to its line. Sorting by that time is the same as always taking the earliest head of a dump.
     """
-    places = archive.where(~F.col("malformed")).select("topic", F.col("line_no").alias("log_offset"), "ts_ms")
-    total = places.count()
-    dumps = OrderedGroups.of(places, ["topic"], ["log_offset"], total)
-    due = materialize(
-        dumps.accumulate(places, {"held_until": Max(F.col("ts_ms"))}).select(
-            "topic",
-            "log_offset",
-            F.lit(0).alias("sequence"),
-            F.greatest("held_until", "ts_ms").alias("due"),
-            F.concat("topic", F.lit(DUMP_SUFFIX)).alias("file_name"),
-        )
-    )
-    sequence = OrderedGroups.of(due, ["sequence"], ["due", "file_name", "log_offset"], total)
-    numbers = sequence.accumulate(due, {"sent": Sum(F.lit(1))}).select(
-        "topic", "log_offset", (F.zeroifnull("sent") + 1).alias("replay_no")
-    )
-    messages = archived_messages(archive)
-    return messages.join(materialize(numbers), ["topic", "log_offset"]).select("replay_no", *messages.columns)
+    messages = archived_messages(archive.where(is_datable()), "latest_ts_ms")
+    order = "latest_ts_ms", F.concat("topic", F.lit(DUMP_SUFFIX)), "log_offset"
+    return with_row_numbers(messages, order, "replay_no").drop("latest_ts_ms")
+
+
+def undatable_lines(archive: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """The readable lines that are not `is_datable`, such as those stamped in nanoseconds."""
+    lines = archive.where(~F.col("malformed") & ~is_datable(margin))
+    return lines.select("topic", "line_no", "msg_key", "msg_value", "ts_ms")
 
 
 def malformed_lines(archive: DataFrame) -> DataFrame:
@@ -56,8 +52,9 @@ def malformed_lines(archive: DataFrame) -> DataFrame:
     return archive.where("malformed").select("topic", "line_no", "raw")
 
 
-def topic_message_counts(archive: DataFrame) -> DataFrame:
-    """Messages and malformed lines per topic, and always a total row whose topic is null."""
-    counts = {"messages": F.count_if(~F.col("malformed")), "malformed_lines": F.count_if("malformed")}
+def topic_message_counts(archive: DataFrame, **conditions: Column) -> DataFrame:
+    """Messages, malformed lines and the lines that meet each condition, per topic and in a total row without one."""
+    conditions = {"messages": ~F.col("malformed"), "malformed_lines": F.col("malformed"), **conditions}
+    counts = {name: F.count_if(condition) for name, condition in conditions.items()}
     topics = archive.groupBy("topic").agg(*(count.alias(name) for name, count in counts.items()))
     return union_all([topics, topics.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))])

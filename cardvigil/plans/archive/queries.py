@@ -1,18 +1,26 @@
-"""Each query restores the archived dumps as text files, and runs one job on that folder."""
+"""Each query writes a folder of dumps as text files, and runs one job on it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardvigil.jobs.archive import backfill_archive, read_replayed, replay_archive
+from cardvigil.jobs.archive import MERCHANT_TOPIC, TRANSACTION_TOPIC, backfill_archive, read_replayed, replay_archive
 from cardvigil.jobs.outputs import read_alerts
 from cardvigil.operators import replay
 from cardvigil.plans.targets import NAMESPACE, fresh_target
 from cardvigil.sources import archive
-from cardvigil.sources.tables import read_archive_lines
+from cardvigil.sources.tables import read_archive_lines, read_feed, read_merchant_log
 
 
 def read_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the dumps that is not blank, with its topic and line number."""
-    return archive.read_topic_archive(spark, _dump_folder(spark, data_dir)).drop("raw")
+    return archive.read_topic_archive(spark, _dump_folder(spark, data_dir)).drop("raw", "latest_ts_ms")
+
+
+def write_topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freeze the feed and the merchant log as dumps, and read those back."""
+    logs = {TRANSACTION_TOPIC: read_feed(spark, data_dir), MERCHANT_TOPIC: read_merchant_log(spark, data_dir)}
+    folder = fresh_target(spark)
+    archive.write_topic_archive(logs, folder)
+    return archive.read_topic_archive(spark, folder).drop("raw", "latest_ts_ms")
 
 
 def topic_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

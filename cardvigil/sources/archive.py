@@ -4,6 +4,9 @@ A dump is a text file, or a folder of text parts that follow each other in the o
 names, which is how Spark writes one.
 """
 
+import uuid
+from collections.abc import Mapping
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import cached_expression, union_all, with_computed_once
 from cardvigil.functions.json_fields import is_string, read_tokens, text_of, was_read
-from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.schemas import ARRIVAL
 from cardvigil.sources.folders import Location
 
 DUMP_SUFFIX = ".jsonl"
@@ -21,8 +25,9 @@ LINE_FIELDS = ("key", "value", "ts_ms")
 _RESTORED_PREFIX = "file_name="
 
 # Spark's JSON parser ignores whatever follows the first object. This field is inserted before a
-# line's last brace, so it is seen only if that brace is the one that closes the first object.
-_LINE_END = "_end_of_line"
+# line's last brace, so it is seen only if that brace is the one that closes the first object. Its
+# name is random, so that no line can bring the field along.
+_LINE_END = f"_end_{uuid.uuid4().hex}"
 
 _SPLIT = ["topic", "part", "split_start"]
 _LINE = "topic string, part string, split_start bigint, line_id bigint, line string"
@@ -37,6 +42,31 @@ def restore_dumps(lines: DataFrame, folder: str) -> None:
     in_order.select("file_name", F.coalesce(text, "line_text")).write.partitionBy("file_name").text(folder)
 
 
+def write_topic_archive(logs: Mapping[str, DataFrame], folder: str) -> list[str]:
+    """Write each topic's log as its dump, one line per message in arrival order. Null keys and values are left out.
+
+    A dump appears whole or not at all. An earlier one of the same topic is set aside under a name
+    that readers skip, and those paths are returned for the site's retention policy.
+    """
+    if odd := [topic for topic in logs if not topic or "/" in topic or topic.startswith((".", "_"))]:
+        raise ValueError(f"a topic must be a plain file name, unlike {odd}")
+    spark = next(iter(logs.values())).sparkSession
+    archive = Location(spark.sparkContext, folder)
+    fields = zip((F.col("msg_key"), F.col("msg_value"), F.unix_millis("record_ts")), LINE_FIELDS)
+    line = F.to_json(F.struct(*(value.alias(name) for value, name in fields)), {"ignoreNullFields": "true"})
+
+    def write(topic: str) -> str | None:
+        incoming, dump, set_aside = archive.unique_child("_incoming"), archive / f"{topic}{DUMP_SUFFIX}", None
+        logs[topic].orderBy(*ARRIVAL).select(line).write.text(incoming.path)
+        if dump.exists():
+            set_aside = archive.unique_child(f"_superseded-{topic}")
+            dump.rename_to(set_aside)
+        incoming.rename_to(dump)
+        return set_aside and set_aside.path
+
+    return [path for path in concurrently(spark, (partial(write, topic) for topic in logs)) if path]
+
+
 def archived_topics(spark: SparkSession, folder: str) -> list[str]:
     """The topics that have a dump in the folder. It is an error if there is none."""
     topics = list(_dumps(spark, folder))
@@ -52,25 +82,31 @@ def read_topic_archive(spark: SparkSession, folder: str) -> DataFrame:
     and an integer time, each where present. Malformed lines keep their text in `raw`. An absent
     value reads as the empty text and an absent time as 0.
 
-    Line numbers come from the line count of each file split, so the lines are never sorted.
+    `latest_ts_ms` is the largest time in the dump up to the line. It and the line number carry over
+    from one small summary per file split, so only a reader of that column sorts any lines.
     """
     lines = materialize(_scan(spark, folder))
     along_dump = Window.partitionBy("topic").orderBy(F.length("part"), "part", "split_start")
-    shifts = (
+    splits = (
         lines.groupBy(_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select(*_SPLIT, (F.sum("lines").over(along_dump) - F.col("last_id")).alias("id_to_number"))
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"), F.max("ts_ms").alias("latest"))
+        .select(
+            *_SPLIT,
+            (F.sum("lines").over(along_dump) - F.col("last_id")).alias("id_to_number"),
+            F.max("latest").over(along_dump.rowsBetween(Window.unboundedPreceding, -1)).alias("latest_before"),
+        )
     )
+    latest = F.greatest("latest_before", F.max("ts_ms").over(Window.partitionBy(_SPLIT).orderBy("line_id")))
     return (
         lines.where(~F.col("blank"))
-        .join(materialize(shifts), _SPLIT)
-        .withColumn("line_no", F.col("line_id") + F.col("id_to_number"))
-        .select("topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed", "raw")
+        .join(materialize(splits), _SPLIT)
+        .withColumns({"line_no": F.col("line_id") + F.col("id_to_number"), "latest_ts_ms": latest})
+        .select("topic", "line_no", "msg_key", "msg_value", "ts_ms", "malformed", "raw", "latest_ts_ms")
     )
 
 
 def read_unnumbered_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_topic_archive` without `line_no`, which takes only a single pass."""
+    """`read_topic_archive` without `line_no` and `latest_ts_ms`, which takes only a single pass."""
     lines = _scan(spark, folder).where(~F.col("blank"))
     return lines.select("topic", "msg_key", "msg_value", "ts_ms", "malformed", "raw")
 

@@ -5,13 +5,22 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cardvigil.jobs.archive import MALFORMED_LINES, TOPIC_COUNTS, log_table, read_replayed, replay_archive
-from cardvigil.primitives.execution import SLICE_ROWS_SETTING
+from cardvigil.jobs.archive import (
+    MALFORMED_LINES,
+    TOPIC_COUNTS,
+    UNDATABLE_LINES,
+    backfill_archive,
+    log_table,
+    read_replayed,
+    replay_archive,
+)
+from cardvigil.jobs.outputs import alert_counters
 from cardvigil.schemas import ARCHIVE_LINE
-from cardvigil.sources.archive import read_topic_archive, restore_dumps
+from cardvigil.sources.archive import read_topic_archive, restore_dumps, write_topic_archive
 from tests.support.results import values_of
-from tests.support.rows import frame
+from tests.support.rows import START, frame, message, messages_frame, payload, payment
 
 MALFORMED = (None, None, None, True)
 LINES = [
@@ -27,6 +36,7 @@ LINES = [
     ('{"ts_ms": 5.0}', MALFORMED),
     ('{"key": "k",}', MALFORMED),
     ('{"key": "k"} {"key": "k"}', MALFORMED),
+    ('{"key": "k", "_end_of_line": 1} {"key": "z"}', MALFORMED),
     ('{"key": "k"}}', MALFORMED),
     ('{"key": "k}', MALFORMED),
     ("[]", MALFORMED),
@@ -58,7 +68,7 @@ def test_dumps_in_many_splits_are_merged_like_sorted_runs(spark, tmp_path):
         dumps.append([(time, topic, number) for number, time in enumerate(times, start=1)])
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "900")
-    session.conf.set(SLICE_ROWS_SETTING, "40")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     store = replay_archive(session, folder, tmp_path / "logs")
 
@@ -70,6 +80,32 @@ def test_dumps_in_many_splits_are_merged_like_sorted_runs(spark, tmp_path):
     assert values_of(store.read(TOPIC_COUNTS).where("topic IS NULL"), "messages", "malformed_lines") == [(900, 3)]
 
 
+def test_times_are_kept_as_far_as_a_timestamp_reaches_and_set_aside_beyond(spark, tmp_path):
+    declined, last, nanoseconds = json.dumps(payload(payment(status="DECLINED"))), 2**63 // 1000, 17 * 10**17
+    lines = (json.dumps({"key": "card", "value": declined, "ts_ms": time}) for time in (91 * 10**14, last, nanoseconds))
+    (tmp_path / "pay.transactions.jsonl").write_text("\n".join(lines))
+
+    replayed = replay_archive(spark, tmp_path, tmp_path / "logs")
+    assert values_of(read_replayed(replayed), F.unix_millis("record_ts")) == [91 * 10**14, last]
+    assert values_of(replayed.read(UNDATABLE_LINES), "line_no", "ts_ms") == [(3, nanoseconds)]
+    assert values_of(replayed.read(TOPIC_COUNTS), "messages", "undatable") == [(3, 1), (3, 1)]
+
+    backfilled = backfill_archive(spark, tmp_path, tmp_path / "out", "team")
+    assert values_of(backfilled.read(UNDATABLE_LINES), "line_no") == [2, 3]
+    assert alert_counters(backfilled) == {"merchant_outage": 1}
+
+
+def test_written_dumps_keep_every_character_and_a_rerun_replaces_them(spark, tmp_path):
+    assert write_topic_archive({"log": messages_frame(spark, [message("old", "old")])}, tmp_path) == []
+    text = '\ufeff"a"\r\n\\ \x00\u2028\U0001f4b3'
+    log = messages_frame(spark, [message(text, text, 0.0019), message("", None, -5), message(None, "12")])
+    assert len(write_topic_archive({"log": log}, tmp_path)) == 1
+
+    start = round(START.timestamp() * 1000)
+    read = values_of(read_topic_archive(spark, tmp_path), "line_no", "msg_key", "msg_value", "ts_ms")
+    assert read == [(1, text, text, start + 1), (2, "", "", start - 5000), (3, None, "12", start)]
+
+
 def test_a_missing_folder_and_a_hidden_dump_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         read_topic_archive(spark, tmp_path / "missing")

@@ -56,6 +56,13 @@ def test_dumps_are_replayed_and_backfilled(spark, run, tmp_path):
     assert counters == ['{"merchant_outage": 1}']
 
 
+def test_frozen_logs_can_be_backfilled_and_the_outputs_compacted(run, logs, tmp_path):
+    place = {"target": tmp_path / "out", "namespace": "team"}
+    assert run("freeze", **logs, dumps=tmp_path / "dumps") == ['{"superseded": []}']
+    assert run("backfill", dumps=tmp_path / "dumps", **place) == ['{"merchant_outage": 1}']
+    assert json.loads(*run("compact", **place)) == {"commit": 1, "superseded": []}
+
+
 def test_queries_are_listed_and_exported(spark, run, logs, tmp_path):
     assert "valid_transactions: The valid messages as a typed table." in run("queries")
     run("query", "valid_transactions", data=tmp_path, output=tmp_path / "valid", format="json")
