@@ -24,6 +24,10 @@ LON_OUT_OF_RANGE = "lon hors bornes"
 BAD_TIMESTAMP = "timestamp non ISO-8601"
 
 _FIELD_TYPES = {name: "double" if name in NUMERIC_FIELDS else "string" for name in TRANSACTION_FIELDS}
+_TEXT_FIELDS = [name for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS]
+
+# The one integer that the JSON parser does not give back as it was written.
+_MINUS_ZERO_AS_TEXT = rf'("(?:{"|".join(_TEXT_FIELDS)})"\s*+:\s*+)-0(?=\s*+[,}}])'
 
 
 def validate_transactions(messages: DataFrame) -> DataFrame:
@@ -77,9 +81,10 @@ def dead_letters(checked: DataFrame) -> DataFrame:
 @cached_expression
 def _second_look() -> Column:
     fields = _fields()
-    texts = (fields[name] for name in TRANSACTION_FIELDS if name not in NUMERIC_FIELDS)
-    in_doubt = any_of([~was_read(F.col("record")), *map(F.isnull, fields.values()), *map(is_container, texts)])
-    return F.when(in_doubt, record_of(read_tokens(F.col("msg_value"), TRANSACTION_FIELDS))).otherwise(F.col("record"))
+    respelt = (is_container(fields[name]) | (fields[name] == "0") for name in _TEXT_FIELDS)
+    in_doubt = any_of([~was_read(F.col("record")), *map(F.isnull, fields.values()), *respelt])
+    tokens = read_tokens(F.regexp_replace("msg_value", _MINUS_ZERO_AS_TEXT, '$1"-0"'), TRANSACTION_FIELDS)
+    return F.when(in_doubt, record_of(tokens)).otherwise(F.col("record"))
 
 
 @cached_expression

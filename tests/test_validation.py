@@ -27,6 +27,9 @@ REASONS = [
     ("card", text() + " trailing text", None),
     ("card", '{"amount": "wrong at first", ' + text()[1:], None),
     ("7", text(card_id="7"), None),
+    ("-0", text(card_id="-0", lat="-0"), None),
+    ("0", text(card_id="-0"), "cle Kafka != card_id"),
+    ("0", text(card_id="0"), None),
     ("", text(card_id='["card"]'), None),
     ("card", None, "JSON illisible"),
     ("card", "", "JSON illisible"),
