@@ -1,102 +1,107 @@
 """The amount rule with a baseline that leaves out earlier alerts, so that one outlier cannot hide the next.
 
-Each decision depends on the earlier ones, which no window function can state, so a card's amounts
-are walked in Python. A busy card is cut into slices that are walked side by side from guessed
-baselines, until the guesses reproduce themselves. Every pass settles at least one more slice, and
-usually nearly all of them, so the outcome is exact.
+Each decision depends on the earlier ones, which no window function can state, so amounts are walked
+in Python. Up to a card's first alert both baselines agree, so only the cards that break the ordinary
+rule are walked, and only alerts and totals come back.
+
+A busy card is cut into slices that are walked side by side from guessed baselines, until the guesses
+reproduce themselves. The first guess leaves out the ordinary alerts. Every pass settles at least one
+more slice, and usually nearly all of them, so the outcome is exact.
 """
 
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cardvigil.operators.amounts import is_big_ticket
+from cardvigil.operators.cards import history_measures
 from cardvigil.primitives.execution import materialize
-from cardvigil.primitives.ordered import CARRIED, IS_CUT, SLICE, Measures, OrderedGroups, Sum
+from cardvigil.primitives.ordered import CARRIED, IS_CUT, SLICE, OrderedGroups, Sum
+from cardvigil.primitives.skew import salted_join
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import ARRIVAL, POSITION
 
 _PIECE = ["card_id", SLICE]
-
-# What the walk keeps per card: the totals of all earlier payments, and of those that did not alert.
-_TOTALS = {"prior_count": "bigint", "prior_sum": "double", "baseline_count": "bigint", "baseline_sum": "double"}
+_BASELINE = {"baseline_count": "bigint", "baseline_sum": "double"}
+_ROWS_PER_BATCH = 10_000
 
 
 def clean_baseline_big_tickets(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per alert, with its baseline. `masked` marks the alerts that the lifetime mean hides."""
     rows = payments.select(*POSITION, "card_id", "amount")
-    cards = OrderedGroups.of(rows, ["card_id"])
-    sliced = cards.with_slices(rows)
-    starts = None if cards.cuts is None else _settle_starts(cards, materialize(sliced.where(F.col(IS_CUT))), rules)
+    total = rows.count()
+    cards = OrderedGroups.of(rows, ["card_id"], row_count=total)
+    history = cards.accumulate(payments, history_measures())
+    ordinary = materialize(history.where(is_big_ticket(rules)).select(*POSITION, "card_id"))
+    suspects = salted_join(rows, ordinary.select("card_id").distinct(), ["card_id"], "semi", total)
+    sliced = materialize(cards.with_slices(suspects))
+
+    starts = None if cards.cuts is None else _settle_starts(cards, sliced.where(F.col(IS_CUT)), ordinary, rules)
     return (
         _walk(sliced, starts, rules)
-        .where(is_big_ticket(rules, "baseline_count", "baseline_sum"))
+        .where(F.isnotnull("amount"))
+        .join(ordinary.select(*POSITION, F.lit(False).alias("masked")), list(POSITION), "left")
         .select(
             *rows.columns,
             "baseline_count",
             (F.col("baseline_sum") / F.col("baseline_count")).alias("baseline_mean"),
-            (~is_big_ticket(rules)).alias("masked"),
+            F.coalesce("masked", F.lit(True)).alias("masked"),
         )
     )
 
 
-def _settle_starts(cards: OrderedGroups, sliced: DataFrame, rules: Rules) -> DataFrame:
-    """The totals at the start of each slice of the busy cards. There is one row per slice, so they are few."""
-    starts, values = None, None
-    for _ in range(cards.most_cuts + 1):
-        measures = _contributions(rules, first_slice_only=starts is None)
-        walked = _walk(sliced, starts, rules).withColumns({name: measure.value for name, measure in measures.items()})
-        outcome = cards.carried(walked, measures, {})
-        guessed, values = values, outcome.toArrow().sort_by([(name, "ascending") for name in _PIECE])
-        if guessed is not None and values.equals(guessed):
-            break
-        starts = sliced.sparkSession.createDataFrame(values, outcome.schema)
-    return starts
-
-
-def _contributions(rules: Rules, first_slice_only: bool) -> Measures:
-    counts = ~is_big_ticket(rules, "baseline_count", "baseline_sum")
-    if first_slice_only:
-        # Without a guess only that slice is right, and its baseline is the best guess for all others.
-        counts &= F.col(SLICE) == 0
-    return {
-        "prior_count": Sum(F.lit(1)),
-        "prior_sum": Sum(F.col("amount")),
-        "baseline_count": Sum(F.when(counts, 1)),
-        "baseline_sum": Sum(F.when(counts, F.col("amount"))),
-    }
+def _settle_starts(cards: OrderedGroups, sliced: DataFrame, ordinary: DataFrame, rules: Rules) -> DataFrame | None:
+    """The baseline at the start of each slice of the busy cards. There is one row per slice, so they are few."""
+    measures = {name: Sum(F.col(name)) for name in _BASELINE}
+    added = sliced.join(ordinary, list(POSITION), "anti")
+    added = added.withColumns({"baseline_count": F.lit(1).cast("bigint"), "baseline_sum": F.col("amount")})
+    starts, guessed = None, []
+    while True:
+        outcome = cards.carried(added, measures, {})
+        values = outcome.toArrow().sort_by([(name, "ascending") for name in _PIECE])
+        if values.to_pylist() == guessed:
+            return starts
+        starts, guessed = sliced.sparkSession.createDataFrame(values, outcome.schema), values.to_pylist()
+        added = _walk(sliced, starts, rules).where(F.isnull("amount"))
 
 
 def _walk(sliced: DataFrame, starts: DataFrame | None, rules: Rules) -> DataFrame:
-    """Add the `_TOTALS` before each row, with each slice beginning at its row of `starts` or at zero."""
-    piece, names = list(_PIECE), list(_TOTALS)
-    min_history, factor = rules.amount_history, rules.amount_factor
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, count, total, clean_count, clean_total = None, 0, 0.0, 0, 0.0
-        for batch in batches:
-            keys = [batch[name] for name in piece]
-            changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in keys))
-            opens = [[key[0] for key in keys] != current, *changes.to_numpy(zero_copy_only=False).tolist()]
-            current = [key[-1] for key in keys]
-            openings = zip(*(batch[name].to_numpy()[opens].tolist() for name in names))
-            before = []
-            for opening, amount in zip(opens, batch["amount"].to_numpy().tolist()):
-                if opening:
-                    count, total, clean_count, clean_total = next(openings)
-                before.append((count, total, clean_count, clean_total))
-                count, total = count + 1, total + amount
-                if clean_count < min_history or amount <= factor * (clean_total / clean_count):
-                    clean_count, clean_total = clean_count + 1, clean_total + amount
-            yield pa.record_batch([*batch.drop_columns(names).columns, *zip(*before)], schema=batch.schema)
-
-    rows = sliced.drop(IS_CUT).repartition(*piece)
-    if starts is None:
-        rows = rows.withColumns({name: F.lit(0).cast(kind) for name, kind in _TOTALS.items()})
-    else:
-        carried = {name: F.zeroifnull(f"{CARRIED}.{name}") for name in names}
-        rows = rows.join(F.broadcast(starts), piece, "left").withColumns(carried).drop(CARRIED)
-    return rows.sortWithinPartitions(*piece, *ARRIVAL).mapInArrow(walk, rows.schema)
+    """Each alert with the baseline before it, and per slice a row without an amount for what it adds to that.
+
+    A slice begins at its row of `starts`, or at zero.
+    """
+    rows = sliced.repartition(*_PIECE)
+    if starts is not None:
+        rows = rows.join(F.broadcast(starts), _PIECE, "left")
+    opening = (
+        (F.lit(0) if starts is None else F.zeroifnull(f"{CARRIED}.{name}")).cast(kind).alias(name)
+        for name, kind in _BASELINE.items()
+    )
+    rows = rows.select(*_PIECE, *opening, *POSITION, "amount").sortWithinPartitions(*_PIECE, *ARRIVAL)
+    schema = rows.schema.toNullable()
+    arrow_schema, min_history, factor = to_arrow_schema(schema), rules.amount_history, rules.amount_factor
+
+    def findings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        columns = ((column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns) for batch in batches)
+        by_slice = groupby(chain.from_iterable(zip(*of_batch) for of_batch in columns), itemgetter(slice(4)))
+        for (card, number, count, total), payments in by_slice:
+            first_count, added = count, 0.0
+            for payment in payments:
+                amount = payment[-1]
+                if count >= min_history and amount > factor * (total / count):
+                    yield card, number, count, total, *payment[4:]
+                else:
+                    count, total, added = count + 1, total + amount, added + amount
+            yield card, number, count - first_count, added, None, None, None
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = findings(batches)
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)

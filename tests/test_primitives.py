@@ -8,13 +8,13 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from cardvigil.operators.clean_baseline import clean_baseline_big_tickets
+from cardvigil.operators import clean_baseline
 from cardvigil.operators.id_memory import with_recent_repeats
 from cardvigil.operators.lateness import MAX_BROADCAST_WINDOWS, Closings, with_stream_time
 from cardvigil.primitives.graphs import connected_components, two_core
-from cardvigil.primitives.ordered import SLICE, OrderedGroups, Sum
+from cardvigil.primitives.ordered import SLICE, OrderedGroups, Sum, with_row_numbers
 from cardvigil.primitives.proximity import cluster_places
-from cardvigil.primitives.skew import HotKeys
+from cardvigil.primitives.skew import MAX_BROADCAST_ROWS, HotKeys, lookup_join
 from cardvigil.primitives.trailing import with_trailing_sums
 from cardvigil.sources.tables import read_payments
 from tests.support import sequential
@@ -63,6 +63,25 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert values_of(hot.join(rows, table, how), "id") == values_of(rows.join(table, "key", how), "id")
 
 
+@pytest.mark.parametrize("size", [3000, 3_000_000])
+def test_a_key_is_hot_by_its_share_at_any_size(spark, size):
+    rows = spark.range(size).selectExpr("CASE WHEN id % 5 = 0 THEN -1 WHEN id % 100 = 1 THEN -2 ELSE id END AS key")
+    assert HotKeys.of(rows, ["key"]).salts.count() == 1
+
+
+def test_a_lookup_is_the_same_when_its_table_is_too_large_to_broadcast(strained):
+    rows, table = strained.range(300).selectExpr("if(id % 3 = 0, 0, id) AS key", "id"), strained.range(3).toDF("key")
+    for table_rows in (None, MAX_BROADCAST_ROWS + 1):
+        assert values_of(lookup_join(rows, table, ["key"], "semi", table_rows), "id") == [0, 1, 2, *range(3, 300, 3)]
+
+
+def test_rows_are_numbered_across_the_ranges_of_a_sort(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_row_numbers(session.range(500), [F.desc("id")], "number")
+    assert values_of(numbered, "id", "number") == [(value, 500 - value) for value in range(500)]
+
+
 @pytest.mark.parametrize("include_end", [True, False])
 def test_trailing_sums_with_many_ties_and_one_huge_amount(strained, include_end):
     chance, span = random.Random(3), timedelta(seconds=60)
@@ -107,23 +126,41 @@ def test_clean_baselines_settle_when_each_alert_depends_on_the_last(strained):
     session = strained.newSession()
     session.conf.set("spark.cardvigil.sliceRows", "30")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    alerts = clean_baseline_big_tickets(payments_frame(session, (payment(amount=amount) for amount in amounts)))
+    payments = payments_frame(session, (payment(amount=amount) for amount in amounts))
+    alerts = clean_baseline.clean_baseline_big_tickets(payments)
     assert values_of(alerts, "log_offset", "baseline_count") == expected
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_pairs(strained):
+def test_a_busy_card_with_many_alerts_takes_few_passes_and_quiet_cards_none(spark, monkeypatch):
+    chance, session, walked, walk = random.Random(8), spark.newSession(), [], clean_baseline._walk
+
+    def counted_walk(rows, starts, rules):
+        if rows.sparkSession is session:
+            walked.append(values_of(rows.select("card_id").distinct(), "card_id"))
+        return walk(rows, starts, rules)
+
+    monkeypatch.setattr(clean_baseline, "_walk", counted_walk)
+    amounts = [10.0] * 5 + chance.choices([8.0, 12.0, 150.0, 5000.0], [45, 45, 8, 2], k=4000)
+    rows = [payment(amount=amount) for amount in amounts] + [payment(card_id="quiet")] * 1000
+    alerts = clean_baseline.clean_baseline_big_tickets(payments_frame(session, rows))
+    assert alerts.count() == sum(amount > 100 for amount in amounts)
+    assert walked == [["card"]] * len(walked) and len(walked) <= 6
+
+
+def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
     chance = random.Random(6)
     scattered = [(chance.randrange(1000, 1300), chance.randrange(1300, 1600)) for _ in range(150)]
     edges = [*pairwise(range(300)), *((400, leaf) for leaf in range(401, 600)), *scattered]
-    components = connected_components(edge_frame(strained, edges))
-    assert groups(values_of(components, "node", "component")) == connected_sets(edges)
+    components = connected_components(edge_frame(spark, edges))
+    expected = sorted((node, min(nodes)) for nodes in connected_sets(edges) for node in nodes)
+    assert values_of(components, "node", "component") == expected
 
 
-def test_the_core_keeps_cycles_and_the_bridge_between_them(strained):
+def test_the_core_keeps_cycles_and_the_bridge_between_them(spark):
     core = [*pairwise([*range(30), 0]), *pairwise(range(29, 51)), *pairwise([*range(50, 60), 50])]
     tail, tree = pairwise([5, *range(100, 250)]), ((1000 + node // 2, 1000 + node) for node in range(2, 8))
     edges = [*core, *tail, (40, 1001), *tree, (2000, 2001)]
-    assert values_of(two_core(edge_frame(strained, edges)), "src", "dst") == sorted(core)
+    assert values_of(two_core(edge_frame(spark, edges)), "src", "dst") == sorted(core)
 
 
 def test_places_cluster_in_crowds_at_the_pole_and_over_the_date_line(spark):
