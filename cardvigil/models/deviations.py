@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.instants import window_start
+from cardvigil.functions.instants import HOUR, shifted
+from cardvigil.operators.lateness import Closings
 from cardvigil.operators.merchants import MERCHANT_WINDOW, is_suspect, merchant_windows
 from cardvigil.rules import DEFAULT_RULES, Rules
 
@@ -14,13 +15,14 @@ MIN_SURPRISE = 7.0
 MIN_RATIO = 2.0
 
 
-def excess_declines(predicted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def excess_declines(predicted: DataFrame, payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The merchant windows with far more declines than `DeclineModel.with_expected` gives their payments.
 
     Unlike the flat rule, whose verdict is shown as `suspect`, this passes over one decline in two
-    payments, and notices a busy merchant that goes from 5 to 30 percent.
+    payments, and notices a busy merchant that goes from 5 to 30 percent. Like that rule it leaves
+    out what came too late in the whole log `payments`.
     """
-    windowed = predicted.withColumn("window_start", window_start("record_ts", rules.merchant_window))
+    windowed = Closings.of(payments, rules.merchant_window, rules.grace).on_time(predicted)
     declined, expected = F.col("declined"), F.col("expected")
     return (
         merchant_windows(windowed, F.sum("expected").alias("expected"))
@@ -30,10 +32,15 @@ def excess_declines(predicted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def volume_anomalies(compared: DataFrame) -> DataFrame:
-    """The hours from `with_actual_volume` in which a merchant was `silent` or `flooded`."""
+def volume_anomalies(compared: DataFrame, payments: DataFrame) -> DataFrame:
+    """The hours from `with_actual_volume` in which a merchant was `silent` or `flooded`.
+
+    An hour that the `payments` have not passed yet can be flooded already, but not silent.
+    """
+    is_over = shifted("hour_start", HOUR) <= payments.select(F.max("record_ts")).scalar()
     actual, forecast = F.col("actual"), F.col("forecast")
-    verdict = F.when(actual >= MIN_RATIO * forecast, "flooded").when(MIN_RATIO * actual <= forecast, "silent")
+    silent = is_over & (MIN_RATIO * actual <= forecast)
+    verdict = F.when(actual >= MIN_RATIO * forecast, "flooded").when(silent, "silent")
     # Two days cannot show that a merchant expects less than a payment in an hour.
     judged = compared.withColumns({"surprise": _surprise(actual, F.greatest(forecast, F.lit(1.0))), "verdict": verdict})
     return judged.where(F.isnotnull("verdict") & (F.col("surprise") >= MIN_SURPRISE))

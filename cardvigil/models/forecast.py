@@ -44,14 +44,18 @@ def forecast_volume(payments: DataFrame, start: datetime, days: int = 2) -> Data
     return hours.select("merchant_id", _hour_start(start, F.col("hour")), forecast.alias("forecast"))
 
 
-def with_actual_volume(forecast: DataFrame, payments: DataFrame, start: datetime) -> DataFrame:
-    """Add to the `forecast_volume` from `start` the `actual` number of payments, which is 0 in a silent hour."""
+def with_actual_volume(forecast: DataFrame, payments: DataFrame, start: datetime, newcomers: bool = False) -> DataFrame:
+    """Add to the `forecast_volume` from `start` the `actual` number of payments, which is 0 in a silent hour.
+
+    With `newcomers`, the active hours of merchants without a past are listed too, with a forecast of 0.
+    """
     actual = (
         _between(payments, start, start + DAY)
         .groupBy("merchant_id", _hour_start(start, _hours_since(start)))
         .agg(F.count("*").alias("actual"))
     )
-    return forecast.join(actual, ["merchant_id", "hour_start"], "left").fillna({"actual": 0})
+    compared = forecast.join(actual, ["merchant_id", "hour_start"], "full" if newcomers else "left")
+    return compared.fillna(0, ["forecast", "actual"])
 
 
 def _usual_counts(payments: DataFrame, start: datetime, days: int) -> DataFrame:

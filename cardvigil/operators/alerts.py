@@ -1,18 +1,19 @@
 """The alerts of all four rules in one table, and the payments behind them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import ColumnOrName, union_all
-from cardvigil.functions.instants import SECOND, window_number
+from cardvigil.functions.instants import SECOND, instant_literal, shifted, window_number
 from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.amounts import amount_ratio, is_big_ticket
 from cardvigil.operators.cards import CARD_RULE_FIELDS, history_measures, with_card_history
 from cardvigil.operators.deduplication import first_deliveries
-from cardvigil.operators.lateness import Closings, approx_windows
+from cardvigil.operators.lateness import Clock, Closings, approx_windows
 from cardvigil.operators.merchants import merchant_health, merchant_outages, merchant_windows
 from cardvigil.operators.travel import is_impossible_travel, leg_km
 from cardvigil.operators.velocity import velocity_alerts, velocity_counts
@@ -24,11 +25,13 @@ ALERT_COLUMNS = ("alert_id", "type", "subject_id", "alert_ts", "measure", "cover
 
 
 class Screening:
-    """One complete payment history as each of the rules sees it. Every window is final."""
+    """One complete payment history as each of the rules sees it, with both window rules on one `clock`."""
 
-    def __init__(self, payments: DataFrame, rules: Rules = DEFAULT_RULES):
+    def __init__(self, payments: DataFrame, rules: Rules = DEFAULT_RULES, clock: Clock | str = Clock.RECORD):
         self.payments = payments
         self.rules = rules
+        self.clock = Clock(clock)
+        self._times = dict.fromkeys(("record_ts", self.clock.time))
 
     @cached_property
     def card_history(self) -> DataFrame:
@@ -53,6 +56,16 @@ class Screening:
         """The alerts of all four rules. One payment can raise several; none are merged."""
         return self._alerts().select(*ALERT_COLUMNS)
 
+    def window_alerts(self, as_of: datetime) -> DataFrame:
+        """The velocity and outage alerts by `window_start`. One `is_final` if its grace has run out by `as_of`."""
+        bursts = velocity_alerts(self.velocity_counts, self.rules)
+        outages = merchant_outages(merchant_health(self.merchant_windows, None, self.rules))
+        both = window_alerts(bursts, "card_id", "count", "count", window_start="window_start").union(
+            window_alerts(outages, "merchant_id", "declined_rate", "volume", window_start="window_start")
+        )
+        is_final = shifted("alert_ts", self.rules.grace) <= instant_literal(as_of)
+        return both.select("type", "subject_id", "window_start", "measure", "covered", is_final.alias("is_final"))
+
     def alerts_and_covers(self, deliveries: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The alerts, and which of them would cover the transactions in `deliveries`; both materialized.
 
@@ -73,7 +86,7 @@ class Screening:
         return self._card_alerts().union(window_alerts(outages, "merchant_id", "declined_rate", "volume", amount=mean))
 
     def _covers(self, deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
-        firsts = first_deliveries(deliveries, "record_ts", *columns)
+        firsts = first_deliveries(deliveries, *self._times, *columns)
         in_minute = self._velocity_closings.on_time(firsts).withColumn("type", F.lit(VELOCITY_ATTACK))
         at_merchant = self._merchant_closings.on_time(deliveries).withColumn("type", F.lit(MERCHANT_OUTAGE))
         alone = deliveries.withColumn("type", F.explode(F.lit([IMPOSSIBLE_TRAVEL, BIG_TICKET])))
@@ -92,20 +105,21 @@ class Screening:
 
     @cached_property
     def _size(self) -> Row:
-        windows = approx_windows(min(self.rules.window_sizes))
+        windows = approx_windows(min(self.rules.window_sizes), self.clock)
         return self.payments.agg(F.count("*").alias("payments"), windows.alias("windows")).first()
 
     @cached_property
     def _first_deliveries(self) -> DataFrame:
-        return first_deliveries(self.payments, "record_ts")
+        return first_deliveries(self.payments, *self._times)
 
     @cached_property
     def _velocity_closings(self) -> Closings:
-        return Closings.of(self._first_deliveries, self.rules.velocity_window, self.rules.grace, self._size.windows)
+        size, grace = self.rules.velocity_window, self.rules.grace
+        return Closings.of(self._first_deliveries, size, grace, self._size.windows, self.clock)
 
     @cached_property
     def _merchant_closings(self) -> Closings:
-        return Closings.of(self.payments, self.rules.merchant_window, self.rules.grace, self._size.windows)
+        return Closings.of(self.payments, self.rules.merchant_window, self.rules.grace, self._size.windows, self.clock)
 
 
 def flagged_payments(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

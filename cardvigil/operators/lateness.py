@@ -10,19 +10,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.instants import MINUTE, micros, micros_between, shifted, window_start
 from cardvigil.primitives.ordered import Max, OrderedGroups
+from cardvigil.primitives.skew import salted_join
 from cardvigil.rules import DEFAULT_RULES, Rules
 from cardvigil.schemas import POSITION
 
-# Closing offsets are broadcast up to this many windows, at 40 bytes each, and shuffled beyond.
+# Closing offsets are broadcast up to this many windows, at 40 bytes each, and joined with salts beyond.
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 
+class Clock(Enum):
+    """The time by which rows are put into windows: the message's, or the payload's own."""
+
+    RECORD = "record"
+    EVENT = "event"
+
+    @property
+    def time(self) -> str:
+        """The column that holds it."""
+        return f"{self.value}_ts"
+
+    @property
+    def progress(self) -> Column:
+        """How far a row moves stream time. A terminal whose clock runs ahead must not close windows early."""
+        return F.col("record_ts") if self is Clock.RECORD else F.least("event_ts", "record_ts")
+
+
 def with_stream_time(rows: DataFrame, earlier: Column | None = None, row_count: int | None = None) -> DataFrame:
     """Add `prior_time`, the partition's stream time just before each row.
 
@@ -47,13 +66,22 @@ class Closings:
 
     size: timedelta
     grace: timedelta
+    clock: Clock
     offsets: DataFrame
+    few: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, size: timedelta, grace: timedelta, most_windows: int | None = None) -> Closings:
+    def of(
+        cls,
+        rows: DataFrame,
+        size: timedelta,
+        grace: timedelta,
+        most_windows: int | None = None,
+        clock: Clock = Clock.RECORD,
+    ) -> Closings:
         """Find the closings. `most_windows`, if known, bounds the pairs of partition and window."""
-        own = window_start("record_ts", size).alias("window_start")
-        newest_closed = window_start(shifted("record_ts", -(size + grace)), size).alias("closes")
+        own = window_start(clock.time, size).alias("window_start")
+        newest_closed = window_start(shifted(clock.progress, -(size + grace)), size).alias("closes")
         firsts = rows.groupBy("log_partition", own, newest_closed).agg(F.min("log_offset").alias("offset"))
         # Windows that hold rows are listed too, so that they pick up the closing offset of a later one.
         marks = F.stack(F.lit(2), "closes", "offset", "window_start", F.lit(None)).alias("window_start", "offset")
@@ -64,20 +92,21 @@ class Closings:
             .distinct()
         )
         if most_windows is None:
-            most_windows = estimate_windows(rows, size)
-        return cls(size, grace, F.broadcast(offsets) if most_windows <= MAX_BROADCAST_WINDOWS else offsets)
+            most_windows = estimate_windows(rows, size, clock)
+        return cls(size, grace, clock, offsets, most_windows <= MAX_BROADCAST_WINDOWS)
 
     def with_lateness(self, rows: DataFrame, earlier: Column | None = None) -> DataFrame:
         """Add `window_start` and `late` to rows of that log. `earlier` is as in `with_stream_time`."""
         late = F.coalesce(F.col("log_offset") > F.col("closed_at"), F.lit(False))
         if earlier is not None:
             late |= is_closed(self.size, self.grace, earlier)
-        return (
-            rows.withColumn("window_start", window_start("record_ts", self.size))
-            .join(self.offsets, ["log_partition", "window_start"], "left")
-            .withColumn("late", late)
-            .drop("closed_at")
-        )
+        windowed = rows.withColumn("window_start", window_start(self.clock.time, self.size))
+        window = ["log_partition", "window_start"]
+        if self.few:
+            joined = windowed.join(F.broadcast(self.offsets), window, "left")
+        else:
+            joined = salted_join(windowed, self.offsets, window, "left")
+        return joined.withColumn("late", late).drop("closed_at")
 
     def on_time(self, rows: DataFrame, earlier: Column | None = None) -> DataFrame:
         """The rows that their window counts, with its `window_start`."""
@@ -95,15 +124,15 @@ def final_windows(windows: DataFrame, rows: DataFrame, size: timedelta, grace: t
     return windows.where(is_closed(size, grace, clocks.select(F.min("stream_time")).scalar()))
 
 
-def approx_windows(size: timedelta) -> Column:
+def approx_windows(size: timedelta, clock: Clock = Clock.RECORD) -> Column:
     """Aggregate: about how many pairs of partition and window hold any row."""
-    pair = F.xxhash64("log_partition", window_start("record_ts", size))
+    pair = F.xxhash64("log_partition", window_start(clock.time, size), window_start(clock.progress, size))
     return F.hll_sketch_estimate(F.hll_sketch_agg(pair, 8))
 
 
-def estimate_windows(rows: DataFrame, size: timedelta) -> int:
+def estimate_windows(rows: DataFrame, size: timedelta, clock: Clock = Clock.RECORD) -> int:
     """`approx_windows` of a whole log."""
-    return rows.agg(approx_windows(size)).first()[0]
+    return rows.agg(approx_windows(size, clock)).first()[0]
 
 
 def late_payments(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

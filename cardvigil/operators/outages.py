@@ -1,14 +1,16 @@
-"""Merchant outages that matter, and what they cost in customers."""
+"""Merchant outages that matter, what they cost in customers, and how well the rule finds them."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.functions.columns import is_approved, is_declined
-from cardvigil.functions.instants import shifted, window_start
+from cardvigil.functions.columns import is_approved, is_declined, literal_rows, union_all
+from cardvigil.functions.instants import minutes_between, shifted, window_start
 from cardvigil.operators.merchants import MERCHANT_WINDOW, declined_share, enrich_merchants, is_suspect
 from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.ordered import Max, Min, OrderedGroups
 from cardvigil.primitives.sessions import with_session_start
 from cardvigil.primitives.skew import salted_join
 from cardvigil.primitives.trailing import with_trailing_sums
@@ -17,6 +19,9 @@ from cardvigil.schemas import ORIGIN
 
 EPISODE = ("merchant_id", "episode_start")
 
+# The symptom of the help-desk tickets that are about a terminal refusing payments.
+DECLINES_SYMPTOM = "declines"
+
 
 def episode_windows(windows: DataFrame, rules: Rules = DEFAULT_RULES, min_volume: int = 10) -> DataFrame:
     """The suspect `merchant_windows` of some volume, each with the `episode_start` of its unbroken run."""
@@ -75,3 +80,52 @@ def outage_impact(
         (F.count_if(anywhere & paid) - F.count_if(~anywhere & paid)).alias("paid_elsewhere"),
         F.count_if(anywhere & ~paid).alias("gave_up"),
     )
+
+
+def outage_backtest(
+    windows: DataFrame,
+    tickets: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    min_volumes: Sequence[int] = (1, 10),
+    assumed_fault: timedelta = timedelta(minutes=5),
+) -> DataFrame:
+    """Per minimum volume, how the suspect `merchant_windows` compare with the faults that merchants reported.
+
+    An alert is `confirmed`, and a ticket `caught`, if the two share an instant. A fault without a
+    usable end lasts `assumed_fault`. The delay runs from its start until its first alert is published.
+
+    Alerts and faults are not paired. In one timeline per merchant, a fault looks at the next alert
+    to end, and an alert at the latest end of the faults that began before.
+    """
+    start, end = F.col("fault_from"), F.col("fault_to")
+    faults = (
+        tickets.where(F.col("symptom") == DECLINES_SYMPTOM)
+        .dropDuplicates(["ticket_id"])
+        .withColumn("fault_to", F.when(end >= start, end).otherwise(shifted(start, assumed_fault)))
+        .select("merchant_id", start.alias("time"), "ticket_id", "fault_to")
+    )
+    window_end = shifted("window_start", rules.merchant_window).alias("time")
+    alerts = windows.where(is_suspect(rules)).select("merchant_id", window_end, "window_start", "volume")
+    timeline = materialize(
+        union_all([faults, alerts])
+        .withColumn("min_volume", F.explode(F.lit(list(min_volumes))))
+        .where(F.isnull("volume") | (F.col("volume") >= F.col("min_volume")))
+    )
+    merchants = OrderedGroups.of(timeline, ["min_volume", "merchant_id"], ["time", "ticket_id"])
+    placed = merchants.accumulate(timeline, {"faulty_until": Max(end)}, {"next_window": Min(F.col("window_start"))})
+
+    caught = F.col("next_window") <= end
+    delay = minutes_between("time", shifted("next_window", rules.merchant_window + rules.grace))
+    counts = {
+        "alerts": F.count("window_start"),
+        "confirmed": F.count_if(F.col("faulty_until") >= F.col("window_start")),
+        "tickets": F.count("ticket_id"),
+        "caught": F.count_if(caught),
+    }
+    grid = literal_rows(tickets.sparkSession, [(volume,) for volume in min_volumes], "min_volume int")
+    return union_all([grid, placed]).groupBy("min_volume").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.try_divide(counts["confirmed"], counts["alerts"]).alias("alert_precision"),
+        F.try_divide(counts["caught"], counts["tickets"]).alias("ticket_recall"),
+        F.median(F.when(caught, delay)).alias("median_delay_minutes"),
+    )

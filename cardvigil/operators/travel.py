@@ -7,6 +7,7 @@ from cardvigil.functions.columns import cached_expression
 from cardvigil.functions.geo import haversine_km
 from cardvigil.functions.instants import micros, micros_between, minutes_between
 from cardvigil.functions.numbers import round_half_up
+from cardvigil.operators.cards import with_card_history
 from cardvigil.rules import DEFAULT_RULES, IMPOSSIBLE_TRAVEL, Rules
 from cardvigil.schemas import ORIGIN, POSITION
 
@@ -64,18 +65,23 @@ def impossible_travel_alerts(history: DataFrame, rules: Rules = DEFAULT_RULES, t
     )
 
 
-def travel_blind_spots(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def travel_blind_spots(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The remembered positions that made the rule ignore later arrivals, and what it did not look at.
 
     One terminal whose clock runs hours ahead blinds the rule for that card until time catches up.
-    `far_away` counts the ignored payments that lay beyond the rule's distance.
+    `minutes_ahead` is how far the position's own time lies ahead of its message's. Where that is
+    small, the ignored payments were stale instead, the oldest by `minutes_stale`. `far_away` counts
+    those that lay beyond the rule's distance.
     """
-    return (
-        history.where(~has_leg())
+    spots = (
+        with_card_history(payments)
+        .where(~has_leg())
         .groupBy("previous.log_partition", "previous.log_offset", "card_id", "previous.city", "previous.event_ts")
         .agg(
             F.count("*").alias("ignored"),
             F.count_if(leg_km() > rules.travel_km).alias("far_away"),
-            F.max(-leg_minutes()).alias("minutes_ahead"),
+            F.max(-leg_minutes()).alias("minutes_stale"),
         )
     )
+    lead = minutes_between("record_ts", "event_ts").alias("minutes_ahead")
+    return spots.join(payments.select(*POSITION, lead), list(POSITION))

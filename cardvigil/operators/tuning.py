@@ -7,15 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import any_of, literal_rows, union_all
-from cardvigil.functions.instants import MINUTE, micros, micros_between
+from cardvigil.functions.instants import MINUTE, micros
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.amounts import is_big_ticket
+from cardvigil.operators.id_memory import REMEMBERED_ID, with_recent_repeats
 from cardvigil.operators.lateness import window_overruns, with_stream_time
 from cardvigil.operators.merchants import is_suspect
 from cardvigil.operators.reports import reported_payments
 from cardvigil.operators.travel import is_impossible_travel
-from cardvigil.primitives.ordered import Min, OrderedGroups
-from cardvigil.primitives.skew import salted_join
+from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.skew import HotKeys, salted_join
 from cardvigil.rules import (
     ALERT_TYPES,
     BIG_TICKET,
@@ -25,7 +26,7 @@ from cardvigil.rules import (
     VELOCITY_ATTACK,
     Rules,
 )
-from cardvigil.schemas import ARRIVAL, ORIGIN, TRANSACTION_KEY
+from cardvigil.schemas import ORIGIN, TRANSACTION_KEY
 
 # Thresholds to try: a count, kilometres, a multiple of the mean, and a percentage.
 THRESHOLDS = {
@@ -95,22 +96,26 @@ def grace_period_sweep(
 
 
 def id_memory_sweep(payments: DataFrame, memory_minutes: Sequence[int] = MEMORY_MINUTES) -> DataFrame:
-    """Per length of the live jobs' id memory, the repeats that came after their first delivery was forgotten."""
-    total = payments.count()
-    transactions = OrderedGroups.of(payments, TRANSACTION_KEY, ARRIVAL, total)
-    clocked = with_stream_time(payments, row_count=total)
-    age = micros_between("first.record_ts", "prior_time")
+    """Per length of the live jobs' id memory, how many repeats of an id in its partition they would let through.
+
+    The ids that repeat at all go through the live rule once per length, each time under another name.
+    """
+    ids = payments.select(*REMEMBERED_ID, "log_offset", "record_ts")
+    repeated = materialize(ids.groupBy(*REMEMBERED_ID).count().where(F.col("count") > 1))
+    firsts, repeats = repeated.agg(F.count("*"), F.zeroifnull(F.sum(F.col("count") - 1))).first()
     trials = (
-        F.struct(F.lit(minutes).alias("memory_minutes"), F.count_if(age > micros(minutes * MINUTE)).alias("beyond"))
-        for minutes in memory_minutes
+        materialize(HotKeys.of(ids, REMEMBERED_ID).join(with_stream_time(ids), repeated, "semi"))
+        .withColumn("memory_minutes", F.explode(F.lit(list(memory_minutes))))
+        .withColumn("tx_id", F.concat_ws(":", "memory_minutes", "tx_id"))
     )
+    judged = with_recent_repeats(trials, F.col("memory_minutes").cast("bigint") * micros(MINUTE))
+    grid = literal_rows(payments.sparkSession, [(minutes,) for minutes in memory_minutes], "memory_minutes int")
+    let_through = F.count_if(~F.col("repeat")) - firsts
     return (
-        transactions.accumulate(clocked, {"first": Min(F.struct(*ARRIVAL, "record_ts"))})
-        .where(F.isnotnull("first"))
-        .agg(F.count("*").alias("repeats"), F.array(*trials).alias("trials"))
-        .select("repeats", F.inline("trials").alias("memory_minutes", "beyond_memory"))
+        union_all([grid, judged])
+        .groupBy("memory_minutes")
+        .agg(F.lit(repeats).cast("bigint").alias("repeats"), let_through.alias("beyond_memory"))
         .withColumn("beyond_share", F.try_divide("beyond_memory", "repeats"))
-        .select("memory_minutes", "repeats", "beyond_memory", "beyond_share")
     )
 
 

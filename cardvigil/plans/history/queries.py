@@ -57,7 +57,7 @@ def impossible_travel_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions whose timestamp made the travel rule ignore payments that arrived after them."""
-    return travel.travel_blind_spots(_card_history(spark, data_dir))
+    return travel.travel_blind_spots(read_payments(spark, data_dir))
 
 
 def amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

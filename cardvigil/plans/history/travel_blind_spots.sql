@@ -11,7 +11,8 @@ SELECT seen.log_partition, seen.log_offset, card_id, seen.city, seen.event_ts, c
         sin(radians(missed.lat - seen.lat) / 2) ** 2
         + cos(radians(seen.lat)) * cos(radians(missed.lat)) * sin(radians(missed.lon - seen.lon) / 2) ** 2
     ))) > 500) AS far_away,
-    max(epoch_us(seen.event_ts) - epoch_us(missed.event_ts)) / 60e6 AS minutes_ahead
+    max(epoch_us(seen.event_ts) - epoch_us(missed.event_ts)) / 60e6 AS minutes_stale,
+    (epoch_us(seen.event_ts) - epoch_us(seen.record_ts)) / 60e6 AS minutes_ahead
 FROM numbered AS seen
 JOIN numbered AS missed USING (card_id, spell)
 WHERE seen.accepted AND NOT missed.accepted

@@ -59,7 +59,7 @@ def decline_rate_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAU
 
 def excess_declines(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """The later merchant windows with far more declines than the decline model expects."""
-    return deviations.excess_declines(_expected_declines(spark, data_dir, cut))
+    return deviations.excess_declines(_expected_declines(spark, data_dir, cut), read_payments(spark, data_dir))
 
 
 def merchant_volume_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
@@ -70,7 +70,9 @@ def merchant_volume_forecast(spark: SparkSession, data_dir: str, cut: datetime =
 
 def volume_anomalies(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """The hours in which a merchant fell silent or was flooded, judged against its forecast."""
-    return deviations.volume_anomalies(merchant_volume_forecast(spark, data_dir, cut))
+    payments = read_payments(spark, data_dir)
+    compared = forecast.with_actual_volume(forecast.forecast_volume(payments, cut), payments, cut, newcomers=True)
+    return deviations.volume_anomalies(compared, payments)
 
 
 def _expected_declines(spark: SparkSession, data_dir: str, cut: datetime) -> DataFrame:

@@ -1,10 +1,17 @@
 """What the rules miss, and what other windows, baselines and thresholds would find."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardvigil.operators import amounts, clean_baseline, locations, tuning, velocity
+from cardvigil.functions.columns import union_all
+from cardvigil.operators import amounts, clean_baseline, locations, outages, tuning, velocity
 from cardvigil.operators.alerts import Screening
-from cardvigil.sources.tables import read_fraud_reports, read_payments
+from cardvigil.operators.lateness import Clock
+from cardvigil.sources.tables import read_fraud_reports, read_payments, read_terminal_tickets
+
+DEFAULT_AS_OF = datetime(2025, 3, 30, 6, tzinfo=timezone.utc)
 
 
 def sliding_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +24,15 @@ def velocity_clock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity.compare_velocity_clocks(read_payments(spark, data_dir))
 
 
+def window_alerts_by_clock(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The alerts of both window rules by the message's and by the payload's clock, and which are final."""
+    payments = read_payments(spark, data_dir)
+    return union_all(
+        Screening(payments, clock=clock).window_alerts(as_of).select(F.lit(clock.value).alias("clock"), "*")
+        for clock in Clock
+    )
+
+
 def usual_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each card usually pays, and how closely it keeps to that place."""
     return locations.usual_locations(read_payments(spark, data_dir))
@@ -55,3 +71,9 @@ def id_memory_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against the fraud that cardholders reported."""
     return tuning.rule_backtest(Screening(read_payments(spark, data_dir)), read_fraud_reports(spark, data_dir))
+
+
+def outage_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reported terminal failures the outage rule catches, how soon, and with how many false alarms."""
+    windows = Screening(read_payments(spark, data_dir)).merchant_windows
+    return outages.outage_backtest(windows, read_terminal_tickets(spark, data_dir))

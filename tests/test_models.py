@@ -155,7 +155,8 @@ def test_excess_declines_weigh_the_volume_and_what_is_usual_for_the_merchant(spa
     usual = {"reliable": 5, "picky": 38}
     past = [row for name, share in usual.items() for hour in range(9) for row in window(name, 3600 * hour, 100, share)]
     now = window("reliable", 40_000, 100, 30) + window("picky", 40_000, 100, 45) + window("kiosk", 40_000, 2, 1)
-    data_dir = write_tables(tmp_path, payments=as_log(past + now))
+    too_late = [payment(41_000), *window("picky", 40_001, 100, 100)]
+    data_dir = write_tables(tmp_path, payments=as_log(past + now + too_late))
 
     found = queries.excess_declines(spark, data_dir, at(36_000))
     assert values_of(found, "merchant_id", "declined", "suspect") == [("reliable", 30, False)]
@@ -169,6 +170,14 @@ def test_a_silent_and_a_flooded_hour_stand_out(spark, tmp_path):
     assert values_of(found, "hour_start", "verdict") == [(at(50 * 3600), "silent"), (at(60 * 3600), "flooded")]
 
 
+def test_a_new_merchant_can_be_flooded_and_hours_after_the_data_are_not_silent(spark, tmp_path):
+    steady = [payment(3600 * hour) for hour in range(54) for _ in range(20)]
+    rows = as_log(steady + [payment(3600 * 50, merchant_id="new")] * 200)
+
+    found = queries.volume_anomalies(spark, write_tables(tmp_path, payments=rows), at(48 * 3600))
+    assert values_of(found, "merchant_id", "hour_start", "verdict") == [("new", at(50 * 3600), "flooded")]
+
+
 @pytest.fixture(scope="module")
 def in_two_futures(request, spark, awkward_dir, tmp_path_factory):
     tables = awkward_tables()
