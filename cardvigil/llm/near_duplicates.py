@@ -65,7 +65,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     buckets = HotKeys.of(sketches.select(F.explode("buckets").alias("bucket")), ["bucket"], count * similarity.bands)
     members = _group_members(sketches.join(firsts, ["digest", "doc_id"], "semi"), buckets)
-    candidates = materialize(texts.join(members, "doc_id", "semi").distinct())
+    # The members grow with the corpus, so they are never broadcast, and the texts are not worth sorting.
+    candidates = materialize(texts.join(members.hint("shuffle_hash"), "doc_id", "semi").distinct())
     classes = _verified_classes(members, candidates, similarity).toDF("doc_id", "class_id")
 
     by_digest = firsts.join(classes, "doc_id", "left").select("digest", _class_or_own())
