@@ -1,6 +1,7 @@
 """Turns documents into pieces of token ids that each fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,6 +21,10 @@ ID_TYPE = "<u4"
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 10_000
 
+# Most words are a run of Latin-1 letters and perhaps a mark, which need none of a tokenizer's costly splitting.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{_MARKS}]*)")
+
 
 def default_tokenizer() -> Path:
     """The word-level BPE vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
@@ -72,7 +77,11 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int
 
 
 class _Encoder:
-    """Encodes texts. If the tokenizer ignores white space, each distinct word is encoded only once."""
+    """Encodes texts, with two shortcuts that are taken only if a probe shows that they change no id.
+
+    If the tokenizer ignores white space, each distinct word is encoded only once. If it spells plain
+    words letter by letter and splits off their marks, those go straight to its subword model.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -80,9 +89,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = None
         probe = " One  probe,\tof 2\r\nlines\v\f. "
         whole, by_word = (self._encoded(pa.array(texts)).flatten() for texts in ([probe], probe.split()))
         self._by_word = whole == by_word
+        self._learn_spelling()
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,11 +118,37 @@ class _Encoder:
         return self._ids.take(places)
 
     def _encoded(self, texts: pa.Array) -> pa.ListArray:
-        ids = []
+        kind = pa.list_(pa.uint32())
+        encoded = [pa.array([], kind)]
         for start in range(0, len(texts), _WORDS_PER_CALL):
             some = texts.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return pa.array(ids, pa.list_(pa.uint32()))
+            plain = self._of_plain_words(some)
+            others = [text for text, ids in zip(some, plain) if ids is None]
+            encodings = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+            encoded.append(pa.array([next(encodings).ids if ids is None else ids for ids in plain], kind))
+        return pa.concat_arrays(encoded)
+
+    def _of_plain_words(self, texts: list[str]) -> list[list[int] | None]:
+        subwords, spelling = self._tokenizer.model.tokenize, self._spelling
+        words = map(_PLAIN_WORD.fullmatch, texts) if spelling else [None] * len(texts)
+        return [
+            word and [token.id for piece in word.groups() if piece for token in subwords(piece.translate(spelling))]
+            for word in words
+        ]
+
+    def _learn_spelling(self) -> None:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+            return
+        probes = pa.array([_LETTERS + _MARKS, *(f"Probe{mark}" for mark in _MARKS)])
+        expected = self._encoded(probes)
+        self._spelling = {
+            ord(letter): "".join(piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letter)))
+            for letter in _LETTERS + _MARKS
+        }
+        if self._encoded(probes) != expected:
+            self._spelling = None
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
