@@ -84,11 +84,8 @@ def convert_arc_to_warc(
     captures = materialize(_for_each_file(files, count, _captures, _CAPTURES))
     responses = captures.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_revisit_bytes))
     rank = F.struct((F.col("captured_at") if priority is None else priority).alias("priority"), "path", "position")
-    originals = (
-        responses.groupBy("payload_digest")
-        .agg(F.min_by(F.struct("record_id", "url", "captured_at"), rank).alias("original"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    original = F.min_by(F.struct("record_id", "url", "captured_at"), rank).alias("original")
+    originals = responses.groupBy("payload_digest").agg(original, F.count("*").alias("copies")).where("copies > 1")
     # One file's list of revisits is bounded by that file, however many copies a payload has.
     revisits = (
         salted_join(responses.select("payload_digest", "path", "position", "record_id"), originals, ["payload_digest"])

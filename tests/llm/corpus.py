@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from cardvigil.functions.columns import literal_rows
 CLASHING = """row key hash size count weight score spans class_id digest holder term words lines group point cohort
     number shard site nodes page rank distance copies target offset quality position odd.name""".split()
 
-_WORDS = [start + middle + end for start in "bdklmnprst" for middle in ("a", "ei", "o", "ulu") for end in ("", "n", "rst")]
+_WORDS = ["".join(sounds) for sounds in product("bdklmnprst", ("a", "ei", "o", "ulu"), ("", "n", "rst"))]
 
 
 def prose(seed: int, length: int = 80) -> str:

@@ -22,7 +22,8 @@ def test_neighbours_equal_brute_force(spark, tiles):
     codes = [chance.randbytes(8) for _ in range(500)] + [bytes(8)] * 300 + [bytes(7) + bytes([n]) for n in range(100)]
     codes += [chance.randbytes(3) for _ in range(60)] + [chance.randbytes(64) for _ in range(30)]
     corpus = dict(zip(chance.sample(range(5000), len(codes)), codes)) | {-10: b"\x00\x00", -11: b"\xff\xff"}
-    queries = {number: code for number, code in corpus.items() if number % 10 == 0} | {9000: b"other", 9001: b"stranger"}
+    queries = {number: code for number, code in corpus.items() if number % 10 == 0}
+    queries |= {9000: b"other", 9001: b"stranger"}
     odd = [(None, bytes(8)), (7000, None), (7001, b""), (-10, b"\x00\x00"), (-10, b"\x00\x01")]
 
     found = nearest_codes(*(codes_frame(spark, [*rows.items(), *odd]) for rows in (queries, corpus)), k=7, **tiles)

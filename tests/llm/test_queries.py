@@ -37,7 +37,7 @@ QUERIES = [
 def runs(spark, sample_dir, tmp_path_factory):
     """Each query on the sample corpus and on an empty one, several at a time."""
     empty = str(tmp_path_factory.mktemp("empty_corpus"))
-    schemas = {"documents": tables.DOCUMENT, "labels": tables.LABEL, "pages": tables.PAGE, "embeddings": tables.EMBEDDING}
+    schemas = dict(documents=tables.DOCUMENT, labels=tables.LABEL, pages=tables.PAGE, embeddings=tables.EMBEDDING)
     for name, schema in schemas.items():
         pq.write_table(literal_rows(spark, [], schema).toArrow(), f"{empty}/{name}.parquet")
     with ThreadPoolExecutor(4) as pool:
@@ -126,7 +126,8 @@ def test_quality_verdicts(per_document):
 
 
 def test_document_languages(per_document):
-    assert np.mean([row["lang"] == row["lang_pred"] for row in held_out(per_document(queries.document_languages))]) > 0.98
+    rows = held_out(per_document(queries.document_languages))
+    assert np.mean([row["lang"] == row["lang_pred"] for row in rows]) > 0.98
 
 
 def test_near_duplicates(per_document):

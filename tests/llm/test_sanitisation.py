@@ -34,7 +34,7 @@ LONG = {
 
 def noise():
     chance = random.Random(1)
-    parts = [*"0123456789", *"..  --@+()", "a", "é", "\U0001f4b3", "\n", "_", "255", "256", "1.2.3.", "b.c", "+49 30", CARD]
+    parts = [*"0123456789..  --@+()aé\U0001f4b3\n_", "255", "256", "1.2.3.", "b.c", "+49 30", CARD]
     return ["".join(chance.choices(parts, k=60)) for _ in range(400)] + ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8"]
 
 

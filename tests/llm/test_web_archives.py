@@ -84,7 +84,7 @@ def test_a_crawl_comes_back_whole_with_each_large_payload_once(strained, tmp_pat
     assert {name: by_url[f"http://a/{name}".replace(" ", "%20")]["payload"] for name in payloads} == payloads
     assert [by_url[url]["record_type"] for url in (None, "ftp://a/file")] == ["warcinfo", "resource"]
     original, revisits = by_url["http://b/oldest"], [row for row in records if row["record_type"] == "revisit"]
-    assert (original["payload"], original["date"], original["ip_address"]) == (SHARED, "1995-01-01T00:00:00Z", "192.0.2.7")
+    assert {"payload": SHARED, "date": "1995-01-01T00:00:00Z", "ip_address": "192.0.2.7"}.items() <= original.items()
     described = [(row["refers_to"], row["payload_digest"], row["http_head"], row["payload"]) for row in revisits]
     assert described == [(original["record_id"], digest_of(SHARED), HEAD.decode("latin-1"), b"")] * 40
     assert values_of(conversion.damage, "position", "problem") == [(len(b"".join(second[:2])), "unreadable header")]
