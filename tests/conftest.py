@@ -10,6 +10,7 @@ from cardvigil.plans.catalog import all_queries
 from cardvigil.primitives.execution import HOT_SHARE_SETTING, SLICE_ROWS_SETTING
 from cardvigil.session import get_session
 from cardvigil.sources.folders import CHECKPOINT_SETTING
+from cardvigil.streaming.job import STATE_PARTITIONS_SETTING
 from tests.support.awkward import awkward_tables
 from tests.support.results import QueryRun, rows_of, run_ahead
 from tests.support.rows import write_tables
@@ -24,6 +25,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The tests run many short jobs, for which the optimising compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # Likewise, each tiny file, checksum and state store costs more than the rows in it.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            STATE_PARTITIONS_SETTING: "2",
             "spark.ui.showConsoleProgress": "false",
         }
     )
