@@ -9,7 +9,6 @@ searches one shard for one block, and the shards' best are merged.
 """
 
 import math
-from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import ColumnOrName, as_column
 from cardvigil.llm.batches import places_in_runs, flat_bytes
-from cardvigil.primitives.execution import materialize_counted
+from cardvigil.primitives.execution import materialize_counted, task_count
 
 _SEGMENT_BITS = 16
 _SEGMENT_VALUES = 2**_SEGMENT_BITS
@@ -98,9 +97,9 @@ def nearest_codes(
         ids = {"query_id": asking["id"].take(askers), "neighbour_id": indexed["id"].take(rows)}
         return pa.table(ids | {"distance": distances.astype(np.int32)})
 
-    tile = ["shard", "block", "width"]
-    asking = _dealt(queries, ("block", blocks), ("shard", shards)).repartition(4 * shards * blocks, *tile)
-    indexed = _dealt(corpus, ("shard", shards), ("block", blocks)).repartition(4 * shards * blocks, *tile)
+    tile, tasks = ["shard", "block", "width"], 4 * min(shards * blocks, task_count(corpus.sparkSession))
+    asking = _dealt(queries, ("block", blocks), ("shard", shards)).repartition(tasks, *tile)
+    indexed = _dealt(corpus, ("shard", shards), ("block", blocks)).repartition(tasks, *tile)
     query_type, corpus_type = (rows.schema["id"].dataType.simpleString() for rows in (queries, corpus))
     schema = f"query_id {query_type}, neighbour_id {corpus_type}, distance int"
     per_shard = asking.groupBy(tile).cogroup(indexed.groupBy(tile)).applyInArrow(search, schema)
@@ -112,7 +111,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("id") & (F.length("code") > 0)).groupBy("id").agg(F.min("code").alias("code"))
 
 
-def _dealt(rows: DataFrame, split: Sequence, copied: Sequence) -> DataFrame:
+def _dealt(rows: DataFrame, split: tuple[str, int], copied: tuple[str, int]) -> DataFrame:
     """Each row in one part of the axis `split`, and in every part of the axis `copied`: a name and a count each."""
     own = F.pmod(F.xxhash64("id"), F.lit(split[1])).cast("int").alias(split[0])
     every = F.explode(F.sequence(F.lit(0), F.lit(copied[1] - 1))).alias(copied[0])

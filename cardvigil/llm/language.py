@@ -21,7 +21,9 @@ from cardvigil.llm.suffix_automaton import PADDING, SuffixAutomaton
 from cardvigil.primitives.execution import materialize_counted
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 1000
+
+# Bounds the model that is sent to the tasks, at about 2 MB per language.
+MAX_LANGUAGES = 250
 
 # Texts are parsed in blocks of this many bytes, side by side. A phrase ends with its block.
 BLOCK_BYTES = 512
