@@ -5,8 +5,8 @@ in Python. Up to a card's first alert both baselines agree, so only the cards th
 rule are walked, and only alerts and totals come back.
 
 A busy card is cut into slices that are walked side by side from guessed baselines, until the guesses
-reproduce themselves. The first guess leaves out the ordinary alerts. Every pass settles at least one
-more slice, and usually nearly all of them, so the outcome is exact.
+reproduce themselves. The first guess for all is the baseline of the first slice. Every pass settles at
+least one more slice, and usually nearly all of them, so the outcome is exact.
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from cardvigil.functions.columns import union_all
 from cardvigil.operators.amounts import is_big_ticket
 from cardvigil.operators.cards import history_measures
 from cardvigil.primitives.execution import materialize
@@ -41,7 +42,7 @@ def clean_baseline_big_tickets(payments: DataFrame, rules: Rules = DEFAULT_RULES
     suspects = salted_join(rows, ordinary.select("card_id").distinct(), ["card_id"], "semi", total)
     sliced = materialize(cards.with_slices(suspects))
 
-    starts = None if cards.cuts is None else _settle_starts(cards, sliced.where(F.col(IS_CUT)), ordinary, rules)
+    starts = None if cards.cuts is None else _settle_starts(cards, sliced.where(F.col(IS_CUT)), rules)
     return (
         _walk(sliced, starts, rules)
         .where(F.isnotnull("amount"))
@@ -55,11 +56,11 @@ def clean_baseline_big_tickets(payments: DataFrame, rules: Rules = DEFAULT_RULES
     )
 
 
-def _settle_starts(cards: OrderedGroups, sliced: DataFrame, ordinary: DataFrame, rules: Rules) -> DataFrame | None:
+def _settle_starts(cards: OrderedGroups, sliced: DataFrame, rules: Rules) -> DataFrame | None:
     """The baseline at the start of each slice of the busy cards. There is one row per slice, so they are few."""
     measures = {name: Sum(F.col(name)) for name in _BASELINE}
-    added = sliced.join(ordinary, list(POSITION), "anti")
-    added = added.withColumns({"baseline_count": F.lit(1).cast("bigint"), "baseline_sum": F.col("amount")})
+    first_slices = _walk(sliced.where(F.col(SLICE) == 0), None, rules).where(F.isnull("amount"))
+    added = union_all([first_slices, sliced.select(_PIECE)])
     starts, guessed = None, []
     while True:
         outcome = cards.carried(added, measures, {})
