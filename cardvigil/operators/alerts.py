@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import ColumnOrName, union_all
@@ -13,7 +13,7 @@ from cardvigil.functions.numbers import round_half_up
 from cardvigil.operators.amounts import amount_ratio, is_big_ticket
 from cardvigil.operators.cards import CARD_RULE_FIELDS, history_measures, with_card_history
 from cardvigil.operators.deduplication import first_deliveries
-from cardvigil.operators.lateness import Clock, Closings, approx_windows
+from cardvigil.operators.lateness import Clock, Closings, Outline
 from cardvigil.operators.merchants import merchant_health, merchant_outages, merchant_windows
 from cardvigil.operators.travel import is_impossible_travel, leg_km
 from cardvigil.operators.velocity import velocity_alerts, velocity_counts
@@ -36,7 +36,7 @@ class Screening:
     @cached_property
     def card_history(self) -> DataFrame:
         """Every payment with its card's past, for the travel and amount rules."""
-        return with_card_history(self.payments, row_count=self._size.payments)
+        return with_card_history(self.payments, row_count=self._outline.log_rows)
 
     @cached_property
     def velocity_counts(self) -> DataFrame:
@@ -104,9 +104,8 @@ class Screening:
         return union_all([bursts, single])
 
     @cached_property
-    def _size(self) -> Row:
-        windows = approx_windows(min(self.rules.window_sizes), self.clock)
-        return self.payments.agg(F.count("*").alias("payments"), windows.alias("windows")).first()
+    def _outline(self) -> Outline:
+        return Outline.of(self.payments, self.rules, self.clock)
 
     @cached_property
     def _first_deliveries(self) -> DataFrame:
@@ -115,11 +114,12 @@ class Screening:
     @cached_property
     def _velocity_closings(self) -> Closings:
         size, grace = self.rules.velocity_window, self.rules.grace
-        return Closings.of(self._first_deliveries, size, grace, self._size.windows, self.clock)
+        return Closings.of(self._first_deliveries, size, grace, self._outline.size, self.clock)
 
     @cached_property
     def _merchant_closings(self) -> Closings:
-        return Closings.of(self.payments, self.rules.merchant_window, self.rules.grace, self._size.windows, self.clock)
+        size, grace = self.rules.merchant_window, self.rules.grace
+        return Closings.of(self._outline.rows, size, grace, self._outline.size, self.clock)
 
 
 def flagged_payments(history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cardvigil.functions.instants import MINUTE, micros, micros_between, shifted, window_start
+from cardvigil.primitives.execution import materialize
 from cardvigil.primitives.ordered import Max, OrderedGroups
 from cardvigil.primitives.skew import salted_join
 from cardvigil.rules import DEFAULT_RULES, Rules
@@ -41,6 +42,10 @@ class Clock(Enum):
         """How far a row moves stream time. A terminal whose clock runs ahead must not close windows early."""
         return F.col("record_ts") if self is Clock.RECORD else F.least("event_ts", "record_ts")
 
+    def newest_closed(self, size: timedelta, grace: timedelta) -> Column:
+        """The start of the last window that a row closes."""
+        return window_start(shifted(self.progress, -(size + grace)), size)
+
 
 def with_stream_time(rows: DataFrame, earlier: Column | None = None, row_count: int | None = None) -> DataFrame:
     """Add `prior_time`, the partition's stream time just before each row.
@@ -81,7 +86,7 @@ class Closings:
     ) -> Closings:
         """Find the closings. `most_windows`, if known, bounds the pairs of partition and window."""
         own = window_start(clock.time, size).alias("window_start")
-        newest_closed = window_start(shifted(clock.progress, -(size + grace)), size).alias("closes")
+        newest_closed = clock.newest_closed(size, grace).alias("closes")
         firsts = rows.groupBy("log_partition", own, newest_closed).agg(F.min("log_offset").alias("offset"))
         # Windows that hold rows are listed too, so that they pick up the closing offset of a later one.
         marks = F.stack(F.lit(2), "closes", "offset", "window_start", F.lit(None)).alias("window_start", "offset")
@@ -113,6 +118,32 @@ class Closings:
         return self.with_lateness(rows, earlier).where(~F.col("late")).drop("late")
 
 
+@dataclass(frozen=True)
+class Outline:
+    """One scan's summary of a log, from which its `Closings` follow as they do from the log itself.
+
+    Attributes:
+        rows: One stand-in for all rows of a partition that lie in the same windows and close the same ones.
+        size: The number of stand-ins, which bounds the pairs of partition and window.
+        log_rows: The number of rows in the log.
+    """
+
+    rows: DataFrame
+    size: int
+    log_rows: int
+
+    @classmethod
+    def of(cls, log: DataFrame, rules: Rules, clock: Clock) -> Outline:
+        """Summarise a log for the windows of these rules."""
+        windows = (window_start(clock.time, size) for size in rules.window_sizes)
+        closed = (clock.newest_closed(size, rules.grace) for size in rules.window_sizes)
+        firsts = {name: F.min(name).alias(name) for name in ("log_offset", "record_ts", clock.time)}
+        summary = log.groupBy("log_partition", *windows, *closed).agg(*firsts.values(), F.count("*").alias("rows"))
+        counts = Observation()
+        counted = summary.observe(counts, F.count("*").alias("size"), F.zeroifnull(F.sum("rows")).alias("log_rows"))
+        return cls(materialize(counted.select("log_partition", *firsts)), **counts.get)
+
+
 def drop_late(rows: DataFrame, size: timedelta, grace: timedelta) -> DataFrame:
     """The rows of a log that arrived before their window closed, with its `window_start`."""
     return Closings.of(rows, size, grace).on_time(rows)
