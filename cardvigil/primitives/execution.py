@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cardvigil.sources.folders import read_parquet, scratch_folder, write_parquet
+from cardvigil.sources.folders import read_parquet, scratch_folder, scratch_scope, write_parquet
 
 SLICE_ROWS_SETTING = "spark.cardvigil.sliceRows"
 HOT_SHARE_SETTING = "spark.cardvigil.hotShare"
@@ -53,6 +53,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["rows"]
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a function returns, and remove the scratch tables that it made on the way."""
+    table = scratch_folder(spark, "table")
+    with scratch_scope(spark):
+        rows = compute()
+        write_parquet(rows, table)
+    return read_parquet(spark, rows.schema, table)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables side by side."""
     return concurrently(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

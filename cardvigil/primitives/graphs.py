@@ -8,7 +8,7 @@ pass is written to the shared scratch folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import materialize, materialize_counted
+from cardvigil.primitives.execution import materialize, materialize_counted, materialize_result
 from cardvigil.primitives.skew import HotKeys, salted_join
 
 _PASSES_IN_NODE_ORDER = 2
@@ -32,25 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     short work of stars and cliques. After that the order is a new hash each time, which merges a
     constant share of the nodes of any graph (Boegeholz, Brand and Todor, ICDE 2020).
     """
-    edges, left = materialize_counted(edges.select("src", "dst"))
-    renamings = []
-    while left or not renamings:
-        shuffled = [F.xxhash64("name", F.lit(len(renamings)))] if len(renamings) >= _PASSES_IN_NODE_ORDER else []
-        candidates = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("name"))
-        chosen = F.min(F.struct(*shuffled, "name"))["name"].alias("name")
-        renaming, nodes = materialize_counted(candidates.groupBy("node").agg(chosen))
-        renamings.append((renaming, nodes))
-        edges, left = materialize_counted(_renamed(edges, left, renaming))
-
-    names, nodes = renamings[-1]
-    for renaming, nodes in reversed(renamings[:-1]):
-        merged = salted_join(renaming, names.toDF("name", "later"), ["name"], "left", nodes)
-        names = merged.select("node", F.coalesce("later", "name").alias("name"))
-    names = materialize(names)
-    if len(renamings) <= _PASSES_IN_NODE_ORDER:
-        return names.toDF("node", "component")
-    smallest = names.groupBy("name").agg(F.min("node").alias("component"))
-    return materialize(salted_join(names, smallest, ["name"], row_count=nodes).drop("name"))
+    return materialize_result(edges.sparkSession, lambda: _contracted(edges))
 
 
 def two_core(edges: DataFrame) -> DataFrame:
@@ -113,6 +95,28 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, steps: int, damp
     return nodes.join(scores, "node", "left").select("node", "degree", F.zeroifnull("score").alias("score"))
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    edges, left = materialize_counted(edges.select("src", "dst"))
+    renamings = []
+    while left or not renamings:
+        shuffled = [F.xxhash64("name", F.lit(len(renamings)))] if len(renamings) >= _PASSES_IN_NODE_ORDER else []
+        candidates = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("name"))
+        chosen = F.min(F.struct(*shuffled, "name"))["name"].alias("name")
+        renaming, nodes = materialize_counted(candidates.groupBy("node").agg(chosen))
+        renamings.append((renaming, nodes))
+        edges, left = materialize_counted(_renamed(edges, left, renaming))
+
+    names, nodes = renamings[-1]
+    for renaming, nodes in reversed(renamings[:-1]):
+        merged = salted_join(renaming, names.toDF("name", "later"), ["name"], "left", nodes)
+        names = merged.select("node", F.coalesce("later", "name").alias("name"))
+    if len(renamings) <= _PASSES_IN_NODE_ORDER:
+        return names.toDF("node", "component")
+    names = materialize(names)
+    smallest = names.groupBy("name").agg(F.min("node").alias("component"))
+    return salted_join(names, smallest, ["name"], row_count=nodes).drop("name")
+
+
 def _renamed(edges: DataFrame, edge_count: int, renaming: DataFrame) -> DataFrame:
     hubs = HotKeys.of(both_ways(edges), ["node"], 2 * edge_count)
     for _ in range(2):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SCOPE_SETTING = "spark.cardvigil.scratchScope"
+_SCOPE_PROPERTY = "spark.cardvigil.scratchScope"
 
 
 class Location:
@@ -116,25 +116,26 @@ def read_parquet(spark: SparkSession, schema: StructType, *folders: Location) ->
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new path that every executor can reach. Its content lasts as long as the scope or the application."""
-    scope = spark.conf.get(_SCOPE_SETTING, None)
     context = spark.sparkContext
+    scope = context.getLocalProperty(_SCOPE_PROPERTY)
     parent = Location(context, scope) if scope else _application_folder(context, _shared_folder(spark))
     return parent.unique_child(label)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders that this session makes inside the block as soon as it ends.
+    """Remove the scratch folders that this thread and its helpers make inside the block as soon as it ends.
 
     A long-running application would otherwise pile them up. Tables computed inside the block must
-    not be used after it, and no other thread should use the session meanwhile.
+    not be used after it.
     """
-    outer, folder = spark.conf.get(_SCOPE_SETTING, ""), scratch_folder(spark, "scope")
-    spark.conf.set(_SCOPE_SETTING, folder.path)
+    context = spark.sparkContext
+    outer, folder = context.getLocalProperty(_SCOPE_PROPERTY), scratch_folder(spark, "scope")
+    context.setLocalProperty(_SCOPE_PROPERTY, folder.path)
     try:
         yield
     finally:
-        spark.conf.set(_SCOPE_SETTING, outer)
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
         folder.remove()
 
 

@@ -1,12 +1,13 @@
 """Commits in a target folder, and scratch space."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.execution import concurrently, materialize, materialize_result
 from cardvigil.sources import store as store_module
 from cardvigil.sources.folders import scratch_folder, scratch_scope
 from cardvigil.sources.store import Store, publish
@@ -121,3 +122,16 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert scratch_folder(session, "any").path.startswith(shared)
     assert not Path(file.removeprefix("file://")).exists()
     assert values_of(lasting, "id") == [1]
+
+
+def test_a_result_outlasts_the_scratch_tables_of_its_own_threads_only(spark):
+    tables = {}
+
+    def compute():
+        (tables["helper"],) = concurrently(spark, [lambda: materialize(numbers(spark, 1))])
+        with ThreadPoolExecutor() as unrelated:
+            tables["unrelated"] = unrelated.submit(materialize, numbers(spark, 2)).result()
+        return tables["helper"]
+
+    assert values_of(materialize_result(spark, compute), "id") == [1]
+    assert [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in tables.values()] == [False, True]
