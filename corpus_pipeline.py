@@ -3,8 +3,13 @@
 Junk goes first, so that no later stage pays for it. Copies go before sanitising, where they would
 count as evidence, and before mixing, where they would count towards their source's size. Each stage
 takes what the one before it kept, and all but the last return documents.
+
+Every stage reads whole texts of any length, takes a null text as empty, accepts nulls in any other
+column, and gives no rows for none. Further columns pass through all but the last, whatever their names.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,31 +19,46 @@ from cardvigil.llm.quality_classifier import fit_quality_classifier
 from cardvigil.llm.queries import packing_plan, rotating_mix
 from cardvigil.llm.sanitisation import sanitise
 from cardvigil.llm.tables import is_held_out, read_documents, read_labels
-from cardvigil.primitives.execution import materialize
+from cardvigil.primitives.execution import materialize_result
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, fitted to the folder's labels that are not held out, accepts."""
+    """The documents that a classifier, fitted to the folder's labels that are not held out, accepts.
+
+    Equal texts get the same verdict, and a score on the threshold is accepted. Without labels all stay.
+    """
     return fit_quality_classifier(docs, read_labels(spark, sf_dir).where(~is_held_out())).accepted(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id from each group of exact and near copies."""
+    """The document with the smallest id from each group of exact and near copies.
+
+    A repeated row stays once, and so do the texts without a word. Rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document with its personal data and revealing terms replaced, and `n_chars` brought up to date."""
+    """Every document with its personal data and revealing terms replaced, and `n_chars` brought up to date.
+
+    A text without personal data is left as it is, a null one stays null, and repeated rows stay repeated.
+    """
     return sanitise(docs, spans=None).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document up to three times, or not at all, so that the sources reach their target weights."""
+    """Each document up to three times, or not at all, so that the sources reach their target weights.
+
+    Repeats keep their id. A null source is a source of its own, and rows that share an id go together.
+    """
     return rotating_mix(document_sizes(docs)).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document, repeats included, in a sequence of at most 4096 tokens."""
+    """The place of every piece of every document, repeats included, in a sequence of at most 4096 tokens.
+
+    An empty text is a single end token. Pieces of equal length are placed in the order of their ids.
+    """
     return packing_plan(docs)
 
 
@@ -55,5 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, writing each result to the shared scratch folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -18,6 +18,7 @@ from cardvigil.llm import queries, tables
 from cardvigil.llm.tokens import ID_TYPE, default_tokenizer
 from cardvigil.primitives.execution import materialize
 from tests.llm import brute_force
+from tests.llm.corpus import documents, prose, untouched
 from tests.support.results import rows_of
 
 QUERIES = [
@@ -34,18 +35,23 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sample_dir, tmp_path_factory):
-    """Each query on the sample corpus and on an empty one, several at a time."""
-    empty = str(tmp_path_factory.mktemp("empty_corpus"))
+def empty_corpus(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_corpus")
     schemas = dict(documents=tables.DOCUMENT, labels=tables.LABEL, pages=tables.PAGE, embeddings=tables.EMBEDDING)
     for name, schema in schemas.items():
-        pq.write_table(literal_rows(spark, [], schema).toArrow(), f"{empty}/{name}.parquet")
+        pq.write_table(literal_rows(spark, [], schema).toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def runs(spark, sample_dir, empty_corpus):
+    """Each query on the sample corpus and on an empty one, several at a time."""
     with ThreadPoolExecutor(4) as pool:
 
         def started(chosen, folder):
             return {query: pool.submit(lambda query=query: rows_of(query(spark, folder))) for query in chosen}
 
-        yield {"sample": started(QUERIES, sample_dir), "empty": started([corpus_pipeline.run, *QUERIES], empty)}
+        yield {"sample": started(QUERIES, sample_dir), "empty": started([corpus_pipeline.run, *QUERIES], empty_corpus)}
 
 
 @pytest.fixture(scope="module")
@@ -73,8 +79,8 @@ def held_out(rows):
 
 def assert_packed(pieces, docs):
     tokenizer, expected, filled = Tokenizer.from_file(str(default_tokenizer())), Counter(), Counter()
-    for doc, encoding in zip(docs, tokenizer.encode_batch([doc["text"] for doc in docs], add_special_tokens=False)):
-        ids = np.array([*encoding.ids, 1], ID_TYPE)
+    for doc in docs:
+        ids = np.array([*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 1], ID_TYPE)
         for number, piece in enumerate(np.split(ids, range(4096, len(ids), 4096))):
             expected[doc["doc_id"], number, 4096 * number, len(piece), zlib.crc32(piece)] += 1
     assert Counter(tuple(row.values())[:5] for row in pieces) == expected
@@ -84,12 +90,30 @@ def assert_packed(pieces, docs):
     assert max(filled.values()) <= 4096 and len(filled) <= 1.01 * filled.total() / 4096 + 1
 
 
-def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir, docs, runs):
-    table, outputs = tables.read_documents(spark, sample_dir), []
+def stage_outputs(spark, table, data_dir):
+    outputs = []
     for _, stage in corpus_pipeline.STAGES:
-        assert table.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-        table = materialize(stage(spark, table, sample_dir))
+        table = materialize(stage(spark, table, data_dir))
         outputs.append(rows_of(table))
+    return outputs
+
+
+def test_the_pipeline_takes_odd_rows_and_clashing_columns(strained, empty_corpus, runs):
+    rows = [(1, None, None, None), (2, "", "en", None), (3, prose(3, 30_000), None, "a"), (None, "no id", "en", "b")]
+    rows += [(4, f"{prose(4)} made.up@example.org", "en", "b")] * 3
+    *kept, pieces = stage_outputs(strained, documents(strained, rows), empty_corpus)
+
+    ids = [Counter(row["doc_id"] for row in output) for output in kept]
+    assert ids[:3] == [Counter(row[0] for row in rows), *[Counter([1, 3, 4, None])] * 2]
+    assert ids[3] == {3: 1, 4: 3, None: 3}
+    assert {row["doc_id"]: row["text"] for row in kept[2]}.items() >= {1: None, 4: f"{prose(4)} [EMAIL]"}.items()
+    assert all(untouched(row) for output in kept for row in output)
+    assert_packed(pieces, kept[3])
+
+
+def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample_dir, docs):
+    outputs = stage_outputs(spark, tables.read_documents(spark, sample_dir), sample_dir)
+    assert all(list(rows[0]) == ["doc_id", "text", "lang", "source", "n_chars"] for rows in outputs[:-1])
     good, unique, private = ({row["doc_id"]: row["text"] for row in rows} for rows in outputs[:3])
 
     labelled = [doc for doc in docs.values() if doc["quality"] is not None]
