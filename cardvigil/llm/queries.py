@@ -14,7 +14,7 @@ from cardvigil.llm.quality_classifier import MIN_SCORE, fit_quality_classifier
 from cardvigil.llm.quality_rules import judge_documents
 from cardvigil.llm.sanitisation import TERM_KIND, sanitise
 from cardvigil.llm.tables import is_held_out, read_documents, read_embeddings, read_labels, read_pages
-from cardvigil.llm.tokens import cut_into_pieces
+from cardvigil.llm.tokens import cut_into_pieces, with_checksums
 from cardvigil.primitives.ordered import with_row_numbers
 
 QUERY_EVERY = 20
@@ -66,7 +66,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document, its place in a training sequence and a checksum of its token ids."""
-    return packing_plan(read_documents(spark, data_dir))
+    return pack_best_fit(with_checksums(cut_into_pieces(read_documents(spark, data_dir))).drop("token_ids"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of the documents, each with the checksum `ids_crc32` in place of its token ids."""
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pack_best_fit(cut_into_pieces(docs).select("doc_id", "piece", "start", "length", checksum))
-
-
 def rotating_mix(sizes: DataFrame) -> Mix:
     """The mix in which the sources, in the order of their code points and null last, weigh 1, 2, 3, 1, 2 and so on."""
     sources = with_row_numbers(sizes.select("source").distinct(), [F.asc_nulls_last("source")], "number")

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cardvigil.llm.batches import in_portions, places_in_runs, split_words
@@ -61,6 +62,11 @@ def cut_into_pieces(
     return docs.select("doc_id", text_or_empty("text").alias("text")).mapInArrow(pieces, schema)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add `ids_crc32`, by which a reader can verify each piece's `token_ids`."""
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:
     per_document = -(-counts // max_tokens)
     owners, numbers = np.repeat(np.arange(len(counts)), per_document), places_in_runs(per_document)

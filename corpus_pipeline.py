@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from cardvigil.llm.mixing import document_sizes
 from cardvigil.llm.near_duplicates import drop_near_duplicates
+from cardvigil.llm.packing import pack_best_fit
 from cardvigil.llm.quality_classifier import fit_quality_classifier
-from cardvigil.llm.queries import packing_plan, rotating_mix
+from cardvigil.llm.queries import rotating_mix
 from cardvigil.llm.sanitisation import sanitise
 from cardvigil.llm.tables import is_held_out, read_documents, read_labels
+from cardvigil.llm.tokens import cut_into_pieces, with_checksums
 from cardvigil.primitives.execution import materialize_result
 
 
@@ -55,11 +57,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document, repeats included, in a sequence of at most 4096 tokens.
+    """Every piece of every document, repeats included: its token ids and its place in a sequence of at most 4096.
 
     An empty text is a single end token. Pieces of equal length are placed in the order of their ids.
     """
-    return packing_plan(docs)
+    return pack_best_fit(with_checksums(cut_into_pieces(docs)))
 
 
 STAGES = [

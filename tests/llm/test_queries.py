@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -83,7 +84,7 @@ def assert_packed(pieces, docs):
         ids = np.array([*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 1], ID_TYPE)
         for number, piece in enumerate(np.split(ids, range(4096, len(ids), 4096))):
             expected[doc["doc_id"], number, 4096 * number, len(piece), zlib.crc32(piece)] += 1
-    assert Counter(tuple(row.values())[:5] for row in pieces) == expected
+    assert Counter(map(itemgetter("doc_id", "piece", "start", "length", "ids_crc32"), pieces)) == expected
     for row in sorted(pieces, key=lambda row: row["offset"]):
         assert row["offset"] == filled[row["sequence_id"]]
         filled[row["sequence_id"]] += row["length"]
@@ -128,6 +129,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
     assert {0, 1, 2} <= {copies[doc_id] for doc_id in private} <= {0, 1, 2, 3}
     assert all(row["text"] == private[row["doc_id"]] and row["n_chars"] == len(row["text"]) for row in mixed)
     assert_packed(pieces, mixed)
+    assert all(zlib.crc32(row["token_ids"]) == row["ids_crc32"] for row in pieces)
 
 
 def test_personal_data_spans(per_document):
