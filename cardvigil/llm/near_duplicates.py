@@ -199,7 +199,7 @@ def _links_in_tiles(members: DataFrame, tiles: Column, texts: DataFrame, similar
         links = pa.table({"src": tile["class_id"], "dst": tile["class_id"].take(first)})
         return links.filter(first != np.arange(len(first)))
 
-    dealt = members.join(texts, "doc_id").select("leader", F.explode(tiles).alias("tile"), "class_id", "text")
+    dealt = members.select("doc_id", "leader", F.explode(tiles).alias("tile"), "class_id").join(texts, "doc_id")
     links = (
         dealt.repartition(task_count(dealt.sparkSession), "leader", "tile")
         .groupBy("leader", "tile")
