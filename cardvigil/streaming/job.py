@@ -144,28 +144,39 @@ class _Run:
             batch.write.format("noop").mode("append").save()
 
     def _commit(self, batch: DataFrame, number: int, query_id: str) -> None:
-        spark, store, totals = batch.sparkSession, self.store, self.job.totals
-        whole, side_work, finished = Step(batch), [], {"batch": number}
-        if self.inbox is not None:
-            rows, initial, earlier = batch.where(F.isnull(TOTALS)).drop(TOTALS), None, None
-            if number == 0 and totals.initial_table in store:
-                initial = Store(spark, store.root.path).read(totals.initial_table)
-                earlier = initial.join(rows.select(totals.keys).distinct(), totals.keys, "semi")
-            elif number > 0:
-                earlier, finished["absorbed"] = self.inbox.earlier(batch, number, store.notes.get("absorbed", -1))
-                if rows.isEmpty():
-                    with store.transaction(spark) as changes:
-                        changes.notes.update(finished)
-                    return
-            whole, side_work = Step(rows, earlier), [partial(self.inbox.hand_in, rows, number, initial)]
+        """Commit the steps that are left. Only the last one records the batch, and hands its totals in."""
+        spark, store, inbox = batch.sparkSession, self.store, self.inbox
+        whole, last_work, last_notes = Step(batch), [], {"batch": number}
+        if inbox is not None:
+            rows, initial = batch.where(F.isnull(TOTALS)).drop(TOTALS), None
+            if number == 0:
+                initial, earlier = self._initial_totals(rows)
+            else:
+                earlier, last_notes["absorbed"] = inbox.earlier(batch, number, store.notes.get("absorbed", -1))
+            if number > 0 and rows.isEmpty():
+                # Nothing has come but the totals that the last batch handed in.
+                with store.transaction(spark) as changes:
+                    changes.notes.update(last_notes)
+                return
+            whole, last_work = Step(rows, earlier), [partial(inbox.hand_in, rows, number, initial)]
 
         taken = store.notes.get("taken", 0)
-        for step in in_steps(whole, self.step_rows, taken, totals) if self.step_rows or taken else [whole]:
+        steps = in_steps(whole, self.step_rows, taken, self.job.totals) if self.step_rows or taken else [whole]
+        for step in steps:
+            work, notes = ([], {}) if step.taken else (last_work, last_notes)
             with scratch_scope(spark), store.transaction(spark) as changes:
-                concurrently(spark, [partial(self.job.apply, step, changes), *([] if step.taken else side_work)])
-                changes.notes.update({} if step.taken else finished, query_id=query_id, taken=step.taken)
+                concurrently(spark, [partial(self.job.apply, step, changes), *work])
+                changes.notes.update(notes, query_id=query_id, taken=step.taken)
             self.after_commit(store)
 
+    def _initial_totals(self, rows: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """The totals that the store gives the job to start from, if any: all, and those of the keys of `rows`."""
+        totals = self.job.totals
+        if totals.initial_table not in self.store:
+            return None, None
+        initial = Store(rows.sparkSession, self.store.root.path).read(totals.initial_table)
+        return initial, initial.join(rows.select(totals.keys).distinct(), totals.keys, "semi")
+
 
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
