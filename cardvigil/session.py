@@ -1,5 +1,6 @@
 """Spark settings that suit this library. They only affect speed; no result depends on them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,3 +24,8 @@ SETTINGS = {
 def get_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with `SETTINGS` and the `overrides`. If one is running, it gets those that can still be changed."""
     return SparkSession.builder.appName("cardvigil").config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -14,6 +14,8 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cardvigil.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "spark.cardvigil.scratchScope"
 
@@ -151,6 +153,6 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if is_single_machine(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

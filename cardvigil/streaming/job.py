@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardvigil.primitives.execution import concurrently, materialize
+from cardvigil.session import is_single_machine
 from cardvigil.sources.folders import Location, scratch_scope
 from cardvigil.sources.store import Store, Transaction
 from cardvigil.streaming.steps import Step, in_steps
@@ -19,6 +20,7 @@ from cardvigil.streaming.totals import TOTALS, RunningTotals, TotalsInbox
 
 STATE_PARTITIONS_SETTING = "spark.cardvigil.statePartitions"
 
+_SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE = {
     _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -89,7 +91,8 @@ class StreamJob:
                 an unfinished micro-batch is read again, but no committed step is repeated.
 
         The setting `STATE_PARTITIONS_SETTING` says into how many parts Spark divides the stream's own
-        state, if not by the session's shuffle partitions. That number is fixed by the first start.
+        state, which is fixed by the first start. By default that is the session's shuffle partitions,
+        and on a single machine at most one per core.
         """
         if step_rows is not None and step_rows < 1:
             raise ValueError("step_rows must be positive")
@@ -108,8 +111,8 @@ class StreamJob:
         settings = {}
         if self.state is StateSize.LARGE and spark.conf.get(_PROVIDER_SETTING, None) is None:
             settings |= _DISK_STATE
-        if self.state is not StateSize.NONE and (parts := spark.conf.get(STATE_PARTITIONS_SETTING, None)):
-            settings["spark.sql.shuffle.partitions"] = parts
+        if self.state is not StateSize.NONE:
+            settings[_SHUFFLE_SETTING] = _state_partitions(spark)
         with _temporary_settings(spark, settings):
             return writer.start()
 
@@ -178,6 +181,13 @@ class _Run:
         return initial, initial.join(rows.select(totals.keys).distinct(), totals.keys, "semi")
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    parts = int(spark.conf.get(_SHUFFLE_SETTING))
+    if is_single_machine(spark):
+        parts = min(parts, spark.sparkContext.defaultParallelism)
+    return spark.conf.get(STATE_PARTITIONS_SETTING, str(parts))
+
+
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only until then."""

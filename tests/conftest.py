@@ -25,9 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The tests run many short jobs, for which the optimising compiler costs more than it gains.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            # Likewise, each tiny file, checksum and state store costs more than the rows in it.
+            # Likewise, each tiny file and state store costs more than the rows in it.
             "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             STATE_PARTITIONS_SETTING: "2",
             "spark.ui.showConsoleProgress": "false",
         }
