@@ -49,7 +49,7 @@ class Similarity:
     bands: int = 32
     band_slots: int = 4
     block_shingles: int = 500_000
-    block_documents: int = 1000
+    block_documents: int = 400
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
