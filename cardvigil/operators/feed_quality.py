@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardvigil.functions.columns import let, union_all
 from cardvigil.functions.instants import HOUR, window_start
 from cardvigil.functions.json_fields import is_string, read_tokens, string_token, text_of
-from cardvigil.operators.id_memory import with_recent_repeats
+from cardvigil.operators.id_memory import id_groups, with_recent_repeats
 from cardvigil.operators.lateness import Closings, is_closed, with_stream_time
 from cardvigil.operators.validation import UNREADABLE, check_records, is_rejected, record_of, validate_transactions
 from cardvigil.primitives.execution import materialize
@@ -82,8 +82,8 @@ def reconcile_feed(checked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """
     messages = materialize(checked.select(*ORIGIN, "tx_id", is_rejected().alias("rejected")))
     total = messages.count()
-    clocked = with_stream_time(messages.where(~F.col("rejected")).drop("rejected"), row_count=total)
-    valid = with_recent_repeats(clocked, rules.id_memory, row_count=total)
+    passed = messages.where(~F.col("rejected")).drop("rejected")
+    valid = with_recent_repeats(with_stream_time(passed, row_count=total), id_groups(passed, total), rules.id_memory)
     kept = valid.where(~F.col("repeat"))
 
     clocks = kept.groupBy("log_partition").agg(F.max("record_ts").alias("stream_time"))

@@ -10,7 +10,7 @@ from cardvigil.functions.columns import any_of, literal_rows, union_all
 from cardvigil.functions.instants import MINUTE, micros
 from cardvigil.operators.alerts import Screening
 from cardvigil.operators.amounts import is_big_ticket
-from cardvigil.operators.id_memory import REMEMBERED_ID, with_recent_repeats
+from cardvigil.operators.id_memory import REMEMBERED_ID, id_groups, with_recent_repeats
 from cardvigil.operators.lateness import window_overruns, with_stream_time
 from cardvigil.operators.merchants import is_suspect
 from cardvigil.operators.reports import reported_payments
@@ -108,7 +108,7 @@ def id_memory_sweep(payments: DataFrame, memory_minutes: Sequence[int] = MEMORY_
         .withColumn("memory_minutes", F.explode(F.lit(list(memory_minutes))))
         .withColumn("tx_id", F.concat_ws(":", "memory_minutes", "tx_id"))
     )
-    judged = with_recent_repeats(trials, F.col("memory_minutes").cast("bigint") * micros(MINUTE))
+    judged = with_recent_repeats(trials, id_groups(trials), F.col("memory_minutes").cast("bigint") * micros(MINUTE))
     grid = literal_rows(payments.sparkSession, [(minutes,) for minutes in memory_minutes], "memory_minutes int")
     let_through = F.count_if(~F.col("repeat")) - firsts
     return (

@@ -6,7 +6,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardvigil.sources.folders import read_parquet, scratch_folder, scratch_scope, write_parquet
@@ -46,10 +46,10 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return read_parquet(rows.sparkSession, rows.schema, table)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, and count the rows as they are written."""
-    written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("rows")))
+def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and count the rows, or those that meet a condition, as they are written."""
+    written, count = Observation(), F.count("*") if condition is None else F.count_if(condition)
+    table = materialize(rows.observe(written, count.alias("rows")))
     return table, written.get["rows"]
 
 

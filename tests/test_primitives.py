@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardvigil.operators import clean_baseline
-from cardvigil.operators.id_memory import with_recent_repeats
+from cardvigil.operators.id_memory import id_groups, with_recent_repeats
 from cardvigil.operators.lateness import MAX_BROADCAST_WINDOWS, Closings, with_stream_time
 from cardvigil.primitives.graphs import connected_components, two_core
 from cardvigil.primitives.ordered import SLICE, OrderedGroups, Sum, with_row_numbers
@@ -108,7 +108,8 @@ def test_an_id_that_is_sent_again_all_day_is_kept_once_per_hold(strained):
     chance, memory = random.Random(4), timedelta(minutes=10)
     delays = [0, 0, 0, 300, 540, 600, 5000]
     rows = as_log(payment(30 * place - chance.choice(delays), tx_id=chance.choice("aaab")) for place in range(600))
-    flagged = with_recent_repeats(with_stream_time(payments_frame(strained, rows)), memory)
+    payments = payments_frame(strained, rows)
+    flagged = with_recent_repeats(with_stream_time(payments), id_groups(payments), memory)
     expected = [row["log_offset"] for row in sequential.without_recent_repeats(rows, memory)]
     assert values_of(flagged.where("NOT repeat"), "log_offset") == expected
 
