@@ -23,12 +23,13 @@ class QualityClassifier:
     trees: BoostedTrees
 
     def score(self, text: ColumnOrName) -> Column:
-        """The chance that a whole text would be labelled good. Null scores like the empty text."""
+        """The chance that a whole text would be labelled good. It is 0 for a null text or one without a word."""
         trees = self.trees
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(trees.probabilities(text_statistics(texts)))
+            rows = text_statistics(texts)
+            return pa.array(np.where(rows[:, STATISTICS.index("words")] > 0, trees.probabilities(rows), 0.0))
 
         return quality_score(text_or_empty(text))
 
@@ -46,7 +47,7 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: int
         max_examples: Bounds the ids that are broadcast and the rows of statistics that are fitted.
 
     Labels that are null or have no document are ignored. A repeated id is one example, and bad if
-    any of its labels says so. Without examples every text scores a half, and so is accepted.
+    any of its labels says so. Without examples every text with a word scores a half, and so is accepted.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled, count = materialize_counted(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))

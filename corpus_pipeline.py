@@ -27,7 +27,8 @@ from cardvigil.primitives.execution import materialize_result
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted to the folder's labels that are not held out, accepts.
 
-    Equal texts get the same verdict, and a score on the threshold is accepted. Without labels all stay.
+    Equal texts get the same verdict, and a score on the threshold is accepted. Texts without a word go.
+    Without labels, all others stay.
     """
     return fit_quality_classifier(docs, read_labels(spark, sf_dir).where(~is_held_out())).accepted(docs)
 

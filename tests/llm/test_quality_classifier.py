@@ -66,10 +66,9 @@ def test_unseen_junk_is_rejected_and_odd_rows_get_a_score(spark, monkeypatch):
     good = [(1, prose(1000)), (1, prose(1000)), (None, prose(1001, 100_000))]
     accepted = rows_of(classifier.accepted(documents(spark, good + [(2, junk(seed)) for seed in range(1000, 1009)])))
     assert sorted(row["text"] for row in accepted) == sorted(text for _, text in good) and all(map(untouched, accepted))
-    null, empty = values_of(documents(spark, [(1, None), (2, "")]), classifier.score("text"))
-    assert 0 <= null == empty <= 1
+    assert values_of(documents(spark, enumerate([None, "", " \n"])), classifier.score("text")) == [0.0] * 3
 
 
-def test_without_labels_every_text_scores_a_half(spark):
+def test_without_labels_every_text_with_words_scores_a_half(spark):
     docs = documents(spark, [(1, prose(1)), (2, None)])
-    assert values_of(docs, fit_quality_classifier(docs, labels_frame(spark, [])).score("text")) == [0.5, 0.5]
+    assert values_of(docs, fit_quality_classifier(docs, labels_frame(spark, [])).score("text")) == [0.0, 0.5]
