@@ -6,16 +6,36 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+PORTION_BYTES = 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def in_portions(texts: pa.Array, portion_bytes: int = 2**21) -> Iterator[pa.Array]:
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it has chosen a size itself.
+
+    A task holds several copies of a batch outside the heap, and rows of text easily fill Spark's 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
+def release_memory() -> None:
+    """Give freed arrays back to the system. Workers outlive their tasks, and would else keep their peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def in_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of whole texts, so that working arrays stay small however large a batch is."""
     portion = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // portion_bytes
     starts = np.flatnonzero(np.diff(portion, prepend=-1))
     for start, stop in pairwise([*starts, len(texts)]):
         yield texts[start:stop]
+    release_memory()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardvigil.llm.batches import prefer_small_batches
 from cardvigil.llm.expressions import ROW, boxed, text_or_empty, unboxed
 from cardvigil.llm.html_blocks import hash_of, parse_page
 from cardvigil.llm.page_pruning import SiteNode, main_text
@@ -37,6 +38,7 @@ def extract_main_text(
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is a site of its
     own. Repeated rows get the same text, and a site of nothing but copies loses no text to entropy.
     """
+    prefer_small_batches(pages.sparkSession)
     html = text_or_empty(F.col(ROW)["html"])
     host = F.nullif(F.lower(F.regexp_extract(F.col(ROW)["url"], _HOST, 1)), F.lit(""))
     rows = boxed(pages).withColumns({"html": html, "site": F.coalesce(host, F.sha1(html))})

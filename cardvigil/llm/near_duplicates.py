@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.llm.bag_minhash import Bags, shingle_bags, signatures
-from cardvigil.llm.batches import in_portions, scrambled
+from cardvigil.llm.batches import PORTION_BYTES, in_portions, prefer_small_batches, release_memory, scrambled
 from cardvigil.llm.expressions import ROW, boxed, text_or_empty, unboxed
 from cardvigil.primitives.execution import materialize, materialize_counted, task_count
 from cardvigil.primitives.graphs import connected_components
@@ -59,6 +59,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     without an id are left out, and other columns ignored. A repeated id is reported once, with the
     smallest class of its texts.
     """
+    prefer_small_batches(docs.sparkSession)
     texts = docs.where(F.isnotnull("doc_id")).select("doc_id", text_or_empty("text").alias("text"))
     sketches, count = materialize_counted(texts.select("doc_id", _sketch(similarity)).select("doc_id", "sketch.*"))
     firsts = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
@@ -196,6 +197,8 @@ def _links_in_tiles(members: DataFrame, tiles: Column, texts: DataFrame, similar
         tile = tile.sort_by("class_id")
         bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
         first = _first_connected(_similarities(bags) >= similarity.threshold)
+        if tile.nbytes > PORTION_BYTES:
+            release_memory()
         links = pa.table({"src": tile["class_id"], "dst": tile["class_id"].take(first)})
         return links.filter(first != np.arange(len(first)))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardvigil.functions.columns import ColumnOrName
+from cardvigil.llm.batches import prefer_small_batches
 from cardvigil.llm.boosted_trees import BoostedTrees, fit_boosted_trees
 from cardvigil.llm.expressions import text_or_empty
 from cardvigil.llm.text_statistics import STATISTICS, text_statistics
@@ -49,6 +50,7 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, max_examples: int
     Labels that are null or have no document are ignored. A repeated id is one example, and bad if
     any of its labels says so. Without examples every text with a word scores a half, and so is accepted.
     """
+    prefer_small_batches(docs.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     labelled, count = materialize_counted(known.join(docs.select("doc_id").distinct(), "doc_id", "semi"))
     # Thinning first keeps the final choice, which ends in one task, to about twice its result.

@@ -106,8 +106,9 @@ def _repeated_words(words: Column) -> Column:
     """How many of the words lie in a repeated window. Windows are compared by a 64-bit hash."""
 
     def window_hashes(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - WINDOW_WORDS + 1)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS)))
+        # Inside a lambda, `slice` copies the whole array each time.
+        starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW_WORDS)
+        return F.transform(starts, lambda start: F.xxhash64(*(hashes[start + step] for step in range(WINDOW_WORDS))))
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:

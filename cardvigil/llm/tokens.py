@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cardvigil.llm.batches import in_portions, places_in_runs, split_words
+from cardvigil.llm.batches import in_portions, places_in_runs, prefer_small_batches, release_memory, split_words
 from cardvigil.llm.expressions import text_or_empty
 
 SEQUENCE_TOKENS = 4096
@@ -45,6 +45,7 @@ def cut_into_pieces(
     piece of just `end_id`. Every row is cut by itself, also if its id is repeated or null. Other
     columns are ignored. The tokenizer's file is read where this is called, and sent to the tasks.
     """
+    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +54,12 @@ def cut_into_pieces(
             encoder, done = encoder or _Encoder(definition), 0
             for texts in in_portions(batch["text"], 2**22):
                 ids, counts = encoder.encode(texts)
+                release_memory()
                 ended = np.insert(ids, np.cumsum(counts), end_id).astype(ID_TYPE, copy=False)
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ended, counts + 1, max_tokens)
                 done += len(texts)
+        del encoder
+        release_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start bigint, length bigint, token_ids binary"
@@ -117,6 +121,7 @@ class _Encoder:
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        release_memory()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])

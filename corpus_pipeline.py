@@ -23,6 +23,9 @@ from cardvigil.llm.tables import is_held_out, read_documents, read_labels
 from cardvigil.llm.tokens import cut_into_pieces, with_checksums
 from cardvigil.primitives.execution import materialize_result
 
+# These pieces carry their token ids, so a shard holds up to 160 MB.
+SHARD_PIECES = 10_000
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a classifier, fitted to the folder's labels that are not held out, accepts.
@@ -62,7 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     An empty text is a single end token. Pieces of equal length are placed in the order of their ids.
     """
-    return pack_best_fit(with_checksums(cut_into_pieces(docs)))
+    return pack_best_fit(with_checksums(cut_into_pieces(docs)), shard_pieces=SHARD_PIECES)
 
 
 STAGES = [
