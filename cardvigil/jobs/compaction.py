@@ -32,14 +32,10 @@ def compact(store: Store) -> None:
     plans = {output.name: _files_wanted(store, output.name) for output in OUTPUTS if output.name in store}
     if not any(plans.values()):
         return
-    day = F.col(OUTPUT_DAY)
     with store.transaction() as changes:
         for table, files in plans.items():
             if files:
-                per_day = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[day.cast("string")]
-                messages = store.read(table, files)
-                file = F.pmod(F.hash(*messages.columns), per_day)
-                changes.replace(table, messages.repartition(sum(files.values()), day, file), day, files)
+                changes.regroup(table, files)
 
 
 def output_layout(store: Store) -> DataFrame:
